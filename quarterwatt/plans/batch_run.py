@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.plans.forecasting.jobs import forecast_job
@@ -73,11 +74,9 @@ def _attempt(step: _Step, spark: SparkSession, input_dir: str, output_dir: str)
 
 
 def _as_rows(spark: SparkSession, outcomes: dict[str, _Outcome]) -> DataFrame:
-    row = """SELECT int(?) AS run_order, string(?) AS job, string(?) AS status,
-        bigint(?) AS output_rows, string(?) AS error"""
-    values = [
-        value
+    rows = [
+        {"run_order": run_order, "job": job, **asdict(outcome)}
         for run_order, (job, outcome) in enumerate(outcomes.items(), start=1)
-        for value in (run_order, job, *astuple(outcome))
     ]
-    return spark.sql(" UNION ALL ".join([row] * len(outcomes)), values).coalesce(1)
+    schema = "run_order int, job string, status string, output_rows bigint, error string"
+    return spark.createDataFrame(pa.Table.from_pylist(rows), schema)
