@@ -4,6 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,6 +40,10 @@ class StreamingJob(ABC):
     spark: SparkSession
     folder: str
 
+    # The job's sources, in the order in which it takes them.
+    streamed_tables: ClassVar[tuple[str, ...]]
+    static_tables: ClassVar[tuple[str, ...]] = ()
+
     @abstractmethod
     def decode(self, *sources: DataFrame) -> DataFrame:
         """The stateless part of the job: from its raw sources to the rows of a batch."""
@@ -50,9 +56,10 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
-    def start(self, *sources: DataFrame, every: str = "1 minute") -> StreamingQuery:
+    def start(self, *sources: DataFrame, every: timedelta = timedelta(minutes=1)) -> StreamingQuery:
         """Keep processing new input until the returned query is stopped."""
-        return self._writer(sources).trigger(processingTime=every).start()
+        pause = f"{every.total_seconds():.3f} seconds"
+        return self._writer(sources).trigger(processingTime=pause).start()
 
     def catch_up(self, *sources: DataFrame) -> DataFrame:
         """Process all input that has arrived, batch by batch, and return the result."""

@@ -28,6 +28,9 @@ class BestEstimates(StreamingJob):
     withdrawn flag brings the forecast back.
     """
 
+    streamed_tables = ("forecast_messages", "live_messages", "redispatch_flags", "final_production")
+    static_tables = ("asset_contracts",)
+
     def decode(
         self,
         forecast_messages: DataFrame,

@@ -29,6 +29,8 @@ class LatestForecasts(StreamingJob):
 
     lead: timedelta = GATE_CLOSURE
 
+    streamed_tables = ("forecast_messages",)
+
     def decode(self, messages: DataFrame) -> DataFrame:
         return check_forecast_messages(messages)
 

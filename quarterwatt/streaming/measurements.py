@@ -39,6 +39,8 @@ class QuarterHourMeans(StreamingJob):
 
     allowed_lateness: timedelta = ALLOWED_LATENESS
 
+    streamed_tables = ("live_messages",)
+
     def decode(self, messages: DataFrame) -> DataFrame:
         return check_live_messages(messages)
 

@@ -21,6 +21,8 @@ class TradeLedger(StreamingJob):
     execution date, so a batch is checked against just the dates that it holds, and only adds files.
     """
 
+    streamed_tables = ("public_trades",)
+
     def decode(self, public: DataFrame) -> DataFrame:
         return without_nan(public).selectExpr("'public' AS feed", "*")
 
@@ -64,6 +66,8 @@ class MarketPrices(TradeLedger):
 class TradingMonitor(MarketPrices):
     """Keep the firm's result, position and price against the market current, from both feeds."""
 
+    streamed_tables = ("private_trades", "public_trades")
+
     def decode(self, private: DataFrame, public: DataFrame) -> DataFrame:
         return without_nan(both_feeds(private, public))
 
