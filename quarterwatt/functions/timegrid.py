@@ -69,7 +69,7 @@ def on_quarter_hour(time: str) -> str:
 
 def local_date(time: str) -> str:
     """The local calendar date of a time."""
-    return f"CAST({_local_time(time)} AS DATE)"
+    return f"date_from_unix_date(int(floor({_local_seconds(time)} / 86400)))"
 
 
 def local_month(time: str) -> str:
@@ -79,7 +79,7 @@ def local_month(time: str) -> str:
 
 def local_hour(time: str) -> str:
     """The local clock hour of a time, 0 to 23."""
-    return f"hour({_local_time(time)})"
+    return f"int(pmod({_local_seconds(time)}, 86400) DIV 3600)"
 
 
 def local_midnight(day: str) -> str:
@@ -92,19 +92,29 @@ def quarter_hours_in(day: str) -> str:
     return whole_periods(local_midnight(day), local_midnight(f"date_add({day}, 1)"))
 
 
+def matches(text: str, pattern: str) -> str:
+    """Whether all of a text matches a regular expression."""
+    return f"{text} RLIKE {_anchored(pattern)}"
+
+
 def parse_time(text: str, pattern: str, iso_form: str) -> str:
     """Read a time strictly; null unless all of the text matches and names a real time.
 
     ``iso_form`` arranges the groups of the regular expression ``pattern`` (``$1``, ``$2``, ...)
     as ``yyyy-MM-dd[ HH:mm[:ss[.SSSSSS]]]``.
     """
-    whole = rf"r'(?s)\A{pattern}\z'"
-    iso_text = f"regexp_replace({text}, {whole}, '{iso_form}')"
-    return f"CASE WHEN {text} RLIKE {whole} THEN try_cast({iso_text} AS TIMESTAMP_NTZ) END"
+    iso_text = f"regexp_replace({text}, {_anchored(pattern)}, '{iso_form}')"
+    return f"IF({matches(text, pattern)}, try_cast({iso_text} AS TIMESTAMP_NTZ), NULL)"
+
+
+def _anchored(pattern: str) -> str:
+    return rf"r'(?s)\A{pattern}\z'"
 
 
-def _local_time(time: str) -> str:
-    return f"convert_timezone('UTC', '{LOCAL_ZONE}', {time})"
+def _local_seconds(time: str) -> str:
+    # Several times faster than convert_timezone, which looks the zone up again for every row.
+    instant = f"timestamp_micros({whole_periods(_EPOCH, time, MICROSECOND)})"
+    return f"unix_seconds(from_utc_timestamp({instant}, '{LOCAL_ZONE}'))"
 
 
 DELIVERY_DATE = f"{local_date('delivery_start')} AS delivery_date"

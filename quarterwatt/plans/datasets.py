@@ -15,7 +15,7 @@ from quarterwatt.operators import (
     measurements,
 )
 from quarterwatt.sources import forecast_feed, grid_operator, live_feed, regulator, trade_feed
-from quarterwatt.sources.tables import read_messages, read_optional_table, read_table
+from quarterwatt.sources.tables import read_for_parsing, read_optional_table, read_table
 from quarterwatt.storage.workspace import materialize
 
 
@@ -37,8 +37,12 @@ class Datasets:
     @cached_property
     def live_messages(self) -> DataFrame:
         """All live messages, checked."""
-        messages = read_messages(self.spark, self.input_dir, "live_messages")
-        return live_feed.check_live_messages(messages)
+        return live_feed.check_live_messages(self._for_parsing("live_messages"))
+
+    @cached_property
+    def live_asset_ids(self) -> DataFrame:
+        """Every id that the live feed names."""
+        return live_feed.named_asset_ids(self._for_parsing("live_messages"))
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -53,8 +57,7 @@ class Datasets:
     @cached_property
     def forecast_messages(self) -> DataFrame:
         """All forecast messages, checked."""
-        messages = read_messages(self.spark, self.input_dir, "forecast_messages")
-        return forecast_feed.check_forecast_messages(messages)
+        return forecast_feed.check_forecast_messages(self._for_parsing("forecast_messages"))
 
     @cached_property
     def forecast_points(self) -> DataFrame:
@@ -109,7 +112,7 @@ class Datasets:
     @cached_property
     def meter_records(self) -> DataFrame:
         """All records of the meter files, checked."""
-        return grid_operator.check_meter_records(self.table("final_production"))
+        return grid_operator.check_meter_records(self._for_parsing("final_production"))
 
     @cached_property
     def meter_values(self) -> DataFrame:
@@ -169,8 +172,9 @@ class Datasets:
     @cached_property
     def asset_forecast(self) -> DataFrame:
         """The latest forecast of the portfolio: the known assets that the live feed names."""
-        reporting = live_feed.reporting_asset_ids(self.live_messages)
-        return forecasts.in_portfolio(self.latest_forecast, reporting, self.known_asset_ids)
+        return forecasts.in_portfolio(
+            self.latest_forecast, self.live_asset_ids, self.known_asset_ids
+        )
 
     @cached_property
     def infeed(self) -> DataFrame:
@@ -199,3 +203,6 @@ class Datasets:
             self.measured.drop("asset_type"),
             self.by_asset(stack(*grid_series)),
         )
+
+    def _for_parsing(self, name: str) -> DataFrame:
+        return read_for_parsing(self.spark, self.input_dir, name)

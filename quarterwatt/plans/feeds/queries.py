@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.plans.datasets import Datasets
-from quarterwatt.sources import live_feed
 
 
 def live_asset_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The assets that the live feed names, in ascending order."""
-    messages = Datasets(spark, input_dir).live_messages
-    return live_feed.reporting_asset_ids(messages).orderBy("asset_id")
+    return Datasets(spark, input_dir).live_asset_ids.orderBy("asset_id")
 
 
 def live_readings(spark: SparkSession, input_dir: str) -> DataFrame:

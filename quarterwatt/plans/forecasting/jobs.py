@@ -28,7 +28,7 @@ def forecast_job(spark: SparkSession, input_dir: str, output_dir: str | None = N
         lambda: materialize(data.live_messages.drop("times", "powers"), "live-status"),
         lambda: materialize(data.forecast_messages, "forecast-messages"),
     )
-    reporting = live_feed.reporting_asset_ids(live)
+    reporting = live_feed.checked_asset_ids(live)
 
     def store_forecasts() -> DataFrame:
         latest = forecasts.latest_with_control_total(forecast_feed.decode_points(runs))

@@ -37,11 +37,6 @@ def measured_aligned_to_day(
     return measurements.align_to_day(measured, target)
 
 
-def best_of_infeed(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The larger of forecast and measured power per asset and quarter-hour."""
-    return Datasets(spark, input_dir).infeed
-
-
 def portfolio_infeed_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast, measured and best infeed per quarter-hour, by asset type and in all."""
     return infeed.infeed_by_type(Datasets(spark, input_dir).infeed)

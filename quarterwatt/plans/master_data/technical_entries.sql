@@ -2,9 +2,9 @@
 SELECT DISTINCT asset_id,
     try_strptime(file_name, 'technical_data_%Y-%m-%dT%H%M%SZ.json') AS snapshot_at,
     asset_name, asset_type, asset_status,
-    nullif(asset_location.latitude, 'NaN') AS latitude,
-    nullif(asset_location.longitude, 'NaN') AS longitude,
-    nullif(technical_attributes.capacity_kw, 'NaN') AS capacity_kw,
+    if(isnan(asset_location.latitude), NULL, asset_location.latitude) AS latitude,
+    if(isnan(asset_location.longitude), NULL, asset_location.longitude) AS longitude,
+    if(isnan(technical_attributes.capacity_kw), NULL, technical_attributes.capacity_kw) AS capacity_kw,
     technical_attributes.panel_type, technical_attributes.tracking_type,
     technical_attributes.turbine_model, technical_attributes.turbine_count,
     technical_attributes.hub_height_meters, technical_attributes.commissioning_date,

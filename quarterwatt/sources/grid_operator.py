@@ -7,17 +7,25 @@ from pyspark.sql import DataFrame
 
 from quarterwatt.functions.frames import evaluate_once, exprs, newest_per_key
 from quarterwatt.functions.numbers import is_finite, quarter_hour_mwh, total
-from quarterwatt.functions.timegrid import DELIVERY_DATE, on_quarter_hour, parse_time
+from quarterwatt.functions.timegrid import DELIVERY_DATE, matches
 from quarterwatt.sources.quarantine import USABLE
 from quarterwatt.sources.tables import FILE_ORDER
 
-# File names and time formats of the grid operator's deliveries.
-_METER_FILE = r"final_production_(.+)_(?!0000)(\d{4})(\d\d)(\d\d)\.csv"
-_FLAG_FILE = r"redispatch_flag_(.+)_\d{8}_\d{4}\.csv"
-_UTC_SUFFIX_TIME = r"((?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}) UTC"
-_ISO_TIME = r"((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z"
+# File names of the grid operator's deliveries: a prefix, the metering point, and the issue stamp.
+_METER_PREFIX, _METER_STAMP = "final_production_", "_yyyyMMdd.csv"
+_FLAG_FILE = r"(?s)\Aredispatch_flag_(.+)_\d{8}_\d{4}\.csv\z"
+
+# Its two ways of writing the start of a quarter-hour.
+_UTC_SUFFIX_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:(?:00|15|30|45):00\.000000 UTC"
+_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:(?:00|15|30|45):00Z"
+
+# Meter records are many, so their file name is matched once and then cut by position.
+METER_FILE_DATE = f"""IF(
+    {matches("file_name", rf"{_METER_PREFIX}.+_(?!0000)\d{{8}}\.csv")},
+    try_to_date(substr(file_name, {1 - len(_METER_STAMP)}, 8), 'yyyyMMdd'), NULL)"""
+_METER_FILE_POINT = f"""substr(
+    file_name, {len(_METER_PREFIX) + 1}, length(file_name) - {len(_METER_PREFIX + _METER_STAMP)})"""
 
-METER_FILE_DATE = f"CAST({parse_time('file_name', _METER_FILE, '$2-$3-$4')} AS DATE)"
 METER_QUARTER = ("delivery_start", "metering_point_id")
 
 RECORD_TYPE = "struct<issued_on date, line_no bigint, kw double>"
@@ -26,21 +34,18 @@ METER_TABLE = f"""
     delivery_start timestamp_ntz, metering_point_id string, record {RECORD_TYPE},
     issues array<date>, delivery_date date"""
 
-_TIME_CHECKS = f"""
-    WHEN starts_at IS NULL THEN 'unreadable_time'
-    WHEN NOT {on_quarter_hour("starts_at")} THEN 'off_grid_time'"""
-
 
 def check_meter_records(records: DataFrame) -> DataFrame:
     """Add ``status``, the time, and the metering point and issue date from the file name."""
     parsed = evaluate_once(
         records,
-        f"{_metering_point(_METER_FILE)} AS metering_point_id",
+        f"{_METER_FILE_POINT} AS metering_point_id",
         f"{METER_FILE_DATE} AS issued_on",
-        f"{parse_time('delivery_start_utc', _UTC_SUFFIX_TIME, '$1')} AS starts_at",
+        f"{_quarter_hour('delivery_start_utc', _UTC_SUFFIX_TIME)} AS starts_at",
     )
     status = f"""CASE
-        WHEN issued_on IS NULL THEN 'bad_file_name' {_TIME_CHECKS}
+        WHEN issued_on IS NULL THEN 'bad_file_name'
+        WHEN starts_at IS NULL THEN 'bad_time'
         WHEN NOT {is_finite("kw")} THEN 'bad_value'
         ELSE 'ok' END"""
     return parsed.selectExpr("*", f"{status} AS status")
@@ -106,11 +111,12 @@ def check_flag_records(records: DataFrame) -> DataFrame:
     """Add ``status``, the time, and the metering point from the file name."""
     parsed = evaluate_once(
         records,
-        f"{_metering_point(_FLAG_FILE)} AS metering_point_id",
-        f"{parse_time('delivery_start', _ISO_TIME, '$1')} AS starts_at",
+        f"regexp_extract(file_name, r'{_FLAG_FILE}', 1) AS metering_point_id",
+        f"{_quarter_hour('delivery_start', _ISO_TIME)} AS starts_at",
     )
     status = f"""CASE
-        WHEN metering_point_id = '' THEN 'bad_file_name' {_TIME_CHECKS}
+        WHEN metering_point_id = '' THEN 'bad_file_name'
+        WHEN starts_at IS NULL THEN 'bad_time'
         WHEN is_redispatched IN (0, 1) THEN 'ok'
         ELSE 'bad_flag' END"""
     return parsed.selectExpr("*", f"{status} AS status")
@@ -138,9 +144,10 @@ def flag_series(checked: DataFrame) -> DataFrame:
 def check_compensation_records(records: DataFrame) -> DataFrame:
     """Add ``status`` and the time. Zero and negative prices are usable."""
     parsed = evaluate_once(
-        records, f"{parse_time('delivery_start_utc', _UTC_SUFFIX_TIME, '$1')} AS starts_at"
+        records, f"{_quarter_hour('delivery_start_utc', _UTC_SUFFIX_TIME)} AS starts_at"
     )
-    status = f"""CASE {_TIME_CHECKS}
+    status = f"""CASE
+        WHEN starts_at IS NULL THEN 'bad_time'
         WHEN NOT {is_finite("price_eur_mwh")} THEN 'bad_price'
         ELSE 'ok' END"""
     return parsed.selectExpr("*", f"{status} AS status")
@@ -152,5 +159,6 @@ def compensation_series(checked: DataFrame) -> DataFrame:
     return newest_per_key(usable, ["delivery_start"], FILE_ORDER, ["price_eur_mwh"])
 
 
-def _metering_point(file_pattern: str) -> str:
-    return rf"regexp_extract(file_name, r'(?s)\A{file_pattern}\z', 1)"
+def _quarter_hour(text: str, pattern: str) -> str:
+    to_the_minute = f"left({text}, {len('yyyy-MM-dd HH:mm')})"
+    return f"IF({matches(text, pattern)}, try_cast({to_the_minute} AS TIMESTAMP_NTZ), NULL)"

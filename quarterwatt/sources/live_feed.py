@@ -71,25 +71,27 @@ def decode_readings(checked: DataFrame) -> DataFrame:
     )
 
 
-def reporting_asset_ids(checked: DataFrame) -> DataFrame:
-    """The distinct ids that the feed names, whether or not it has readings for them.
-
-    A payload that is no measurement may still name assets: a list of entries, or an entry with
-    mistyped values. Those few payloads are parsed a second time, for their keys alone.
-    """
+def named_asset_ids(messages: DataFrame) -> DataFrame:
+    """The distinct ids that payloads name, alone or in a list, whatever else they hold."""
     is_list = r"payload RLIKE r'\A\s*\['"
-    entries = f"IF(status = 'malformed', IF({is_list}, payload, concat('[', payload, ']')), NULL)"
-    asset_id, entity_id = (
-        f"try_variant_get(entry.key, '$.{field}')" for field in ("asset_id", "entity_id")
-    )
+    entries = f"IF({is_list}, payload, concat('[', payload, ']'))"
+    asset_id, entity_id = (f"try_variant_get(key, '$.{name}')" for name in ("asset_id", "entity_id"))
     chosen = f"IF({non_empty_text(asset_id)} IS NULL, {entity_id}, {asset_id})"
-    entry_id = f"IF({is_text_or_absent(chosen)}, {non_empty_text(chosen)}, NULL)"
-    named = f"""CASE
-        WHEN body IS NULL THEN array(asset_id)
-        WHEN size(body) = 1 OR {is_list} THEN transform(body, entry -> {entry_id}) END"""
+    keys = (
+        parse_payloads(messages, "array<struct<key variant>>", entries)
+        .where(f"size(body) = 1 OR {is_list}")
+        .selectExpr("inline(body)")
+    )
     return (
-        parse_payloads(checked, "array<struct<key variant>>", entries)
-        .selectExpr(f"explode({named}) AS asset_id")
-        .where("asset_id IS NOT NULL")
+        evaluate_once(keys, f"{chosen} AS id")
+        .where(is_text_or_absent("id"))
+        .selectExpr("CAST(id AS STRING) AS asset_id")
+        .where("asset_id <> ''")
         .distinct()
     )
+
+
+def checked_asset_ids(checked: DataFrame) -> DataFrame:
+    """``named_asset_ids`` for stored, checked messages: only malformed ones are parsed again."""
+    in_lists = named_asset_ids(checked.where("status = 'malformed'"))
+    return checked.where("asset_id IS NOT NULL").selectExpr("asset_id").union(in_lists).distinct()

@@ -1,5 +1,7 @@
 """The twelve input tables, each stored as ``<name>.parquet`` in one input folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.storage import paths
@@ -43,8 +45,9 @@ SCHEMAS = {
 # Among the records of delivered files, the greatest by these columns is the newest.
 FILE_ORDER = ("file_name", "line_no")
 
-# By default Spark cuts no file into pieces smaller than this.
+# By default Spark cuts no file into pieces smaller than this, though far less text is worth a task.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_WORTH_A_TASK_BYTES = 128 * 1024
 
 
 def table_path(input_dir: str, name: str) -> str:
@@ -64,13 +67,15 @@ def read_optional_table(spark: SparkSession, input_dir: str, name: str) -> DataF
     return no_rows(spark, SCHEMAS[name])
 
 
-def read_messages(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a message table so that all cores share the JSON parsing.
+def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read a table of JSON or other text so that all cores share the parsing.
 
-    Payloads compress so well that a table too small to be split still holds much work. Only such
-    a table is spread out first; a large one is parsed where it is read.
+    Text compresses so well that a table too small to be split still holds much work. Only such a
+    table is spread out first; a large one is parsed where it is read.
     """
-    messages = read_table(spark, input_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    splits = paths.size_in_bytes(spark, table_path(input_dir, name)) / _SMALLEST_SPLIT_BYTES
-    return messages.repartition(cores, "message_id") if splits < cores / 2 else messages
+    rows = read_table(spark, input_dir, name)
+    size = paths.size_in_bytes(spark, table_path(input_dir, name))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
+    splits = math.ceil(size / _SMALLEST_SPLIT_BYTES)
+    record_id = rows.columns[:2]
+    return rows.repartition(tasks, *record_id) if tasks > 2 * splits else rows
