@@ -51,6 +51,11 @@ def assert_rows(result: DataFrame, expected: DataFrame | list[tuple]) -> None:
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """The data files below a folder with their times of writing, to tell whether they changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def _same(actual, wanted) -> bool:
     if isinstance(actual, float) and isinstance(wanted, (int, float)):
         both_nan = math.isnan(actual) and math.isnan(wanted)
