@@ -5,17 +5,12 @@ from pyspark.sql import DataFrame
 from quarterwatt.functions.frames import exprs
 from quarterwatt.functions.numbers import approx_quantiles, root_mean_square
 from quarterwatt.functions.timegrid import HOUR, whole_periods
-from quarterwatt.operators import ASSET_QUARTER
-
-
-def pair_with_measurements(forecast: DataFrame, measured: DataFrame) -> DataFrame:
-    """The forecast rows whose quarter-hour was measured, with that measurement."""
-    return forecast.join(measured, list(ASSET_QUARTER))
+from quarterwatt.operators.series import join_series
 
 
 def forecast_errors(versions: DataFrame, measured: DataFrame) -> DataFrame:
     """The error of every forecast version, with the whole hours by which it led delivery."""
-    return pair_with_measurements(versions, measured).selectExpr(
+    return join_series(versions, measured).selectExpr(
         "asset_type",
         f"CAST({whole_periods('version', 'delivery_start', HOUR)} AS INT) AS lead_hours",
         "value_kw - measured_kw AS error_kw",

@@ -16,6 +16,7 @@ from quarterwatt.functions.timegrid import (
     period_number,
 )
 from quarterwatt.operators import ASSET_QUARTER
+from quarterwatt.operators.series import join_series
 
 ESTIMATE_SCHEMA = """
     asset_id string, delivery_start timestamp_ntz, final_kw double, measured_kw double,
@@ -81,9 +82,9 @@ def best_estimates(sources: DataFrame, *carried: str) -> DataFrame:
 
 def restatements(estimates: DataFrame, meter_values: DataFrame) -> DataFrame:
     """The meter values, by asset, that ``estimates`` lacks or has with another number."""
+    new_values = meter_values.selectExpr(*ASSET_QUARTER, "final_kw AS new_kw")
     return (
-        meter_values.selectExpr(*ASSET_QUARTER, "final_kw AS new_kw")
-        .join(estimates, list(ASSET_QUARTER), "left")
+        join_series(new_values, estimates, "left")
         .where("new_kw IS DISTINCT FROM final_kw")
         .selectExpr(
             "asset_id",
@@ -100,7 +101,7 @@ def restate(estimates: DataFrame, changes: DataFrame) -> DataFrame:
     """The estimates with ``restatements`` applied."""
     new_values = changes.selectExpr(*ASSET_QUARTER, "new_kw")
     return best_estimates(
-        estimates.join(new_values, list(ASSET_QUARTER), "full").selectExpr(
+        join_series(estimates, new_values, "full").selectExpr(
             "* EXCEPT (final_kw)", "coalesce(new_kw, final_kw) AS final_kw"
         )
     )
@@ -126,7 +127,7 @@ def portfolio_by_source(estimates: DataFrame) -> DataFrame:
 def sensor_reconciliation(measured: DataFrame, meter_values: DataFrame) -> DataFrame:
     """Per asset and day, live measurements against meter values, where both exist."""
     return (
-        measured.join(meter_values, list(ASSET_QUARTER))
+        join_series(measured, meter_values)
         .groupBy("asset_id", *exprs(DELIVERY_DATE))
         .agg(
             *exprs(
@@ -143,7 +144,7 @@ def sensor_reconciliation(measured: DataFrame, meter_values: DataFrame) -> DataF
 
 def turned_off_quarters(flags: DataFrame, forecast: DataFrame) -> DataFrame:
     """The redispatched quarter-hours by asset, with the power that was forecast for them."""
-    return flags.where("redispatched").join(expected_power(forecast), list(ASSET_QUARTER), "left")
+    return join_series(flags.where("redispatched"), expected_power(forecast), "left")
 
 
 def redispatch_episodes(turned_off: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from quarterwatt.functions.frames import exprs, with_scalar
 from quarterwatt.functions.labels import technology_code
 from quarterwatt.functions.timegrid import (
+    DELIVERY_DATE,
     MILLISECOND,
     QUARTER_HOUR,
     date_literal,
@@ -107,6 +108,13 @@ def align_to_day(measured: DataFrame, target: date) -> DataFrame:
     )
 
 
+def measured_dates(measured: DataFrame) -> DataFrame:
+    """The local dates that a measured series covers, with how much it holds on each."""
+    return measured.groupBy(*exprs(DELIVERY_DATE)).agg(
+        *exprs("count(DISTINCT asset_id) AS assets", "count(*) AS quarter_hours")
+    )
+
+
 def outages(readings: DataFrame, longest_silence: timedelta = LONGEST_NORMAL_SILENCE) -> DataFrame:
     """The gaps of more than ``longest_silence`` between an asset's readings.
 

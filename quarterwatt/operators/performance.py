@@ -158,6 +158,13 @@ def hourly_performance(rows: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def production_by_asset(rows: DataFrame) -> DataFrame:
+    """The energy that each plant produced, under its display name."""
+    return rows.groupBy("asset_name", "asset_type").agg(
+        *exprs(f"{exact_total('actual_mwh', 4)} AS actual_mwh")
+    )
+
+
 def capacity_mix(assets: DataFrame) -> DataFrame:
     """Capacity and production per technology, from the rows of ``asset_performance``."""
     share = ratio("100 * capacity_mw", "sum(capacity_mw) OVER ()")

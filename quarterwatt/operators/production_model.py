@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from quarterwatt.functions.frames import exprs, with_scalar
 from quarterwatt.functions.numbers import is_finite, root_mean_square
 from quarterwatt.functions.timegrid import local_date, local_midnight
-from quarterwatt.operators import ASSET_QUARTER
+from quarterwatt.operators.series import join_series
 
 # Ratios of meter value to forecast are pooled in bins of this width before they are ranked.
 _RATIO_BIN = "1e-3"
@@ -21,11 +21,9 @@ _CAPACITY_TOLERANCE = "1.05D"
 
 def examples(meter_values: DataFrame, flags: DataFrame, tradeable: DataFrame) -> DataFrame:
     """The metered quarter-hours, by asset, that have a tradeable forecast and ran unhindered."""
-    key = list(ASSET_QUARTER)
-    return (
-        meter_values.join(tradeable, key)
-        .join(flags.where("redispatched"), key, "left_anti")
-        .selectExpr("asset_id", "delivery_start", "value_kw AS tradeable_kw", "final_kw")
+    pairs = join_series(meter_values, tradeable)
+    return join_series(pairs, flags.where("redispatched"), "left_anti").selectExpr(
+        "asset_id", "delivery_start", "value_kw AS tradeable_kw", "final_kw"
     )
 
 

@@ -3,10 +3,21 @@
 from pyspark.sql import DataFrame
 
 from quarterwatt.functions.frames import exprs, first_rows
+from quarterwatt.operators import ASSET_QUARTER
 
 TOP_ASSETS = 4
 
 
+def join_series(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two series on asset and quarter-hour, never by broadcast.
+
+    The planner sizes a decoded series by the compressed messages that it came from, and would
+    broadcast millions of rows. Series are built by grouping on this very key, so the merge join
+    mostly finds them partitioned already.
+    """
+    return left.join(right.hint("merge"), list(ASSET_QUARTER), how)
+
+
 def asset_and_portfolio_totals(series: DataFrame, *aggregates: str) -> DataFrame:
     """Aggregate per asset and per quarter-hour in one pass; ``is_portfolio`` marks the latter."""
     levels = series.groupingSets([["asset_id"], ["delivery_start"]], "asset_id", "delivery_start")

@@ -4,11 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterwatt.functions.frames import first_rows
 from quarterwatt.operators import backtest, forecasts
 from quarterwatt.operators.series import TOP_ASSETS, top_asset_curves
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.storage.workspace import materialize
 
+PREVIEW_ROWS = 50
+
 
 def forecast_latest(spark: SparkSession, input_dir: str) -> DataFrame:
     """The latest forecast for each asset and quarter-hour."""
@@ -41,6 +44,12 @@ def top_assets_forecast(spark: SparkSession, input_dir: str, k: int = TOP_ASSETS
     return top_asset_curves(forecast, "value_kw", k)
 
 
+def forecast_preview(spark: SparkSession, input_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of the asset forecast, by asset and time."""
+    forecast = Datasets(spark, input_dir).asset_forecast
+    return first_rows(forecast, ["asset_id", "delivery_start"], rows, "row_no")
+
+
 def forecast_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much each asset's forecast for a quarter-hour moved from version to version."""
     return forecasts.revisions(forecasts.version_values(Datasets(spark, input_dir).forecast_points))

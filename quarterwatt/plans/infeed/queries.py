@@ -37,6 +37,16 @@ def measured_aligned_to_day(
     return measurements.align_to_day(measured, target)
 
 
+def measured_dates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The local dates that have measurements, with their numbers of assets and quarter-hours."""
+    return measurements.measured_dates(Datasets(spark, input_dir).measured)
+
+
+def portfolio_best_of_infeed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The portfolio's forecast, measured and best infeed per quarter-hour."""
+    return infeed.portfolio_infeed(Datasets(spark, input_dir).infeed)
+
+
 def portfolio_infeed_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast, measured and best infeed per quarter-hour, by asset type and in all."""
     return infeed.infeed_by_type(Datasets(spark, input_dir).infeed)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.operators import backtest, profile_clusters
 from quarterwatt.operators import production_model as yield_model
+from quarterwatt.operators.series import join_series
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import write_json, write_parquet
@@ -37,7 +38,7 @@ def forecast_calibration(
     ``backtest.apply_calibration`` can use it on later forecasts.
     """
     data = Datasets(spark, input_dir)
-    pairs = backtest.pair_with_measurements(data.tradeable_forecast, data.measured)
+    pairs = join_series(data.tradeable_forecast, data.measured)
     stored = materialize(pairs.selectExpr("asset_id", "value_kw", "measured_kw"), "pairs")
     return write_parquet(backtest.fit_calibration(stored), job_folder(spark, output_dir, "calibration"))
 

@@ -34,6 +34,11 @@ def hourly_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     return performance.hourly_performance(report_rows(data, data.infeed), _traded_prices(data))
 
 
+def production_by_asset(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The energy that each plant produced, under its display name."""
+    return performance.production_by_asset(performance_rows(spark, input_dir))
+
+
 def capacity_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The installed capacity and the production of the portfolio by technology."""
     totals = performance.asset_totals(performance_rows(spark, input_dir))

@@ -4,17 +4,25 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterwatt.functions.frames import first_rows
 from quarterwatt.operators import market, slippage, trading
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.sources import trade_feed
 from quarterwatt.sources.tables import read_table
 
+PREVIEW_ROWS = 20
+
 
 def trades_prepared(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every own trade row with signed revenue, signed volume and a reporting group."""
     return trading.prepare_trades(read_table(spark, input_dir, "private_trades"))
 
 
+def trades_preview(spark: SparkSession, input_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first prepared trades, by trade id."""
+    return first_rows(trades_prepared(spark, input_dir), ["trade_id"], rows, "row_no")
+
+
 def portfolio_trading_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """The portfolio's trading totals, split by side, with the net position."""
     return trading.portfolio_metrics(trades_prepared(spark, input_dir))
