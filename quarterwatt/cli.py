@@ -39,7 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, plan in (all_plans() | {"stream": _stream}).items():
         description = inspect.getdoc(plan)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _add_parameters(command, plan)
         command.add_argument("--save", metavar="FOLDER", help="store the whole result here")
         command.add_argument("--format", choices=_WRITERS, default="parquet", help="for --save")
@@ -53,7 +54,7 @@ def _add_parameters(command: argparse.ArgumentParser, plan: Plan) -> None:
         kind = parameter.annotation
         if isinstance(kind, UnionType):
             (kind,) = (member for member in typing.get_args(kind) if member is not NoneType)
-        is_list = typing.get_origin(kind) is Collection
+        is_list = typing.get_origin(kind) in (Collection, Sequence)
         if is_list:
             (kind,) = typing.get_args(kind)
         is_required = parameter.default is parameter.empty

@@ -1,7 +1,5 @@
-"""Scalar building blocks for times, numbers, units and labels.
+"""Column expressions for times, numbers, units and labels, and a few DataFrame idioms.
 
-Each function takes and returns Spark SQL expression text, ready for ``selectExpr``, ``where`` or
-``expr``. Text reaches the JVM in one call, whereas a ``Column`` tree costs several calls per node,
-which adds up to seconds on the deeper plans of this library. No expression depends on the
-session's time zone or ANSI setting.
+Like those in ``pyspark.sql.functions``, the expressions take columns or column names. None of them
+depends on the session's time zone or ANSI setting.
 """

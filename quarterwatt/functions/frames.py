@@ -6,10 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def exprs(*expressions: str) -> list[Column]:
-    """Turn expression texts into columns, for the methods that take no text (``agg``)."""
-    return [F.expr(expression) for expression in expressions]
+from quarterwatt.functions.columns import ColumnOrName
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -17,42 +14,40 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def evaluate_once(rows: DataFrame, *named_expressions: str) -> DataFrame:
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters reuse their values.
 
     The optimizer copies a projected expression into every filter that mentions it, so a parser
     would run several times per row. It never looks through a generator.
     """
-    return rows.selectExpr("*", f"inline(array(struct({', '.join(named_expressions)})))")
+    fields = (column.alias(name) for name, column in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
 def newest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], values: Sequence[str]
 ) -> DataFrame:
     """Keep, for each key, the ``values`` of the row that is greatest by ``order``.
 
     This is an aggregate and not a window, so a hot key shrinks to one row per task before the
     shuffle.
     """
-    newest = f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS newest"
-    return rows.groupBy(*keys).agg(F.expr(newest)).selectExpr(*keys, "newest.*")
-
+    newest = F.max_by(F.struct(*values), F.struct(*order)).alias("newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
-def with_scalar(rows: DataFrame, name: str, source: DataFrame, aggregate: str) -> DataFrame:
-    """Put one aggregate over all of ``source`` on every row, as a lazy scalar subquery."""
-    return rows.withColumn(name, source.selectExpr(aggregate).scalar())
 
-
-def first_rows(rows: DataFrame, order: Sequence[str], count: int, number: str) -> DataFrame:
+def first_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], count: int, number: str
+) -> DataFrame:
     """Take the first ``count`` rows in ascending ``order`` and number them from 1.
 
     Every task keeps only its own best ``count`` rows, so the input is never sorted as a whole.
     """
+    entry = F.struct(F.struct(*order).alias("sort_key"), F.struct(*rows.columns).alias("row"))
     return (
-        rows.selectExpr(f"struct({', '.join(order)}) AS sort_key", "struct(*) AS row")
-        .orderBy("sort_key")
+        rows.orderBy(*order)
         .limit(count)
-        .selectExpr("sort_array(collect_list(struct(sort_key, row))) AS ranking")
-        .selectExpr("posexplode(ranking.row) AS (place, row)")
-        .selectExpr(f"place + 1 AS {number}", "row.*")
+        .agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
+        .select(F.posexplode("ranking.row").alias("place", "row"))
+        .select((F.col("place") + 1).alias(number), "row.*")
     )

@@ -1,47 +1,50 @@
 """Names derived from asset ids, and figures formatted for people."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quarterwatt.functions.columns import ColumnOrName, as_column, first_that_applies
+
 # The technology codes that asset ids carry, as in WND-DE-1000001.
 WIND_CODE = "WND"
 SOLAR_CODE = "SOL"
 
 
-def technology_code(asset_id: str) -> str:
-    """``WND``, ``SOL`` or ``UNKNOWN``, as the infeed series name an asset's technology."""
-    return (
-        f"CASE WHEN {is_wind(asset_id)} THEN '{WIND_CODE}' "
-        f"WHEN {is_solar(asset_id)} THEN '{SOLAR_CODE}' ELSE 'UNKNOWN' END"
-    )
-
-
-def is_wind(asset_id: str) -> str:
+def is_wind(asset_id: ColumnOrName) -> Column:
     """Whether an id carries the wind code."""
-    return f"contains({asset_id}, '{WIND_CODE}')"
+    return as_column(asset_id).contains(WIND_CODE)
 
 
-def is_solar(asset_id: str) -> str:
+def is_solar(asset_id: ColumnOrName) -> Column:
     """Whether an id carries the solar code."""
-    return f"contains({asset_id}, '{SOLAR_CODE}')"
+    return as_column(asset_id).contains(SOLAR_CODE)
+
+
+def technology_code(asset_id: ColumnOrName) -> Column:
+    """``WND``, ``SOL`` or ``UNKNOWN``, as the infeed series name an asset's technology."""
+    codes = {WIND_CODE: is_wind(asset_id), SOLAR_CODE: is_solar(asset_id)}
+    return first_that_applies(codes, otherwise="UNKNOWN")
 
 
-def billing_type(asset_id: str) -> str:
+def billing_type(asset_id: ColumnOrName) -> Column:
     """``wind`` or ``solar``; invoices and reports treat every plant that is not wind as solar."""
-    return f"IF({is_wind(asset_id)}, 'wind', 'solar')"
+    return F.when(is_wind(asset_id), "wind").otherwise("solar")
 
 
-def euro_text(amount: str) -> str:
+def euro_text(amount: ColumnOrName) -> Column:
     """An amount as in ``€1,234.50``."""
     return _formatted("€%,.2f", amount)
 
 
-def price_text(price: str) -> str:
+def price_text(price: ColumnOrName) -> Column:
     """A price as in ``€1085.20/MWh``."""
     return _formatted("€%.2f/MWh", price)
 
 
-def signed_mw_text(volume: str) -> str:
+def signed_mw_text(volume: ColumnOrName) -> Column:
     """A net volume as in ``+1200.00 MW``."""
     return _formatted("%+.2f MW", volume)
 
 
-def _formatted(template: str, value: str) -> str:
-    return f"IF({value} IS NULL, NULL, format_string('{template}', {value}))"
+def _formatted(template: str, value: ColumnOrName) -> Column:
+    return F.when(F.isnotnull(value), F.format_string(template, value))

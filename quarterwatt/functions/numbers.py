@@ -1,4 +1,11 @@
-"""Missing values, units, ratios and commercial rounding."""
+"""Missing values, units, sums, ratios and commercial rounding."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quarterwatt.functions.columns import ColumnOrName, as_column, holds, only_if
 
 KW_PER_MW = 1000
 QUARTERS_PER_HOUR = 4
@@ -8,81 +15,93 @@ VAT_RATE = 0.19
 NOISE = 1e-9
 
 
-def nan_to_null(value: str) -> str:
+def nan_to_null(value: ColumnOrName) -> Column:
     """Treat NaN as missing. Aggregates skip null, whereas a single NaN spoils them."""
-    return f"nanvl({value}, NULL)"
+    return F.nanvl(value, F.lit(None))
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """Whether a value is a number other than NaN and the infinities; false for null."""
-    return f"({value} IS NOT NULL AND abs({value}) < double('Infinity'))"
+    return holds(F.abs(value) < math.inf)
 
 
-def at_least_zero(value: str) -> str:
+def at_least_zero(value: ColumnOrName) -> Column:
     """Raise a negative value to 0; null stays null."""
-    return f"IF({value} < 0, 0D, {value})"
+    value = as_column(value)
+    return F.when(value < 0, 0.0).otherwise(value)
 
 
-def without_noise(value: str) -> str:
+def without_noise(value: Column) -> Column:
     """Turn a value that is only floating-point noise into 0."""
-    return f"IF(abs({value}) < {NOISE}, 0D, {value})"
-
-
-def total(value: str, where: str | None = None) -> str:
-    """A sum, optionally over some rows only, that is 0 and not null without values."""
-    row_filter = f" FILTER (WHERE {where})" if where else ""
-    return f"coalesce(sum({value}){row_filter}, 0)"
+    return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)
 
 
-def weighted_mean(value: str, weight: str, where: str = "true") -> str:
-    """A weighted mean over the rows that have both inputs; null if their weights add up to 0."""
-    rows = f"FILTER (WHERE {value} IS NOT NULL AND {where})"
-    return f"try_divide(sum({value} * {weight}) {rows}, sum({weight}) {rows})"
+def megawatts(kw: ColumnOrName) -> Column:
+    """Convert kW to MW."""
+    return as_column(kw) / KW_PER_MW
 
 
-def root_mean_square(value: str) -> str:
-    """The root of the mean of the squares."""
-    return f"sqrt(avg(pow({value}, 2)))"
+def quarter_hour_mwh(kw: ColumnOrName) -> Column:
+    """The energy in MWh of a power in kW that is held for a quarter-hour."""
+    return as_column(kw) / (KW_PER_MW * QUARTERS_PER_HOUR)
 
 
-def ratio(numerator: str, denominator: str, otherwise: str = "NULL") -> str:
+def ratio(
+    numerator: ColumnOrName, denominator: ColumnOrName, otherwise: float | None = None
+) -> Column:
     """A quotient where the denominator is above 0, else ``otherwise``."""
-    return f"IF({denominator} > 0, try_divide({numerator}, {denominator}), {otherwise})"
+    denominator = as_column(denominator)
+    return F.when(denominator > 0, F.try_divide(numerator, denominator)).otherwise(otherwise)
 
 
-def megawatts(kw: str) -> str:
-    """Convert kW to MW."""
-    return f"(({kw}) / {KW_PER_MW})"
+def floor_divide(count: ColumnOrName, divisor: int) -> Column:
+    """Divide whole numbers exactly and round down, also below 0."""
+    count = as_column(count)
+    return F.call_function("div", count - F.pmod(count, divisor), F.lit(divisor))
 
 
-def quarter_hour_mwh(kw: str) -> str:
-    """The energy in MWh of a power in kW that is held for a quarter-hour."""
-    return f"(({kw}) / {KW_PER_MW * QUARTERS_PER_HOUR})"
-
-
-def round_half_even(value: str, decimals: int, tolerance: float = NOISE) -> str:
+def round_half_even(value: ColumnOrName, decimals: int, tolerance: float = NOISE) -> Column:
     """Round half to even, where anything within ``tolerance`` of a half counts as a half.
 
     Decimal halves such as 2.675 have no exact binary form, and a distributed sum may land on
-    either side of them. The tolerance makes the result independent of both. Zero has no sign.
+    either side of them. The tolerance makes the result independent of both.
     """
-    scaled = f"(({value}) * 1e{decimals})"
-    nearest_half = f"(rint({scaled} * 2) / 2)"
-    is_half = f"abs({scaled} - {nearest_half}) <= {tolerance * 10**decimals:e}"
-    return f"(rint(IF({is_half}, {nearest_half}, {scaled})) / 1e{decimals} + 0D)"
+    scale = 10.0**decimals
+    scaled = as_column(value) * scale
+    nearest_half = F.rint(scaled * 2) * 0.5
+    is_half = F.abs(scaled - nearest_half) <= tolerance * scale
+    # Adding 0 turns -0.0 into 0.0.
+    return F.rint(F.when(is_half, nearest_half).otherwise(scaled)) / scale + 0.0
+
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def total(value: ColumnOrName, where: Column | None = None) -> Column:
+    """A sum, optionally over some rows only, that is 0 and not null without values."""
+    return F.zeroifnull(F.sum(value if where is None else only_if(where, value)))
 
-def exact_total(value: str, decimals: int) -> str:
+
+def exact_total(value: ColumnOrName, decimals: int) -> Column:
     """Sum values that are already rounded as whole units, so that no error builds up."""
-    return f"(sum(rint({value} * 1e{decimals})) / 1e{decimals})"
+    scale = 10.0**decimals
+    return F.sum(F.rint(as_column(value) * scale)) / scale
+
 
+def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
+    """A weighted mean over the rows that have both inputs; null if their weights add up to 0."""
+    value, weight = as_column(value), as_column(weight)
+    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
 
-def double_literal(number: float) -> str:
-    """A double literal; a bare ``0.19`` would be a decimal and change the result's type."""
-    return f"{float(number)!r}D"
+
+def root_mean_square(value: ColumnOrName) -> Column:
+    """The root of the mean of the squares."""
+    return F.sqrt(F.avg(F.pow(value, 2)))
 
 
-def approx_quantiles(value: str, **quantiles: float) -> list[str]:
+def approx_quantiles(value: ColumnOrName, **quantiles: float) -> list[Column]:
     """Named quantiles, all read from one mergeable sketch with a rank error of about 0.1%."""
-    sketch = f"percentile_approx({value}, array({', '.join(map(str, quantiles.values()))}), 1000)"
-    return [f"{sketch}[{place}] AS {name}" for place, name in enumerate(quantiles)]
+    sketch = F.percentile_approx(value, list(quantiles.values()), accuracy=1000)
+    return [sketch[place].alias(name) for place, name in enumerate(quantiles)]

@@ -5,116 +5,130 @@ and months, which keeps the repeated autumn hour apart and gives clock-change da
 quarter-hours.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quarterwatt.functions.columns import ColumnOrName, as_column, whole_text
+from quarterwatt.functions.numbers import floor_divide
 
 LOCAL_ZONE = "Europe/Berlin"
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
+SECOND = timedelta(seconds=1)
 QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# First epoch millisecond of the year 10000.
+# The first epoch millisecond of the year 10000.
 END_OF_CALENDAR_MILLIS = 253_402_300_800_000
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-# Periods are counted from before any real time, so that integer division always rounds down.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+# A cast between the two timestamp types goes through the session's zone. Given any format,
+# to_timestamp_ntz and to_timestamp_ltz change only the type, which is exact and costs nothing.
+_ANY_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def interval(span: timedelta) -> str:
-    """An interval literal."""
-    return f"INTERVAL '{span.total_seconds():.6f}' SECOND"
+def micros(span: timedelta) -> int:
+    """A duration in microseconds."""
+    return span // MICROSECOND
 
 
-def date_literal(day: date) -> str:
-    """A date literal."""
-    return f"DATE '{day.isoformat()}'"
+def from_instant(instant: ColumnOrName) -> Column:
+    """The UTC time of a ``timestamp`` value."""
+    return F.to_timestamp_ntz(instant, F.lit(_ANY_FORMAT))
 
 
-def from_epoch(count: str, unit: timedelta) -> str:
-    """The time that lies a whole ``count`` of ``unit`` after the Unix epoch."""
-    return f"({_EPOCH} + {interval(unit)} * CAST({count} AS BIGINT))"
+def to_instant(time: ColumnOrName) -> Column:
+    """The ``timestamp`` value of a UTC time."""
+    return F.to_timestamp_ltz(time, F.lit(_ANY_FORMAT))
 
 
-def whole_periods(start: str, end: str, width: timedelta = QUARTER_HOUR) -> str:
-    """How many whole periods fit between two times."""
-    return f"((({end}) - ({start})) DIV {interval(width)})"
+def epoch_micros(time: ColumnOrName) -> Column:
+    """The microseconds from the Unix epoch to a time."""
+    return F.unix_micros(to_instant(time))
 
 
-def seconds_between(start: str, end: str) -> str:
-    """The distance between two times in seconds, with its fraction."""
-    return f"({whole_periods(start, end, MICROSECOND)} / 1e6)"
+def from_epoch(count: ColumnOrName, unit: timedelta) -> Column:
+    """The time that lies ``count`` units after the Unix epoch; any fraction is cut off."""
+    return from_instant(F.timestamp_micros(as_column(count).cast("bigint") * micros(unit)))
 
 
-def period_number(time: str, width: timedelta = QUARTER_HOUR) -> str:
-    """The running number of the period that contains a time."""
-    return whole_periods(_ORIGIN, time, width)
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The distance between two times in microseconds."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
+def whole_periods(
+    start: ColumnOrName, end: ColumnOrName, width: timedelta = QUARTER_HOUR
+) -> Column:
+    """How many whole periods fit between two times."""
+    return floor_divide(micros_between(start, end), micros(width))
 
 
-def period_start(number: str, width: timedelta = QUARTER_HOUR) -> str:
-    """The first instant of the period with a running number."""
-    return f"({_ORIGIN} + {interval(width)} * ({number}))"
+def period_number(time: ColumnOrName, width: timedelta = QUARTER_HOUR) -> Column:
+    """The running number, from the Unix epoch, of the period that contains a time."""
+    return floor_divide(epoch_micros(time), micros(width))
 
 
-def floor_time(time: str, width: timedelta = QUARTER_HOUR) -> str:
+def floor_time(time: ColumnOrName, width: timedelta = QUARTER_HOUR) -> Column:
     """The first instant of the period that contains a time."""
-    return period_start(period_number(time, width), width)
+    elapsed = epoch_micros(time)
+    return from_instant(F.timestamp_micros(elapsed - F.pmod(elapsed, micros(width))))
 
 
-def on_quarter_hour(time: str) -> str:
+def on_quarter_hour(time: ColumnOrName) -> Column:
     """Whether a time lies exactly on the quarter-hour grid."""
-    return f"({floor_time(time)} = {time})"
+    return epoch_micros(time) % micros(QUARTER_HOUR) == 0
 
 
-def local_date(time: str) -> str:
+def local_date(time: ColumnOrName) -> Column:
     """The local calendar date of a time."""
-    return f"date_from_unix_date(int(floor({_local_seconds(time)} / 86400)))"
+    return _local_time(time).cast("date")
 
 
-def local_month(time: str) -> str:
+def local_month(time: ColumnOrName) -> Column:
     """The first day of the local month of a time."""
-    return f"trunc({local_date(time)}, 'month')"
+    return F.trunc(local_date(time), "month")
 
 
-def local_hour(time: str) -> str:
+def local_hour(time: ColumnOrName) -> Column:
     """The local clock hour of a time, 0 to 23."""
-    return f"int(pmod({_local_seconds(time)}, 86400) DIV 3600)"
+    return F.hour(_local_time(time))
 
 
-def local_midnight(day: str) -> str:
+def delivery_date(time: ColumnOrName = "delivery_start") -> Column:
+    """The column ``delivery_date``: the local date by which series are stored and summed."""
+    return local_date(time).alias("delivery_date")
+
+
+def local_midnight(day: ColumnOrName) -> Column:
     """The time at which a local date begins."""
-    return f"convert_timezone('{LOCAL_ZONE}', 'UTC', CAST({day} AS TIMESTAMP_NTZ))"
+    return F.convert_timezone(F.lit(LOCAL_ZONE), F.lit("UTC"), as_column(day).cast("timestamp_ntz"))
 
 
-def quarter_hours_in(day: str) -> str:
+def quarter_hours_in(day: ColumnOrName) -> Column:
     """The number of quarter-hours in a local date: 92, 96 or 100."""
-    return whole_periods(local_midnight(day), local_midnight(f"date_add({day}, 1)"))
+    return whole_periods(local_midnight(day), local_midnight(F.date_add(day, 1)))
 
 
-def matches(text: str, pattern: str) -> str:
-    """Whether all of a text matches a regular expression."""
-    return f"{text} RLIKE {_anchored(pattern)}"
+def day_grid(day: ColumnOrName) -> Column:
+    """An array of the starts of all quarter-hours in a local date."""
+    last_start = local_midnight(F.date_add(day, 1)) - QUARTER_HOUR
+    return F.sequence(local_midnight(day), last_start, F.lit(QUARTER_HOUR))
 
 
-def parse_time(text: str, pattern: str, iso_form: str) -> str:
+def parse_time(text: ColumnOrName, pattern: str, iso_form: str) -> Column:
     """Read a time strictly; null unless all of the text matches and names a real time.
 
     ``iso_form`` arranges the groups of the regular expression ``pattern`` (``$1``, ``$2``, ...)
     as ``yyyy-MM-dd[ HH:mm[:ss[.SSSSSS]]]``.
     """
-    iso_text = f"regexp_replace({text}, {_anchored(pattern)}, '{iso_form}')"
-    return f"IF({matches(text, pattern)}, try_cast({iso_text} AS TIMESTAMP_NTZ), NULL)"
-
+    text, pattern = as_column(text), whole_text(pattern)
+    time = F.regexp_replace(text, pattern, iso_form).try_cast("timestamp_ntz")
+    return F.when(text.rlike(pattern), time)
 
-def _anchored(pattern: str) -> str:
-    return rf"r'(?s)\A{pattern}\z'"
 
-
-def _local_seconds(time: str) -> str:
+def _local_time(time: ColumnOrName) -> Column:
     # Several times faster than convert_timezone, which looks the zone up again for every row.
-    instant = f"timestamp_micros({whole_periods(_EPOCH, time, MICROSECOND)})"
-    return f"unix_seconds(from_utc_timestamp({instant}, '{LOCAL_ZONE}'))"
-
-
-DELIVERY_DATE = f"{local_date('delivery_start')} AS delivery_date"
+    return from_instant(F.from_utc_timestamp(to_instant(time), LOCAL_ZONE))

@@ -2,7 +2,3 @@
 
 Operators know nothing about input or output locations; ``quarterwatt.plans`` wires them to tables.
 """
-
-# The key of every per-asset series. Time comes first because sorts compare a prefix of the first
-# column, and asset ids all begin alike.
-ASSET_QUARTER = ("delivery_start", "asset_id")

@@ -2,16 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, newest_per_key, stack
+from quarterwatt.functions.columns import differs, first_that_applies, is_filled
+from quarterwatt.functions.frames import newest_per_key, stack
 from quarterwatt.functions.labels import billing_type, is_wind
-from quarterwatt.functions.numbers import double_literal, megawatts, nan_to_null
+from quarterwatt.functions.numbers import megawatts, nan_to_null
 from quarterwatt.functions.timegrid import parse_time
 from quarterwatt.sources.tables import FILE_ORDER
+from quarterwatt.storage.workspace import broadcast_if_small
 
 _SNAPSHOT_FILE = r"technical_data_((?!0000)\d{4}-\d\d-\d\d)T(\d\d)(\d\d)(\d\d)Z\.json"
-SNAPSHOT_TIME = parse_time("file_name", _SNAPSHOT_FILE, "$1 $2:$3:$4")
 
 
 @dataclass(frozen=True)
@@ -27,31 +29,36 @@ DEFAULT_WIND_RATES = FlatRates(price=45.0, fee=2.0)
 DEFAULT_SOLAR_RATES = FlatRates(price=50.0, fee=2.5)
 
 
+def snapshot_time() -> Column:
+    """The time in a snapshot's ``file_name``; null if the name is of another kind."""
+    return parse_time("file_name", _SNAPSHOT_FILE, "$1 $2:$3:$4")
+
+
 def known_asset_ids(technical: DataFrame) -> DataFrame:
     """Every id that any snapshot has ever listed."""
-    return technical.selectExpr("asset_id").where("asset_id IS NOT NULL").distinct()
+    return technical.select("asset_id").dropna().distinct()
 
 
 def technical_records(technical: DataFrame) -> DataFrame:
     """Flatten the entries that name an asset, with ``snapshot_at`` taken from the file name."""
-    return technical.selectExpr(
+    return technical.select(
         "asset_id",
-        f"{SNAPSHOT_TIME} AS snapshot_at",
+        snapshot_time().alias("snapshot_at"),
         "asset_name",
         "asset_type",
         "asset_status",
-        f"{nan_to_null('asset_location.latitude')} AS latitude",
-        f"{nan_to_null('asset_location.longitude')} AS longitude",
-        f"{nan_to_null('technical_attributes.capacity_kw')} AS capacity_kw",
+        nan_to_null("asset_location.latitude").alias("latitude"),
+        nan_to_null("asset_location.longitude").alias("longitude"),
+        nan_to_null("technical_attributes.capacity_kw").alias("capacity_kw"),
         "technical_attributes.panel_type",
         "technical_attributes.tracking_type",
         "technical_attributes.turbine_model",
         "technical_attributes.turbine_count",
         "technical_attributes.hub_height_meters",
         "technical_attributes.commissioning_date",
-        "asset_owner.name AS owner_name",
+        F.col("asset_owner.name").alias("owner_name"),
         "line_no",
-    ).where("asset_id <> '' AND snapshot_at IS NOT NULL")
+    ).where(is_filled("asset_id") & F.isnotnull("snapshot_at"))
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -70,64 +77,67 @@ def asset_dimension(
 
     Price and fee are overridden separately, each by the newest agreement that states it.
     """
-
-    def newest_stated(rate: str) -> str:
-        order = f"struct({', '.join(FILE_ORDER)})"
-        return f"max_by({rate}, {order}) FILTER (WHERE {nan_to_null(rate)} IS NOT NULL) AS {rate}"
-
-    def or_default(rate: str, for_wind: float, for_solar: float) -> str:
-        defaults = f"{double_literal(for_wind)}, {double_literal(for_solar)}"
-        return f"coalesce({rate}, IF({is_wind('asset_id')}, {defaults})) AS {rate}"
-
-    agreed = overrides.groupBy("asset_id").agg(*exprs(newest_stated("price"), newest_stated("fee")))
-    return assets.join(agreed, "asset_id", "left").selectExpr(
+    agreed = overrides.groupBy("asset_id").agg(_newest_stated("price"), _newest_stated("fee"))
+    default_price = F.when(is_wind("asset_id"), wind.price).otherwise(solar.price)
+    default_fee = F.when(is_wind("asset_id"), wind.fee).otherwise(solar.fee)
+    asset_type, capacity_kw = billing_type("asset_id"), F.zeroifnull("capacity_kw")
+    return assets.join(agreed, "asset_id", "left").select(
         "asset_id",
-        f"{billing_type('asset_id')} AS asset_type",
-        f"concat(initcap({billing_type('asset_id')}), ' Farm ', asset_id) AS asset_name",
-        "coalesce(capacity_kw, 0) AS capacity_kw",
-        f"{megawatts('coalesce(capacity_kw, 0)')} AS capacity_mw",
-        or_default("price", wind.price, solar.price),
-        or_default("fee", wind.fee, solar.fee),
+        asset_type.alias("asset_type"),
+        F.concat(F.initcap(asset_type), F.lit(" Farm "), "asset_id").alias("asset_name"),
+        capacity_kw.alias("capacity_kw"),
+        megawatts(capacity_kw).alias("capacity_mw"),
+        F.coalesce("price", default_price).alias("price"),
+        F.coalesce("fee", default_fee).alias("fee"),
     )
 
 
 def snapshot_changes(records: DataFrame) -> DataFrame:
-    """The assets that were added, removed or changed from each snapshot to the next."""
-    listings = records.selectExpr(
-        "snapshot_at",
-        "asset_id",
-        "struct(line_no, struct(capacity_kw, asset_status, owner_name) AS facts) AS listing",
-    ).join(_snapshot_calendar(records), "snapshot_at")
-    before = listings.where("next_snapshot_at IS NOT NULL").selectExpr(
-        "next_snapshot_at AS snapshot_at", "asset_id", "listing AS old"
+    """The assets that were added, removed or changed from each snapshot to the next.
+
+    Each listing counts as the new state at its own snapshot and as the old one at the next.
+    """
+    facts = F.struct("capacity_kw", "asset_status", "owner_name").alias("facts")
+    listing = F.struct("line_no", facts)
+    listings = records.join(_snapshot_calendar(records), "snapshot_at")
+    before = listings.where(F.isnotnull("next_snapshot_at")).select(
+        F.col("next_snapshot_at").alias("snapshot_at"), "asset_id", listing.alias("old")
     )
-    after = listings.where("NOT is_first").selectExpr("snapshot_at", "asset_id", "listing AS new")
-    kind = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    after = listings.where("has_previous").select("snapshot_at", "asset_id", listing.alias("new"))
+    kinds = {"added": F.isnull("old"), "removed": F.isnull("new")}
     return (
         stack(before, after)
         .groupBy("snapshot_at", "asset_id")
-        .agg(*exprs("max(old).facts AS old", "max(new).facts AS new"))
-        .where("old IS DISTINCT FROM new")
-        .selectExpr(
+        .agg(F.max("old")["facts"].alias("old"), F.max("new")["facts"].alias("new"))
+        .where(differs("old", "new"))
+        .select(
             "snapshot_at",
             "asset_id",
-            f"{kind} AS change_kind",
-            "old.capacity_kw AS old_capacity_kw",
-            "new.capacity_kw AS new_capacity_kw",
-            "old.asset_status AS old_status",
-            "new.asset_status AS new_status",
-            "old.owner_name AS old_owner",
-            "new.owner_name AS new_owner",
+            first_that_applies(kinds, otherwise="changed").alias("change_kind"),
+            F.col("old.capacity_kw").alias("old_capacity_kw"),
+            F.col("new.capacity_kw").alias("new_capacity_kw"),
+            F.col("old.asset_status").alias("old_status"),
+            F.col("new.asset_status").alias("new_status"),
+            F.col("old.owner_name").alias("old_owner"),
+            F.col("new.owner_name").alias("new_owner"),
         )
     )
 
 
+def _newest_stated(rate: str) -> Column:
+    order_if_stated = F.when(nan_to_null(rate).isNotNull(), F.struct(*FILE_ORDER))
+    return F.max_by(rate, order_if_stated).alias(rate)
+
+
 def _snapshot_calendar(records: DataFrame) -> DataFrame:
-    """Each snapshot time with its successor: one value a day, however many assets there are."""
-    return (
-        records.selectExpr("sort_array(collect_set(snapshot_at)) AS times")
-        .selectExpr("times", "posexplode(times) AS (place, snapshot_at)")
-        .selectExpr(
-            "snapshot_at", "get(times, place + 1) AS next_snapshot_at", "place = 0 AS is_first"
+    """Each snapshot time with its successor: one row a day, however many assets there are."""
+    calendar = (
+        records.agg(F.sort_array(F.collect_set("snapshot_at")).alias("times"))
+        .select("times", F.posexplode("times").alias("place", "snapshot_at"))
+        .select(
+            "snapshot_at",
+            F.get("times", F.col("place") + 1).alias("next_snapshot_at"),
+            (F.col("place") > 0).alias("has_previous"),
         )
     )
+    return broadcast_if_small(calendar, "snapshot-calendar")

@@ -1,8 +1,8 @@
-"""Judge forecasts against measurements, and learn a linear correction per asset."""
+"""Compare forecasts with measurements, and learn a linear correction per asset."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs
 from quarterwatt.functions.numbers import approx_quantiles, root_mean_square
 from quarterwatt.functions.timegrid import HOUR, whole_periods
 from quarterwatt.operators.series import join_series
@@ -10,29 +10,27 @@ from quarterwatt.operators.series import join_series
 
 def forecast_errors(versions: DataFrame, measured: DataFrame) -> DataFrame:
     """The error of every forecast version, with the whole hours by which it led delivery."""
-    return join_series(versions, measured).selectExpr(
+    return join_series(versions, measured).select(
         "asset_type",
-        f"CAST({whole_periods('version', 'delivery_start', HOUR)} AS INT) AS lead_hours",
-        "value_kw - measured_kw AS error_kw",
+        whole_periods("version", "delivery_start", HOUR).cast("int").alias("lead_hours"),
+        (F.col("value_kw") - F.col("measured_kw")).alias("error_kw"),
     )
 
 
 def error_by_lead(errors: DataFrame) -> DataFrame:
     """Bias, mean absolute error and root mean squared error per asset type and lead."""
     return errors.groupBy("asset_type", "lead_hours").agg(
-        *exprs(
-            "count(*) AS pairs",
-            "avg(error_kw) AS bias_kw",
-            "avg(abs(error_kw)) AS mae_kw",
-            f"{root_mean_square('error_kw')} AS rmse_kw",
-        )
+        F.count("*").alias("pairs"),
+        F.avg("error_kw").alias("bias_kw"),
+        F.avg(F.abs("error_kw")).alias("mae_kw"),
+        root_mean_square("error_kw").alias("rmse_kw"),
     )
 
 
 def error_bands(errors: DataFrame) -> DataFrame:
     """Approximate 10, 50 and 90 percent quantiles of the error per asset type and lead."""
     bands = approx_quantiles("error_kw", p10_kw=0.1, p50_kw=0.5, p90_kw=0.9)
-    return errors.groupBy("asset_type", "lead_hours").agg(*exprs("count(*) AS pairs", *bands))
+    return errors.groupBy("asset_type", "lead_hours").agg(F.count("*").alias("pairs"), *bands)
 
 
 def fit_calibration(pairs: DataFrame) -> DataFrame:
@@ -42,30 +40,29 @@ def fit_calibration(pairs: DataFrame) -> DataFrame:
     in a second pass over ``pairs``, which should be stored: deriving it from the moments cancels
     badly when the fit is close.
     """
-    slope = "IF(min(value_kw) < max(value_kw), regr_slope(measured_kw, value_kw), 1D)"
-    lines = pairs.groupBy("asset_id").agg(
-        *exprs(f"{slope} AS slope", f"avg(measured_kw) - {slope} * avg(value_kw) AS intercept_kw")
-    )
-    before = root_mean_square("measured_kw - value_kw")
-    after = root_mean_square("measured_kw - calibrated_kw")
+    forecast, measured = F.col("value_kw"), F.col("measured_kw")
+    varies = F.min(forecast) < F.max(forecast)
+    slope = F.when(varies, F.regr_slope(measured, forecast)).otherwise(1.0)
+    intercept = F.avg(measured) - slope * F.avg(forecast)
+    lines = pairs.groupBy("asset_id").agg(slope.alias("slope"), intercept.alias("intercept_kw"))
+
+    before = root_mean_square(measured - forecast)
+    after = root_mean_square(measured - F.col("calibrated_kw"))
     return (
         apply_calibration(pairs, lines)
         .groupBy("asset_id")
         .agg(
-            *exprs(
-                "count(*) AS pairs",
-                "max(slope) AS slope",
-                "max(intercept_kw) AS intercept_kw",
-                f"{before} AS rmse_before_kw",
-                f"least({after}, {before}) AS rmse_after_kw",
-            )
+            F.count("*").alias("pairs"),
+            F.max("slope").alias("slope"),
+            F.max("intercept_kw").alias("intercept_kw"),
+            before.alias("rmse_before_kw"),
+            F.least(after, before).alias("rmse_after_kw"),
         )
     )
 
 
 def apply_calibration(forecast: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``calibrated_kw``; an asset without a fitted line keeps its raw forecast."""
-    coefficients = lines.selectExpr("asset_id", "slope", "intercept_kw")
-    return forecast.join(coefficients, "asset_id", "left").selectExpr(
-        "*", "coalesce(intercept_kw + slope * value_kw, value_kw) AS calibrated_kw"
-    )
+    on_line = F.col("intercept_kw") + F.col("slope") * F.col("value_kw")
+    with_lines = forecast.join(lines.select("asset_id", "slope", "intercept_kw"), "asset_id", "left")
+    return with_lines.withColumn("calibrated_kw", F.coalesce(on_line, "value_kw"))

@@ -6,65 +6,44 @@ missing is null with a reason, never a silent 0.
 """
 
 from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
-
-from quarterwatt.functions.frames import exprs, stack
-from quarterwatt.functions.numbers import VAT_RATE, double_literal, quarter_hour_mwh, total
-from quarterwatt.functions.timegrid import DELIVERY_DATE, local_month
-from quarterwatt.operators.contracts import in_force_on
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarterwatt.functions.columns import holds, only_if
+from quarterwatt.functions.frames import stack
+from quarterwatt.functions.numbers import VAT_RATE, quarter_hour_mwh, sums, total
+from quarterwatt.functions.timegrid import delivery_date, local_month
+from quarterwatt.operators.contracts import (
+    FEE_MODELS,
+    FEE_ON_MARKET_VALUE,
+    FEE_PER_MW,
+    FEE_PER_MWH,
+    FIXED_PRICE,
+    MARKET_PRICE,
+    PRICE_MODELS,
+    in_force_on,
+)
 from quarterwatt.operators.estimates import best_estimates
 
 INVOICE_KEY = ("invoice_month", "contract_id")
-
-# The first version of an invoice knows the meter files issued up to the day after its month.
-FIRST_INVOICE_DAY = f"add_months({local_month('delivery_start')}, 1)"
 SMALLEST_CORRECTION_EUR = 0.005
 
-_ENERGY = quarter_hour_mwh("best_kw")
-_LOST_ENERGY = f"IF(redispatched, {quarter_hour_mwh('forecast_kw')}, NULL)"
-
-# What each quarter-hour adds to its month, given the market price ``vwap_eur_mwh``.
-PRODUCTION_QUANTITIES = {
-    "production_mwh": _ENERGY,
-    "market_value_eur": f"{_ENERGY} * vwap_eur_mwh",
-    "unvalued_mwh": f"IF(vwap_eur_mwh IS NULL, {_ENERGY}, NULL)",
-}
+_TERMS = ("asset_id", "capacity", "price_model", "price", "fee_model", "fee", "fee_percent")
 
-# What each quarter-hour adds to its month, given the compensation price ``price_eur_mwh``.
-REDISPATCH_QUANTITIES = {
-    "quarter_hours": "IF(redispatched, 1, 0)",
-    "without_forecast": "IF(redispatched AND forecast_kw IS NULL, 1, 0)",
-    "redispatched_mwh": _LOST_ENERGY,
-    "uncompensated_mwh": f"IF(price_eur_mwh IS NULL, {_LOST_ENERGY}, NULL)",
-    "compensation_eur": f"{_LOST_ENERGY} * price_eur_mwh",
-}
 
-INVOICE_QUANTITIES = PRODUCTION_QUANTITIES | REDISPATCH_QUANTITIES
+@dataclass(frozen=True)
+class _Charge:
+    """A contract's amount for a month, the energy it leaves out, and why it may be unknown."""
 
-_TERMS = ("asset_id", "capacity", "price_model", "price", "fee_model", "fee", "fee_percent")
+    eur: Column
+    unpriced_mwh: Column
+    problem: Column
 
-_PAYOUT = """CASE price_model
-    WHEN 'fixed' THEN production_mwh * price
-    WHEN 'market' THEN market_value_eur END"""
-_PAYOUT_UNPRICED = "IF(price_model = 'market', unvalued_mwh, 0)"
-_PAYOUT_PROBLEM = f"""CASE
-    WHEN {_PAYOUT} IS NOT NULL THEN NULL
-    WHEN price_model = 'fixed' THEN 'missing_price'
-    ELSE 'unknown_model' END"""
-
-_FEE = """CASE fee_model
-    WHEN 'fixed_as_produced' THEN production_mwh * fee
-    WHEN 'fixed_for_capacity' THEN capacity * fee
-    WHEN 'percent_of_market' THEN market_value_eur * fee_percent / 100 END"""
-_FEE_UNPRICED = "IF(fee_model = 'percent_of_market', unvalued_mwh, 0)"
-_FEE_PROBLEM = f"""CASE
-    WHEN {_FEE} IS NOT NULL THEN NULL
-    WHEN fee_model IN ('fixed_as_produced', 'fixed_for_capacity', 'percent_of_market')
-        THEN 'missing_terms'
-    ELSE 'unknown_model' END"""
-
-_NET_TOTAL = f"{_PAYOUT} - {_FEE} + compensation_eur"
+    def gaps(self) -> list[Column]:
+        """The reasons why the amount is not final, each null unless it applies."""
+        return [self.problem, F.when(self.unpriced_mwh != 0, "no_market_price")]
 
 
 def with_prices(estimates: DataFrame, prices: DataFrame) -> DataFrame:
@@ -72,82 +51,105 @@ def with_prices(estimates: DataFrame, prices: DataFrame) -> DataFrame:
     return estimates.join(prices, "delivery_start", "left")
 
 
+def production_quantities() -> dict[str, Column]:
+    """The sums that payouts and fees need, from rows with the market price ``vwap_eur_mwh``."""
+    energy, price = quarter_hour_mwh("best_kw"), F.col("vwap_eur_mwh")
+    return {
+        "production_mwh": total(energy),
+        "market_value_eur": total(energy * price),
+        "unvalued_mwh": total(energy, where=price.isNull()),
+    }
+
+
+def redispatch_quantities() -> dict[str, Column]:
+    """The sums that compensation needs, from rows with the compensation price ``price_eur_mwh``."""
+    turned_off, price = F.col("redispatched"), F.col("price_eur_mwh")
+    lost_energy = F.when(turned_off, quarter_hour_mwh("forecast_kw"))
+    return {
+        "quarter_hours": F.count_if(turned_off),
+        "without_forecast": F.count_if(turned_off & F.isnull("forecast_kw")),
+        "redispatched_mwh": total(lost_energy),
+        "uncompensated_mwh": total(lost_energy, where=price.isNull()),
+        "compensation_eur": total(lost_energy * price),
+    }
+
+
 def contract_months(
-    priced: DataFrame, contracts: DataFrame, quantities: Mapping[str, str], *by: str
+    priced: DataFrame, contracts: DataFrame, quantities: Mapping[str, Column], *by: str
 ) -> DataFrame:
     """Per contract and month, its terms and the ``quantities`` over the days it was in force.
 
     Contracts begin and end on whole local days, so quarter-hours are summed per asset and day
     before they meet the contracts. Overlapping contracts each get the day.
     """
-    days = priced.groupBy(*by, "asset_id", *exprs(DELIVERY_DATE)).agg(
-        *exprs(*(f"{total(value)} AS {name}" for name, value in quantities.items()))
+    days = priced.groupBy(*by, "asset_id", delivery_date()).agg(
+        *(quantity.alias(name) for name, quantity in quantities.items())
     )
-    month = exprs("trunc(delivery_date, 'month') AS invoice_month")
     return (
         days.join(contracts, "asset_id")
         .where(in_force_on("delivery_date"))
-        .groupBy(*by, *month, "contract_id", *_TERMS)
-        .agg(*exprs(*(f"sum({name}) AS {name}" for name in quantities)))
+        .withColumn("invoice_month", F.trunc("delivery_date", "month"))
+        .groupBy(*by, *INVOICE_KEY, *_TERMS)
+        .agg(*sums(*quantities))
     )
 
 
 def infeed_payout(months: DataFrame) -> DataFrame:
     """What the owner is paid for the energy, at a fixed price or at each quarter-hour's."""
-    return months.selectExpr(
+    payout = _payout()
+    return months.select(
         *INVOICE_KEY,
         "asset_id",
         "price_model",
         "production_mwh",
-        f"{_PAYOUT_UNPRICED} AS unpriced_mwh",
-        f"{_PAYOUT} AS payout_eur",
-        f"{_PAYOUT_PROBLEM} AS problem",
+        payout.unpriced_mwh.alias("unpriced_mwh"),
+        payout.eur.alias("payout_eur"),
+        payout.problem.alias("problem"),
     )
 
 
 def fees(months: DataFrame) -> DataFrame:
     """What the owner is charged: per MWh, per MW installed, or as a share of the market value."""
-    return months.selectExpr(
+    fee = _fee()
+    return months.select(
         *INVOICE_KEY,
         "fee_model",
         "production_mwh",
-        f"{_FEE_UNPRICED} AS unpriced_mwh",
-        f"{_FEE} AS fee_eur",
-        f"{_FEE_PROBLEM} AS problem",
+        fee.unpriced_mwh.alias("unpriced_mwh"),
+        fee.eur.alias("fee_eur"),
+        fee.problem.alias("problem"),
     )
 
 
 def redispatch_payout(months: DataFrame) -> DataFrame:
     """What the owner is paid for the forecast energy of turned-off quarter-hours."""
-    return months.where("quarter_hours > 0").selectExpr(
+    return months.where(F.col("quarter_hours") > 0).select(
         *INVOICE_KEY,
         "quarter_hours",
         "without_forecast",
         "redispatched_mwh",
-        "uncompensated_mwh AS unpriced_mwh",
-        "compensation_eur AS payout_eur",
+        F.col("uncompensated_mwh").alias("unpriced_mwh"),
+        F.col("compensation_eur").alias("payout_eur"),
     )
 
 
 def uncompensated_quarters(turned_off: DataFrame) -> DataFrame:
     """The turned-off quarter-hours, with prices attached, that lack a forecast or a price."""
-    return turned_off.where("forecast_kw IS NULL OR price_eur_mwh IS NULL").selectExpr(
+    lacks_forecast, lacks_price = F.isnull("forecast_kw"), F.isnull("price_eur_mwh")
+    return turned_off.where(lacks_forecast | lacks_price).select(
         "asset_id",
         "delivery_start",
-        "forecast_kw IS NULL AS lacks_forecast",
-        "price_eur_mwh IS NULL AS lacks_price",
+        lacks_forecast.alias("lacks_forecast"),
+        lacks_price.alias("lacks_price"),
     )
 
 
 def grid_operator_claims(payouts: DataFrame) -> DataFrame:
     """Per month, the compensation paid to owners, which the grid operator is to refund."""
     return payouts.groupBy("invoice_month").agg(
-        *exprs(
-            "count(*) AS contracts",
-            "sum(redispatched_mwh) AS redispatched_mwh",
-            "sum(unpriced_mwh) AS unpriced_mwh",
-            "sum(payout_eur) AS claim_eur",
-        )
+        F.count("*").alias("contracts"),
+        *sums("redispatched_mwh", "unpriced_mwh"),
+        F.sum("payout_eur").alias("claim_eur"),
     )
 
 
@@ -156,73 +158,77 @@ def invoice_entries(months: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
 
     ``reasons`` says why an entry is not ``complete``.
     """
-    infeed_gaps = [_PAYOUT_PROBLEM, f"IF({_PAYOUT_UNPRICED} <> 0, 'no_market_price', NULL)"]
-    fee_gaps = [_FEE_PROBLEM, f"IF({_FEE_UNPRICED} <> 0, 'no_market_price', NULL)"]
+    payout, fee = _payout(), _fee()
+    payout_gaps, fee_gaps = payout.gaps(), fee.gaps()
     redispatch_gaps = [
-        "IF(uncompensated_mwh <> 0, 'no_compensation_price', NULL)",
-        "IF(without_forecast <> 0, 'no_forecast', NULL)",
+        F.when(F.col("uncompensated_mwh") != 0, "no_compensation_price"),
+        F.when(F.col("without_forecast") != 0, "no_forecast"),
     ]
-    entries = [
-        _entry("infeed", "production_mwh", _PAYOUT, infeed_gaps),
-        _entry("fees", "production_mwh", f"0 - {_FEE}", fee_gaps),
-        _entry("redispatch", "redispatched_mwh", "compensation_eur", redispatch_gaps),
-        _entry("total", "production_mwh", _NET_TOTAL, infeed_gaps + fee_gaps + redispatch_gaps),
-    ]
-    return months.selectExpr(*INVOICE_KEY, f"inline(array({', '.join(entries)}))").selectExpr(
+    all_gaps = payout_gaps + fee_gaps + redispatch_gaps
+    entries = F.array(
+        _entry("infeed", "production_mwh", payout.eur, payout_gaps),
+        _entry("fees", "production_mwh", 0 - fee.eur, fee_gaps),
+        _entry("redispatch", "redispatched_mwh", F.col("compensation_eur"), redispatch_gaps),
+        _entry("total", "production_mwh", _net_total(payout, fee), all_gaps),
+    )
+    net = F.col("net_eur")
+    vat = net * vat_rate
+    return months.select(*INVOICE_KEY, F.inline(entries)).select(
         *INVOICE_KEY,
         "entry",
         "volume_mwh",
-        "try_divide(net_eur, volume_mwh) AS unit_net_eur_mwh",
-        "net_eur",
-        f"net_eur * {double_literal(vat_rate)} AS vat_eur",
-        "net_eur + vat_eur AS gross_eur",
-        "size(reasons) = 0 AS complete",
+        F.try_divide(net, "volume_mwh").alias("unit_net_eur_mwh"),
+        net,
+        vat.alias("vat_eur"),
+        (net + vat).alias("gross_eur"),
+        (F.size("reasons") == 0).alias("complete"),
         "reasons",
     )
 
 
 def incomplete_entries(entries: DataFrame) -> DataFrame:
     """One row per invoice entry and reason that keeps the invoice from being final."""
-    return entries.where("NOT complete AND entry <> 'total'").selectExpr(
-        *INVOICE_KEY, "entry", "explode(reasons) AS reason"
-    )
+    incomplete = entries.where(~F.col("complete") & (F.col("entry") != "total"))
+    return incomplete.select(*INVOICE_KEY, "entry", F.explode("reasons").alias("reason"))
+
+
+def first_invoice_day() -> Column:
+    """The last day whose meter files reach a quarter-hour's first invoice: that after its month."""
+    return F.add_months(local_month("delivery_start"), 1)
 
 
 def first_and_current_estimates(sources: DataFrame) -> DataFrame:
     """The estimates twice: as first invoiced (``is_first``, on ``earlier_kw``) and as known now."""
-    both_states = "stack(2, true, earlier_kw, false, final_kw) AS (is_first, final_kw)"
-    return best_estimates(sources.selectExpr("* EXCEPT (final_kw)", both_states), "is_first")
+    meter_value = only_if("is_first", "earlier_kw").otherwise(F.col("final_kw"))
+    both_states = sources.withColumn("is_first", F.explode(F.lit([True, False])))
+    return best_estimates(both_states.withColumn("final_kw", meter_value), "is_first")
 
 
 def corrections(months_by_state: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
     """Per invoice, its first and current total, and the correction if they differ."""
-    gross = double_literal(1 + vat_rate)
-    differs = f"abs(current_net_eur - first_net_eur) > {double_literal(SMALLEST_CORRECTION_EUR)}"
-    correction = f"{gross} * current_net_eur - {gross} * first_net_eur"
-    return (
-        months_by_state.selectExpr(*INVOICE_KEY, "is_first", f"{_NET_TOTAL} AS net_eur")
-        .groupBy(*INVOICE_KEY)
-        .agg(
-            *exprs(
-                "IF(any(is_first), max(net_eur) FILTER (WHERE is_first), 0) AS first_net_eur",
-                "max(net_eur) FILTER (WHERE NOT is_first) AS current_net_eur",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"IF({differs}, 2, 1) AS latest_version",
-            f"IF({differs}, {correction}, 0) AS correction_gross_eur",
-        )
+    is_first, net = F.col("is_first"), _net_total(_payout(), _fee())
+    first_if_issued = F.when(F.bool_or(is_first), F.max(F.when(is_first, net))).otherwise(0.0)
+    totals = months_by_state.groupBy(*INVOICE_KEY).agg(
+        first_if_issued.alias("first_net_eur"),
+        F.max(F.when(~is_first, net)).alias("current_net_eur"),
+    )
+
+    first, current, gross = F.col("first_net_eur"), F.col("current_net_eur"), 1 + vat_rate
+    is_due = F.abs(current - first) > SMALLEST_CORRECTION_EUR
+    correction = F.when(is_due, gross * current - gross * first).otherwise(0.0)
+    return totals.select(
+        "*",
+        F.when(is_due, 2).otherwise(1).alias("latest_version"),
+        correction.alias("correction_gross_eur"),
     )
 
 
 def invoice_versions(corrected: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
     """One row per invoice and version that is due, with that version's amounts."""
-    return corrected.selectExpr("*", "explode(sequence(1, latest_version)) AS version").selectExpr(
-        *INVOICE_KEY,
-        "version",
-        "IF(version = 1, first_net_eur, current_net_eur) AS net_eur",
-        f"net_eur * {double_literal(1 + vat_rate)} AS gross_eur",
+    net = only_if(F.col("version") == 1, "first_net_eur").otherwise(F.col("current_net_eur"))
+    versions = corrected.withColumn("version", F.explode(F.sequence(F.lit(1), "latest_version")))
+    return versions.select(
+        *INVOICE_KEY, "version", net.alias("net_eur"), (net * (1 + vat_rate)).alias("gross_eur")
     )
 
 
@@ -231,31 +237,65 @@ def portfolio_margin(pnl: DataFrame, months: DataFrame, imbalance_costs: DataFra
 
     Redispatch compensation only passes through the firm and is left out.
     """
-    month = f"{local_month('delivery_start')} AS month_start"
+    month = local_month("delivery_start").alias("month_start")
+    payout, fee = _payout().eur, _fee().eur
     flows = stack(
-        pnl.selectExpr(month, "pnl_eur AS trading_eur"),
-        imbalance_costs.selectExpr(month, "cost_eur AS imbalance_eur"),
-        months.selectExpr(
-            "invoice_month AS month_start",
-            f"{_PAYOUT} AS payout_eur",
-            f"{_FEE} AS fee_eur",
-            "payout_eur IS NULL OR fee_eur IS NULL AS has_problem",
+        pnl.select(month, F.col("pnl_eur").alias("trading_eur")),
+        imbalance_costs.select(month, F.col("cost_eur").alias("imbalance_eur")),
+        months.select(
+            F.col("invoice_month").alias("month_start"),
+            payout.alias("payout_eur"),
+            fee.alias("fee_eur"),
+            (payout.isNull() | fee.isNull()).alias("has_problem"),
         ),
     )
-    amounts = ("trading_eur", "payout_eur", "fee_eur", "imbalance_eur")
-    sums = [f"{total(name)} AS {name}" for name in amounts]
-    return (
-        flows.groupBy("month_start")
-        .agg(*exprs(*sums, "count_if(has_problem) AS contracts_with_problem"))
-        .selectExpr(
-            "month_start",
-            *amounts,
-            "trading_eur + fee_eur - payout_eur - imbalance_eur AS margin_eur",
-            "contracts_with_problem",
-        )
+    trading, payouts, charged = total("trading_eur"), total("payout_eur"), total("fee_eur")
+    imbalance = total("imbalance_eur")
+    return flows.groupBy("month_start").agg(
+        trading.alias("trading_eur"),
+        payouts.alias("payout_eur"),
+        charged.alias("fee_eur"),
+        imbalance.alias("imbalance_eur"),
+        (trading + charged - payouts - imbalance).alias("margin_eur"),
+        F.count_if("has_problem").alias("contracts_with_problem"),
     )
 
 
-def _entry(name: str, volume: str, net: str, gaps: list[str]) -> str:
-    reasons = f"array_distinct(array_compact(array({', '.join(gaps)})))"
-    return f"struct('{name}' AS entry, {volume} AS volume_mwh, {net} AS net_eur, {reasons} AS reasons)"
+def _payout() -> _Charge:
+    model = F.col("price_model")
+    at_market = model == MARKET_PRICE
+    at_fixed_price = F.col("production_mwh") * F.col("price")
+    eur = F.when(model == FIXED_PRICE, at_fixed_price).when(at_market, F.col("market_value_eur"))
+    return _charge(eur, at_market, model.isin(*PRICE_MODELS), "missing_price")
+
+
+def _fee() -> _Charge:
+    model = F.col("fee_model")
+    at_market = model == FEE_ON_MARKET_VALUE
+    eur = (
+        F.when(model == FEE_PER_MWH, F.col("production_mwh") * F.col("fee"))
+        .when(model == FEE_PER_MW, F.col("capacity") * F.col("fee"))
+        .when(at_market, F.col("market_value_eur") * F.col("fee_percent") / 100)
+    )
+    return _charge(eur, at_market, model.isin(*FEE_MODELS), "missing_terms")
+
+
+def _charge(eur: Column, at_market: Column, is_known_model: Column, if_incomplete: str) -> _Charge:
+    return _Charge(
+        eur,
+        unpriced_mwh=only_if(at_market, "unvalued_mwh").otherwise(0.0),
+        problem=F.when(~holds(is_known_model), "unknown_model").when(eur.isNull(), if_incomplete),
+    )
+
+
+def _net_total(payout: _Charge, fee: _Charge) -> Column:
+    return payout.eur - fee.eur + F.col("compensation_eur")
+
+
+def _entry(name: str, volume: str, net: Column, gaps: list[Column]) -> Column:
+    return F.struct(
+        F.lit(name).alias("entry"),
+        F.col(volume).alias("volume_mwh"),
+        net.alias("net_eur"),
+        F.array_distinct(F.array_compact(F.array(*gaps))).alias("reasons"),
+    )

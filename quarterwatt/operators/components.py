@@ -6,9 +6,9 @@ logarithmic even for long chains (Bögeholz, Brand and Todor, "In-database conne
 analysis", ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs
 from quarterwatt.storage.workspace import materialize
 
 
@@ -18,34 +18,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that have no edge to another node are left out.
     """
     passes = []
-    edges = materialize(_distinct_edges(edges), "edges")
+    edges = _stored_edges(edges)
     while not edges.isEmpty():
         moves = materialize(_moves(edges, seed=len(passes)), "moves")
         passes.append(moves)
-        edges = materialize(_distinct_edges(_follow(_follow(edges, "a", moves), "b", moves)), "edges")
+        edges = _stored_edges(_follow(_follow(edges, "a", moves), "b", moves))
 
-    labels = edges.selectExpr("a AS node", "b AS component")
+    labels = edges.toDF("node", "component")
     for moves in reversed(passes):
         labels = _follow(moves, "component", labels)
     return labels
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    """Store each edge between two different nodes once, whichever way it points."""
+    undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(undirected.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS node)" for end in "ab")
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node"))
+
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranked)}) AS lower_end")
+        edges.withColumn("lower_end", F.least(ranked("a"), ranked("b")))
+        .withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(*exprs("min(lower_end).node AS component"))
+        .agg(F.min("lower_end")["node"].alias("component"))
     )
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by where they moved, if they did."""
-    targets = moves.selectExpr(f"node AS {column}", "component AS target")
-    return rows.join(targets, column, "left").selectExpr(
-        f"* EXCEPT ({column}, target)", f"coalesce(target, {column}) AS {column}"
-    )
+    moved = rows.join(moves.select("node", "component").toDF(column, "target"), column, "left")
+    return moved.withColumn(column, F.coalesce("target", column)).drop("target")

@@ -1,28 +1,49 @@
 """Customer contracts: current terms, terms on a date, history and soundness."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, newest_per_key
-from quarterwatt.functions.numbers import KW_PER_MW, double_literal, nan_to_null
-from quarterwatt.functions.timegrid import date_literal, parse_time
+from quarterwatt.functions.columns import (
+    ColumnOrName,
+    all_that_apply,
+    as_column,
+    differs,
+    holds,
+    is_filled,
+)
+from quarterwatt.functions.frames import newest_per_key
+from quarterwatt.functions.numbers import KW_PER_MW, nan_to_null
+from quarterwatt.functions.timegrid import parse_time
 from quarterwatt.sources.tables import FILE_ORDER
 
-_SNAPSHOT_FILE = r"asset_contracts_(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.csv"
+# The price and fee models as the contract files spell them.
+FIXED_PRICE = "fixed"
+MARKET_PRICE = "market"
+FEE_PER_MWH = "fixed_as_produced"
+FEE_PER_MW = "fixed_for_capacity"
+FEE_ON_MARKET_VALUE = "percent_of_market"
+PRICE_MODELS = (FIXED_PRICE, MARKET_PRICE)
+FEE_MODELS = (FEE_PER_MWH, FEE_PER_MW, FEE_ON_MARKET_VALUE)
+
+CAPACITY_TOLERANCE_KW = 0.5
 
-CONTRACT_SCHEMA = """
+TERMS_TABLE = """
     contract_id string, snapshot_at timestamp_ntz, asset_id string, metering_point_id string,
     capacity double, technology string, contract_begin date, contract_end date, price_model string,
     price double, fee_model string, fee double, fee_percent double, email string, line_no bigint"""
 
-HISTORY_SCHEMA = """
+HISTORY_TABLE = """
     contract_id string, revision int, valid_from timestamp_ntz, valid_to timestamp_ntz,
     asset_id string, contract_begin date, contract_end date, price_model string, price double,
     fee_model string, fee double, fee_percent double,
     seen_in array<struct<snapshot_at timestamp_ntz, line_no bigint>>"""
 
-_TERMS = (
+_SNAPSHOT_FILE = r"asset_contracts_(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.csv"
+
+_COMMERCIAL_TERMS = (
     "asset_id",
     "contract_begin",
     "contract_end",
@@ -33,33 +54,32 @@ _TERMS = (
     "fee_percent",
 )
 
-_BAD_PERIOD = "(contract_begin IS NULL OR (contract_begin > contract_end) IS TRUE)"
 
-
-def in_force_on(day: str) -> str:
+def in_force_on(day: ColumnOrName) -> Column:
     """Whether a contract covers a date. Both ends count, and a null end is open."""
-    return f"(contract_begin <= {day} AND (contract_end IS NULL OR contract_end >= {day}))"
+    day, end = as_column(day), F.col("contract_end")
+    return (F.col("contract_begin") <= day) & (end.isNull() | (end >= day))
 
 
 def contract_records(snapshots: DataFrame) -> DataFrame:
     """The records that name a contract, with ``snapshot_at`` taken from the file name."""
-    return snapshots.selectExpr(
+    return snapshots.select(
         "contract_id",
-        f"{parse_time('file_name', _SNAPSHOT_FILE, '$1-$2-$3 $4:$5:$6')} AS snapshot_at",
+        parse_time("file_name", _SNAPSHOT_FILE, "$1-$2-$3 $4:$5:$6").alias("snapshot_at"),
         "asset_id",
         "metering_point_id",
-        f"{nan_to_null('capacity')} AS capacity",
+        nan_to_null("capacity").alias("capacity"),
         "technology",
         "contract_begin",
         "contract_end",
         "price_model",
-        f"{nan_to_null('price')} AS price",
+        nan_to_null("price").alias("price"),
         "fee_model",
-        f"{nan_to_null('fee')} AS fee",
-        f"{nan_to_null('fee_percent')} AS fee_percent",
+        nan_to_null("fee").alias("fee"),
+        nan_to_null("fee_percent").alias("fee_percent"),
         "email",
         "line_no",
-    ).where("contract_id <> '' AND snapshot_at IS NOT NULL")
+    ).where(is_filled("contract_id") & F.isnotnull("snapshot_at"))
 
 
 def newest_records(records: DataFrame) -> DataFrame:
@@ -70,20 +90,20 @@ def newest_records(records: DataFrame) -> DataFrame:
 
 def contracts_as_of(records: DataFrame, day: date) -> DataFrame:
     """The contracts in force on a date, with their terms as they were known on that date."""
-    known = records.where(f"CAST(snapshot_at AS DATE) <= {date_literal(day)}")
-    return newest_records(known).where(in_force_on(date_literal(day))).drop("line_no")
+    known = records.where(F.col("snapshot_at").cast("date") <= day)
+    return newest_records(known).where(in_force_on(F.lit(day))).drop("line_no")
 
 
 def asset_metering_points(snapshots: DataFrame) -> DataFrame:
     """Each asset's metering point, from the newest record that names both."""
-    linking = snapshots.where("asset_id <> '' AND metering_point_id <> ''")
+    linking = snapshots.where(is_filled("asset_id") & is_filled("metering_point_id"))
     return newest_per_key(linking, ["asset_id"], FILE_ORDER, ["metering_point_id"])
 
 
 def sightings(records: DataFrame) -> DataFrame:
     """Shape snapshot records as input for ``merge_history``."""
-    seen_in = "array(struct(snapshot_at, line_no)) AS seen_in"
-    return records.selectExpr("contract_id", *_TERMS, seen_in)
+    seen_in = F.array(F.struct("snapshot_at", "line_no"))
+    return records.select("contract_id", *_COMMERCIAL_TERMS, seen_in.alias("seen_in"))
 
 
 def merge_history(rows: DataFrame) -> DataFrame:
@@ -92,73 +112,72 @@ def merge_history(rows: DataFrame) -> DataFrame:
     A revision remembers the snapshots in which it was seen, so a snapshot that arrives late or
     twice still cuts the history in the right places. The windows see one row per snapshot.
     """
-    by_snapshot = "OVER (PARTITION BY contract_id ORDER BY snapshot_at)"
-    seen = rows.selectExpr("contract_id", f"struct({', '.join(_TERMS)}) AS terms", "inline(seen_in)")
+    terms = F.struct(*_COMMERCIAL_TERMS).alias("terms")
+    seen = rows.select("contract_id", terms, F.inline("seen_in"))
+    by_snapshot = Window.partitionBy("contract_id").orderBy("snapshot_at")
+    by_revision = Window.partitionBy("contract_id").orderBy("revision")
     return (
         newest_per_key(seen, ["contract_id", "snapshot_at"], ["line_no"], ["line_no", "terms"])
-        .selectExpr("*", f"terms IS DISTINCT FROM lag(terms) {by_snapshot} AS changed")
-        .selectExpr("*", f"CAST(count_if(changed) {by_snapshot} AS INT) AS revision")
+        .withColumn("changed", differs("terms", F.lag("terms").over(by_snapshot)))
+        .withColumn("revision", F.count_if("changed").over(by_snapshot).cast("int"))
         .groupBy("contract_id", "revision")
         .agg(
-            *exprs(
-                "min(snapshot_at) AS valid_from",
-                "min_by(terms, snapshot_at) AS terms",
-                "sort_array(collect_list(struct(snapshot_at, line_no))) AS seen_in",
-            )
-        )
-        .selectExpr(
-            "contract_id",
-            "revision",
-            "valid_from",
-            "lead(valid_from) OVER (PARTITION BY contract_id ORDER BY revision) AS valid_to",
-            "terms.*",
-            "seen_in",
+            F.min("snapshot_at").alias("valid_from"),
+            F.min_by("terms", "snapshot_at").alias("terms"),
+            F.sort_array(F.collect_list(F.struct("snapshot_at", "line_no"))).alias("seen_in"),
         )
+        .withColumn("valid_to", F.lead("valid_from").over(by_revision))
+        .select("contract_id", "revision", "valid_from", "valid_to", "terms.*", "seen_in")
     )
 
 
 def quality_issues(
-    contracts: DataFrame, assets: DataFrame, capacity_tolerance_kw: float = 0.5
+    contracts: DataFrame, assets: DataFrame, capacity_tolerance_kw: float = CAPACITY_TOLERANCE_KW
 ) -> DataFrame:
     """One row per contract and reason why it cannot be invoiced or contradicts the plant's data."""
-    capacity_gap = f"abs(capacity * {KW_PER_MW} - capacity_kw)"
-    checks = {
-        "missing_price": "price_model = 'fixed' AND price IS NULL",
-        "missing_fee": "fee_model IN ('fixed_as_produced', 'fixed_for_capacity') AND fee IS NULL",
-        "missing_fee_percent": "fee_model = 'percent_of_market' AND fee_percent IS NULL",
-        "unknown_price_model": "(price_model IN ('fixed', 'market')) IS NOT TRUE",
-        "unknown_fee_model": """(
-            fee_model IN ('fixed_as_produced', 'fixed_for_capacity', 'percent_of_market')
-        ) IS NOT TRUE""",
-        "missing_metering_point": "coalesce(metering_point_id, '') = ''",
-        "bad_period": _BAD_PERIOD,
-        "unknown_asset": "is_known IS NULL",
-        "capacity_mismatch": f"{capacity_gap} > {double_literal(capacity_tolerance_kw)}",
-        "overlap": f"NOT {_BAD_PERIOD} AND is_overlapping",
+    price_model, fee_model = F.col("price_model"), F.col("fee_model")
+    capacity_gap_kw = F.abs(F.col("capacity") * KW_PER_MW - F.col("capacity_kw"))
+    issues = {
+        "missing_price": (price_model == FIXED_PRICE) & F.isnull("price"),
+        "missing_fee": fee_model.isin(FEE_PER_MWH, FEE_PER_MW) & F.isnull("fee"),
+        "missing_fee_percent": (fee_model == FEE_ON_MARKET_VALUE) & F.isnull("fee_percent"),
+        "unknown_price_model": ~holds(price_model.isin(*PRICE_MODELS)),
+        "unknown_fee_model": ~holds(fee_model.isin(*FEE_MODELS)),
+        "missing_metering_point": ~is_filled("metering_point_id"),
+        "bad_period": ~_has_period(),
+        "unknown_asset": ~holds("is_known"),
+        "capacity_mismatch": capacity_gap_kw > capacity_tolerance_kw,
+        "overlap": _has_period() & F.col("is_overlapping"),
     }
-    found = ", ".join(f"IF({applies}, '{issue}', NULL)" for issue, applies in checks.items())
-    plants = assets.selectExpr("asset_id", "capacity_kw", "true AS is_known")
+    plants = assets.select("asset_id", "capacity_kw", F.lit(True).alias("is_known"))
     return (
         contracts.join(plants, "asset_id", "left")
         .join(_overlapping_begins(contracts), ["asset_id", "contract_begin"], "left")
-        .selectExpr("contract_id", f"explode(array_compact(array({found}))) AS issue", "asset_id")
+        .select("contract_id", F.explode(all_that_apply(issues)).alias("issue"), "asset_id")
     )
 
 
+def _has_period() -> Column:
+    return holds(in_force_on("contract_begin"))
+
+
 def _overlapping_begins(contracts: DataFrame) -> DataFrame:
     """Per asset and begin date, whether the contracts that begin then share a day with another.
 
     A sweep over the distinct begin dates takes the place of comparing contracts in pairs.
     """
-    by_begin = "PARTITION BY asset_id ORDER BY contract_begin"
-    earlier = f"{by_begin} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    overlapping = f"""contracts > 1
-        OR max(last_day) OVER ({earlier}) >= unix_date(contract_begin)
-        OR unix_date(lead(contract_begin) OVER ({by_begin})) <= last_day"""
-    last_day = "coalesce(unix_date(contract_end), double('Infinity'))"
+    by_begin = Window.partitionBy("asset_id").orderBy("contract_begin")
+    earlier = by_begin.rowsBetween(Window.unboundedPreceding, -1)
+    first_day = F.unix_date("contract_begin")
+    last_day = F.coalesce(F.unix_date("contract_end"), F.lit(math.inf))
+    is_overlapping = (
+        (F.col("contracts") > 1)
+        | (F.max("last_day").over(earlier) >= first_day)
+        | (F.lead(first_day).over(by_begin) <= F.col("last_day"))
+    )
     return (
-        contracts.where(f"asset_id <> '' AND NOT {_BAD_PERIOD}")
+        contracts.where(is_filled("asset_id") & _has_period())
         .groupBy("asset_id", "contract_begin")
-        .agg(*exprs("count(*) AS contracts", f"max({last_day}) AS last_day"))
-        .selectExpr("asset_id", "contract_begin", f"{overlapping} AS is_overlapping")
+        .agg(F.count("*").alias("contracts"), F.max(last_day).alias("last_day"))
+        .select("asset_id", "contract_begin", is_overlapping.alias("is_overlapping"))
     )

@@ -1,23 +1,21 @@
 """What should have arrived and has not: forecast versions, meter values, prices, live feeds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, with_scalar
+from quarterwatt.functions.columns import all_that_apply, holds, is_filled
 from quarterwatt.functions.numbers import quarter_hour_mwh
 from quarterwatt.functions.timegrid import (
     DAY,
-    DELIVERY_DATE,
     HOUR,
-    QUARTER_HOUR,
+    day_grid,
+    delivery_date,
     floor_time,
-    interval,
     local_date,
-    local_midnight,
     quarter_hours_in,
-    whole_periods,
 )
 from quarterwatt.operators.contracts import in_force_on
-from quarterwatt.sources.quarantine import USABLE
+from quarterwatt.sources.quarantine import is_usable
 from quarterwatt.storage.workspace import materialize
 
 # 2^14 registers count distinct assets with a standard error of about 0.8%.
@@ -27,21 +25,20 @@ _SKETCH_BITS = 14
 def version_coverage(checked_messages: DataFrame, assets: DataFrame) -> DataFrame:
     """Per asset and day, how many of the quarter-hourly forecast versions arrived."""
     received = materialize(
-        checked_messages.where(USABLE)
-        .groupBy("asset_id", *exprs(f"{local_date('version')} AS local_date"))
-        .agg(*exprs("size(collect_set(version)) AS versions", "count(*) AS messages")),
+        checked_messages.where(is_usable())
+        .groupBy("asset_id", local_date("version").alias("local_date"))
+        .agg(F.count_distinct("version").alias("versions"), F.count("*").alias("messages")),
         "versions-per-day",
     )
-    due = with_scalar(assets, "days", received, "collect_set(local_date)").selectExpr(
-        "asset_id", "explode(days) AS local_date"
-    )
-    return due.join(received, ["asset_id", "local_date"], "left").selectExpr(
+    due = _on_every_day(assets.select("asset_id"), received, "local_date")
+    expected, versions = quarter_hours_in("local_date"), F.zeroifnull("versions")
+    return due.join(received, ["asset_id", "local_date"], "left").select(
         "asset_id",
         "local_date",
-        f"{quarter_hours_in('local_date')} AS expected_versions",
-        "coalesce(versions, 0L) AS received_versions",
-        "expected_versions - received_versions AS missing_versions",
-        "coalesce(messages, 0) - received_versions AS repeated_messages",
+        expected.alias("expected_versions"),
+        versions.alias("received_versions"),
+        (expected - versions).alias("missing_versions"),
+        (F.zeroifnull("messages") - versions).alias("repeated_messages"),
     )
 
 
@@ -50,28 +47,23 @@ def production_coverage(metered: DataFrame, contracts: DataFrame) -> DataFrame:
 
     ``metered`` names metering points and quarter-hours, and may repeat them.
     """
-    midnight = local_midnight("delivery_date")
-    delivered = materialize(
-        metered.selectExpr("*", DELIVERY_DATE)
-        .groupBy("delivery_date", "metering_point_id")
-        .agg(*exprs(f"collect_set({whole_periods(midnight, 'delivery_start')}) AS slots")),
-        "meter-slots",
-    )
-    contracted = contracts.where("metering_point_id <> ''")
-    days_in_force = f"filter(days, day -> {in_force_on('day')})"
+    point_and_day = ["metering_point_id", "delivery_date"]
+    by_day = metered.groupBy("metering_point_id", delivery_date())
+    delivered = materialize(by_day.agg(F.collect_set("delivery_start").alias("starts")), "metered")
     due = (
-        with_scalar(contracted, "days", delivered, "collect_set(delivery_date)")
-        .selectExpr("metering_point_id", f"explode({days_in_force}) AS delivery_date")
+        _on_every_day(contracts.where(is_filled("metering_point_id")), delivered, "delivery_date")
+        .where(in_force_on("delivery_date"))
+        .select(*point_and_day)
         .distinct()
     )
-    first_gap = "array_min(array_except(sequence(0L, expected - 1), coalesce(slots, array())))"
-    return due.join(delivered, ["metering_point_id", "delivery_date"], "left").selectExpr(
-        "metering_point_id",
-        "delivery_date",
-        f"{quarter_hours_in('delivery_date')} AS expected",
-        "coalesce(array_size(slots), 0L) AS present",
-        "expected - present AS missing",
-        f"{midnight} + {interval(QUARTER_HOUR)} * {first_gap} AS first_missing",
+    starts = F.coalesce("starts", F.array())
+    expected, present = quarter_hours_in("delivery_date"), F.size(starts).cast("bigint")
+    return due.join(delivered, point_and_day, "left").select(
+        *point_and_day,
+        expected.alias("expected"),
+        present.alias("present"),
+        (expected - present).alias("missing"),
+        F.array_min(F.array_except(day_grid("delivery_date"), starts)).alias("first_missing"),
     )
 
 
@@ -80,18 +72,20 @@ def price_gaps(
 ) -> DataFrame:
     """One row per price series and metered quarter-hour that it lacks, with the energy at stake."""
     exposure = meter_values.groupBy("delivery_start").agg(
-        *exprs("count(*) AS metering_points", f"{quarter_hour_mwh('sum(final_kw)')} AS exposed_mwh")
+        F.count("*").alias("metering_points"),
+        quarter_hour_mwh(F.sum("final_kw")).alias("exposed_mwh"),
     )
-    lacking = """array_compact(array(
-        IF(vwap_eur_mwh IS NULL, 'market', NULL),
-        IF(price_eur_mwh IS NULL, 'compensation', NULL),
-        IF(price_kind IS NULL, 'imbalance', NULL),
-        IF(price_kind IS DISTINCT FROM 'final', 'imbalance_final', NULL)))"""
+    is_lacking = {
+        "market": F.isnull("vwap_eur_mwh"),
+        "compensation": F.isnull("price_eur_mwh"),
+        "imbalance": F.isnull("price_kind"),
+        "imbalance_final": ~holds(F.col("price_kind") == "final"),
+    }
     return (
         exposure.join(market, "delivery_start", "left")
         .join(compensation, "delivery_start", "left")
         .join(imbalance, "delivery_start", "left")
-        .selectExpr(f"explode({lacking}) AS series", *exposure.columns)
+        .select(F.explode(all_that_apply(is_lacking)).alias("series"), *exposure.columns)
     )
 
 
@@ -100,16 +94,21 @@ def reporting_assets(readings: DataFrame) -> DataFrame:
 
     Each hour is sketched once, and a day is the union of its hours' sketches.
     """
-    hours = readings.groupBy(*exprs(f"{floor_time('measured_at', HOUR)} AS hour")).agg(
-        *exprs("count(*) AS readings", f"hll_sketch_agg(asset_id, {_SKETCH_BITS}) AS senders")
+    hours = readings.groupBy(floor_time("measured_at", HOUR).alias("hour")).agg(
+        F.count("*").alias("readings"), F.hll_sketch_agg("asset_id", _SKETCH_BITS).alias("senders")
     )
-    periods = f"stack(2, 'hour', hour, 'day', {floor_time('hour', DAY)}) AS (grain, period_start)"
     return (
-        hours.selectExpr(periods, "readings", "senders")
+        hours.withColumn("day", floor_time("hour", DAY))
+        .unpivot(["readings", "senders"], ["hour", "day"], "grain", "period_start")
         .groupBy("grain", "period_start")
         .agg(
-            *exprs(
-                "sum(readings) AS readings", "hll_sketch_estimate(hll_union_agg(senders)) AS assets"
-            )
+            F.sum("readings").alias("readings"),
+            F.hll_sketch_estimate(F.hll_union_agg("senders")).alias("assets"),
         )
     )
+
+
+def _on_every_day(rows: DataFrame, series: DataFrame, day: str) -> DataFrame:
+    """Repeat each row for every date that a stored series has in its column ``day``."""
+    days = series.agg(F.collect_set(day)).scalar()
+    return rows.withColumn(day, days).withColumn(day, F.explode(day))

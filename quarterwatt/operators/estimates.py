@@ -4,31 +4,18 @@ A plant that the grid operator turned off is estimated at 0 in place of its fore
 is the basis of contract invoices and imbalance costs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, stack
+from quarterwatt.functions.columns import differs, first_that_applies, holds
 from quarterwatt.functions.numbers import NOISE, at_least_zero, quarter_hour_mwh, ratio, total
-from quarterwatt.functions.timegrid import (
-    DELIVERY_DATE,
-    QUARTER_HOUR,
-    interval,
-    local_month,
-    period_number,
-)
-from quarterwatt.operators import ASSET_QUARTER
-from quarterwatt.operators.series import join_series
-
-ESTIMATE_SCHEMA = """
+from quarterwatt.functions.timegrid import QUARTER_HOUR, delivery_date, local_month, period_number
+from quarterwatt.operators.series import ASSET_QUARTER, join_series
+
+ESTIMATE_TABLE = """
     asset_id string, delivery_start timestamp_ntz, final_kw double, measured_kw double,
     forecast_kw double, redispatched boolean, best_kw double, data_source string"""
 
-BEST_KW = "coalesce(final_kw, measured_kw, IF(redispatched, 0D, forecast_kw)) AS best_kw"
-DATA_SOURCE = """CASE
-    WHEN final_kw IS NOT NULL THEN 'final'
-    WHEN measured_kw IS NOT NULL THEN 'measured'
-    WHEN redispatched THEN 'redispatch'
-    WHEN forecast_kw IS NOT NULL THEN 'forecast' END AS data_source"""
-
 
 def by_asset(series: DataFrame, metering_points: DataFrame) -> DataFrame:
     """Re-key a series of the grid operator from metering points to their assets."""
@@ -40,11 +27,9 @@ def unassigned_metering_points(series: DataFrame, metering_points: DataFrame) ->
     return (
         series.groupBy("metering_point_id")
         .agg(
-            *exprs(
-                "count(*) AS ignored_values",
-                "min(delivery_start) AS first_time",
-                "max(delivery_start) AS last_time",
-            )
+            F.count("*").alias("ignored_values"),
+            F.min("delivery_start").alias("first_time"),
+            F.max("delivery_start").alias("last_time"),
         )
         .join(metering_points, "metering_point_id", "left_anti")
     )
@@ -52,46 +37,48 @@ def unassigned_metering_points(series: DataFrame, metering_points: DataFrame) ->
 
 def expected_power(forecast: DataFrame) -> DataFrame:
     """The latest forecast as ``forecast_kw``, which is never negative."""
-    return forecast.selectExpr(*ASSET_QUARTER, f"{at_least_zero('value_kw')} AS forecast_kw")
-
-
-def side_by_side(*series: DataFrame) -> DataFrame:
-    """Line up series that each have one row per asset and quarter-hour.
-
-    The result is that of a chain of full outer joins, for one shuffle and no sort.
-    """
-    rows = stack(*series)
-    values = [f"max({name}) AS {name}" for name in rows.columns if name not in ASSET_QUARTER]
-    return rows.groupBy(*ASSET_QUARTER).agg(*exprs(*values))
+    return forecast.select(*ASSET_QUARTER, at_least_zero("value_kw").alias("forecast_kw"))
+
+
+def best_source() -> list[Column]:
+    """The columns ``best_kw`` and ``data_source``, from the first source that has a value."""
+    by_authority = {
+        "final": F.col("final_kw"),
+        "measured": F.col("measured_kw"),
+        "redispatch": F.when(F.col("redispatched"), 0.0),
+        "forecast": F.col("forecast_kw"),
+    }
+    has_value = {source: kw.isNotNull() for source, kw in by_authority.items()}
+    return [
+        F.coalesce(*by_authority.values()).alias("best_kw"),
+        first_that_applies(has_value).alias("data_source"),
+    ]
 
 
 def best_estimates(sources: DataFrame, *carried: str) -> DataFrame:
     """Choose ``best_kw`` among lined-up sources; ``carried`` names further columns to keep."""
-    return sources.selectExpr(
-        "asset_id",
-        "delivery_start",
+    return sources.select(
+        *ASSET_QUARTER,
         "final_kw",
         "measured_kw",
         "forecast_kw",
-        "coalesce(redispatched, false) AS redispatched",
-        BEST_KW,
-        DATA_SOURCE,
+        holds("redispatched").alias("redispatched"),
+        *best_source(),
         *carried,
-    ).where("best_kw IS NOT NULL")
+    ).where(F.isnotnull("best_kw"))
 
 
 def restatements(estimates: DataFrame, meter_values: DataFrame) -> DataFrame:
     """The meter values, by asset, that ``estimates`` lacks or has with another number."""
-    new_values = meter_values.selectExpr(*ASSET_QUARTER, "final_kw AS new_kw")
+    new_values = meter_values.select(*ASSET_QUARTER, F.col("final_kw").alias("new_kw"))
     return (
         join_series(new_values, estimates, "left")
-        .where("new_kw IS DISTINCT FROM final_kw")
-        .selectExpr(
-            "asset_id",
-            "delivery_start",
-            DELIVERY_DATE,
-            "best_kw AS old_kw",
-            "data_source AS old_source",
+        .where(differs("new_kw", "final_kw"))
+        .select(
+            *ASSET_QUARTER,
+            delivery_date(),
+            F.col("best_kw").alias("old_kw"),
+            F.col("data_source").alias("old_source"),
             "new_kw",
         )
     )
@@ -99,46 +86,38 @@ def restatements(estimates: DataFrame, meter_values: DataFrame) -> DataFrame:
 
 def restate(estimates: DataFrame, changes: DataFrame) -> DataFrame:
     """The estimates with ``restatements`` applied."""
-    new_values = changes.selectExpr(*ASSET_QUARTER, "new_kw")
-    return best_estimates(
-        join_series(estimates, new_values, "full").selectExpr(
-            "* EXCEPT (final_kw)", "coalesce(new_kw, final_kw) AS final_kw"
-        )
-    )
+    both = join_series(estimates, changes.select(*ASSET_QUARTER, "new_kw"), "full")
+    return best_estimates(both.withColumn("final_kw", F.coalesce("new_kw", "final_kw")))
 
 
 def portfolio_by_source(estimates: DataFrame) -> DataFrame:
     """The portfolio's estimate per quarter-hour, and how much of it rests on each source."""
-    shares = [
-        f"{total('best_kw', f'data_source = {source!r}')} AS from_{source}_kw"
-        for source in ("final", "measured", "forecast")
-    ]
+    source = F.col("data_source")
     return estimates.groupBy("delivery_start").agg(
-        *exprs(
-            "sum(best_kw) AS best_kw",
-            "count(*) AS assets",
-            *shares,
-            "count_if(data_source = 'final') AS final_assets",
-            "count_if(redispatched) AS redispatched_assets",
-        )
+        F.sum("best_kw").alias("best_kw"),
+        F.count("*").alias("assets"),
+        total("best_kw", where=source == "final").alias("from_final_kw"),
+        total("best_kw", where=source == "measured").alias("from_measured_kw"),
+        total("best_kw", where=source == "forecast").alias("from_forecast_kw"),
+        F.count_if(source == "final").alias("final_assets"),
+        F.count_if("redispatched").alias("redispatched_assets"),
     )
 
 
 def sensor_reconciliation(measured: DataFrame, meter_values: DataFrame) -> DataFrame:
     """Per asset and day, live measurements against meter values, where both exist."""
+    difference = F.abs(F.col("measured_kw") - F.col("final_kw"))
     return (
         join_series(measured, meter_values)
-        .groupBy("asset_id", *exprs(DELIVERY_DATE))
+        .groupBy("asset_id", delivery_date())
         .agg(
-            *exprs(
-                "count(*) AS quarter_hours",
-                f"{quarter_hour_mwh('sum(measured_kw)')} AS live_mwh",
-                f"{quarter_hour_mwh('sum(final_kw)')} AS final_mwh",
-                "avg(abs(measured_kw - final_kw)) AS mean_abs_diff_kw",
-                "max(abs(measured_kw - final_kw)) AS max_abs_diff_kw",
-            )
+            F.count("*").alias("quarter_hours"),
+            quarter_hour_mwh(F.sum("measured_kw")).alias("live_mwh"),
+            quarter_hour_mwh(F.sum("final_kw")).alias("final_mwh"),
+            F.avg(difference).alias("mean_abs_diff_kw"),
+            F.max(difference).alias("max_abs_diff_kw"),
         )
-        .selectExpr("*", f"{ratio('live_mwh', 'final_mwh')} AS live_to_final")
+        .withColumn("live_to_final", ratio("live_mwh", "final_mwh"))
     )
 
 
@@ -153,18 +132,16 @@ def redispatch_episodes(turned_off: DataFrame) -> DataFrame:
     Within a run, the quarter-hour's number and its place in the asset's list rise together. That
     list has at most one row per quarter-hour of the calendar.
     """
-    place = "row_number() OVER (PARTITION BY asset_id ORDER BY delivery_start)"
+    place = F.row_number().over(Window.partitionBy("asset_id").orderBy("delivery_start"))
     return (
-        turned_off.selectExpr("*", f"{period_number('delivery_start')} - {place} AS episode")
+        turned_off.withColumn("episode", period_number("delivery_start") - place)
         .groupBy("asset_id", "episode")
         .agg(
-            *exprs(
-                "min(delivery_start) AS episode_start",
-                f"max(delivery_start) + {interval(QUARTER_HOUR)} AS episode_end",
-                "count(*) AS quarter_hours",
-                f"{quarter_hour_mwh(total('forecast_kw'))} AS lost_mwh",
-                "count_if(forecast_kw IS NULL) AS without_forecast",
-            )
+            F.min("delivery_start").alias("episode_start"),
+            (F.max("delivery_start") + QUARTER_HOUR).alias("episode_end"),
+            F.count("*").alias("quarter_hours"),
+            quarter_hour_mwh(total("forecast_kw")).alias("lost_mwh"),
+            F.count_if(F.isnull("forecast_kw")).alias("without_forecast"),
         )
         .drop("episode")
     )
@@ -172,18 +149,16 @@ def redispatch_episodes(turned_off: DataFrame) -> DataFrame:
 
 def market_value(estimates: DataFrame, market_prices: DataFrame) -> DataFrame:
     """Per asset and month, what production was worth and the price it captured."""
-    energy = quarter_hour_mwh("best_kw")
-    production, value = f"sum({energy})", f"sum({energy} * vwap_eur_mwh)"
+    energy, price = quarter_hour_mwh("best_kw"), F.col("vwap_eur_mwh")
+    production, value = F.sum(energy), F.sum(energy * price)
     return (
         estimates.join(market_prices, "delivery_start")
-        .groupBy("asset_id", *exprs(f"{local_month('delivery_start')} AS month_start"))
+        .groupBy("asset_id", local_month("delivery_start").alias("month_start"))
         .agg(
-            *exprs(
-                f"{production} AS production_mwh",
-                f"{value} AS market_value_eur",
-                f"{ratio(value, production)} AS capture_price_eur_mwh",
-                "avg(vwap_eur_mwh) AS base_price_eur_mwh",
-                f"{total(energy, f'vwap_eur_mwh < -{NOISE}')} AS negative_price_mwh",
-            )
+            production.alias("production_mwh"),
+            value.alias("market_value_eur"),
+            ratio(value, production).alias("capture_price_eur_mwh"),
+            F.avg(price).alias("base_price_eur_mwh"),
+            total(energy, where=price < -NOISE).alias("negative_price_mwh"),
         )
     )

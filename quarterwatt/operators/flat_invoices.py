@@ -3,23 +3,34 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs
+from quarterwatt.functions.columns import first_that_applies, only_if
 from quarterwatt.functions.numbers import (
-    KW_PER_MW,
     VAT_RATE,
-    double_literal,
+    megawatts,
     nan_to_null,
     round_half_even,
+    sums,
     total,
 )
-from quarterwatt.functions.timegrid import date_literal
-from quarterwatt.operators import ASSET_QUARTER
+from quarterwatt.operators.series import ASSET_QUARTER
 
 # Flat-rate invoices bill every infeed row as a full hour. Pass 0.25 for the physical energy.
 HOURS_PER_ROW = 1.0
 
-_EVENT_PRICE = nan_to_null("compensation_price")
+
+def condense_infeed(infeed: DataFrame, events: DataFrame) -> DataFrame:
+    """Sum each asset's rows into one without a time, except those that an event names.
+
+    The small result bills exactly like the whole series, which is then read only once.
+    """
+    named = events.select(*ASSET_QUARTER).distinct().withColumn("is_named", F.lit(True))
+    return (
+        infeed.join(named, list(ASSET_QUARTER), "left")
+        .groupBy("asset_id", only_if("is_named", "delivery_start").alias("delivery_start"))
+        .agg(*sums("forecast_kw", "best_of_infeed_kw"))
+    )
 
 
 def flat_rate_invoices(
@@ -36,68 +47,69 @@ def flat_rate_invoices(
     row is counted in ``unmatched_events``, and the invoice is issued without it. Figures are
     rounded last.
     """
-
-    def mwh(kw: str) -> str:
-        return f"{kw} * {double_literal(hours_per_row)} / {KW_PER_MW}"
-
+    event_price = nan_to_null("compensation_price")
     claims = events.groupBy(*ASSET_QUARTER).agg(
-        *exprs(f"sum({_EVENT_PRICE}) AS price_sum", f"count({_EVENT_PRICE}) AS priced_events")
+        F.sum(event_price).alias("price_sum"), F.count(event_price).alias("priced_events")
     )
     produced = (
         infeed.join(claims, list(ASSET_QUARTER), "left")
         .groupBy("asset_id")
         .agg(
-            *exprs(
-                f"{mwh('sum(best_of_infeed_kw)')} AS mwh",
-                f"{mwh('sum(forecast_kw * price_sum)')} AS compensation",
-                "sum(priced_events) AS matched_events",
-            )
+            F.sum("best_of_infeed_kw").alias("kw"),
+            F.sum(F.col("forecast_kw") * F.col("price_sum")).alias("lost_kw_at_price"),
+            F.sum("priced_events").alias("matched_events"),
         )
     )
-    event_counts = events.groupBy("asset_id").agg(*exprs("count(*) AS events"))
-    unrounded = (
+    event_counts = events.groupBy("asset_id").agg(F.count("*").alias("events"))
+
+    production = megawatts(F.zeroifnull("kw") * hours_per_row)
+    compensation = megawatts(F.zeroifnull("lost_kw_at_price") * hours_per_row)
+    payout, fees = production * F.col("price"), production * F.col("fee")
+    net = payout - fees + compensation
+    vat = net * vat_rate
+    figures = {
+        "production_mwh": production,
+        "base_payout": payout,
+        "fees": fees,
+        "redispatch_payout": compensation,
+        "total_net": net,
+        "vat": vat,
+        "total_gross": net + vat,
+    }
+    return (
         assets.join(produced, "asset_id", "left")
         .join(event_counts, "asset_id", "left")
-        .selectExpr(
+        .withColumns(figures)
+        .select(
             "asset_id",
-            "coalesce(mwh, 0) AS production_mwh",
-            "production_mwh * price AS base_payout",
-            "production_mwh * fee AS fees",
-            "coalesce(compensation, 0) AS redispatch_payout",
-            "base_payout - fees + redispatch_payout AS total_net",
-            f"total_net * {double_literal(vat_rate)} AS vat",
-            "total_net + vat AS total_gross",
-            "coalesce(events, 0) - coalesce(matched_events, 0) AS unmatched_events",
+            F.lit(invoice_date).alias("invoice_date"),
+            *(round_half_even(name, 2).alias(name) for name in figures),
+            (F.zeroifnull("events") - F.zeroifnull("matched_events")).alias("unmatched_events"),
         )
     )
-    figures = [name for name, kind in unrounded.dtypes if kind == "double"]
-    return unrounded.selectExpr(
-        "asset_id",
-        f"{date_literal(invoice_date)} AS invoice_date",
-        *(f"{round_half_even(name, 2)} AS {name}" for name in figures),
-        "unmatched_events",
-    )
 
 
 def unmatched_events(assets: DataFrame, infeed: DataFrame, events: DataFrame) -> DataFrame:
     """The redispatch events that no invoice compensates, with the ``reason``."""
-    reason = f"""CASE
-        WHEN is_billed IS NULL THEN 'unknown_asset'
-        WHEN has_infeed IS NULL THEN 'no_infeed_row'
-        WHEN {_EVENT_PRICE} IS NULL THEN 'no_price' END"""
-    quarters = infeed.selectExpr(*ASSET_QUARTER, "true AS has_infeed")
+    billed = assets.select("asset_id", F.lit(True).alias("is_billed"))
+    quarters = infeed.select(*ASSET_QUARTER, F.lit(True).alias("has_infeed"))
+    reasons = {
+        "unknown_asset": F.isnull("is_billed"),
+        "no_infeed_row": F.isnull("has_infeed"),
+        "no_price": nan_to_null("compensation_price").isNull(),
+    }
     return (
-        events.join(assets.selectExpr("asset_id", "true AS is_billed"), "asset_id", "left")
+        events.join(billed, "asset_id", "left")
         .join(quarters, list(ASSET_QUARTER), "left")
-        .selectExpr(*events.columns, f"{reason} AS reason")
-        .where("reason IS NOT NULL")
+        .select(*events.columns, first_that_applies(reasons).alias("reason"))
+        .where(F.isnotnull("reason"))
     )
 
 
 def invoice_totals(invoices: DataFrame) -> DataFrame:
     """One row: the number of invoices, and the sum and mean of their gross amounts."""
-    return invoices.selectExpr(
-        "count(*) AS total_invoices",
-        f"{total('total_gross')} AS total_gross_eur",
-        "avg(total_gross) AS average_gross_eur",
+    return invoices.agg(
+        F.count("*").alias("total_invoices"),
+        total("total_gross").alias("total_gross_eur"),
+        F.avg("total_gross").alias("average_gross_eur"),
     )

@@ -2,31 +2,31 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, newest_per_key
+from quarterwatt.functions.columns import only_if
+from quarterwatt.functions.frames import newest_per_key
 from quarterwatt.functions.labels import is_solar
 from quarterwatt.functions.numbers import at_least_zero, megawatts, ratio, total
-from quarterwatt.functions.timegrid import interval
-from quarterwatt.operators import ASSET_QUARTER
-from quarterwatt.operators.series import asset_and_portfolio_totals
-from quarterwatt.storage.workspace import materialize
+from quarterwatt.functions.timegrid import micros, micros_between
+from quarterwatt.operators.series import ASSET_QUARTER, asset_and_portfolio_totals
+from quarterwatt.storage.workspace import broadcast_if_small, materialize
 
 # Trading for a quarter-hour closes this long before delivery.
 GATE_CLOSURE = timedelta(minutes=15)
+NO_LEAD = timedelta(0)
 
-# The greatest of these wins: the newest version, then the last message, then its last point.
-_RANKED_POINT = "struct(version, message_id, point_no, value_kw)"
 POINT_TYPE = "struct<version timestamp_ntz, message_id bigint, point_no int, value_kw double>"
 
 
-def latest_forecast(points: DataFrame, lead: timedelta = timedelta(0)) -> DataFrame:
+def latest_forecast(points: DataFrame, lead: timedelta = NO_LEAD) -> DataFrame:
     """The last forecast made at least ``lead`` before delivery, per asset and quarter-hour."""
     return (
         points.where(_made_ahead(lead))
         .groupBy(*ASSET_QUARTER)
-        .agg(*exprs(f"max({_RANKED_POINT}) AS latest"))
-        .selectExpr("asset_id", "delivery_start", "latest.version", "latest.value_kw")
+        .agg(F.max(_ranked_point()).alias("latest"))
+        .select(*ASSET_QUARTER, "latest.version", "latest.value_kw")
     )
 
 
@@ -38,41 +38,36 @@ def in_portfolio(forecast: DataFrame, reporting_ids: DataFrame, known_ids: DataF
 
 def gate_candidates(points: DataFrame, lead: timedelta = GATE_CLOSURE) -> DataFrame:
     """Each point as a contender for ``latest`` and, if it came early enough, for ``tradeable``."""
-    return points.where(_made_ahead()).selectExpr(
-        *ASSET_QUARTER,
-        f"{_RANKED_POINT} AS latest",
-        f"IF({_made_ahead(lead)}, {_RANKED_POINT}, NULL) AS tradeable",
+    point = _ranked_point()
+    return points.where(_made_ahead()).select(
+        *ASSET_QUARTER, point.alias("latest"), F.when(_made_ahead(lead), point).alias("tradeable")
     )
 
 
 def gate_winners(candidates: DataFrame) -> DataFrame:
     """The latest and the tradeable point per asset and quarter-hour, found in one pass."""
     return candidates.groupBy(*ASSET_QUARTER).agg(
-        *exprs("max(latest) AS latest", "max(tradeable) AS tradeable")
+        F.max("latest").alias("latest"), F.max("tradeable").alias("tradeable")
     )
 
 
 def portfolio_at_gate(winners: DataFrame) -> DataFrame:
     """Per quarter-hour, how much the forecast moved after trading had closed."""
-    late_change = "abs(latest.value_kw - coalesce(tradeable.value_kw, 0))"
+    latest, tradeable = F.col("latest.value_kw"), F.col("tradeable.value_kw")
     return winners.groupBy("delivery_start").agg(
-        *exprs(
-            "sum(latest.value_kw) AS latest_kw",
-            "count(*) AS assets",
-            f"{total('tradeable.value_kw')} AS tradeable_kw",
-            "count(tradeable) AS tradeable_assets",
-            f"sum({late_change}) AS late_change_kw",
-        )
+        F.sum(latest).alias("latest_kw"),
+        F.count("*").alias("assets"),
+        total(tradeable).alias("tradeable_kw"),
+        F.count(tradeable).alias("tradeable_assets"),
+        F.sum(F.abs(latest - F.zeroifnull(tradeable))).alias("late_change_kw"),
     )
 
 
-def latest_with_control_total(points: DataFrame) -> DataFrame:
+def latest_with_control_total(points: DataFrame, *by: str) -> DataFrame:
     """Per asset and quarter-hour, the latest ``value_kw`` (or null) and the sum of all versions."""
-    return points.groupBy(*ASSET_QUARTER).agg(
-        *exprs(
-            f"max(IF({_made_ahead()}, {_RANKED_POINT}, NULL)).value_kw AS value_kw",
-            "sum(value_kw) AS all_versions_kw",
-        )
+    return points.groupBy(*ASSET_QUARTER, *by).agg(
+        F.max(F.when(_made_ahead(), _ranked_point()))["value_kw"].alias("value_kw"),
+        F.sum("value_kw").alias("all_versions_kw"),
     )
 
 
@@ -81,29 +76,28 @@ def portfolio_forecast(latest_and_control: DataFrame) -> DataFrame:
     return (
         latest_and_control.groupBy("delivery_start")
         .agg(
-            *exprs(
-                "sum(value_kw) AS portfolio_forecast_kw",
-                "count(value_kw) AS assets",
-                "sum(all_versions_kw) AS all_versions_kw",
-            )
+            F.sum("value_kw").alias("portfolio_forecast_kw"),
+            F.count("value_kw").alias("assets"),
+            F.sum("all_versions_kw").alias("all_versions_kw"),
         )
-        .where("assets > 0")
+        .where(F.col("assets") > 0)
     )
 
 
 def forecast_summary(forecast: DataFrame) -> DataFrame:
     """One row: the number of assets, and the portfolio's peak and mean in MW."""
-    return asset_and_portfolio_totals(forecast, "sum(value_kw) AS kw").selectExpr(
-        "count_if(NOT is_portfolio) AS total_assets",
-        f"{megawatts('max(kw) FILTER (WHERE is_portfolio)')} AS portfolio_peak_mw",
-        f"{megawatts('avg(kw) FILTER (WHERE is_portfolio)')} AS portfolio_avg_mw",
+    portfolio_kw = only_if("is_portfolio", "kw")
+    return asset_and_portfolio_totals(forecast, F.sum("value_kw").alias("kw")).agg(
+        F.count_if(~F.col("is_portfolio")).alias("total_assets"),
+        megawatts(F.max(portfolio_kw)).alias("portfolio_peak_mw"),
+        megawatts(F.avg(portfolio_kw)).alias("portfolio_avg_mw"),
     )
 
 
 def version_values(points: DataFrame) -> DataFrame:
     """One value per asset, quarter-hour and version made in time; a resent version replaces it."""
+    keys = ["asset_id", "version", "delivery_start"]
     in_time = points.where(_made_ahead())
-    keys = [*ASSET_QUARTER, "version"]
     return newest_per_key(in_time, keys, ["message_id", "point_no"], ["value_kw"])
 
 
@@ -113,18 +107,16 @@ def revisions(versions: DataFrame) -> DataFrame:
     A window holds at most one row per quarter-hour of the forecast horizon, and the aggregate
     reuses its partitioning.
     """
-    previous = "lag(value_kw) OVER (PARTITION BY delivery_start, asset_id ORDER BY version)"
+    previous = F.lag("value_kw").over(Window.partitionBy(*ASSET_QUARTER).orderBy("version"))
     return (
-        versions.selectExpr("*", f"coalesce(abs(value_kw - {previous}), 0) AS change_kw")
-        .groupBy("asset_id", "delivery_start")
+        versions.withColumn("change_kw", F.zeroifnull(F.abs(F.col("value_kw") - previous)))
+        .groupBy(*ASSET_QUARTER)
         .agg(
-            *exprs(
-                "count(*) AS versions",
-                "min_by(value_kw, version) AS first_kw",
-                "max_by(value_kw, version) AS latest_kw",
-                "sum(change_kw) AS total_change_kw",
-                "max(change_kw) AS largest_change_kw",
-            )
+            F.count("*").alias("versions"),
+            F.min_by("value_kw", "version").alias("first_kw"),
+            F.max_by("value_kw", "version").alias("latest_kw"),
+            F.sum("change_kw").alias("total_change_kw"),
+            F.max("change_kw").alias("largest_change_kw"),
         )
     )
 
@@ -132,47 +124,49 @@ def revisions(versions: DataFrame) -> DataFrame:
 def profile_scaled_forecast(forecast: DataFrame, assets: DataFrame) -> DataFrame:
     """Where an asset has no forecast, its technology's profile scaled to its capacity.
 
-    Assets meet the profile a day at a time, as arrays of at most 96 points. Only the quarter-hours
+    Assets meet the profile a day at a time, as arrays of at most 96 starts. Only the quarter-hours
     that are really missing ever become rows.
     """
-    plants = assets.where("capacity_kw > 0").selectExpr(
-        "asset_id", f"IF({is_solar('asset_id')}, 'solar', 'wind') AS asset_type", "capacity_kw"
-    )
-    point = f"struct(delivery_start, {at_least_zero('value_kw')} AS kw)"
+    asset_type = F.when(is_solar("asset_id"), "solar").otherwise("wind").alias("asset_type")
+    plants = assets.where(F.col("capacity_kw") > 0).select("asset_id", asset_type, "capacity_kw")
+    day = F.col("delivery_start").cast("date").alias("day")
+    point = F.struct("delivery_start", at_least_zero("value_kw").alias("kw"))
     forecast_days = materialize(
-        forecast.groupBy("asset_id", *exprs("CAST(delivery_start AS DATE) AS day"))
-        .agg(*exprs(f"collect_list({point}) AS points"))
+        forecast.groupBy("asset_id", day)
+        .agg(F.collect_list(point).alias("points"))
         .join(plants, "asset_id"),
         "forecast-days",
     )
-    profile_days = materialize(
-        forecast_days.selectExpr("asset_type", "day", "inline(points)")
-        .groupBy("asset_type", "day", "delivery_start")
-        .agg(*exprs("sum(kw) AS kw"))
-        .groupBy("asset_type", "day")
-        .agg(*exprs("collect_list(struct(delivery_start, kw)) AS profile", "max(kw) AS peak_kw")),
-        "profile-days",
+    profiles = broadcast_if_small(
+        forecast_days.select("asset_type", F.inline("points"))
+        .groupBy("asset_type", "delivery_start")
+        .agg(F.sum("kw").alias("kw")),
+        "profiles",
+    )
+    profile_days = profiles.groupBy("asset_type", day).agg(
+        F.collect_list("delivery_start").alias("starts")
     )
-    # Two rows, one per technology.
-    calendars = profile_days.groupBy("asset_type").agg(
-        *exprs("collect_list(day) AS days", "max(peak_kw) AS peak_kw")
+    technologies = profiles.groupBy("asset_type").agg(
+        F.collect_set(day).alias("days"), F.max("kw").alias("peak_kw")
     )
-    covered = forecast_days.selectExpr("asset_id", "day", "points.delivery_start AS covered")
-    uncovered = "filter(profile, p -> array_contains(covered, p.delivery_start) IS NOT TRUE)"
+
+    uncovered = F.array_except("starts", F.coalesce("points.delivery_start", F.array()))
+    value = ratio("kw", "peak_kw", otherwise=0.0) * F.col("capacity_kw")
     return (
-        plants.join(calendars.hint("broadcast"), "asset_type")
-        .selectExpr("* EXCEPT (days)", "explode(days) AS day")
-        .join(covered, ["asset_id", "day"], "left")
-        .join(profile_days.drop("peak_kw"), ["asset_type", "day"])
-        .selectExpr("asset_id", "asset_type", "capacity_kw", "peak_kw", f"inline({uncovered})")
-        .selectExpr(
-            "asset_id",
-            "delivery_start",
-            "asset_type",
-            f"{ratio('kw', 'peak_kw', '0D')} * capacity_kw AS value_kw",
-        )
+        plants.join(technologies, "asset_type")
+        .withColumn("day", F.explode("days"))
+        .join(forecast_days.select("asset_id", "day", "points"), ["asset_id", "day"], "left")
+        .join(profile_days, ["asset_type", "day"])
+        .withColumn("delivery_start", F.explode(uncovered))
+        .join(profiles, ["asset_type", "delivery_start"])
+        .select(*ASSET_QUARTER, "asset_type", value.alias("value_kw"))
     )
 
 
-def _made_ahead(lead: timedelta = timedelta(0)) -> str:
-    return f"version + {interval(lead)} <= delivery_start" if lead else "version <= delivery_start"
+def _ranked_point() -> Column:
+    """The greatest of these wins: the newest version, then the last message, then its last point."""
+    return F.struct("version", "message_id", "point_no", "value_kw")
+
+
+def _made_ahead(lead: timedelta = NO_LEAD) -> Column:
+    return micros_between("version", "delivery_start") >= micros(lead)

@@ -1,74 +1,62 @@
 """What it costs when production deviates from the forecast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs
 from quarterwatt.functions.numbers import quarter_hour_mwh, total, without_noise
+from quarterwatt.operators.series import ASSET_QUARTER
 
 
 def imbalance_volumes(sources: DataFrame) -> DataFrame:
     """Actual less forecast energy, wherever both are known. Negative means short."""
-    return (
-        sources.selectExpr(
-            "asset_id", "delivery_start", "forecast_kw", "coalesce(final_kw, measured_kw) AS actual_kw"
-        )
-        .where("forecast_kw IS NOT NULL AND actual_kw IS NOT NULL")
-        .selectExpr(
-            "*", f"{quarter_hour_mwh(without_noise('actual_kw - forecast_kw'))} AS imbalance_mwh"
-        )
+    forecast, actual = F.col("forecast_kw"), F.coalesce("final_kw", "measured_kw")
+    return sources.where(forecast.isNotNull() & actual.isNotNull()).select(
+        *ASSET_QUARTER,
+        forecast,
+        actual.alias("actual_kw"),
+        quarter_hour_mwh(without_noise(actual - forecast)).alias("imbalance_mwh"),
     )
 
 
 def imbalance_costs(volumes: DataFrame, prices: DataFrame) -> DataFrame:
     """Price each imbalance. Without a price the cost is unknown, never 0."""
-    return volumes.join(prices, "delivery_start", "left").selectExpr(
-        "asset_id",
-        "delivery_start",
-        "forecast_kw",
-        "actual_kw",
-        "imbalance_mwh",
-        f"{_price_of('imbalance_mwh')} AS price_eur_mwh",
-        "coalesce(price_kind, 'missing') AS price_kind",
-        f"abs(imbalance_mwh) * {_price_of('imbalance_mwh')} AS cost_eur",
+    price = _price_of("imbalance_mwh")
+    return volumes.join(prices, "delivery_start", "left").select(
+        *volumes.columns,
+        price.alias("price_eur_mwh"),
+        F.coalesce("price_kind", F.lit("missing")).alias("price_kind"),
+        (F.abs("imbalance_mwh") * price).alias("cost_eur"),
     )
 
 
 def asset_totals(costs: DataFrame) -> DataFrame:
     """Each asset's volumes and cost, and how much of that is estimated or still unpriced."""
-    size, estimated = "abs(imbalance_mwh)", "price_kind = 'estimate'"
     return costs.groupBy("asset_id").agg(
-        *exprs(
-            "count(*) AS quarter_hours",
-            f"{total(size, 'imbalance_mwh < 0')} AS short_mwh",
-            f"{total(size, 'imbalance_mwh > 0')} AS long_mwh",
-            "sum(cost_eur) AS cost_eur",
-            f"{total('cost_eur', estimated)} AS estimated_cost_eur",
-            f"{total(size, 'price_eur_mwh IS NULL')} AS unpriced_mwh",
-        )
+        F.count("*").alias("quarter_hours"),
+        *_short_and_long(),
+        F.sum("cost_eur").alias("cost_eur"),
+        total("cost_eur", where=F.col("price_kind") == "estimate").alias("estimated_cost_eur"),
+        total(F.abs("imbalance_mwh"), where=F.isnull("price_eur_mwh")).alias("unpriced_mwh"),
     )
 
 
 def with_portfolio_row(totals: DataFrame) -> DataFrame:
     """The asset totals and their sum, in which assets do not offset each other."""
-    portfolio = totals.selectExpr(
-        "'portfolio' AS scope",
-        "'ALL' AS asset_id",
-        f"{total('quarter_hours')} AS quarter_hours",
-        f"{total('short_mwh')} AS short_mwh",
-        f"{total('long_mwh')} AS long_mwh",
-        "sum(cost_eur) AS cost_eur",
-        f"{total('estimated_cost_eur')} AS estimated_cost_eur",
-        f"{total('unpriced_mwh')} AS unpriced_mwh",
+    portfolio = totals.agg(
+        F.lit("portfolio").alias("scope"),
+        F.lit("ALL").alias("asset_id"),
+        F.sum("cost_eur").alias("cost_eur"),
+        *(total(name).alias(name) for name in totals.drop("asset_id", "cost_eur").columns),
     )
-    return totals.selectExpr("'asset' AS scope", "*").unionByName(portfolio)
+    return totals.select(F.lit("asset").alias("scope"), "*").unionByName(portfolio)
 
 
 def unpriced_quarters(costs: DataFrame) -> DataFrame:
     """The quarter-hours that have imbalances but neither a final nor an estimated price."""
     return (
-        costs.where("price_kind = 'missing'")
+        costs.where(F.col("price_kind") == "missing")
         .groupBy("delivery_start")
-        .agg(*exprs("count(*) AS assets", "sum(abs(imbalance_mwh)) AS unpriced_mwh"))
+        .agg(F.count("*").alias("assets"), F.sum(F.abs("imbalance_mwh")).alias("unpriced_mwh"))
     )
 
 
@@ -77,27 +65,29 @@ def netting(volumes: DataFrame, prices: DataFrame) -> DataFrame:
 
     Volumes are summed before they meet the prices, so the join sees one row per quarter-hour.
     """
-    return (
-        volumes.groupBy("delivery_start")
-        .agg(
-            *exprs(
-                "count(*) AS assets",
-                f"{total('-imbalance_mwh', 'imbalance_mwh < 0')} AS short_mwh",
-                f"{total('imbalance_mwh', 'imbalance_mwh > 0')} AS long_mwh",
-                f"{without_noise('sum(imbalance_mwh)')} AS net_mwh",
-            )
-        )
-        .join(prices, "delivery_start", "left")
-        .selectExpr(
-            "delivery_start",
-            "assets",
-            "short_mwh + long_mwh AS gross_mwh",
-            "net_mwh",
-            "short_mwh * short_price + long_mwh * long_price AS separate_cost_eur",
-            f"abs(net_mwh) * {_price_of('net_mwh')} AS netted_cost_eur",
-        )
+    quarters = volumes.groupBy("delivery_start").agg(
+        F.count("*").alias("assets"),
+        *_short_and_long(),
+        without_noise(F.sum("imbalance_mwh")).alias("net_mwh"),
     )
+    short, long = F.col("short_mwh"), F.col("long_mwh")
+    return quarters.join(prices, "delivery_start", "left").select(
+        "delivery_start",
+        "assets",
+        (short + long).alias("gross_mwh"),
+        "net_mwh",
+        (short * F.col("short_price") + long * F.col("long_price")).alias("separate_cost_eur"),
+        (F.abs("net_mwh") * _price_of("net_mwh")).alias("netted_cost_eur"),
+    )
+
+
+def _short_and_long() -> list[Column]:
+    imbalance = F.col("imbalance_mwh")
+    return [
+        total(-imbalance, where=imbalance < 0).alias("short_mwh"),
+        total(imbalance, where=imbalance > 0).alias("long_mwh"),
+    ]
 
 
-def _price_of(imbalance: str) -> str:
-    return f"IF({imbalance} < 0, short_price, long_price)"
+def _price_of(imbalance: str) -> Column:
+    return F.when(F.col(imbalance) < 0, F.col("short_price")).otherwise(F.col("long_price"))

@@ -5,60 +5,52 @@ its sources by authority, see ``estimates``.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, stack, with_scalar
+from quarterwatt.functions.columns import only_if
 from quarterwatt.functions.labels import technology_code
-from quarterwatt.functions.numbers import NOISE, ratio, root_mean_square
-from quarterwatt.operators import ASSET_QUARTER
-from quarterwatt.operators.series import asset_and_portfolio_totals
+from quarterwatt.functions.numbers import NOISE, ratio, root_mean_square, sums
+from quarterwatt.operators.series import ASSET_QUARTER, asset_and_portfolio_totals, side_by_side
 
 POWER_COLUMNS = ("forecast_kw", "measured_kw", "best_of_infeed_kw")
 
-_POWER_SUMS = [f"sum({name}) AS {name}" for name in POWER_COLUMNS]
-
 
 def best_of_infeed(forecast: DataFrame, measured: DataFrame) -> DataFrame:
     """The larger of forecast and measured power; absent and negative values count as 0.
 
-    Ties are credited to the forecast, unless there is no forecast at all. The forecast is probed
-    for that case and should be a stored one.
+    Ties are credited to the forecast, unless there is no forecast at all. A plan that uses
+    ``data_source`` probes the forecast for that case, and should pass a stored one.
     """
-    both = (
-        stack(forecast.selectExpr(*ASSET_QUARTER, "value_kw"), measured)
-        .groupBy(*ASSET_QUARTER)
-        .agg(
-            *exprs(
-                "greatest(max(value_kw), 0) AS forecast_kw",
-                "greatest(max(measured_kw), 0) AS measured_kw",
-            )
-        )
+    both = side_by_side(
+        forecast.select(*ASSET_QUARTER, "value_kw"), measured.select(*ASSET_QUARTER, "measured_kw")
     )
-    measurement_wins = f"no_forecast OR measured_kw - forecast_kw > {NOISE}"
-    return with_scalar(both, "no_forecast", forecast.limit(1), "count(*) = 0").selectExpr(
+    forecast_kw = F.greatest("value_kw", F.lit(0.0))
+    measured_kw = F.greatest("measured_kw", F.lit(0.0))
+    has_no_forecast = forecast.limit(1).agg(F.count("*") == 0).scalar()
+    measurement_wins = has_no_forecast | (measured_kw - forecast_kw > NOISE)
+    return both.select(
         "asset_id",
-        f"{technology_code('asset_id')} AS asset_type",
+        technology_code("asset_id").alias("asset_type"),
         "delivery_start",
-        "forecast_kw",
-        "measured_kw",
-        "greatest(forecast_kw, measured_kw) AS best_of_infeed_kw",
-        f"IF({measurement_wins}, 'measured', 'forecast') AS data_source",
+        forecast_kw.alias("forecast_kw"),
+        measured_kw.alias("measured_kw"),
+        F.greatest(forecast_kw, measured_kw).alias("best_of_infeed_kw"),
+        F.when(measurement_wins, "measured").otherwise("forecast").alias("data_source"),
     )
 
 
 def portfolio_infeed(infeed: DataFrame) -> DataFrame:
     """The portfolio's forecast, measured and best power per quarter-hour."""
-    sums = [f"sum({name}) AS portfolio_{name}" for name in POWER_COLUMNS]
-    return infeed.groupBy("delivery_start").agg(*exprs(*sums, "count(*) AS assets_contributing"))
+    powers = (F.sum(name).alias(f"portfolio_{name}") for name in POWER_COLUMNS)
+    return infeed.groupBy("delivery_start").agg(*powers, F.count("*").alias("assets_contributing"))
 
 
 def infeed_by_type(infeed: DataFrame) -> DataFrame:
     """The three powers per quarter-hour and asset type, and over all types as ``ALL``."""
     return (
-        infeed.selectExpr(
-            "delivery_start", *POWER_COLUMNS, "explode(array(asset_type, 'ALL')) AS asset_type"
-        )
+        infeed.withColumn("asset_type", F.explode(F.array("asset_type", F.lit("ALL"))))
         .groupBy("delivery_start", "asset_type")
-        .agg(*exprs(*_POWER_SUMS, "count(*) AS assets_contributing"))
+        .agg(*sums(*POWER_COLUMNS), F.count("*").alias("assets_contributing"))
     )
 
 
@@ -68,21 +60,19 @@ def infeed_metrics(infeed: DataFrame) -> DataFrame:
     Accuracy is 100% less the portfolio's root mean squared error as a share of its mean
     measurement, and never below 0.
     """
-
-    def portfolio(value: str) -> str:
-        return f"IF(is_portfolio, {value}, NULL)"
-
     totals = asset_and_portfolio_totals(
-        infeed, *_POWER_SUMS, "count(*) AS asset_rows", "max(best_of_infeed_kw) AS largest_kw"
+        infeed,
+        *sums(*POWER_COLUMNS),
+        F.count("*").alias("asset_rows"),
+        F.max("best_of_infeed_kw").alias("largest_kw"),
     )
-    error = root_mean_square(portfolio("forecast_kw - measured_kw"))
-    relative_error = ratio(error, f"avg({portfolio('measured_kw')})")
-    best = portfolio("best_of_infeed_kw")
-    return totals.selectExpr(
-        f"greatest(100 * (1 - {relative_error}), 0) AS forecast_accuracy",
-        "count_if(NOT is_portfolio) AS total_assets",
-        f"sum({best}) / sum({portfolio('asset_rows')}) AS avg_best_of_infeed_kw",
-        "max(largest_kw) AS max_asset_performance_kw",
-        f"max({best}) AS portfolio_peak_kw",
-        f"avg({best}) AS portfolio_avg_kw",
+    forecast, measured, best = (only_if("is_portfolio", name) for name in POWER_COLUMNS)
+    relative_error = ratio(root_mean_square(forecast - measured), F.avg(measured))
+    return totals.agg(
+        F.greatest(100 * (1 - relative_error), F.lit(0.0)).alias("forecast_accuracy"),
+        F.count_if(~F.col("is_portfolio")).alias("total_assets"),
+        (F.sum(best) / F.sum(only_if("is_portfolio", "asset_rows"))).alias("avg_best_of_infeed_kw"),
+        F.max("largest_kw").alias("max_asset_performance_kw"),
+        F.max(best).alias("portfolio_peak_kw"),
+        F.avg(best).alias("portfolio_avg_kw"),
     )

@@ -5,158 +5,191 @@ per product and only those sums are spread over the quarter-hours, so a busy pro
 per task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, stack
+from quarterwatt.functions.columns import differs, first_that_applies, only_if
+from quarterwatt.functions.frames import stack
 from quarterwatt.functions.numbers import (
     QUARTERS_PER_HOUR,
     approx_quantiles,
     megawatts,
+    ratio,
+    sums,
     total,
     weighted_mean,
 )
-from quarterwatt.functions.timegrid import HOUR, QUARTER_HOUR, interval, whole_periods
+from quarterwatt.functions.timegrid import (
+    HOUR,
+    MICROSECOND,
+    QUARTER_HOUR,
+    epoch_micros,
+    from_epoch,
+    micros,
+    micros_between,
+)
+from quarterwatt.sources.trade_feed import OWN_FEED
 
 PRODUCT = ("delivery_start", "delivery_end")
 
 # Sums that can be added up across products and batches. Turnover is MW times EUR/MWh.
-_SUMS = {
-    "trades": "1L",
-    "sold_mw": "IF(is_sale, volume, 0)",
-    "bought_mw": "IF(is_sale, 0, volume)",
-    "sell_turnover": "IF(is_sale, volume * price, 0)",
-    "buy_turnover": "IF(is_sale, 0, volume * price)",
-}
-_VOLUME = "(sold_mw + bought_mw)"
-_VWAP = f"(sell_turnover + buy_turnover) / {_VOLUME}"
-_PNL = f"(sell_turnover - buy_turnover) / {QUARTERS_PER_HOUR}"
-_NET_SOLD = "sold_mw - bought_mw"
-
-TOTALS_SCHEMA = """
-    delivery_start timestamp_ntz, trades bigint, sold_mw double, bought_mw double,
-    sell_turnover double, buy_turnover double, last_execution timestamp_ntz"""
+TOTALS_TABLE = """
+    delivery_start timestamp_ntz, trades bigint, volume_mw double, net_sold_mw double,
+    sell_turnover double, buy_turnover double, last_execution timestamp_ntz, vwap_eur_mwh double"""
+
+DESK_TABLE = """
+    delivery_start timestamp_ntz, pnl_eur double, net_sold_mw double, own_volume_mw double,
+    own_turnover double, market_volume_mw double, market_turnover double, own_vwap_eur_mwh double,
+    market_vwap_eur_mwh double, spread_eur_mwh double"""
 
 
 def spread_over_quarters(rows: DataFrame) -> DataFrame:
     """Repeat each row for every quarter-hour of its range, which becomes ``delivery_start``."""
-    quarters = f"sequence(0, {whole_periods('delivery_start', 'delivery_end')} - 1)"
-    return rows.selectExpr("*", f"explode({quarters}) AS quarter").selectExpr(
-        "* EXCEPT (delivery_start, delivery_end, quarter)",
-        f"delivery_start + {interval(QUARTER_HOUR)} * quarter AS delivery_start",
+    first, end = epoch_micros("delivery_start"), epoch_micros("delivery_end")
+    starts = F.sequence(first, end - 1, F.lit(micros(QUARTER_HOUR)))
+    return (
+        rows.withColumn("start_micros", F.explode(starts))
+        .withColumn("delivery_start", from_epoch("start_micros", MICROSECOND))
+        .drop("start_micros", "delivery_end")
     )
 
 
 def quarter_hour_deliveries(trades: DataFrame) -> DataFrame:
     """One row per trade of either feed and quarter-hour, with the energy delivered in it."""
-    return spread_over_quarters(trades).selectExpr(
+    return spread_over_quarters(trades).select(
         "feed",
         "trade_id",
         "delivery_start",
-        f"delivery_start + {interval(QUARTER_HOUR)} AS delivery_end",
-        "IF(is_sale, 'sell', 'buy') AS side",
-        "volume AS volume_mw",
-        "price AS price_eur_mwh",
-        f"volume / {QUARTERS_PER_HOUR} AS energy_mwh",
+        (F.col("delivery_start") + QUARTER_HOUR).alias("delivery_end"),
+        F.when(F.col("is_sale"), "sell").otherwise("buy").alias("side"),
+        F.col("volume").alias("volume_mw"),
+        F.col("price").alias("price_eur_mwh"),
+        (F.col("volume") / QUARTERS_PER_HOUR).alias("energy_mwh"),
     )
 
 
-def quarter_hour_totals(trades: DataFrame, *by: str) -> DataFrame:
-    """The sums of ``TOTALS_SCHEMA`` per quarter-hour, and per value of the ``by`` columns."""
-    sums = [f"sum({value}) AS {name}" for name, value in _SUMS.items()]
+def product_contributions(trades: DataFrame, *by: str) -> DataFrame:
+    """The sums that each product, and value of the ``by`` columns, adds to its quarter-hours."""
+    is_sale, volume = F.col("is_sale"), F.col("volume")
+    turnover = volume * F.col("price")
     products = trades.groupBy(*by, *PRODUCT).agg(
-        *exprs(*sums, "max(execution_time) AS last_execution")
+        F.count("*").alias("trades"),
+        F.sum(volume).alias("volume_mw"),
+        F.sum(F.when(is_sale, volume).otherwise(-volume)).alias("net_sold_mw"),
+        total(turnover, where=is_sale).alias("sell_turnover"),
+        total(turnover, where=~is_sale).alias("buy_turnover"),
+        F.max("execution_time").alias("last_execution"),
     )
-    return add_up_totals(spread_over_quarters(products), *by)
+    return spread_over_quarters(products)
 
 
-def add_up_totals(totals: DataFrame, *by: str) -> DataFrame:
-    """Add up partial totals to one row per quarter-hour and value of the ``by`` columns."""
-    sums = [f"sum({name}) AS {name}" for name in _SUMS]
-    return totals.groupBy(*by, "delivery_start").agg(
-        *exprs(*sums, "max(last_execution) AS last_execution")
+def add_up_totals(contributions: DataFrame) -> DataFrame:
+    """Reduce contributions, or earlier results of this function, to rows of ``TOTALS_TABLE``."""
+    return (
+        contributions.groupBy("delivery_start")
+        .agg(
+            *sums("trades", "volume_mw", "net_sold_mw", "sell_turnover", "buy_turnover"),
+            F.max("last_execution").alias("last_execution"),
+        )
+        .withColumn("vwap_eur_mwh", ratio(_turnover(), "volume_mw"))
     )
 
 
+def quarter_hour_totals(trades: DataFrame) -> DataFrame:
+    """The figures of ``TOTALS_TABLE`` for every quarter-hour with trades."""
+    return add_up_totals(product_contributions(trades))
+
+
 def vwap(totals: DataFrame, *carried: str) -> DataFrame:
     """The volume-weighted average price per quarter-hour; buys and sells weigh alike."""
-    return totals.selectExpr(
-        "delivery_start", f"{_VWAP} AS vwap_eur_mwh", f"{_VOLUME} AS volume_mw", "trades", *carried
-    )
+    return totals.select("delivery_start", "vwap_eur_mwh", "volume_mw", "trades", *carried)
 
 
 def profit_and_loss(totals: DataFrame) -> DataFrame:
     """Income from sales less the cost of purchases per quarter-hour, with the net volume sold."""
-    return totals.selectExpr(
+    return totals.select(
         "delivery_start",
-        f"sell_turnover / {QUARTERS_PER_HOUR} AS sell_eur",
-        f"buy_turnover / {QUARTERS_PER_HOUR} AS buy_eur",
-        f"{_PNL} AS pnl_eur",
-        f"{_NET_SOLD} AS net_sold_mw",
+        (F.col("sell_turnover") / QUARTERS_PER_HOUR).alias("sell_eur"),
+        (F.col("buy_turnover") / QUARTERS_PER_HOUR).alias("buy_eur"),
+        _profit().alias("pnl_eur"),
+        "net_sold_mw",
         "trades",
     )
 
 
-def own_against_market(totals_by_feed: DataFrame) -> DataFrame:
-    """Per quarter-hour, the firm's price, volume and result beside the market's."""
-    own, public = "feed = 'private'", "feed = 'public'"
-    own_vwap, market_vwap = (f"max({_VWAP}) FILTER (WHERE {feed})" for feed in (own, public))
-    return totals_by_feed.groupBy("delivery_start").agg(
-        *exprs(
-            f"{total(_PNL, own)} AS pnl_eur",
-            f"{total(_NET_SOLD, own)} AS net_sold_mw",
-            f"{own_vwap} AS own_vwap_eur_mwh",
-            f"{total(_VOLUME, own)} AS own_volume_mw",
-            f"{market_vwap} AS market_vwap_eur_mwh",
-            f"{total(_VOLUME, public)} AS market_volume_mw",
-            f"{own_vwap} - {market_vwap} AS spread_eur_mwh",
+def desk_contributions(trades: DataFrame) -> DataFrame:
+    """What the trades of both feeds add to ``own_against_market``."""
+    is_own = F.col("feed") == OWN_FEED
+    return product_contributions(trades, "feed").select(
+        "delivery_start",
+        only_if(is_own, _profit()).alias("pnl_eur"),
+        only_if(is_own, "net_sold_mw").alias("net_sold_mw"),
+        only_if(is_own, "volume_mw").alias("own_volume_mw"),
+        only_if(is_own, _turnover()).alias("own_turnover"),
+        only_if(~is_own, "volume_mw").alias("market_volume_mw"),
+        only_if(~is_own, _turnover()).alias("market_turnover"),
+    )
+
+
+def own_against_market(contributions: DataFrame) -> DataFrame:
+    """Per quarter-hour, the firm's result, volume and price beside the market's.
+
+    Contributions, or earlier results of this function, become rows of ``DESK_TABLE``.
+    """
+    own = ("pnl_eur", "net_sold_mw", "own_volume_mw", "own_turnover")
+    market = ("market_volume_mw", "market_turnover")
+    own_price = ratio("own_turnover", "own_volume_mw")
+    market_price = ratio("market_turnover", "market_volume_mw")
+    return (
+        contributions.groupBy("delivery_start")
+        .agg(*(total(name).alias(name) for name in own + market))
+        .select(
+            "*",
+            own_price.alias("own_vwap_eur_mwh"),
+            market_price.alias("market_vwap_eur_mwh"),
+            (own_price - market_price).alias("spread_eur_mwh"),
         )
     )
 
 
 def price_indices(trades: DataFrame) -> DataFrame:
     """Per product: first, highest, lowest and last price, and averages close to delivery."""
+    ahead = micros_between("execution_time", "delivery_start")
+    order = F.struct("execution_time", "trade_id")
 
-    def closing_vwap(hours: int) -> str:
-        opens = f"delivery_start - {interval(hours * HOUR)}"
-        in_window = f"execution_time >= {opens} AND execution_time < delivery_start"
-        return f"{weighted_mean('price', 'volume', in_window)} AS vwap_last_{hours}h"
+    def closing_vwap(hours: int) -> Column:
+        return weighted_mean(only_if(ahead.between(1, micros(hours * HOUR)), "price"), "volume")
 
     return trades.groupBy(*PRODUCT).agg(
-        *exprs(
-            "min_by(price, struct(execution_time, trade_id)) AS open_price",
-            "max(price) AS high_price",
-            "min(price) AS low_price",
-            "max_by(price, struct(execution_time, trade_id)) AS close_price",
-            "sum(volume) AS volume_mw",
-            f"{weighted_mean('price', 'volume')} AS vwap_all",
-            closing_vwap(3),
-            closing_vwap(1),
-        )
+        F.min_by("price", order).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", order).alias("close_price"),
+        F.sum("volume").alias("volume_mw"),
+        weighted_mean("price", "volume").alias("vwap_all"),
+        closing_vwap(hours=3).alias("vwap_last_3h"),
+        closing_vwap(hours=1).alias("vwap_last_1h"),
     )
 
 
 def price_bands(trades: DataFrame) -> DataFrame:
     """Approximate 5, 50 and 95 percent quantiles of the unweighted prices per quarter-hour."""
     bands = approx_quantiles("price", p05=0.05, p50=0.5, p95=0.95)
-    quarters = spread_over_quarters(trades.selectExpr(*PRODUCT, "price"))
-    return quarters.groupBy("delivery_start").agg(*exprs("count(*) AS trades", *bands))
+    quarters = spread_over_quarters(trades.select(*PRODUCT, "price"))
+    return quarters.groupBy("delivery_start").agg(F.count("*").alias("trades"), *bands)
 
 
 def open_position(tradeable: DataFrame, pnl: DataFrame) -> DataFrame:
     """Power that was expected but unsold (positive) or oversold (negative) at gate closure."""
+    expected, sold = megawatts(total("value_kw")), total("net_sold_mw")
     return (
         stack(tradeable, pnl)
         .groupBy("delivery_start")
         .agg(
-            *exprs(
-                f"{megawatts(total('value_kw'))} AS forecast_mw",
-                f"{total('net_sold_mw')} AS net_sold_mw",
-            )
-        )
-        .selectExpr(
-            "*",
-            "forecast_mw - net_sold_mw AS open_mw",
-            f"(forecast_mw - net_sold_mw) / {QUARTERS_PER_HOUR} AS open_mwh",
+            expected.alias("forecast_mw"),
+            sold.alias("net_sold_mw"),
+            (expected - sold).alias("open_mw"),
+            ((expected - sold) / QUARTERS_PER_HOUR).alias("open_mwh"),
         )
     )
 
@@ -167,27 +200,36 @@ def feed_differences(private: DataFrame, public: DataFrame) -> DataFrame:
     Both feeds come as they are, without NaN. The public one is cut down to the firm's trade ids
     before its replays are dropped, so the bulk of it is never deduplicated.
     """
-
-    def facts(trades: DataFrame, name: str) -> DataFrame:
-        compared = f"struct(struct({', '.join(PRODUCT)}) AS product, volume, price) AS {name}"
-        return trades.dropDuplicates(["trade_id"]).selectExpr("trade_id", compared)
-
-    published = public.join(private.selectExpr("trade_id").distinct(), "trade_id", "left_semi")
-    finding = """CASE
-        WHEN published IS NULL THEN 'not_published'
-        WHEN own.product IS DISTINCT FROM published.product THEN 'delivery_differs'
-        WHEN own.volume IS DISTINCT FROM published.volume THEN 'volume_differs'
-        WHEN own.price IS DISTINCT FROM published.price THEN 'price_differs' END"""
+    facts = F.struct(F.struct(*PRODUCT).alias("product"), "volume", "price")
+    own = private.dropDuplicates(["trade_id"]).select("trade_id", facts.alias("own"))
+    published = (
+        public.join(own, "trade_id", "left_semi")
+        .dropDuplicates(["trade_id"])
+        .select("trade_id", facts.alias("published"))
+    )
+    findings = {
+        "not_published": F.isnull("published"),
+        "delivery_differs": differs("own.product", "published.product"),
+        "volume_differs": differs("own.volume", "published.volume"),
+        "price_differs": differs("own.price", "published.price"),
+    }
     return (
-        facts(private, "own")
-        .join(facts(published, "published"), "trade_id", "left")
-        .selectExpr(
+        own.join(published, "trade_id", "left")
+        .select(
             "trade_id",
-            f"{finding} AS finding",
-            "own.volume AS own_volume",
-            "published.volume AS public_volume",
-            "own.price AS own_price",
-            "published.price AS public_price",
+            first_that_applies(findings).alias("finding"),
+            F.col("own.volume").alias("own_volume"),
+            F.col("published.volume").alias("public_volume"),
+            F.col("own.price").alias("own_price"),
+            F.col("published.price").alias("public_price"),
         )
-        .where("finding IS NOT NULL")
+        .where(F.isnotnull("finding"))
     )
+
+
+def _turnover() -> Column:
+    return F.col("sell_turnover") + F.col("buy_turnover")
+
+
+def _profit() -> Column:
+    return (F.col("sell_turnover") - F.col("buy_turnover")) / QUARTERS_PER_HOUR

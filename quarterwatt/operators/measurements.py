@@ -3,21 +3,23 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, with_scalar
+from quarterwatt.functions.columns import ColumnOrName, as_column
 from quarterwatt.functions.labels import technology_code
+from quarterwatt.functions.numbers import floor_divide, weighted_mean
 from quarterwatt.functions.timegrid import (
-    DELIVERY_DATE,
-    MILLISECOND,
     QUARTER_HOUR,
-    date_literal,
+    SECOND,
+    delivery_date,
+    epoch_micros,
     floor_time,
-    interval,
+    from_epoch,
     local_date,
+    micros,
+    micros_between,
     period_number,
-    period_start,
-    seconds_between,
 )
 
 # A quarter-hour with fewer readings does not count as measured.
@@ -25,33 +27,49 @@ MIN_READINGS = 3
 LONGEST_HOLD = timedelta(minutes=15)
 LONGEST_NORMAL_SILENCE = timedelta(minutes=30)
 
-READING_QUARTER = f"{floor_time('measured_at')} AS delivery_start"
+# With blocks of this many holds, one reading in eight is also needed in the next block.
+_HOLDS_PER_BLOCK = 8
 
 
-def reading_totals(readings: DataFrame) -> DataFrame:
+def reading_quarter() -> Column:
+    """The column ``delivery_start``: the quarter-hour to which a reading belongs."""
+    return floor_time("measured_at").alias("delivery_start")
+
+
+def single_totals(readings: DataFrame) -> DataFrame:
+    """Each reading in the shape of ``reading_totals``, for adding it to stored totals."""
+    return readings.select(
+        "asset_id", reading_quarter(), F.col("kw").alias("kw_sum"), F.lit(1).alias("readings")
+    )
+
+
+def reading_totals(readings: DataFrame, *by: str) -> DataFrame:
     """``kw_sum`` and the number of ``readings`` per asset and quarter-hour."""
-    return readings.groupBy(*exprs(READING_QUARTER), "asset_id").agg(
-        *exprs("sum(kw) AS kw_sum", "count(*) AS readings")
+    return readings.groupBy("asset_id", reading_quarter(), *by).agg(
+        F.sum("kw").alias("kw_sum"), F.count("kw").alias("readings")
     )
 
 
-def trusted_mean(kw_sum: str, readings: str, min_readings: int = MIN_READINGS) -> str:
+def trusted_mean(
+    kw_sum: ColumnOrName, readings: ColumnOrName, min_readings: int = MIN_READINGS
+) -> Column:
     """The mean power of a quarter-hour; null if it has too few readings."""
-    return f"IF({readings} >= {min_readings}, try_divide({kw_sum}, {readings}), NULL)"
+    return F.when(as_column(readings) >= min_readings, F.try_divide(kw_sum, readings))
+
+
+def means_of_totals(totals: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
+    """The mean power of those ``reading_totals`` that rest on enough readings."""
+    return totals.select(
+        "asset_id",
+        technology_code("asset_id").alias("asset_type"),
+        "delivery_start",
+        trusted_mean("kw_sum", "readings", min_readings).alias("measured_kw"),
+    ).where(F.isnotnull("measured_kw"))
 
 
 def quarter_hour_means(readings: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
     """The plain mean power per asset and well-measured quarter-hour."""
-    return (
-        reading_totals(readings)
-        .where(f"readings >= {min_readings}")
-        .selectExpr(
-            "asset_id",
-            f"{technology_code('asset_id')} AS asset_type",
-            "delivery_start",
-            "kw_sum / readings AS measured_kw",
-        )
-    )
+    return means_of_totals(reading_totals(readings), min_readings)
 
 
 def time_weighted_means(readings: DataFrame, longest_hold: timedelta = LONGEST_HOLD) -> DataFrame:
@@ -61,35 +79,33 @@ def time_weighted_means(readings: DataFrame, longest_hold: timedelta = LONGEST_H
     single task, time is cut into blocks of a few holds. A reading also goes to the next block if
     its hold can reach it, and each block accounts only for its own time.
     """
-    hold = longest_hold // MILLISECOND
-    quarter = QUARTER_HOUR // MILLISECOND
-    block = quarter * math.ceil(8 * hold / quarter)
-    following = "lead(at) OVER (PARTITION BY block, asset_id ORDER BY at)"
+    if longest_hold <= timedelta(0):
+        raise ValueError("longest_hold must be positive")
+    hold, quarter = micros(longest_hold), micros(QUARTER_HOUR)
+    width = quarter * math.ceil(_HOLDS_PER_BLOCK * hold / quarter)
+
+    at, block_start = F.col("at"), F.col("block") * width
+    next_reading = F.lead(at).over(Window.partitionBy("block", "asset_id").orderBy(at))
+    held_from, held_until = F.col("held_from"), F.col("held_until")
     holds = (
-        readings.groupBy(*exprs(f"{period_number('measured_at', MILLISECOND)} AS at"), "asset_id")
-        .agg(*exprs("avg(kw) AS kw"))
-        .selectExpr("*", f"explode({_periods_touched('at', f'at + {hold}', block)}) AS block")
-        .selectExpr(
-            "block",
-            "asset_id",
-            "kw",
-            f"greatest(at, block * {block}) AS held_from",
-            f"least({following}, at + {hold}, (block + 1) * {block}) AS held_until",
-        )
-        .where("held_from < held_until")
+        readings.groupBy("asset_id", epoch_micros("measured_at").alias("at"))
+        .agg(F.avg("kw").alias("kw"))
+        .withColumn("block", F.explode(_periods_touched(at, at + hold, width)))
+        .withColumn("held_from", F.greatest(at, block_start))
+        .withColumn("held_until", F.least(next_reading, at + hold, block_start + width))
+        .where(held_from < held_until)
     )
-    quarters = _periods_touched("held_from", "held_until", quarter)
-    held = f"least(held_until, (slot + 1) * {quarter}) - greatest(held_from, slot * {quarter})"
+
+    quarter_start = F.col("quarter") * quarter
+    held = F.least(held_until, quarter_start + quarter) - F.greatest(held_from, quarter_start)
     return (
-        holds.selectExpr("*", f"explode({quarters}) AS slot")
-        .groupBy("block", "asset_id", "slot")
-        .agg(*exprs(f"sum(kw * ({held})) AS kw_millis", f"sum({held}) AS millis"))
-        .selectExpr(
-            "asset_id",
-            f"{period_start('slot')} AS delivery_start",
-            "kw_millis / millis AS weighted_kw",
-            "millis / 1e3 AS covered_seconds",
+        holds.withColumn("quarter", F.explode(_periods_touched(held_from, held_until, quarter)))
+        .groupBy("block", "asset_id", from_epoch("quarter", QUARTER_HOUR).alias("delivery_start"))
+        .agg(
+            weighted_mean("kw", held).alias("weighted_kw"),
+            (F.sum(held) / micros(SECOND)).alias("covered_seconds"),
         )
+        .drop("block")
     )
 
 
@@ -98,11 +114,11 @@ def align_to_day(measured: DataFrame, target: date) -> DataFrame:
 
     The series is read twice and should be a stored one.
     """
-    shift = f"datediff({date_literal(target)}, {local_date('min(delivery_start)')})"
-    return with_scalar(measured, "shift_days", measured, shift).selectExpr(
+    shift = measured.agg(F.datediff(F.lit(target), local_date(F.min("delivery_start")))).scalar()
+    return measured.withColumn("shift_days", shift).select(
         "asset_id",
-        "delivery_start + make_dt_interval(shift_days) AS delivery_start",
-        "delivery_start AS original_start",
+        (F.col("delivery_start") + F.make_dt_interval("shift_days")).alias("delivery_start"),
+        F.col("delivery_start").alias("original_start"),
         "shift_days",
         "measured_kw",
     )
@@ -110,8 +126,8 @@ def align_to_day(measured: DataFrame, target: date) -> DataFrame:
 
 def measured_dates(measured: DataFrame) -> DataFrame:
     """The local dates that a measured series covers, with how much it holds on each."""
-    return measured.groupBy(*exprs(DELIVERY_DATE)).agg(
-        *exprs("count(DISTINCT asset_id) AS assets", "count(*) AS quarter_hours")
+    return measured.groupBy(delivery_date()).agg(
+        F.count_distinct("asset_id").alias("assets"), F.count("*").alias("quarter_hours")
     )
 
 
@@ -121,20 +137,19 @@ def outages(readings: DataFrame, longest_silence: timedelta = LONGEST_NORMAL_SIL
     No such gap fits inside a period of that length, so only the first and last reading of each
     period matter. The window over an asset grows with the calendar, not with its readings.
     """
-    period = f"{period_number('measured_at', longest_silence)} AS period"
+    if longest_silence <= timedelta(0):
+        raise ValueError("longest_silence must be positive")
+    next_reading = F.lead("first_at").over(Window.partitionBy("asset_id").orderBy("period"))
+    silence = micros_between("silent_from", "silent_until")
     return (
-        readings.groupBy("asset_id", *exprs(period))
-        .agg(*exprs("min(measured_at) AS first_at", "max(measured_at) AS last_at"))
-        .selectExpr(
-            "asset_id",
-            "last_at AS silent_from",
-            "lead(first_at) OVER (PARTITION BY asset_id ORDER BY period) AS silent_until",
-        )
-        .where(f"silent_until - silent_from > {interval(longest_silence)}")
-        .selectExpr("*", f"{seconds_between('silent_from', 'silent_until')} AS silent_seconds")
+        readings.groupBy("asset_id", period_number("measured_at", longest_silence).alias("period"))
+        .agg(F.min("measured_at").alias("first_at"), F.max("measured_at").alias("silent_from"))
+        .select("asset_id", "silent_from", next_reading.alias("silent_until"))
+        .where(silence > micros(longest_silence))
+        .withColumn("silent_seconds", silence / micros(SECOND))
     )
 
 
-def _periods_touched(start: str, end: str, width: int) -> str:
-    """The numbers of the periods that the milliseconds from ``start`` to before ``end`` lie in."""
-    return f"sequence(({start}) DIV {width}, ({end} - 1) DIV {width})"
+def _periods_touched(start: Column, end: Column, width: int) -> Column:
+    """The numbers of the periods that the microseconds from ``start`` to before ``end`` lie in."""
+    return F.sequence(floor_divide(start, width), floor_divide(end - 1, width))

@@ -4,23 +4,20 @@ Quarter-hour rows are rounded first and totals add up the rounded values, so tha
 the published rows arrives at the published totals.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, with_scalar
 from quarterwatt.functions.labels import is_wind
-from quarterwatt.functions.numbers import (
-    double_literal,
-    exact_total,
-    quarter_hour_mwh,
-    ratio,
-    round_half_even,
-)
-from quarterwatt.functions.timegrid import DELIVERY_DATE, local_hour
+from quarterwatt.functions.numbers import exact_total, quarter_hour_mwh, ratio, round_half_even
+from quarterwatt.functions.timegrid import delivery_date, local_hour
 
 # In EUR/MWh: the market price if no trade gives one, and the flat penalty for deviations.
 DEFAULT_MARKET_PRICE = 50.0
 FLAT_IMBALANCE_PRICE = 50.0
 
+# The capacity factor counts every date as this many hours, also when the clocks change.
+HOURS_PER_DAY = 24
+
 _ASSET = ("asset_id", "asset_name", "asset_type", "capacity_mw")
 
 # The summed columns, with the decimals to which the rows carry them.
@@ -31,82 +28,72 @@ _DECIMALS = {
     "imbalance_cost_eur": 2,
     "net_revenue_eur": 2,
 }
-_SUMS = [f"{exact_total(name, decimals)} AS {name}" for name, decimals in _DECIMALS.items()]
-
-_MISS = ratio("abs(forecast_mwh - actual_mwh)", "forecast_mwh", "1D")
-_ACCURACY_PCT = round_half_even(f"100 * (1 - {_MISS})", 1)
-_CAPACITY_FACTOR_PCT = round_half_even(ratio("100 * actual_mwh", "capacity_mw * 24 * days", "0D"), 1)
 
 
 def at_opening_price(
     infeed: DataFrame, prices: DataFrame, default: float = DEFAULT_MARKET_PRICE
 ) -> DataFrame:
     """Give all rows one ``market_price``: that of the earliest delivery that was traded."""
-    opening = f"coalesce(min_by(price_eur_mwh, delivery_start), {double_literal(default)})"
-    return with_scalar(infeed, "market_price", prices, opening)
+    opening = F.coalesce(F.min_by("price_eur_mwh", "delivery_start"), F.lit(default))
+    return infeed.withColumn("market_price", prices.agg(opening).scalar())
 
 
 def at_interval_prices(
     infeed: DataFrame, prices: DataFrame, default: float = DEFAULT_MARKET_PRICE
 ) -> DataFrame:
     """Give each row the ``market_price`` of its own quarter-hour."""
-    return infeed.join(prices, "delivery_start", "left").selectExpr(
-        *infeed.columns, f"coalesce(price_eur_mwh, {double_literal(default)}) AS market_price"
-    )
+    price = F.coalesce("price_eur_mwh", F.lit(default)).alias("market_price")
+    return infeed.join(prices, "delivery_start", "left").select(*infeed.columns, price)
 
 
 def performance_rows(
     priced_infeed: DataFrame, assets: DataFrame, imbalance_price: float = FLAT_IMBALANCE_PRICE
 ) -> DataFrame:
     """Energy, revenue and flat-rate imbalance cost per asset and quarter-hour."""
-    names = assets.selectExpr("asset_id", "asset_name", "capacity_mw")
-    unrounded = priced_infeed.join(names, "asset_id", "left").selectExpr(
-        "*",
-        f"{quarter_hour_mwh('forecast_kw')} AS expected",
-        f"{quarter_hour_mwh('best_of_infeed_kw')} AS produced",
-        "produced * market_price AS revenue",
-        f"abs(expected - produced) * {double_literal(imbalance_price)} AS penalty",
-    )
-    return unrounded.selectExpr(
+    expected, produced = quarter_hour_mwh("forecast_kw"), quarter_hour_mwh("best_of_infeed_kw")
+    revenue = produced * F.col("market_price")
+    penalty = F.abs(expected - produced) * imbalance_price
+    names = assets.select("asset_id", "asset_name", "capacity_mw")
+    return priced_infeed.join(names, "asset_id", "left").select(
         "asset_id",
-        "coalesce(asset_name, asset_id) AS asset_name",
+        F.coalesce("asset_name", "asset_id").alias("asset_name"),
         "delivery_start",
-        f"{local_hour('delivery_start')} AS local_hour",
+        local_hour("delivery_start").alias("local_hour"),
         "forecast_kw",
-        f"{round_half_even('best_of_infeed_kw', 2)} AS actual_kw",
-        f"{round_half_even('expected', 4)} AS forecast_mwh",
-        f"{round_half_even('produced', 4)} AS actual_mwh",
-        f"{round_half_even('market_price', 2)} AS market_price_eur_mwh",
-        f"{round_half_even('revenue', 2)} AS revenue_eur",
-        f"{round_half_even('penalty', 2)} AS imbalance_cost_eur",
-        f"{round_half_even('revenue - penalty', 2)} AS net_revenue_eur",
-        f"IF({is_wind('asset_id')}, 'Wind', 'Solar') AS asset_type",
-        "coalesce(capacity_mw, 0) AS capacity_mw",
+        round_half_even("best_of_infeed_kw", 2).alias("actual_kw"),
+        round_half_even(expected, 4).alias("forecast_mwh"),
+        round_half_even(produced, 4).alias("actual_mwh"),
+        round_half_even("market_price", 2).alias("market_price_eur_mwh"),
+        round_half_even(revenue, 2).alias("revenue_eur"),
+        round_half_even(penalty, 2).alias("imbalance_cost_eur"),
+        round_half_even(revenue - penalty, 2).alias("net_revenue_eur"),
+        F.when(is_wind("asset_id"), "Wind").otherwise("Solar").alias("asset_type"),
+        F.zeroifnull("capacity_mw").alias("capacity_mw"),
     )
 
 
 def asset_totals(rows: DataFrame) -> DataFrame:
     """Per asset, the exact sums and the local ``dates`` that all further figures rest on."""
-    price = "max(market_price_eur_mwh) AS market_price_eur_mwh"
+    figures = [*_exact_sums(*_DECIMALS), F.max("market_price_eur_mwh").alias("market_price_eur_mwh")]
     return (
-        rows.groupBy(*_ASSET, *exprs(DELIVERY_DATE))
-        .agg(*exprs(*_SUMS, price))
+        rows.groupBy(*_ASSET, delivery_date())
+        .agg(*figures)
         .groupBy(*_ASSET)
-        .agg(*exprs(*_SUMS, price, "count(*) AS days", "collect_list(delivery_date) AS dates"))
+        .agg(*figures, F.count("*").alias("days"), F.collect_list("delivery_date").alias("dates"))
     )
 
 
 def asset_performance(totals: DataFrame) -> DataFrame:
     """Each asset's rounded totals, forecast accuracy and capacity factor."""
-    return totals.selectExpr(
+    return totals.select(
         *_ASSET,
-        f"{round_half_even('forecast_mwh', 2)} AS total_forecast_mwh",
-        f"{round_half_even('actual_mwh', 2)} AS total_actual_mwh",
-        "revenue_eur AS total_revenue_eur",
+        round_half_even("forecast_mwh", 2).alias("total_forecast_mwh"),
+        round_half_even("actual_mwh", 2).alias("total_actual_mwh"),
+        F.col("revenue_eur").alias("total_revenue_eur"),
         "imbalance_cost_eur",
         "net_revenue_eur",
-        f"{_ACCURACY_PCT} AS forecast_accuracy_pct",
-        f"{_CAPACITY_FACTOR_PCT} AS capacity_factor_pct",
+        _accuracy_pct().alias("forecast_accuracy_pct"),
+        _capacity_factor_pct().alias("capacity_factor_pct"),
     )
 
 
@@ -115,69 +102,77 @@ def portfolio_performance(totals: DataFrame) -> DataFrame:
 
     The totals are read twice and should be stored ones.
     """
-    sums = totals.selectExpr(
-        "count(*) AS total_assets",
-        "sum(capacity_mw) AS capacity_mw",
-        *_SUMS,
-        "max(market_price_eur_mwh) AS avg_market_price",
-        f"avg({_ACCURACY_PCT}) AS mean_asset_accuracy_pct",
-        f"avg({_CAPACITY_FACTOR_PCT}) AS mean_asset_capacity_factor_pct",
-    ).where("total_assets > 0")
-    dates = totals.selectExpr("explode(dates) AS day")
-    return with_scalar(sums, "days", dates, "size(collect_set(day))").selectExpr(
-        "total_assets",
-        "capacity_mw AS total_capacity_mw",
-        f"{round_half_even('forecast_mwh', 2)} AS total_forecast_mwh",
-        f"{round_half_even('actual_mwh', 2)} AS total_actual_mwh",
-        f"{_ACCURACY_PCT} AS portfolio_accuracy_pct",
-        f"{_CAPACITY_FACTOR_PCT} AS portfolio_capacity_factor_pct",
-        "revenue_eur AS total_revenue_eur",
-        "imbalance_cost_eur AS total_imbalance_cost_eur",
-        "net_revenue_eur",
-        "avg_market_price",
-        "mean_asset_accuracy_pct",
-        "mean_asset_capacity_factor_pct",
+    accuracy, capacity_factor = _accuracy_pct(), _capacity_factor_pct()
+    dates = totals.select(F.explode("dates").alias("day"))
+    return (
+        totals.agg(
+            F.count("*").alias("total_assets"),
+            F.sum("capacity_mw").alias("capacity_mw"),
+            *_exact_sums(*_DECIMALS),
+            F.max("market_price_eur_mwh").alias("avg_market_price"),
+            F.avg(accuracy).alias("mean_asset_accuracy_pct"),
+            F.avg(capacity_factor).alias("mean_asset_capacity_factor_pct"),
+        )
+        .where(F.col("total_assets") > 0)
+        .withColumn("days", dates.agg(F.size(F.collect_set("day"))).scalar())
+        .select(
+            "total_assets",
+            F.col("capacity_mw").alias("total_capacity_mw"),
+            round_half_even("forecast_mwh", 2).alias("total_forecast_mwh"),
+            round_half_even("actual_mwh", 2).alias("total_actual_mwh"),
+            accuracy.alias("portfolio_accuracy_pct"),
+            capacity_factor.alias("portfolio_capacity_factor_pct"),
+            F.col("revenue_eur").alias("total_revenue_eur"),
+            F.col("imbalance_cost_eur").alias("total_imbalance_cost_eur"),
+            "net_revenue_eur",
+            "avg_market_price",
+            "mean_asset_accuracy_pct",
+            "mean_asset_capacity_factor_pct",
+        )
     )
 
 
 def hourly_performance(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Forecast and actual energy per local clock hour, beside the report's and traded prices."""
-    traded = prices.groupBy(*exprs(f"{local_hour('delivery_start')} AS local_hour")).agg(
-        *exprs("avg(price_eur_mwh) AS traded_price_eur_mwh")
+    traded = prices.groupBy(local_hour("delivery_start").alias("local_hour")).agg(
+        F.avg("price_eur_mwh").alias("traded_price_eur_mwh")
     )
+    report_price = exact_total("market_price_eur_mwh", 2) / F.count("*")
     return (
         rows.groupBy("local_hour")
-        .agg(
-            *exprs(
-                f"{exact_total('forecast_mwh', 4)} AS forecast_mwh",
-                f"{exact_total('actual_mwh', 4)} AS actual_mwh",
-                f"{exact_total('market_price_eur_mwh', 2)} / count(*) AS report_price_eur_mwh",
-            )
-        )
+        .agg(*_exact_sums("forecast_mwh", "actual_mwh"), report_price.alias("report_price_eur_mwh"))
         .join(traded, "local_hour", "left")
     )
 
 
 def production_by_asset(rows: DataFrame) -> DataFrame:
     """The energy that each plant produced, under its display name."""
-    return rows.groupBy("asset_name", "asset_type").agg(
-        *exprs(f"{exact_total('actual_mwh', 4)} AS actual_mwh")
-    )
+    return rows.groupBy("asset_name", "asset_type").agg(*_exact_sums("actual_mwh"))
 
 
 def capacity_mix(assets: DataFrame) -> DataFrame:
     """Capacity and production per technology, from the rows of ``asset_performance``."""
-    share = ratio("100 * capacity_mw", "sum(capacity_mw) OVER ()")
-    return (
-        assets.groupBy("asset_type")
-        .agg(
-            *exprs(
-                "count(*) AS assets",
-                "sum(capacity_mw) AS capacity_mw",
-                f"{exact_total('total_actual_mwh', 2)} AS production_mwh",
-            )
-        )
-        .selectExpr(
-            "asset_type", "assets", "capacity_mw", f"{share} AS capacity_share_pct", "production_mwh"
-        )
+    technologies = assets.groupBy("asset_type").agg(
+        F.count("*").alias("assets"),
+        F.sum("capacity_mw").alias("capacity_mw"),
+        exact_total("total_actual_mwh", 2).alias("production_mwh"),
     )
+    both_technologies = Window.partitionBy()
+    share = ratio(100 * F.col("capacity_mw"), F.sum("capacity_mw").over(both_technologies))
+    return technologies.select(
+        "asset_type", "assets", "capacity_mw", share.alias("capacity_share_pct"), "production_mwh"
+    )
+
+
+def _exact_sums(*names: str) -> list[Column]:
+    return [exact_total(name, _DECIMALS[name]).alias(name) for name in names]
+
+
+def _accuracy_pct() -> Column:
+    miss = ratio(F.abs(F.col("forecast_mwh") - F.col("actual_mwh")), "forecast_mwh", otherwise=1.0)
+    return round_half_even(100 * (1 - miss), 1)
+
+
+def _capacity_factor_pct() -> Column:
+    at_full_power = F.col("capacity_mw") * HOURS_PER_DAY * F.col("days")
+    return round_half_even(ratio(100 * F.col("actual_mwh"), at_full_power, otherwise=0.0), 1)

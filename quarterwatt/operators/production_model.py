@@ -6,32 +6,33 @@ hardly move, and a ceiling. It is an ordinary table: one row per asset, fitted b
 applied by a join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, with_scalar
-from quarterwatt.functions.numbers import is_finite, root_mean_square
+from quarterwatt.functions.columns import only_if
+from quarterwatt.functions.numbers import is_finite, root_mean_square, sums
 from quarterwatt.functions.timegrid import local_date, local_midnight
-from quarterwatt.operators.series import join_series
+from quarterwatt.operators.series import ASSET_QUARTER, join_series
 
 # Ratios of meter value to forecast are pooled in bins of this width before they are ranked.
-_RATIO_BIN = "1e-3"
+_RATIO_BIN = 0.001
 # A stated capacity is no ceiling for a plant that has exceeded it by more than this factor.
-_CAPACITY_TOLERANCE = "1.05D"
+_CAPACITY_TOLERANCE = 1.05
 
 
 def examples(meter_values: DataFrame, flags: DataFrame, tradeable: DataFrame) -> DataFrame:
     """The metered quarter-hours, by asset, that have a tradeable forecast and ran unhindered."""
     pairs = join_series(meter_values, tradeable)
-    return join_series(pairs, flags.where("redispatched"), "left_anti").selectExpr(
-        "asset_id", "delivery_start", "value_kw AS tradeable_kw", "final_kw"
+    return join_series(pairs, flags.where("redispatched"), "left_anti").select(
+        *ASSET_QUARTER, F.col("value_kw").alias("tradeable_kw"), "final_kw"
     )
 
 
 def hold_out_last_day(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split stored examples into those before their last local date and those on it."""
-    dated = with_scalar(rows, "last_day", rows, local_midnight(local_date("max(delivery_start)")))
-    training, held_out = (dated.where(f"delivery_start {side} last_day") for side in ("<", ">="))
-    return training.drop("last_day"), held_out.drop("last_day")
+    last_midnight = rows.agg(local_midnight(local_date(F.max("delivery_start")))).scalar()
+    start = F.col("delivery_start")
+    return rows.where(start < last_midnight), rows.where(start >= last_midnight)
 
 
 def fit(training: DataFrame, assets: DataFrame) -> DataFrame:
@@ -39,53 +40,56 @@ def fit(training: DataFrame, assets: DataFrame) -> DataFrame:
 
     An asset without usable training rows borrows the median factor of its technology.
     """
-    plants = assets.selectExpr("asset_id", "asset_type", "capacity_kw").join(
-        _yield_factors(training), "asset_id", "full"
-    )
+    known = assets.select("asset_id", "asset_type", "capacity_kw")
+    plants = known.join(_yield_factors(training), "asset_id", "full")
     technologies = plants.groupBy("asset_type").agg(
-        *exprs("percentile_approx(own_factor, 0.5) AS typical_factor")
+        F.percentile_approx("own_factor", 0.5).alias("typical_factor")
     )
-    is_ceiling = f"capacity_kw > 0 AND coalesce(peak_kw, 0) <= capacity_kw * {_CAPACITY_TOLERANCE}"
-    return plants.join(technologies, "asset_type", "left").selectExpr(
+    capacity = F.col("capacity_kw")
+    is_ceiling = (capacity > 0) & (F.zeroifnull("peak_kw") <= capacity * _CAPACITY_TOLERANCE)
+    return plants.join(technologies, "asset_type", "left").select(
         "asset_id",
-        "coalesce(own_factor, typical_factor, 1) AS yield_factor",
-        f"IF({is_ceiling}, greatest(capacity_kw, peak_kw), NULL) AS ceiling_kw",
+        F.coalesce("own_factor", "typical_factor", F.lit(1.0)).alias("yield_factor"),
+        F.when(is_ceiling, F.greatest(capacity, "peak_kw")).alias("ceiling_kw"),
     )
 
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_kw`` to rows with a ``tradeable_kw``; unknown assets keep their forecast."""
-    scaled = "greatest(least(tradeable_kw * coalesce(yield_factor, 1), ceiling_kw), 0)"
-    return rows.join(model, "asset_id", "left").selectExpr(
-        *rows.columns, f"IF({is_finite(scaled)}, {scaled}, 0) AS predicted_kw"
-    )
+    scaled = F.col("tradeable_kw") * F.coalesce("yield_factor", F.lit(1.0))
+    capped = F.least(scaled, "ceiling_kw")
+    predicted = F.when(is_finite(capped) & (capped > 0), capped).otherwise(0.0)
+    with_model = rows.join(model, "asset_id", "left")
+    return with_model.select(*rows.columns, predicted.alias("predicted_kw"))
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """One row: the error of the model beside that of the raw forecast."""
-    return predictions.selectExpr(
-        "count(*) AS examples",
-        "avg(abs(predicted_kw - final_kw)) AS model_mae_kw",
-        f"{root_mean_square('predicted_kw - final_kw')} AS model_rmse_kw",
-        "avg(abs(tradeable_kw - final_kw)) AS forecast_mae_kw",
-        f"{root_mean_square('tradeable_kw - final_kw')} AS forecast_rmse_kw",
+    model_error = F.col("predicted_kw") - F.col("final_kw")
+    forecast_error = F.col("tradeable_kw") - F.col("final_kw")
+    return predictions.agg(
+        F.count("*").alias("examples"),
+        F.avg(F.abs(model_error)).alias("model_mae_kw"),
+        root_mean_square(model_error).alias("model_rmse_kw"),
+        F.avg(F.abs(forecast_error)).alias("forecast_mae_kw"),
+        root_mean_square(forecast_error).alias("forecast_rmse_kw"),
     )
 
 
 def _yield_factors(training: DataFrame) -> DataFrame:
     """The least-absolute-error slope through 0 is the median ratio, weighted by the forecast."""
-    per_asset = "PARTITION BY asset_id"
-    past_half = f"2 * sum(weight) OVER ({per_asset} ORDER BY bin) >= sum(weight) OVER ({per_asset})"
+    forecast = F.col("tradeable_kw")
+    factor = F.col("final_kw") / forecast
+    per_asset = Window.partitionBy("asset_id")
+    weight_so_far = F.sum(forecast).over(per_asset.orderBy("bin"))
     return (
-        training.where(f"tradeable_kw > 0 AND {is_finite('tradeable_kw')}")
-        .groupBy("asset_id", *exprs(f"rint(final_kw / tradeable_kw / {_RATIO_BIN}) AS bin"))
-        .agg(*exprs("sum(tradeable_kw) AS weight", "sum(final_kw) AS kw", "max(final_kw) AS peak_kw"))
-        .selectExpr("*", f"{past_half} AS past_half")
+        training.where(is_finite(forecast) & (forecast > 0))
+        .groupBy("asset_id", F.rint(factor / _RATIO_BIN).alias("bin"))
+        .agg(*sums("tradeable_kw", "final_kw"), F.max("final_kw").alias("peak_kw"))
+        .withColumn("is_past_half", 2 * weight_so_far >= F.sum(forecast).over(per_asset))
         .groupBy("asset_id")
         .agg(
-            *exprs(
-                "min_by(kw / weight, bin) FILTER (WHERE past_half) AS own_factor",
-                "max(peak_kw) AS peak_kw",
-            )
+            F.min_by(factor, only_if("is_past_half", "bin")).alias("own_factor"),
+            F.max("peak_kw").alias("peak_kw"),
         )
     )

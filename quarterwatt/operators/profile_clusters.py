@@ -2,9 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs
+from quarterwatt.functions.columns import ColumnOrName
 from quarterwatt.functions.timegrid import local_hour
 
 CLUSTERS = 4
@@ -19,14 +20,15 @@ def load_profiles(measured: DataFrame, assets: DataFrame) -> DataFrame:
 
     Assets without a positive capacity, or never measured in some hour, have no profile.
     """
+    capacity = F.col("capacity_kw")
     return (
-        measured.groupBy("asset_id", *exprs(f"{local_hour('delivery_start')} AS hour"))
-        .agg(*exprs("avg(measured_kw) AS kw"))
+        measured.groupBy("asset_id", local_hour("delivery_start").alias("hour"))
+        .agg(F.avg("measured_kw").alias("kw"))
         .groupBy("asset_id")
-        .agg(*exprs("sort_array(collect_list(struct(hour, kw))).kw AS hourly_kw"))
-        .where(f"size(hourly_kw) = {HOURS}")
-        .join(assets.where("capacity_kw > 0"), "asset_id")
-        .selectExpr("asset_id", "transform(hourly_kw, kw -> kw / capacity_kw) AS profile")
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "kw"))).alias("hours"))
+        .where(F.size("hours") == HOURS)
+        .join(assets.where(capacity > 0), "asset_id")
+        .select("asset_id", F.transform("hours.kw", lambda kw: kw / capacity).alias("profile"))
     )
 
 
@@ -36,10 +38,9 @@ def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     With no more distinct profiles than clusters, each is a cluster. A start that leaves a cluster
     empty is given up for a more thorough one.
     """
-    distinct_profiles = profiles.selectExpr("profile").distinct().limit(clusters + 1).count()
-    if distinct_profiles <= clusters:
-        return profiles.selectExpr("*", "profile AS cluster")
-    features = profiles.withColumn("features", array_to_vector("profile"))
+    if profiles.select("profile").distinct().count() <= clusters:
+        return profiles.withColumn("cluster", F.col("profile"))
+    features = profiles.withColumn("features", array_to_vector(F.col("profile")))
     for attempt in range(_MAX_ATTEMPTS):
         model = KMeans(
             predictionCol="cluster",
@@ -49,33 +50,31 @@ def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
             maxIter=_MAX_ITERATIONS,
             seed=attempt,
         ).fit(features)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        if all(model.summary.clusterSizes) and len(model.clusterCenters()) == clusters:
             return model.transform(features).drop("features")
     raise RuntimeError(f"k-means found no {clusters} non-empty clusters")
 
 
 def cluster_means(members: DataFrame) -> DataFrame:
     """One row per cluster: its name (its least asset id), its size and its mean profile."""
-    hourly_means = ", ".join(f"avg(profile[{hour}])" for hour in range(HOURS))
+    profile = F.col("profile")
     return members.groupBy("cluster").agg(
-        *exprs(
-            "min(asset_id) AS cluster_id",
-            "count(*) AS assets",
-            f"array({hourly_means}) AS mean_profile",
-        )
+        F.min("asset_id").alias("cluster_id"),
+        F.count("*").alias("assets"),
+        F.array(*(F.avg(profile[hour]) for hour in range(HOURS))).alias("mean_profile"),
     )
 
 
 def describe_members(members: DataFrame, means: DataFrame) -> DataFrame:
     """Per asset, its mean load, its cluster and how far it lies from that cluster's mean."""
-    squares = "zip_with(profile, mean_profile, (own, mean) -> pow(own - mean, 2))"
-    return members.join(means.hint("broadcast"), "cluster").selectExpr(
+    squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
+    return members.join(F.broadcast(means), "cluster").select(
         "asset_id",
-        f"{_array_sum('profile')} / {HOURS} AS mean_load",
+        (_array_sum("profile") / HOURS).alias("mean_load"),
         "cluster_id",
-        f"sqrt({_array_sum(squares)}) AS distance",
+        F.sqrt(_array_sum(squares)).alias("distance"),
     )
 
 
-def _array_sum(values: str) -> str:
-    return f"aggregate({values}, 0D, (running, value) -> running + value)"
+def _array_sum(values: ColumnOrName) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda running, value: running + value)

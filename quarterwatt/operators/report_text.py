@@ -1,18 +1,62 @@
 """The performance report as lines of text."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterwatt.functions.frames import stack
-from quarterwatt.functions.labels import euro_text, price_text
 from quarterwatt.operators.performance import asset_performance, portfolio_performance
 
 READING_ORDER = ("section_no", "asset_id", "line_no")
 
-_DOUBLE_RULE = "repeat('=', 80)"
-_RULE = "repeat('-', 80)"
-_BLANK = "''"
+# A line is fixed text, or a format followed by the columns that fill it.
+Line = str | tuple[str, ...]
+
+_DOUBLE_RULE = "=" * 80
+_RULE = "-" * 80
+
+_HEADING = (
+    _DOUBLE_RULE,
+    "PORTFOLIO PERFORMANCE REPORT",
+    _DOUBLE_RULE,
+    ("Delivery dates: %s", "period"),
+    ("Report date: %s", "run_date"),
+)
+_OVERVIEW = (
+    "",
+    "PORTFOLIO OVERVIEW",
+    _RULE,
+    ("Assets: %d", "total_assets"),
+    ("Capacity: %,.3f MW", "total_capacity_mw"),
+    ("Production: %,.2f MWh", "total_actual_mwh"),
+    ("Capacity factor: %,.1f%%", "portfolio_capacity_factor_pct"),
+    ("Forecast accuracy: %,.1f%%", "portfolio_accuracy_pct"),
+)
+_FINANCES = (
+    "",
+    "FINANCIAL PERFORMANCE",
+    _RULE,
+    ("Revenue: €%,.2f", "total_revenue_eur"),
+    ("Imbalance cost: €%,.2f", "total_imbalance_cost_eur"),
+    ("Net revenue: €%,.2f", "net_revenue_eur"),
+    ("Market price: €%.2f/MWh", "avg_market_price"),
+)
+_ASSETS_TITLE = ("", "ASSET PERFORMANCE", _RULE)
+_ASSET_BLOCK = (
+    "",
+    ("%s", "title"),
+    ("  Type: %s", "asset_type"),
+    ("  Capacity: %,.3f MW", "capacity_mw"),
+    ("  Production: %,.2f MWh", "total_actual_mwh"),
+    ("  Capacity factor: %,.1f%%", "capacity_factor_pct"),
+    ("  Forecast accuracy: %,.1f%%", "forecast_accuracy_pct"),
+    ("  Revenue: €%,.2f", "total_revenue_eur"),
+    ("  Imbalance cost: €%,.2f", "imbalance_cost_eur"),
+    ("  Net revenue: €%,.2f", "net_revenue_eur"),
+)
+_END = ("", _DOUBLE_RULE)
 
 
 def report_lines(totals: DataFrame, run_date: date) -> DataFrame:
@@ -21,71 +65,33 @@ def report_lines(totals: DataFrame, run_date: date) -> DataFrame:
     Lines are numbered within their block and ordered by ``READING_ORDER``, so the report is sorted
     and written in parallel however many assets it covers. ``totals`` are stored ``asset_totals``.
     """
-    assets, portfolio = asset_performance(totals), portfolio_performance(totals)
-    period = totals.selectExpr(
-        "min(array_min(dates)) AS first_day", "max(array_max(dates)) AS last_day"
+    no_asset = F.lit(None).cast("string").alias("asset_id")
+    period = F.concat(F.min(F.array_min("dates")), F.lit(" to "), F.max(F.array_max("dates")))
+    report = totals.agg(
+        no_asset,
+        F.coalesce(period, F.lit("none")).alias("period"),
+        F.lit(run_date.isoformat()).alias("run_date"),
     )
-    heading = [
-        _DOUBLE_RULE,
-        "'PORTFOLIO PERFORMANCE REPORT'",
-        _DOUBLE_RULE,
-        _item("Delivery dates", "coalesce(concat(first_day, ' to ', last_day), 'none')"),
-        _item("Report date", f"'{run_date.isoformat()}'"),
-    ]
-    overview = [
-        *_title("PORTFOLIO OVERVIEW"),
-        _item("Assets", "total_assets"),
-        _item("Capacity", _with_unit("total_capacity_mw", 3, " MW")),
-        _item("Production", _with_unit("total_actual_mwh", 2, " MWh")),
-        _item("Capacity factor", _with_unit("portfolio_capacity_factor_pct", 1, "%")),
-        _item("Forecast accuracy", _with_unit("portfolio_accuracy_pct", 1, "%")),
-    ]
-    finances = [
-        *_title("FINANCIAL PERFORMANCE"),
-        _item("Revenue", euro_text("total_revenue_eur")),
-        _item("Imbalance cost", euro_text("total_imbalance_cost_eur")),
-        _item("Net revenue", euro_text("net_revenue_eur")),
-        _item("Market price", price_text("avg_market_price")),
-    ]
-    asset_block = [
-        _BLANK,
-        r"regexp_replace(concat(asset_name, ' (', asset_id, ')'), r'\R', ' ')",
-        _item("  Type", "asset_type"),
-        _item("  Capacity", _with_unit("capacity_mw", 3, " MW")),
-        _item("  Production", _with_unit("total_actual_mwh", 2, " MWh")),
-        _item("  Capacity factor", _with_unit("capacity_factor_pct", 1, "%")),
-        _item("  Forecast accuracy", _with_unit("forecast_accuracy_pct", 1, "%")),
-        _item("  Revenue", euro_text("total_revenue_eur")),
-        _item("  Imbalance cost", euro_text("imbalance_cost_eur")),
-        _item("  Net revenue", euro_text("net_revenue_eur")),
-    ]
+    portfolio = portfolio_performance(totals).select("*", no_asset)
+    on_one_line = F.regexp_replace(F.format_string("%s (%s)", "asset_name", "asset_id"), r"\R", " ")
+    assets = asset_performance(totals).withColumn("title", on_one_line)
     return stack(
-        _section(period, 1, "heading", heading),
-        _section(portfolio, 2, "overview", overview),
-        _section(portfolio, 3, "finances", finances),
-        _section(period, 4, "assets", _title("ASSET PERFORMANCE")),
-        _section(assets, 4, "assets", asset_block, asset_id="asset_id"),
-        _section(period, 5, "end", [_BLANK, _DOUBLE_RULE]),
+        _section(report, 1, "heading", _HEADING),
+        _section(portfolio, 2, "overview", _OVERVIEW),
+        _section(portfolio, 3, "finances", _FINANCES),
+        _section(report, 4, "assets", _ASSETS_TITLE),
+        _section(assets, 4, "assets", _ASSET_BLOCK),
+        _section(report, 5, "end", _END),
     ).orderBy(*READING_ORDER)
 
 
-def _section(
-    rows: DataFrame, number: int, name: str, lines: list[str], asset_id: str = "string(NULL)"
-) -> DataFrame:
-    return rows.selectExpr(
-        f"{asset_id} AS asset_id", f"posexplode(array({', '.join(lines)})) AS (place, line)"
-    ).selectExpr(
-        f"{number} AS section_no", f"'{name}' AS section", "asset_id", "place + 1 AS line_no", "line"
+def _section(rows: DataFrame, number: int, name: str, lines: Sequence[Line]) -> DataFrame:
+    """The lines once for each of the rows."""
+    texts = (F.lit(line) if isinstance(line, str) else F.format_string(*line) for line in lines)
+    return rows.select("asset_id", F.posexplode(F.array(*texts)).alias("place", "line")).select(
+        F.lit(number).alias("section_no"),
+        F.lit(name).alias("section"),
+        "asset_id",
+        (F.col("place") + 1).alias("line_no"),
+        "line",
     )
-
-
-def _title(text: str) -> list[str]:
-    return [_BLANK, f"'{text}'", _RULE]
-
-
-def _item(label: str, value: str) -> str:
-    return f"concat('{label}: ', {value})"
-
-
-def _with_unit(number: str, decimals: int, unit: str) -> str:
-    return f"concat(format_string('%,.{decimals}f', {number}), '{unit}')"

@@ -1,9 +1,13 @@
 """Operations that apply to any series with one row per asset and quarter-hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, first_rows
-from quarterwatt.operators import ASSET_QUARTER
+from quarterwatt.functions.frames import first_rows, stack
+
+# The key of every per-asset series. The asset comes first because each message or file holds one
+# asset's quarter-hours in order, which makes sorting by this key cheap.
+ASSET_QUARTER = ("asset_id", "delivery_start")
 
 TOP_ASSETS = 4
 
@@ -18,10 +22,17 @@ def join_series(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFr
     return left.join(right.hint("merge"), list(ASSET_QUARTER), how)
 
 
-def asset_and_portfolio_totals(series: DataFrame, *aggregates: str) -> DataFrame:
+def side_by_side(*series: DataFrame) -> DataFrame:
+    """Line series up, as a chain of full outer joins would, for at most one shuffle and no sort."""
+    rows = stack(*series)
+    values = [F.max(name).alias(name) for name in rows.columns if name not in ASSET_QUARTER]
+    return rows.groupBy(*ASSET_QUARTER).agg(*values)
+
+
+def asset_and_portfolio_totals(series: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate per asset and per quarter-hour in one pass; ``is_portfolio`` marks the latter."""
-    levels = series.groupingSets([["asset_id"], ["delivery_start"]], "asset_id", "delivery_start")
-    return levels.agg(*exprs("grouping(asset_id) = 1 AS is_portfolio", *aggregates))
+    levels = series.groupingSets([["asset_id"], ["delivery_start"]], *ASSET_QUARTER)
+    return levels.agg((F.grouping("asset_id") == 1).alias("is_portfolio"), *aggregates)
 
 
 def top_asset_curves(series: DataFrame, value: str, k: int = TOP_ASSETS) -> DataFrame:
@@ -30,8 +41,8 @@ def top_asset_curves(series: DataFrame, value: str, k: int = TOP_ASSETS) -> Data
     Means that agree to six decimals tie and go by id, so the order of summing cannot decide. The
     series is read twice and should be a stored one.
     """
-    means = series.groupBy("asset_id").agg(*exprs(f"avg({value}) AS mean_kw"))
-    leaders = first_rows(means, ["-round(mean_kw, 6)", "asset_id"], k, "asset_rank")
-    return series.join(leaders.hint("broadcast"), "asset_id").selectExpr(
+    means = series.groupBy("asset_id").agg(F.avg(value).alias("mean_kw"))
+    leaders = first_rows(means, [-F.round("mean_kw", 6), "asset_id"], k, "asset_rank")
+    return series.join(F.broadcast(leaders), "asset_id").select(
         "asset_rank", "asset_id", "mean_kw", "delivery_start", value
     )

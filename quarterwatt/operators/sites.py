@@ -7,13 +7,15 @@ exactly, from their bounding boxes and outermost points. Only where that leaves
 are the boxes halved and asked again. Plants are never compared all against all.
 """
 
-import itertools
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, stack
-from quarterwatt.functions.numbers import double_literal, total
+from quarterwatt.functions.columns import only_if
+from quarterwatt.functions.frames import stack
+from quarterwatt.functions.numbers import floor_divide, total
 from quarterwatt.operators.components import connected_components
 from quarterwatt.storage.workspace import materialize
 
@@ -25,7 +27,7 @@ _PRECISION_M = 1e-6
 # Neighbours lie at most two cells apart on each axis; blocks of four cells bring them together.
 _REACH_CELLS = 2
 _BLOCK_CELLS = 4
-_AXES = "xyz"
+_AXES = ("x", "y", "z")
 
 
 def site_groups(assets: DataFrame, distance_m: float = NEIGHBOUR_DISTANCE_M) -> DataFrame:
@@ -34,134 +36,127 @@ def site_groups(assets: DataFrame, distance_m: float = NEIGHBOUR_DISTANCE_M) ->
     An asset without a valid position is a site of its own.
     """
     if not 0 < distance_m <= math.pi * EARTH_RADIUS_M:
-        raise ValueError("distance_m must be positive and at most half the way round the earth")
+        raise ValueError("distance_m must be positive and at most half the earth's circumference")
     chord = 2 * EARTH_RADIUS_M * math.sin(distance_m / (2 * EARTH_RADIUS_M))
-    placed = materialize(_place(assets, _cell_side(chord)), "placed-assets")
-    points = placed.where("point IS NOT NULL").selectExpr("cell", "point").distinct()
-    groups = connected_components(_linked_cells(points, chord)).withColumnRenamed("node", "cell")
-    members = placed.join(groups, "cell", "left").selectExpr(
-        "asset_id",
-        "capacity_kw",
-        "struct(coalesce(component, cell), IF(cell IS NULL, asset_id, NULL)) AS site",
+    cell_side = chord / math.sqrt(3)
+    placed = materialize(_place(assets, cell_side), "placed-assets")
+    points = placed.select("cell", "point").dropna().distinct()
+    groups = connected_components(_linked_cells(points, cell_side, chord))
+
+    site = F.struct(F.coalesce("component", "cell"), only_if(F.isnull("cell"), "asset_id"))
+    members = placed.join(groups.withColumnRenamed("node", "cell"), "cell", "left").select(
+        "asset_id", "capacity_kw", site.alias("site")
     )
     sites = members.groupBy("site").agg(
-        *exprs(
-            "min(asset_id) AS site_id",
-            "count(*) AS site_assets",
-            f"{total('capacity_kw')} AS site_capacity_kw",
-        )
+        F.min("asset_id").alias("site_id"),
+        F.count("*").alias("site_assets"),
+        total("capacity_kw").alias("site_capacity_kw"),
     )
     return members.join(sites, "site").drop("site", "capacity_kw")
 
 
-def _cell_side(chord: float) -> float:
-    return chord / math.sqrt(3)
-
-
-def _place(assets: DataFrame, side: float) -> DataFrame:
-    radius, north, east = double_literal(EARTH_RADIUS_M), "radians(latitude)", "radians(longitude)"
-    point = f"""struct(
-        {radius} * cos({north}) * cos({east}) AS x,
-        {radius} * cos({north}) * sin({east}) AS y,
-        {radius} * sin({north}) AS z)"""
-    return assets.selectExpr(
-        "asset_id",
-        "capacity_kw",
-        f"IF(abs(latitude) <= 90 AND abs(longitude) <= 180, {point}, NULL) AS point",
-        f"IF(point IS NULL, NULL, {_grid_index(side)}) AS cell",
+def _place(assets: DataFrame, cell_side: float) -> DataFrame:
+    """Give each asset with a valid position its ``point`` in space and its ``cell``."""
+    north, east = F.radians("latitude"), F.radians("longitude")
+    from_axis = EARTH_RADIUS_M * F.cos(north)
+    point = F.struct(
+        (from_axis * F.cos(east)).alias("x"),
+        (from_axis * F.sin(east)).alias("y"),
+        (EARTH_RADIUS_M * F.sin(north)).alias("z"),
     )
+    is_on_earth = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
+    located = assets.select("asset_id", "capacity_kw", F.when(is_on_earth, point).alias("point"))
+    return located.withColumn("cell", F.when(F.isnotnull("point"), _grid_index(cell_side)))
 
 
-def _linked_cells(points: DataFrame, chord: float) -> DataFrame:
+def _linked_cells(points: DataFrame, cell_side: float, chord: float) -> DataFrame:
     """The pairs of cells ``(a, b)`` that hold two neighbours."""
-    side = _cell_side(chord)
+    side = cell_side
     pairs = _nearby_boxes(_boxes(points, side))
     links = []
-    for depth in itertools.count(1):
-        verdicts = materialize(_judge(pairs, chord), "box-pairs")
-        links.append(verdicts.where("is_linked").selectExpr("a", "b"))
-        undecided = verdicts.where("NOT is_linked").join(links[-1], ["a", "b"], "left_anti")
+    while True:
+        verdicts = materialize(_compare_boxes(pairs, chord), "box-pairs")
+        links.append(verdicts.where("is_linked").select("a", "b"))
+        undecided = verdicts.where(~F.col("is_linked")).join(links[-1], ["a", "b"], "left_anti")
         if undecided.isEmpty():
             return stack(*links)
-        halves = _boxes(points, side / 2**depth)
-        pairs = undecided.join(
-            halves.selectExpr("box.cell AS a", "parent AS a_index", "box AS one"), ["a", "a_index"]
-        ).join(
-            halves.selectExpr("box.cell AS b", "parent AS b_index", "box AS other"), ["b", "b_index"]
-        )
+        side /= 2
+        pairs = _halved(undecided, _boxes(points, side))
 
 
 def _boxes(points: DataFrame, side: float) -> DataFrame:
     """Summarise the points of each grid box by their bounds and at most six outermost points."""
-
-    def corner(extreme: str) -> str:
-        return _per_axis(lambda axis: f"{extreme}(point.{axis})")
-
-    extremes = (
-        f"{extreme}(struct(point.{axis}, point)).point"
-        for extreme in ("min", "max")
-        for axis in _AXES
-    )
-    outermost = f"array_distinct(array({', '.join(extremes)}))"
-    box = f"""struct(
-        cell, index, {corner("min")} AS low, {corner("max")} AS high, {outermost} AS outermost,
-        size({outermost}) = count(*) AS is_whole)"""
-    parent = _per_axis(lambda axis: f"shiftright(index.{axis}, 1)")
-    return (
-        points.selectExpr("*", f"{_grid_index(side)} AS index")
-        .groupBy("cell", "index")
-        .agg(*exprs(f"{box} AS box"))
-        .selectExpr("box", f"{parent} AS parent")
+    point = F.col("point")
+    along_axes = [F.struct(point[axis], point) for axis in _AXES]
+    extremes = (extreme(along)["point"] for along in along_axes for extreme in (F.min, F.max))
+    outermost = F.array_distinct(F.array(*extremes))
+    box = F.struct(
+        "cell",
+        "index",
+        _per_axis(lambda axis: F.min(point[axis])).alias("low"),
+        _per_axis(lambda axis: F.max(point[axis])).alias("high"),
+        outermost.alias("outermost"),
+        (F.size(outermost) == F.count("*")).alias("is_whole"),
     )
+    indexed = points.withColumn("index", _grid_index(side))
+    return indexed.groupBy("cell", "index").agg(box.alias("box"))
 
 
 def _nearby_boxes(boxes: DataFrame) -> DataFrame:
-    """Pair each cell's box with those in the at most eight blocks that it can reach."""
+    """Pair each cell's box with those in the eight blocks that it can reach."""
 
-    def block(axis: str, shift: int) -> str:
-        return f"floor((box.cell.{axis} + {shift}) / {_BLOCK_CELLS}) AS {axis}"
+    def block(axis: str, shift: int) -> Column:
+        return floor_divide(F.col("cell")[axis] + shift, _BLOCK_CELLS)
 
-    reached = (
-        f"struct({', '.join(map(block, _AXES, shifts))})"
-        for shifts in itertools.product((-_REACH_CELLS, _REACH_CELLS), repeat=len(_AXES))
-    )
-    visitors = boxes.selectExpr(
-        "box AS one", f"explode(array_distinct(array({', '.join(reached)}))) AS block"
-    )
-    home = ", ".join(block(axis, 0) for axis in _AXES)
-    residents = boxes.selectExpr("box AS other", f"struct({home}) AS block")
-    return visitors.join(residents, "block").where("one.cell < other.cell")
+    visitors = boxes.select("cell", F.col("box").alias("one"))
+    for axis in _AXES:
+        reached = F.sequence(block(axis, -_REACH_CELLS), block(axis, _REACH_CELLS))
+        visitors = visitors.withColumn(axis, F.explode(reached))
+    home = (block(axis, 0).alias(axis) for axis in _AXES)
+    residents = boxes.select(F.col("box").alias("other"), *home)
+    return visitors.join(residents, list(_AXES)).where(F.col("one.cell") < F.col("other.cell"))
+
+
+def _halved(undecided: DataFrame, halves: DataFrame) -> DataFrame:
+    """Replace each pair of boxes by the at most 64 pairs of the smaller boxes inside them."""
+    parent = _per_axis(lambda axis: F.shiftright(F.col("index")[axis], 1))
+    children = halves.select("cell", parent, "box")
+    with_one = undecided.join(children.toDF("a", "a_index", "one"), ["a", "a_index"])
+    return with_one.join(children.toDF("b", "b_index", "other"), ["b", "b_index"])
 
 
-def _judge(pairs: DataFrame, chord: float) -> DataFrame:
+def _compare_boxes(pairs: DataFrame, chord: float) -> DataFrame:
     """Drop the box pairs that cannot hold neighbours, and mark those that surely do."""
-    gap = _length(
-        f"greatest(one.low.{axis} - other.high.{axis}, other.low.{axis} - one.high.{axis}, 0)"
-        for axis in _AXES
+    one, other = F.col("one"), F.col("other")
+
+    def gap(axis: str) -> Column:
+        ahead, behind = one["low"][axis] - other["high"][axis], other["low"][axis] - one["high"][axis]
+        return F.greatest(ahead, behind, F.lit(0.0))
+
+    def are_close(p: Column, q: Column) -> Column:
+        return _length(lambda axis: p[axis] - q[axis]) <= chord + _PRECISION_M
+
+    is_linked = F.exists(
+        one["outermost"], lambda p: F.exists(other["outermost"], lambda q: are_close(p, q))
     )
-    distance = _length(f"p.{axis} - q.{axis}" for axis in _AXES)
-    close = f"{distance} <= {double_literal(chord + _PRECISION_M)}"
-    is_linked = f"exists(one.outermost, p -> exists(other.outermost, q -> {close}))"
-    return (
-        pairs.where(f"{gap} <= {double_literal(chord)}")
-        .where(f"NOT (one.is_whole AND other.is_whole) OR {is_linked}")
-        .selectExpr(
-            "one.cell AS a",
-            "one.index AS a_index",
-            "other.cell AS b",
-            "other.index AS b_index",
-            f"{is_linked} AS is_linked",
-        )
+    has_inner_points = ~(one["is_whole"] & other["is_whole"])
+    return pairs.where((_length(gap) <= chord) & (has_inner_points | is_linked)).select(
+        one["cell"].alias("a"),
+        one["index"].alias("a_index"),
+        other["cell"].alias("b"),
+        other["index"].alias("b_index"),
+        is_linked.alias("is_linked"),
     )
 
 
-def _grid_index(side: float) -> str:
-    return _per_axis(lambda axis: f"floor(point.{axis} / {double_literal(side)})")
+def _grid_index(side: float) -> Column:
+    return _per_axis(lambda axis: F.floor(F.col("point")[axis] / side))
 
 
-def _per_axis(value) -> str:
-    return f"struct({', '.join(f'{value(axis)} AS {axis}' for axis in _AXES)})"
+def _per_axis(value: Callable[[str], Column]) -> Column:
+    return F.struct(*(value(axis).alias(axis) for axis in _AXES))
 
 
-def _length(components) -> str:
-    return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
+def _length(component: Callable[[str], Column]) -> Column:
+    x, y, z = map(component, _AXES)
+    return F.sqrt(x**2 + y**2 + z**2)

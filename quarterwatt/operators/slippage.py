@@ -1,4 +1,4 @@
-"""Judge each own trade against the market price of its product just before it was made.
+"""Compare each own trade with the market price of its product just before it was made.
 
 Joining own trades to the public trades before them would pair everything with everything in a busy
 product. Instead, execution time is cut into slices so that the look-back is a whole number of
@@ -10,11 +10,12 @@ subtracted from another, so no precision is lost.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, stack
-from quarterwatt.functions.numbers import QUARTERS_PER_HOUR, ratio, total
-from quarterwatt.functions.timegrid import MILLISECOND, interval, period_number, whole_periods
+from quarterwatt.functions.frames import stack
+from quarterwatt.functions.numbers import floor_divide, ratio, sums, total
+from quarterwatt.functions.timegrid import HOUR, MILLISECOND, epoch_micros, micros, micros_between
 from quarterwatt.operators.market import PRODUCT
 from quarterwatt.storage.workspace import materialize
 
@@ -25,73 +26,99 @@ _SLICES_PER_LOOK_BACK = 40
 _SUMS = ("trades", "mw", "turnover")
 
 
-def trade_slippage(own: DataFrame, public: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
+def trade_slippage(
+    own: DataFrame, public: DataFrame, look_back: timedelta = LOOK_BACK
+) -> DataFrame:
     """Per valid own trade, the market's mean price over ``look_back`` and the gain against it.
 
     The window includes its start and excludes the instant of the trade itself.
     """
     if look_back < MILLISECOND or look_back % MILLISECOND:
         raise ValueError("look_back must be a positive whole number of milliseconds")
-    benchmark = ratio("turnover", "mw")
-    hours = f"{whole_periods('delivery_start', 'delivery_end')} / {QUARTERS_PER_HOUR}"
-    windows = _window_sums(own, public, look_back)
-    return own.join(windows, [*PRODUCT, "execution_time"]).selectExpr(
+    own = own.withColumn("at", epoch_micros("execution_time"))
+    public = public.withColumn("at", epoch_micros("execution_time"))
+
+    benchmark, price = ratio("turnover", "mw"), F.col("price")
+    advantage = F.when(F.col("is_sale"), price - benchmark).otherwise(benchmark - price)
+    hours = micros_between("delivery_start", "delivery_end") / micros(HOUR)
+    return own.join(_window_sums(own, public, micros(look_back)), ["at", *PRODUCT]).select(
         "trade_id",
-        "trades AS market_trades",
-        f"{benchmark} AS benchmark_eur_mwh",
-        f"IF(is_sale, price - {benchmark}, {benchmark} - price) * volume * ({hours}) AS gain_eur",
+        F.col("trades").alias("market_trades"),
+        benchmark.alias("benchmark_eur_mwh"),
+        (advantage * F.col("volume") * hours).alias("gain_eur"),
     )
 
 
-def _window_sums(own: DataFrame, public: DataFrame, look_back: timedelta) -> DataFrame:
-    """The market's sums over the look-back before each instant at which the firm traded."""
-    marks = materialize(_slice_marks(own, public, look_back), "slippage-marks")
-    edges = marks.where("is_edge")
-    whole_slices = f"""OVER (PARTITION BY {", ".join(PRODUCT)} ORDER BY slice
-        RANGE BETWEEN {_SLICES_PER_LOOK_BACK - 1} PRECEDING AND 1 PRECEDING)"""
-    middles = marks.where("opens_slice").selectExpr(
-        *PRODUCT, "slice", f"{_sums_over(whole_slices, 'tail.')} AS middle"
-    )
-    window_ends = edges.join(middles, [*PRODUCT, "slice"]).selectExpr(
-        *PRODUCT, "at AS execution_time", "inline(array(head, middle))"
-    )
-    window_starts = edges.selectExpr(
-        *PRODUCT, f"at + {interval(look_back)} AS execution_time", "tail.*"
+def _window_sums(own: DataFrame, public: DataFrame, span: int) -> DataFrame:
+    """The market's sums over the ``span`` microseconds before each instant of an own trade."""
+    marks = materialize(_heads_and_tails(_stretches(own, public, span)), "slippage-marks")
+    by_slice = Window.partitionBy(*PRODUCT).orderBy("slice")
+    slices_between = by_slice.rangeBetween(1 - _SLICES_PER_LOOK_BACK, -1)
+    middles = (
+        marks.where("opens_slice")
+        .select(*PRODUCT, "slice", "tail.*")
+        .select(*PRODUCT, "slice", _sums_over(slices_between).alias("middle"))
     )
+
+    def share(sums_column: str, window_end: Column) -> Column:
+        return F.struct(window_end.alias("at"), F.col(sums_column).alias("share"))
+
+    edge = F.col("edge")
+    shares = F.array(share("head", edge), share("middle", edge), share("tail", edge + span))
     return (
-        stack(window_ends, window_starts)
-        .groupBy(*PRODUCT, "execution_time")
-        .agg(*exprs(*(f"{total(name)} AS {name}" for name in _SUMS)))
+        marks.where(edge.isNotNull())
+        .join(middles, ["slice", *PRODUCT])
+        .select(*PRODUCT, F.inline(shares))
+        .groupBy("at", *PRODUCT)
+        .agg(*(total(f"share.{name}").alias(name) for name in _SUMS))
     )
 
 
-def _slice_marks(own: DataFrame, public: DataFrame, look_back: timedelta) -> DataFrame:
-    """At window edges and slice openings, the slice's sums before (``head``) and from (``tail``)."""
-    market = public.selectExpr(
-        *PRODUCT, "execution_time AS at", "1L AS trades", "volume AS mw", "volume * price AS turnover"
+def _stretches(own: DataFrame, public: DataFrame, span: int) -> DataFrame:
+    """The market's sums from each window ``edge`` up to the next one in the same slice.
+
+    The stretch before a slice's first edge has a null ``edge``.
+    """
+    at, volume = F.col("at"), F.col("volume")
+    market = public.select(
+        *PRODUCT,
+        at,
+        F.lit(1).alias("trades"),
+        volume.alias("mw"),
+        (volume * F.col("price")).alias("turnover"),
     )
-    both_ends = f"array(execution_time - {interval(look_back)}, execution_time)"
-    edges = own.selectExpr(*PRODUCT, f"explode({both_ends}) AS at", "true AS is_edge")
-    in_slice = f"PARTITION BY slice, {', '.join(PRODUCT)} ORDER BY at"
-    before = f"OVER ({in_slice} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    onward = f"OVER ({in_slice} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    edges = own.select(*PRODUCT, F.explode(F.array(at - span, at)).alias("at"))
+    so_far = _in_slice().orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        stack(market, edges)
-        .groupBy(*PRODUCT, "at")
-        .agg(*exprs(*(f"{total(name)} AS {name}" for name in _SUMS), "any(is_edge) AS is_edge"))
-        .selectExpr("*", f"{period_number('at', look_back / _SLICES_PER_LOOK_BACK)} AS slice")
-        .selectExpr(
-            *PRODUCT,
-            "at",
-            "slice",
-            "is_edge",
-            f"row_number() OVER ({in_slice}) = 1 AS opens_slice",
-            f"{_sums_over(before)} AS head",
-            f"{_sums_over(onward)} AS tail",
-        )
-        .where("is_edge OR opens_slice")
+        stack(market, edges.withColumn("edge", at))
+        .groupBy(at, *PRODUCT)
+        .agg(*sums(*_SUMS), F.max("edge").alias("edge"))
+        .withColumn("slice", floor_divide(at, span // _SLICES_PER_LOOK_BACK))
+        .withColumn("edge", F.max("edge").over(so_far))
+        .groupBy("slice", *PRODUCT, "edge")
+        .agg(*sums(*_SUMS))
+    )
+
+
+def _heads_and_tails(stretches: DataFrame) -> DataFrame:
+    """For each stretch, its slice's sums before it (``head``) and from it on (``tail``)."""
+    forwards = _in_slice().orderBy(F.asc_nulls_first("edge"))
+    backwards = _in_slice().orderBy(F.desc_nulls_last("edge"))
+    before = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    onward = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return stretches.select(
+        "slice",
+        *PRODUCT,
+        "edge",
+        (F.row_number().over(forwards) == 1).alias("opens_slice"),
+        _sums_over(before).alias("head"),
+        _sums_over(onward).alias("tail"),
     )
 
 
-def _sums_over(window: str, prefix: str = "") -> str:
-    return f"struct({', '.join(f'sum({prefix}{name}) {window} AS {name}' for name in _SUMS)})"
+def _in_slice() -> WindowSpec:
+    return Window.partitionBy("slice", *PRODUCT)
+
+
+def _sums_over(window: WindowSpec) -> Column:
+    return F.struct(*(F.sum(name).over(window).alias(name) for name in _SUMS))

@@ -4,9 +4,10 @@ Nothing is filtered or deduplicated here, and revenue is volume times price what
 length. For figures on valid trades and in energy terms, see ``market``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, with_scalar
+from quarterwatt.functions.columns import first_that_applies
 from quarterwatt.functions.labels import euro_text, price_text, signed_mw_text
 from quarterwatt.functions.numbers import (
     NOISE,
@@ -24,100 +25,93 @@ PRICE_BINS = 20
 # Sums over many trades are trusted to this precision.
 _SUM_TOLERANCE = 1e-6
 
-_VWAP = weighted_mean("price_eur_mwh", "volume_mw")
-
 
 def prepare_trades(trades: DataFrame, groups: int = REPORTING_GROUPS) -> DataFrame:
     """Add signed revenue and volume; a sale is positive and an unknown side has no sign.
 
     Trades name no asset, so ``asset_id`` is a reporting group that follows from the trade id.
     """
-    return trades.selectExpr(
+    side, volume, price = F.lower("side"), nan_to_null("volume"), nan_to_null("price")
+    sign = F.when(side == "sell", 1).when(side == "buy", -1)
+    group_names = F.lit([f"A{number:02d}" for number in range(1, groups + 1)])
+    return trades.select(
         "trade_id",
         "delivery_start",
         "delivery_end",
-        "lower(side) AS side",
-        f"{nan_to_null('volume')} AS volume_mw",
-        f"{nan_to_null('price')} AS price_eur_mwh",
-        "CASE lower(side) WHEN 'sell' THEN 1 WHEN 'buy' THEN -1 END AS multiplier",
-    ).selectExpr(
-        "*",
-        "volume_mw * price_eur_mwh * multiplier AS revenue_eur",
-        "volume_mw * multiplier AS signed_volume",
-        f"get(array({_group_names(groups)}), CAST(pmod(trade_id, {groups}) AS INT)) AS asset_id",
+        side.alias("side"),
+        volume.alias("volume_mw"),
+        price.alias("price_eur_mwh"),
+        sign.alias("multiplier"),
+        (volume * price * sign).alias("revenue_eur"),
+        (volume * sign).alias("signed_volume"),
+        F.get(group_names, F.pmod("trade_id", groups).cast("int")).alias("asset_id"),
     )
 
 
 def group_metrics(prepared: DataFrame) -> DataFrame:
     """Revenue, volumes, trade count and volume-weighted price per reporting group."""
     return prepared.groupBy("asset_id").agg(
-        *exprs(
-            f"{total('revenue_eur')} AS revenue_eur",
-            f"{total('signed_volume')} AS net_volume_mw",
-            "count(*) AS num_trades",
-            f"{total('volume_mw')} AS total_volume_mw",
-            f"{_VWAP} AS vwap_eur_mwh",
-        )
+        total("revenue_eur").alias("revenue_eur"),
+        total("signed_volume").alias("net_volume_mw"),
+        F.count("*").alias("num_trades"),
+        total("volume_mw").alias("total_volume_mw"),
+        weighted_mean("price_eur_mwh", "volume_mw").alias("vwap_eur_mwh"),
     )
 
 
 def portfolio_metrics(prepared: DataFrame) -> DataFrame:
     """One row of totals, split by side. The position is ``Long`` if more was sold than bought."""
-    buys, sells = "side = 'buy'", "side = 'sell'"
+    buys, sells = F.col("side") == "buy", F.col("side") == "sell"
     net_volume = total("signed_volume")
-    position = f"""CASE
-        WHEN {net_volume} > {_SUM_TOLERANCE} THEN 'Long'
-        WHEN {net_volume} < -{_SUM_TOLERANCE} THEN 'Short'
-        ELSE 'Balanced' END"""
-    return prepared.selectExpr(
-        f"{total('revenue_eur')} AS total_revenue_eur",
-        "count(*) AS total_trades",
-        f"{net_volume} AS net_traded_volume_mw",
-        f"{_VWAP} AS portfolio_vwap",
-        f"count_if({buys}) AS buy_trades",
-        f"count_if({sells}) AS sell_trades",
-        f"{total('volume_mw')} AS total_volume_mw",
-        f"{total('revenue_eur', buys)} AS buy_revenue_eur",
-        f"{total('revenue_eur', sells)} AS sell_revenue_eur",
-        f"{total('volume_mw', buys)} AS buy_volume_mw",
-        f"{total('volume_mw', sells)} AS sell_volume_mw",
-        f"{position} AS position_label",
+    positions = {"Long": net_volume > _SUM_TOLERANCE, "Short": net_volume < -_SUM_TOLERANCE}
+    return prepared.agg(
+        total("revenue_eur").alias("total_revenue_eur"),
+        F.count("*").alias("total_trades"),
+        net_volume.alias("net_traded_volume_mw"),
+        weighted_mean("price_eur_mwh", "volume_mw").alias("portfolio_vwap"),
+        F.count_if(buys).alias("buy_trades"),
+        F.count_if(sells).alias("sell_trades"),
+        total("volume_mw").alias("total_volume_mw"),
+        total("revenue_eur", where=buys).alias("buy_revenue_eur"),
+        total("revenue_eur", where=sells).alias("sell_revenue_eur"),
+        total("volume_mw", where=buys).alias("buy_volume_mw"),
+        total("volume_mw", where=sells).alias("sell_volume_mw"),
+        first_that_applies(positions, otherwise="Balanced").alias("position_label"),
     )
 
 
 def rank_groups(metrics: DataFrame) -> DataFrame:
     """Rank the few reporting groups by revenue and format their figures for display."""
-
-    def cents(amount: str) -> str:
-        return round_half_even(amount, 2, _SUM_TOLERANCE)
-
-    revenue_rank = f"row_number() OVER (ORDER BY {cents('revenue_eur')} DESC, asset_id)"
-    return metrics.selectExpr(
+    revenue = _to_hundredths("revenue_eur")
+    revenue_rank = F.row_number().over(Window.orderBy(revenue.desc(), "asset_id"))
+    activity_rank = F.row_number().over(Window.orderBy(F.desc("num_trades"), "asset_id"))
+    return metrics.select(
         "asset_id",
-        f"{revenue_rank} AS revenue_rank",
-        f"{revenue_rank} = 1 AS is_best",
-        "row_number() OVER (ORDER BY num_trades DESC, asset_id) = 1 AS is_most_active",
-        f"{euro_text(cents('revenue_eur'))} AS revenue_text",
-        f"{signed_mw_text(cents('net_volume_mw'))} AS net_volume_text",
-        f"{price_text(cents('vwap_eur_mwh'))} AS vwap_text",
+        revenue_rank.alias("revenue_rank"),
+        (revenue_rank == 1).alias("is_best"),
+        (activity_rank == 1).alias("is_most_active"),
+        euro_text(revenue).alias("revenue_text"),
+        signed_mw_text(_to_hundredths("net_volume_mw")).alias("net_volume_text"),
+        price_text(_to_hundredths("vwap_eur_mwh")).alias("vwap_text"),
     )
 
 
 def trades_by_hour_and_side(prepared: DataFrame) -> DataFrame:
     """The number of buys and sells per local clock hour of delivery."""
+    buys, sells = F.col("side") == "buy", F.col("side") == "sell"
     return (
-        prepared.where("delivery_start IS NOT NULL AND side IN ('buy', 'sell')")
-        .groupBy(*exprs(f"{local_hour('delivery_start')} AS local_hour"))
-        .agg(*exprs("count_if(side = 'buy') AS buy_trades", "count_if(side = 'sell') AS sell_trades"))
+        prepared.where(F.isnotnull("delivery_start") & (buys | sells))
+        .groupBy(local_hour("delivery_start").alias("local_hour"))
+        .agg(F.count_if(buys).alias("buy_trades"), F.count_if(sells).alias("sell_trades"))
     )
 
 
 def mean_price_by_start(trades: DataFrame) -> DataFrame:
     """The unweighted mean price per delivery start; an hourly trade counts at its start only."""
     return (
-        trades.where(f"delivery_start IS NOT NULL AND {is_finite('price')}")
+        trades.where(F.isnotnull("delivery_start") & is_finite("price"))
         .groupBy("delivery_start")
-        .agg(*exprs("avg(price) AS price_eur_mwh", "count(*) AS trades"))
+        .agg(F.avg("price").alias("price_eur_mwh"), F.count("*").alias("trades"))
     )
 
 
@@ -126,29 +120,32 @@ def price_histogram(trades: DataFrame, bins: int = PRICE_BINS) -> DataFrame:
 
     A bin includes its lower edge, and the last one also its upper edge. Equal prices make one bin.
     """
+    if bins < 1:
+        raise ValueError("bins must be at least 1")
     prices = trades.where(is_finite("price"))
-    bin_count = f"IF(max(price) > min(price), {bins}, 1)"
-    scale = f"""struct(
-        min(price) AS low, max(price) AS high, {bin_count} AS bins,
-        (max(price) - min(price)) / {bins} AS width)"""
-    bin_no = f"least(floor(try_divide(price - scale.low + {NOISE}, scale.width)) + 1, scale.bins)"
+    extent = prices.agg(F.struct(F.min("price").alias("low"), F.max("price").alias("high")))
+    low, high, bin_no = F.col("extent.low"), F.col("extent.high"), F.col("bin_no")
+    width, last_bin = (high - low) / bins, F.when(high > low, bins).otherwise(1)
+
+    whole_bins_below = F.floor(F.try_divide(F.col("price") - low + NOISE, width))
     counts = (
-        with_scalar(prices, "scale", prices, scale)
-        .groupBy(*exprs(f"CAST({bin_no} AS INT) AS bin_no"))
-        .agg(*exprs("count(*) AS trades"))
-        .selectExpr("map_from_entries(collect_list(struct(bin_no, trades))) AS counts")
+        prices.withColumn("extent", extent.scalar())
+        .groupBy(F.least(whole_bins_below + 1, last_bin).cast("int").alias("bin_no"))
+        .count()
+        .agg(F.map_from_entries(F.collect_list(F.struct(bin_no, "count"))).alias("counts"))
     )
     return (
-        with_scalar(counts.where("size(counts) > 0"), "scale", prices, scale)
-        .selectExpr("counts", "scale.*", "explode(sequence(1, scale.bins)) AS bin_no")
-        .selectExpr(
-            "bin_no",
-            "low + (bin_no - 1) * width AS lower_price",
-            "IF(bin_no = bins, high, low + bin_no * width) AS upper_price",
-            "coalesce(counts[bin_no], 0) AS trades",
+        counts.where(F.size("counts") > 0)
+        .withColumn("extent", extent.scalar())
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(1), last_bin)))
+        .select(
+            bin_no,
+            (low + (bin_no - 1) * width).alias("lower_price"),
+            F.when(bin_no == last_bin, high).otherwise(low + bin_no * width).alias("upper_price"),
+            F.zeroifnull(F.col("counts")[bin_no]).alias("trades"),
         )
     )
 
 
-def _group_names(groups: int) -> str:
-    return ", ".join(f"'A{number:02d}'" for number in range(1, groups + 1))
+def _to_hundredths(amount: str) -> Column:
+    return round_half_even(amount, 2, _SUM_TOLERANCE)

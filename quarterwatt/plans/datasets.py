@@ -14,9 +14,9 @@ from quarterwatt.operators import (
     market,
     measurements,
 )
+from quarterwatt.operators.series import ASSET_QUARTER, side_by_side
 from quarterwatt.sources import forecast_feed, grid_operator, live_feed, regulator, trade_feed
 from quarterwatt.sources.tables import read_for_parsing, read_optional_table, read_table
-from quarterwatt.storage.workspace import materialize
 
 
 class Datasets:
@@ -178,9 +178,8 @@ class Datasets:
 
     @cached_property
     def infeed(self) -> DataFrame:
-        """The larger of forecast and measurement. Building it stores the asset forecast."""
-        forecast = materialize(self.asset_forecast.drop("version"), "asset-forecast")
-        return infeed.best_of_infeed(forecast, self.measured)
+        """The larger of forecast and measurement, without saying which of the two that was."""
+        return infeed.best_of_infeed(self.asset_forecast, self.measured).drop("data_source")
 
     @cached_property
     def turned_off(self) -> DataFrame:
@@ -197,11 +196,14 @@ class Datasets:
         return estimates.by_asset(series, self.metering_points)
 
     def production_sources(self, *grid_series: DataFrame) -> DataFrame:
-        """Forecast and measurement, lined up with series of the grid operator."""
-        return estimates.side_by_side(
+        """Forecast and measurement, lined up with series of the grid operator.
+
+        The first two come partitioned by their key. Bringing the third to it spares them a shuffle.
+        """
+        return side_by_side(
             estimates.expected_power(self.latest_forecast),
             self.measured.drop("asset_type"),
-            self.by_asset(stack(*grid_series)),
+            self.by_asset(stack(*grid_series)).repartition(*ASSET_QUARTER),
         )
 
     def _for_parsing(self, name: str) -> DataFrame:

@@ -6,19 +6,22 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, stack
-from quarterwatt.functions.timegrid import local_date
+from quarterwatt.functions.frames import stack
+from quarterwatt.functions.timegrid import delivery_date
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.sources import forecast_feed, grid_operator, live_feed, regulator, trade_feed
-from quarterwatt.sources.quarantine import USABLE, quarantine
+from quarterwatt.sources.quarantine import is_usable, quarantine
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import refresh_partitions
-from quarterwatt.storage.workspace import job_folder, materialize, run_together
+from quarterwatt.storage.workspace import job_folder, run_together
 
 
 @dataclass(frozen=True)
 class _Feed:
+    """How an input table becomes a stored dataset, and the time column that dates its rows."""
+
     source: str
     dataset: str
     checked: Callable[[Datasets], DataFrame]
@@ -40,23 +43,22 @@ def _trade_feed(table: str) -> _Feed:
         table,
         table,
         lambda data: trade_feed.check_trades(data.table(table)),
-        lambda checked: checked.where(USABLE).drop("status").distinct(),
+        lambda checked: checked.where(is_usable()).drop("status").distinct(),
     )
 
 
-# Checked messages are stored, because both the dataset and the quarantine need their parsed JSON.
 _FEEDS = (
     _Feed(
         "live_messages",
         "live_readings",
-        lambda data: materialize(data.live_messages, "live-messages"),
+        lambda data: data.live_messages,
         _readings,
         time="measured_at",
     ),
     _Feed(
         "forecast_messages",
         "forecast_points",
-        lambda data: materialize(data.forecast_messages, "forecast-messages"),
+        lambda data: data.forecast_messages,
         forecast_feed.decode_points,
     ),
     _Feed(
@@ -105,13 +107,19 @@ def source_ingest_job(
     return (
         stack(*stored)
         .groupBy("dataset", "delivery_date")
-        .agg(*exprs("count(*) AS row_count", "min(at) AS first_time", "max(at) AS last_time"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
     )
 
 
 def _ingest(feed: _Feed, data: Datasets, folder: str, dates: Collection[date] | None) -> DataFrame:
     checked = feed.checked(data)
     quarantine(checked, feed.source, folder)
-    rows = feed.decode(checked).selectExpr("*", f"{local_date(feed.time)} AS delivery_date")
+    rows = feed.decode(checked).select("*", delivery_date(feed.time))
     stored = refresh_partitions(rows, paths.join(folder, feed.dataset), "delivery_date", dates)
-    return stored.selectExpr(f"'{feed.dataset}' AS dataset", "delivery_date", f"{feed.time} AS at")
+    return stored.select(
+        F.lit(feed.dataset).alias("dataset"), "delivery_date", F.col(feed.time).alias("time")
+    )

@@ -1,11 +1,12 @@
 """Jobs that check one feed, keep its usable records and quarantine the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.plans.loading import LOADS, in_loads
 from quarterwatt.sources import forecast_feed, grid_operator, live_feed, regulator, trade_feed
-from quarterwatt.sources.quarantine import USABLE, quarantine
+from quarterwatt.sources.quarantine import is_usable, quarantine, set_aside, unusable_messages
 from quarterwatt.storage import paths
 from quarterwatt.storage.merging import MergedTable
 from quarterwatt.storage.outputs import write_parquet
@@ -17,10 +18,10 @@ def live_message_validation(
 ) -> DataFrame:
     """Give every live message a status, and quarantine the unusable ones with their payload."""
     folder = job_folder(spark, output_dir, "live_validation")
-    messages = Datasets(spark, input_dir).live_messages
-    checked = materialize(messages.drop("times", "powers"), "live-status")
-    quarantine(checked, "live_messages", folder)
-    return live_feed.live_message_report(checked)
+    messages = set_aside(Datasets(spark, input_dir).live_messages)
+    report = materialize(live_feed.live_message_report(messages, "reject"), "live-status")
+    quarantine(unusable_messages(report), "live_messages", folder)
+    return report.drop("reject")
 
 
 def forecast_message_validation(
@@ -29,8 +30,8 @@ def forecast_message_validation(
     """Give every forecast message a status, and quarantine the unusable ones with their payload."""
     folder = job_folder(spark, output_dir, "forecast_validation")
     data = Datasets(spark, input_dir)
-    checked = materialize(data.forecast_messages.drop("starts", "powers"), "forecast-status")
-    quarantine(checked, "forecast_messages", folder)
+    checked = materialize(set_aside(data.forecast_messages).drop("pairs"), "forecast-status")
+    quarantine(unusable_messages(checked), "forecast_messages", folder)
     return forecast_feed.forecast_message_report(checked, data.known_asset_ids)
 
 
@@ -44,7 +45,7 @@ def trade_validation(
     def validate(table: str) -> DataFrame:
         folded = trade_feed.fold_replays(data.table(table))
         checked = materialize(trade_feed.check_trades(folded), table)
-        valid = checked.where(USABLE).drop("copies", "status")
+        valid = checked.where(is_usable()).drop("copies", "status")
         run_together(
             spark,
             lambda: write_parquet(valid, paths.join(folder, table)),
@@ -52,20 +53,27 @@ def trade_validation(
         )
         return checked
 
-    feeds = run_together(spark, lambda: validate("private_trades"), lambda: validate("public_trades"))
-    return trade_feed.both_feeds(*feeds).selectExpr("feed", "trade_id", "copies", "status")
+    private, public = run_together(
+        spark, lambda: validate("private_trades"), lambda: validate("public_trades")
+    )
+    return trade_feed.both_feeds(private, public).select("feed", "trade_id", "copies", "status")
 
 
 def final_production_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, loads: int = LOADS
 ) -> DataFrame:
-    """Merge the meter files into the stored table of binding values, and return that table."""
+    """Merge the meter files into the binding values in ``<output_dir>/meter_values``; return those.
+
+    Files may come late, twice or in any order. Unusable records are quarantined.
+    """
     folder = job_folder(spark, output_dir, "meter_values")
-    table = MergedTable(spark, folder, grid_operator.METER_TABLE, grid_operator.merge_meter_candidates)
+    combine = grid_operator.merge_meter_candidates
+    table = MergedTable(spark, folder, grid_operator.METER_TABLE, combine)
     checked = materialize(Datasets(spark, input_dir).meter_records, "meter-records")
+    backlog = in_loads(checked.where(is_usable()), F.col("issued_on"), loads)
     run_together(
         spark,
-        lambda: table.merge_all(map(grid_operator.meter_candidates, in_loads(checked, loads))),
+        lambda: table.merge_all(map(grid_operator.meter_candidates, backlog)),
         lambda: quarantine(checked, "final_production", folder),
     )
     return grid_operator.meter_table_values(table.read())
@@ -83,7 +91,10 @@ def redispatch_flag_series(
 def imbalance_price_series(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge estimated and final imbalance prices into one stored table, and return that table."""
+    """Merge the price files into ``<output_dir>/imbalance_prices``, and return that table.
+
+    A final price replaces the estimate, never the reverse. Unusable records are quarantined.
+    """
     folder = job_folder(spark, output_dir, "imbalance_prices")
     table = MergedTable(spark, folder, regulator.PRICE_TABLE, regulator.merge_price_candidates)
     checked = Datasets(spark, input_dir).imbalance_records
@@ -92,4 +103,4 @@ def imbalance_price_series(
         lambda: table.merge_all([regulator.price_candidates(checked)]),
         lambda: quarantine(checked, "imbalance_prices", folder),
     )
-    return table.read().selectExpr(*regulator.PRICE_COLUMNS)
+    return table.read().select(*regulator.PRICE_COLUMNS)

@@ -1,13 +1,14 @@
 """The forecasting job: from raw messages to the stored asset and portfolio forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterwatt.functions.frames import stack
 from quarterwatt.operators import forecasts
+from quarterwatt.plans import digests
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.plans.handover import ASSET_FORECAST
-from quarterwatt.sources import forecast_feed, live_feed
-from quarterwatt.sources.quarantine import USABLE, quarantine
+from quarterwatt.sources.quarantine import quarantine, unusable_messages
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import write_csv
 from quarterwatt.storage.workspace import materialize, new_folder, run_together
@@ -23,33 +24,29 @@ def forecast_job(spark: SparkSession, input_dir: str, output_dir: str | None = N
     output_dir = output_dir or new_folder(spark, "run")
     folder = paths.join(output_dir, ASSET_FORECAST.job)
     data = Datasets(spark, input_dir)
-    live, runs = run_together(
+
+    def read_live_feed() -> DataFrame:
+        senders = digests.live_senders(data.live_messages)
+        quarantine(unusable_messages(senders), "live_messages", folder)
+        return materialize(digests.named_asset_ids(senders), "live-asset-ids")
+
+    reporting, latest = run_together(
+        spark, read_live_feed, lambda: digests.latest_forecasts(data.forecast_messages)
+    )
+    rows = forecasts.in_portfolio(latest, reporting, data.known_asset_ids)
+    totals = forecasts.portfolio_forecast(rows).orderBy("delivery_start")
+    unknown = _unknown_assets(data, live_messages=reporting, forecast_messages=latest)
+    portfolio, *_ = run_together(
         spark,
-        lambda: materialize(data.live_messages.drop("times", "powers"), "live-status"),
-        lambda: materialize(data.forecast_messages, "forecast-messages"),
+        lambda: write_csv(totals, paths.join(folder, "portfolio_forecast")),
+        lambda: ASSET_FORECAST.write(rows.where(F.isnotnull("value_kw")), output_dir),
+        lambda: write_csv(unknown, paths.join(folder, "unknown_assets")),
+        lambda: quarantine(unusable_messages(latest), "forecast_messages", folder),
     )
-    reporting = live_feed.checked_asset_ids(live)
-
-    def store_forecasts() -> DataFrame:
-        latest = forecasts.latest_with_control_total(forecast_feed.decode_points(runs))
-        rows = materialize(forecasts.in_portfolio(latest, reporting, data.known_asset_ids), "latest")
-        totals = forecasts.portfolio_forecast(rows).orderBy("delivery_start")
-        portfolio, _ = run_together(
-            spark,
-            lambda: write_csv(totals, paths.join(folder, "portfolio_forecast")),
-            lambda: ASSET_FORECAST.write(rows.where("value_kw IS NOT NULL"), output_dir),
-        )
-        return portfolio
-
-    def report_skipped_input() -> None:
-        quarantine(live, "live_messages", folder)
-        quarantine(runs, "forecast_messages", folder)
-        named = stack(
-            reporting.selectExpr("asset_id", "'live_messages' AS source"),
-            runs.where(USABLE).selectExpr("asset_id", "'forecast_messages' AS source").distinct(),
-        )
-        unknown = named.join(data.known_asset_ids, "asset_id", "left_anti")
-        write_csv(unknown, paths.join(folder, "unknown_assets"))
-
-    portfolio, _ = run_together(spark, store_forecasts, report_skipped_input)
     return portfolio
+
+
+def _unknown_assets(data: Datasets, **feeds: DataFrame) -> DataFrame:
+    """The ids that the technical data lacks, with the ``source`` that names them."""
+    named = (rows.select("asset_id", F.lit(name).alias("source")) for name, rows in feeds.items())
+    return stack(*named).dropna().distinct().join(data.known_asset_ids, "asset_id", "left_anti")

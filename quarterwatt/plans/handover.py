@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterwatt.functions.numbers import nan_to_null
@@ -24,7 +25,7 @@ class Handover:
 
     def write(self, rows: DataFrame, output_dir: str) -> DataFrame:
         """Replace the stored result, and return it as later jobs will see it."""
-        write_csv(rows.selectExpr(*self._columns()), self._folder(output_dir))
+        write_csv(rows.select(*StructType.fromDDL(self.schema).names), self._folder(output_dir))
         return self.read(rows.sparkSession, output_dir)
 
     def is_stored(self, spark: SparkSession, output_dir: str) -> bool:
@@ -36,15 +37,9 @@ class Handover:
         folder = self._folder(output_dir)
         if not is_complete(spark, folder):
             raise MissingOutputError(f"{folder} is missing or unfinished; run the {self.job} job")
-        return read_csv(spark, folder, self.schema).selectExpr(
-            *(
-                f"coalesce({nan_to_null(name)}, 0) AS {name}" if name.endswith("_kw") else name
-                for name in self._columns()
-            )
-        )
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        rows = read_csv(spark, folder, self.schema)
+        powers = [name for name in rows.columns if name.endswith("_kw")]
+        return rows.withColumns({name: F.zeroifnull(nan_to_null(name)) for name in powers})
 
     def _folder(self, output_dir: str) -> str:
         return paths.join(output_dir, self.job, self.name)

@@ -4,14 +4,16 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterwatt.functions.frames import stack
-from quarterwatt.functions.timegrid import DELIVERY_DATE, date_literal
-from quarterwatt.operators import estimates, infeed, measurements
+from quarterwatt.functions.timegrid import delivery_date
+from quarterwatt.operators import estimates, forecasts, infeed, measurements
+from quarterwatt.plans import digests
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.plans.handover import ASSET_FORECAST, ASSET_INFEED
-from quarterwatt.sources import grid_operator, live_feed
-from quarterwatt.sources.quarantine import quarantine
+from quarterwatt.sources import grid_operator
+from quarterwatt.sources.quarantine import quarantine, unusable_messages
 from quarterwatt.storage import outputs, paths
 from quarterwatt.storage.workspace import job_folder, materialize, new_folder, run_together
 
@@ -31,29 +33,34 @@ def best_of_infeed_job(
     ``metrics`` (JSON) and the ``quarantine`` of unusable messages.
     """
     data = Datasets(spark, input_dir)
-    root = output_dir or new_folder(spark, "run")
-    folder = paths.join(root, ASSET_INFEED.job)
-    forecast, live = run_together(
-        spark,
-        lambda: _stored_forecast(data, output_dir),
-        lambda: materialize(data.live_messages, "live-messages"),
-    )
-    measured = measurements.quarter_hour_means(live_feed.decode_readings(live))
-    rows = ASSET_INFEED.write(infeed.best_of_infeed(forecast, measured), root)
+    live = digests.live_totals(data.live_messages)
+    if output_dir is None:
+        output_dir = new_folder(spark, "run")
+        reporting = digests.named_asset_ids(live)
+        forecast = forecasts.in_portfolio(data.latest_forecast, reporting, data.known_asset_ids)
+        ASSET_FORECAST.write(forecast, output_dir)
+
+    measured = measurements.means_of_totals(live)
+    best = infeed.best_of_infeed(_stored_forecast(spark, output_dir), measured)
+    rows = ASSET_INFEED.write(best, output_dir)
+    portfolio, metrics = infeed.portfolio_infeed(rows), infeed.infeed_metrics(rows)
+    folder = paths.join(output_dir, ASSET_INFEED.job)
     run_together(
         spark,
-        lambda: outputs.write_csv(infeed.portfolio_infeed(rows), paths.join(folder, "portfolio_infeed")),
-        lambda: outputs.write_json(infeed.infeed_metrics(rows), paths.join(folder, "metrics")),
-        lambda: quarantine(live, "live_messages", folder),
+        lambda: outputs.write_csv(portfolio, paths.join(folder, "portfolio_infeed")),
+        lambda: outputs.write_json(metrics, paths.join(folder, "metrics")),
+        lambda: quarantine(unusable_messages(live), "live_messages", folder),
     )
     return rows
 
 
 def stored_infeed(data: Datasets, output_dir: str | None) -> DataFrame:
     """The rows that the infeed job stored in ``output_dir``; without one, store them afresh."""
-    if output_dir is None:
-        return ASSET_INFEED.write(data.infeed, new_folder(data.spark, "run"))
-    return ASSET_INFEED.read(data.spark, output_dir)
+    if output_dir is not None:
+        return ASSET_INFEED.read(data.spark, output_dir)
+    forecast = materialize(data.asset_forecast.drop("version"), "asset-forecast")
+    rows = infeed.best_of_infeed(forecast, data.measured)
+    return ASSET_INFEED.write(rows, new_folder(data.spark, "run"))
 
 
 def best_of_infeed_priority(
@@ -71,7 +78,7 @@ def best_of_infeed_priority(
     unassigned = estimates.unassigned_metering_points(grid_series, data.metering_points)
     stored, _ = run_together(
         spark,
-        lambda: _store_estimates(rows, folder),
+        lambda: outputs.write_partitioned(_dated(rows), _estimate_table(folder), "delivery_date"),
         lambda: outputs.write_csv(unassigned, paths.join(folder, "unassigned_metering_points")),
     )
     return stored.drop("delivery_date")
@@ -88,38 +95,39 @@ def infeed_restatement(
     If ``<output_dir>/estimates`` holds no estimates yet, they are first stored as they stood at the
     cutoff. Only dates with a changed value are rewritten, so a second run rewrites nothing.
     """
-    folder = job_folder(spark, output_dir, "estimates")
-    table = paths.join(folder, "best_estimates")
+    table = _estimate_table(job_folder(spark, output_dir, "estimates"))
     data = Datasets(spark, input_dir)
-    is_later = f"issued_on > {date_literal(cutoff)}"
+    is_later = F.col("issued_on") > cutoff
 
     def store_old_state() -> None:
         if not outputs.is_complete(spark, table):
-            known = grid_operator.meter_values(data.meter_records.where(f"NOT {is_later}"))
-            sources = data.production_sources(known, data.flags)
-            _store_estimates(estimates.best_estimates(sources), folder)
+            known = grid_operator.meter_values(data.meter_records.where(~is_later))
+            rows = estimates.best_estimates(data.production_sources(known, data.flags))
+            outputs.write_partitioned(_dated(rows), table, "delivery_date")
 
     def stored_on_dates_of(rows: DataFrame) -> DataFrame:
-        dates = outputs.partitions_for(rows.selectExpr(DELIVERY_DATE), "delivery_date")
-        return outputs.read_partitions(spark, table, estimates.ESTIMATE_SCHEMA, dates)
+        dates = outputs.partitions_for(rows.select(delivery_date()), "delivery_date")
+        return outputs.read_partitions(spark, table, estimates.ESTIMATE_TABLE, dates)
 
     later = data.by_asset(grid_operator.meter_values(data.meter_records.where(is_later)))
-    _, later = run_together(spark, store_old_state, lambda: materialize(later, "later-values"))
-    changes = materialize(estimates.restatements(stored_on_dates_of(later), later), "restatements")
+    _, new_values = run_together(spark, store_old_state, lambda: materialize(later, "later-values"))
+    changes = estimates.restatements(stored_on_dates_of(new_values), new_values)
+    changes = materialize(changes, "restatements")
     restated = estimates.restate(stored_on_dates_of(changes), changes)
-    outputs.replace_partitions(restated.selectExpr("*", DELIVERY_DATE), table, "delivery_date")
+    outputs.replace_partitions(_dated(restated), table, "delivery_date")
     return changes
 
 
-def _stored_forecast(data: Datasets, output_dir: str | None) -> DataFrame:
-    if output_dir is None:
-        return ASSET_FORECAST.write(data.asset_forecast, new_folder(data.spark, "run"))
-    if ASSET_FORECAST.is_stored(data.spark, output_dir):
-        return ASSET_FORECAST.read(data.spark, output_dir)
+def _stored_forecast(spark: SparkSession, output_dir: str) -> DataFrame:
+    if ASSET_FORECAST.is_stored(spark, output_dir):
+        return ASSET_FORECAST.read(spark, output_dir)
     _log.warning("No asset forecast in %s; going on with measurements alone", output_dir)
-    return outputs.no_rows(data.spark, ASSET_FORECAST.schema)
+    return outputs.no_rows(spark, ASSET_FORECAST.schema)
+
+
+def _estimate_table(folder: str) -> str:
+    return paths.join(folder, "best_estimates")
 
 
-def _store_estimates(rows: DataFrame, folder: str) -> DataFrame:
-    table = paths.join(folder, "best_estimates")
-    return outputs.write_partitioned(rows.selectExpr("*", DELIVERY_DATE), table, "delivery_date")
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.select("*", delivery_date())

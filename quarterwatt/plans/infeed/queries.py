@@ -60,7 +60,7 @@ def infeed_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
 def top_assets_infeed(spark: SparkSession, input_dir: str, k: int = TOP_ASSETS) -> DataFrame:
     """The infeed curves of the assets with the highest mean best-of-infeed."""
     rows = Datasets(spark, input_dir).infeed
-    curves = rows.selectExpr("asset_id", "delivery_start", "best_of_infeed_kw")
+    curves = rows.select("asset_id", "delivery_start", "best_of_infeed_kw")
     return top_asset_curves(materialize(curves, "infeed"), "best_of_infeed_kw", k)
 
 

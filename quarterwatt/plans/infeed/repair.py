@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.plans.datasets import Datasets
+from quarterwatt.sources.tables import read_for_parsing
 from quarterwatt.storage import paths
 from quarterwatt.storage.workspace import job_folder
 from quarterwatt.streaming.measurements import QuarterHourMeans
@@ -18,5 +18,6 @@ def late_measurement_repair(
     """
     means = QuarterHourMeans(spark, job_folder(spark, output_dir, "measured"))
     if not paths.exists(spark, means.path("checkpoint")):
-        means.apply_batch(Datasets(spark, input_dir).live_messages, batch_id=0)
+        messages = read_for_parsing(spark, input_dir, "live_messages")
+        means.apply_batch(means.decode(messages), batch_id=0)
     return means.repair()

@@ -1,11 +1,23 @@
 """Work through a backlog of delivered files in several loads."""
 
-from pyspark.sql import DataFrame
+import math
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # A load is the unit that is merged as a whole, and that is repeated after a failure.
 LOADS = 2
 
 
-def in_loads(records: DataFrame, loads: int = LOADS) -> list[DataFrame]:
-    """Deal whole files out to ``loads`` frames, which together hold every record once."""
-    return [records.where(f"pmod(xxhash64(file_name), {loads}) = {load}") for load in range(loads)]
+def in_loads(records: DataFrame, issued_on: Column, loads: int = LOADS) -> list[DataFrame]:
+    """Cut records into at most ``loads`` spans of issue dates, which hold every record once.
+
+    Files of one span mostly cover the same few delivery dates, so a load rewrites few partitions.
+    """
+    if loads < 1:
+        raise ValueError("loads must be at least 1")
+    issue_day = F.unix_date(issued_on)
+    (days,) = records.agg(F.sort_array(F.collect_set(issue_day))).first()
+    spans = batched(days, math.ceil(len(days) / loads)) if days else ()
+    return [records.where(issue_day.between(span[0], span[-1])) for span in spans]

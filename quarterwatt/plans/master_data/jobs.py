@@ -1,49 +1,34 @@
 """Jobs that merge contract snapshots into stored tables, in whatever order they arrive."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterwatt.operators import contracts
+from quarterwatt.plans.datasets import Datasets
 from quarterwatt.plans.loading import LOADS, in_loads
-from quarterwatt.sources.tables import read_table
-from quarterwatt.storage.merging import MergedTable
+from quarterwatt.storage.merging import UNDIVIDED, MergedTable
 from quarterwatt.storage.workspace import job_folder
 
-# Contracts have no date to divide a table by. A large shard is still written by many tasks.
-_SHARDS = 2
-
 
 def contracts_latest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, loads: int = LOADS
 ) -> DataFrame:
-    """Merge the snapshots into the stored table of current terms, and return that table."""
+    """Merge the snapshots into the current terms in ``<output_dir>/contracts``, and return those."""
     folder = job_folder(spark, output_dir, "contracts")
-    table = _contract_table(spark, folder, contracts.CONTRACT_SCHEMA, contracts.newest_records)
-    table.merge_all(_snapshot_loads(spark, input_dir, loads))
-    return table.read().drop("line_no", "shard")
+    table = MergedTable(spark, folder, contracts.TERMS_TABLE, contracts.newest_records, UNDIVIDED)
+    table.merge_all(_snapshot_loads(Datasets(spark, input_dir), loads))
+    return table.read().drop("line_no")
 
 
 def contract_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, loads: int = LOADS
 ) -> DataFrame:
-    """Merge the snapshots into the stored history of commercial terms, and return that history."""
+    """Merge the snapshots into the revisions in ``<output_dir>/contract_history``; return those."""
     folder = job_folder(spark, output_dir, "contract_history")
-    table = _contract_table(spark, folder, contracts.HISTORY_SCHEMA, contracts.merge_history)
-    table.merge_all(map(contracts.sightings, _snapshot_loads(spark, input_dir, loads)))
-    return table.read().drop("seen_in", "shard")
-
-
-def _snapshot_loads(spark: SparkSession, input_dir: str, loads: int) -> list[DataFrame]:
-    snapshots = read_table(spark, input_dir, "asset_contracts")
-    return [contracts.contract_records(load) for load in in_loads(snapshots, loads)]
-
+    table = MergedTable(spark, folder, contracts.HISTORY_TABLE, contracts.merge_history, UNDIVIDED)
+    table.merge_all(map(contracts.sightings, _snapshot_loads(Datasets(spark, input_dir), loads)))
+    return table.read().drop("seen_in")
 
-def _contract_table(
-    spark: SparkSession, folder: str, schema: str, combine: Callable[[DataFrame], DataFrame]
-) -> MergedTable:
-    def combine_and_shard(rows: DataFrame) -> DataFrame:
-        shard = f"pmod(hash(contract_id), {_SHARDS}) AS shard"
-        return combine(rows.drop("shard")).selectExpr("*", shard)
 
-    return MergedTable(spark, folder, f"{schema}, shard int", combine_and_shard, "shard")
+def _snapshot_loads(data: Datasets, loads: int) -> list[DataFrame]:
+    return in_loads(data.contract_records, F.col("snapshot_at").cast("date"), loads)

@@ -39,8 +39,9 @@ def forecast_calibration(
     """
     data = Datasets(spark, input_dir)
     pairs = join_series(data.tradeable_forecast, data.measured)
-    stored = materialize(pairs.selectExpr("asset_id", "value_kw", "measured_kw"), "pairs")
-    return write_parquet(backtest.fit_calibration(stored), job_folder(spark, output_dir, "calibration"))
+    stored = materialize(pairs.select("asset_id", "value_kw", "measured_kw"), "pairs")
+    lines = backtest.fit_calibration(stored)
+    return write_parquet(lines, job_folder(spark, output_dir, "calibration"))
 
 
 def production_model(

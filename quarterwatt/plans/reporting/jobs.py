@@ -28,19 +28,23 @@ def performance_report_job(
     folder = job_folder(spark, output_dir, "performance")
     data = Datasets(spark, input_dir)
     rows = report_rows(data, stored_infeed(data, output_dir))
-
-    def store_summaries() -> DataFrame:
-        totals = materialize(performance.asset_totals(rows), "asset-totals")
-        assets = performance.asset_performance(totals)
-        portfolio = performance.portfolio_performance(totals)
-        lines = report_lines(totals, run_date).selectExpr("line")
-        stored, _, _ = run_together(
-            spark,
-            lambda: write_csv(assets, paths.join(folder, "asset_metrics")),
-            lambda: write_json(portfolio, paths.join(folder, "portfolio_metrics")),
-            lambda: write_text(lines, paths.join(folder, "report")),
-        )
-        return stored
-
-    assets, _ = run_together(spark, store_summaries, lambda: write_csv(rows, paths.join(folder, "rows")))
+    assets, _ = run_together(
+        spark,
+        lambda: _store_summaries(rows, folder, run_date),
+        lambda: write_csv(rows, paths.join(folder, "rows")),
+    )
     return assets
+
+
+def _store_summaries(rows: DataFrame, folder: str, run_date: date) -> DataFrame:
+    totals = materialize(performance.asset_totals(rows), "asset-totals")
+    assets = performance.asset_performance(totals)
+    portfolio = performance.portfolio_performance(totals)
+    lines = report_lines(totals, run_date).select("line")
+    stored, *_ = run_together(
+        rows.sparkSession,
+        lambda: write_csv(assets, paths.join(folder, "asset_metrics")),
+        lambda: write_json(portfolio, paths.join(folder, "portfolio_metrics")),
+        lambda: write_text(lines, paths.join(folder, "report")),
+    )
+    return stored

@@ -4,6 +4,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterwatt.operators import billing, imbalance
 from quarterwatt.plans.datasets import Datasets
@@ -35,21 +36,17 @@ def redispatch_payout(
     """
     folder = job_folder(spark, output_dir, "redispatch")
     data = Datasets(spark, input_dir)
-    priced = materialize(billing.with_prices(data.turned_off, data.compensation_prices), "turned-off")
-
-    def store_payouts() -> DataFrame:
-        months = billing.contract_months(priced, data.contracts, billing.REDISPATCH_QUANTITIES)
-        stored = outputs.write_parquet(billing.redispatch_payout(months), paths.join(folder, "payouts"))
-        claims = billing.grid_operator_claims(stored)
-        outputs.write_csv(claims, paths.join(folder, "grid_operator_claims"))
-        return stored
-
-    def store_gaps() -> None:
-        gaps = billing.uncompensated_quarters(priced)
-        outputs.write_csv(gaps, paths.join(folder, "uncompensated_quarter_hours"))
-
-    payouts, _ = run_together(spark, store_payouts, store_gaps)
-    return payouts
+    priced = billing.with_prices(data.turned_off, data.compensation_prices)
+    priced = materialize(priced, "turned-off")
+    months = billing.contract_months(priced, data.contracts, billing.redispatch_quantities())
+    stored = outputs.write_parquet(billing.redispatch_payout(months), paths.join(folder, "payouts"))
+    claims, gaps = billing.grid_operator_claims(stored), billing.uncompensated_quarters(priced)
+    run_together(
+        spark,
+        lambda: outputs.write_csv(claims, paths.join(folder, "grid_operator_claims")),
+        lambda: outputs.write_csv(gaps, paths.join(folder, "uncompensated_quarter_hours")),
+    )
+    return stored
 
 
 def monthly_invoice_job(
@@ -65,19 +62,21 @@ def monthly_invoice_job(
     days, or else every month that the input covers.
     """
     folder = job_folder(spark, output_dir, "monthly_invoices")
-    first_days = None if months is None else {day.replace(day=1) for day in months}
     data = Datasets(spark, input_dir)
-    entries = billing.invoice_entries(materialize(_invoice_months(data, data.estimates), "months"))
+    invoices = materialize(_invoice_months(data, data.estimates), "contract-months")
+    if months is None:
+        (months,) = invoices.agg(F.collect_set("invoice_month")).first()
+    first_days = {day.replace(day=1) for day in months}
 
-    def store(rows: DataFrame, name: str, only: Collection[date] | None) -> DataFrame:
-        return outputs.refresh_partitions(rows, paths.join(folder, name), "invoice_month", only)
-
-    def store_incomplete() -> None:
-        (billed,) = entries.selectExpr("collect_set(invoice_month)").first()
-        store(billing.incomplete_entries(entries), "incomplete", billed if months is None else first_days)
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        table = paths.join(folder, name)
+        return outputs.refresh_partitions(rows, table, "invoice_month", only=first_days)
 
+    entries = billing.invoice_entries(invoices)
     stored, _ = run_together(
-        spark, lambda: store(entries.drop("reasons"), "entries", first_days), store_incomplete
+        spark,
+        lambda: store(entries.drop("reasons"), "entries"),
+        lambda: store(billing.incomplete_entries(entries), "incomplete"),
     )
     return stored
 
@@ -92,9 +91,10 @@ def invoice_corrections(
     """
     table = job_folder(spark, output_dir, "invoice_versions")
     data = Datasets(spark, input_dir)
-    meter_values = grid_operator.meter_values(data.meter_records, billing.FIRST_INVOICE_DAY)
+    meter_values = grid_operator.meter_values(data.meter_records, billing.first_invoice_day())
     both = billing.first_and_current_estimates(data.production_sources(meter_values, data.flags))
-    corrected = materialize(billing.corrections(_invoice_months(data, both, "is_first")), "corrections")
+    months_by_state = _invoice_months(data, both, "is_first")
+    corrected = materialize(billing.corrections(months_by_state), "corrections")
 
     due = billing.invoice_versions(corrected)
     issued = outputs.read_partitions(spark, table, due.schema)
@@ -117,10 +117,11 @@ def portfolio_margin(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _production_months(data: Datasets, estimates: DataFrame) -> DataFrame:
     priced = billing.with_prices(estimates, broadcast_if_small(data.market_prices, "market-prices"))
-    return billing.contract_months(priced, data.contracts, billing.PRODUCTION_QUANTITIES)
+    return billing.contract_months(priced, data.contracts, billing.production_quantities())
 
 
 def _invoice_months(data: Datasets, estimates: DataFrame, *by: str) -> DataFrame:
     prices = data.market_prices.join(data.compensation_prices, "delivery_start", "full")
     priced = billing.with_prices(estimates, broadcast_if_small(prices, "prices"))
-    return billing.contract_months(priced, data.contracts, billing.INVOICE_QUANTITIES, *by)
+    quantities = billing.production_quantities() | billing.redispatch_quantities()
+    return billing.contract_months(priced, data.contracts, quantities, *by)

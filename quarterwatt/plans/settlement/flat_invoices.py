@@ -10,7 +10,7 @@ from quarterwatt.plans.handover import RUN_DATE
 from quarterwatt.plans.infeed.jobs import stored_infeed
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import write_csv, write_json
-from quarterwatt.storage.workspace import job_folder, run_together
+from quarterwatt.storage.workspace import job_folder, materialize, run_together
 
 
 def simple_invoice_job(
@@ -29,22 +29,21 @@ def simple_invoice_job(
     """
     folder = job_folder(spark, output_dir, "flat_invoices")
     data = Datasets(spark, input_dir)
-    inputs = (
-        data.asset_dimension,
-        stored_infeed(data, output_dir),
-        data.optional_table("redispatch_events"),
+    events = data.optional_table("redispatch_events")
+    condensed = flat_invoices.condense_infeed(stored_infeed(data, output_dir), events)
+    assets, infeed = run_together(
+        spark,
+        lambda: materialize(data.asset_dimension, "assets"),
+        lambda: materialize(condensed, "condensed-infeed"),
     )
-
-    def store_invoices() -> DataFrame:
-        invoices = flat_invoices.flat_rate_invoices(*inputs, invoice_date, hours_per_row)
-        stored = write_json(invoices, paths.join(folder, "invoices_json"))
-        return write_csv(stored, paths.join(folder, "invoices_csv"))
-
-    def store_unmatched_events() -> None:
-        write_csv(flat_invoices.unmatched_events(*inputs), paths.join(folder, "unmatched_events"))
-
-    invoices, _ = run_together(spark, store_invoices, store_unmatched_events)
-    return invoices
+    invoices = flat_invoices.flat_rate_invoices(assets, infeed, events, invoice_date, hours_per_row)
+    unmatched = flat_invoices.unmatched_events(assets, infeed, events)
+    stored, _ = run_together(
+        spark,
+        lambda: write_json(invoices, paths.join(folder, "invoices_json")),
+        lambda: write_csv(unmatched, paths.join(folder, "unmatched_events")),
+    )
+    return write_csv(stored, paths.join(folder, "invoices_csv"))
 
 
 def invoice_totals(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.functions.timegrid import DELIVERY_DATE
+from quarterwatt.functions.timegrid import delivery_date
 from quarterwatt.operators import imbalance
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.sources.quarantine import quarantine
@@ -34,15 +34,16 @@ def imbalance_cost_job(
     price records.
     """
     folder = job_folder(spark, output_dir, "imbalance")
-    rows = imbalance_quarter_hour(spark, input_dir).selectExpr("*", DELIVERY_DATE)
+    rows = imbalance_quarter_hour(spark, input_dir).select("*", delivery_date())
     costs = write_partitioned(rows, paths.join(folder, "costs"), "delivery_date")
     totals = imbalance.with_portfolio_row(imbalance.asset_totals(costs))
     unpriced = imbalance.unpriced_quarters(costs)
-    stored, _, _ = run_together(
+    price_records = Datasets(spark, input_dir).imbalance_records
+    stored, *_ = run_together(
         spark,
         lambda: write_parquet(totals, paths.join(folder, "totals")),
         lambda: write_csv(unpriced, paths.join(folder, "unpriced_quarter_hours")),
-        lambda: quarantine(Datasets(spark, input_dir).imbalance_records, "imbalance_prices", folder),
+        lambda: quarantine(price_records, "imbalance_prices", folder),
     )
     return stored
 

@@ -19,10 +19,11 @@ def trading_metrics_job(
     """
     folder = job_folder(spark, output_dir, "trading")
     trades = trading.prepare_trades(read_table(spark, input_dir, "private_trades"))
-    groups, _, _ = run_together(
+    groups, portfolio = trading.group_metrics(trades), trading.portfolio_metrics(trades)
+    stored, *_ = run_together(
         spark,
-        lambda: write_csv(trading.group_metrics(trades), paths.join(folder, "group_metrics")),
-        lambda: write_json(trading.portfolio_metrics(trades), paths.join(folder, "portfolio_metrics")),
+        lambda: write_csv(groups, paths.join(folder, "group_metrics")),
+        lambda: write_json(portfolio, paths.join(folder, "portfolio_metrics")),
         lambda: write_csv(trades, paths.join(folder, "trades")),
     )
-    return groups
+    return stored

@@ -67,8 +67,15 @@ def market_vwap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def vwap_spread(spark: SparkSession, input_dir: str) -> DataFrame:
     """The price of own trading against the market's, per quarter-hour."""
-    totals = market.quarter_hour_totals(_valid_trades_by_feed(Datasets(spark, input_dir)), "feed")
-    return market.own_against_market(totals).drop("pnl_eur", "net_sold_mw")
+    trades = _valid_trades_by_feed(Datasets(spark, input_dir))
+    return market.own_against_market(market.desk_contributions(trades)).select(
+        "delivery_start",
+        "own_vwap_eur_mwh",
+        "own_volume_mw",
+        "market_vwap_eur_mwh",
+        "market_volume_mw",
+        "spread_eur_mwh",
+    )
 
 
 def market_price_indices(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Read the raw feeds, judge every record, and decode the usable ones into typed series.
+"""Read the raw feeds, check every record, and decode the usable ones into typed series.
 
 Each feed has a ``check_*`` function that adds a ``status``: ``ok``, or the reason why the record
-cannot be used. Decoders take the checked rows, and ``quarantine.rejected`` takes the rest.
+cannot be used. Decoders take the checked rows, and ``quarantine`` takes the rest.
 """

@@ -1,91 +1,79 @@
 """Forecast runs: JSON messages with arrays of starts, ends, versions and kW values."""
 
-from pyspark.sql import DataFrame
-
-from quarterwatt.functions.frames import evaluate_once
-from quarterwatt.functions.timegrid import END_OF_CALENDAR_MILLIS, QUARTER_HOUR, from_epoch
-from quarterwatt.sources.payloads import (
-    is_text_or_absent,
-    non_empty_text,
-    parse_payloads,
-    series,
-    series_length,
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarterwatt.functions.columns import holds, is_filled
+from quarterwatt.functions.timegrid import (
+    END_OF_CALENDAR_MILLIS,
+    MILLISECOND,
+    QUARTER_HOUR,
+    SECOND,
+    from_epoch,
 )
-from quarterwatt.sources.quarantine import USABLE
+from quarterwatt.sources.payloads import length, paired, parse_messages, series
+from quarterwatt.sources.quarantine import is_usable, with_status
 
-_MESSAGE = "struct<key struct<asset_id variant, type_id variant>, values array<array<double>>>"
-_STARTS, _ENDS, _VERSIONS, _POWERS = range(4)
+_KEY_FIELDS = ("asset_id", "type_id")
 
 # The feed labels its times as milliseconds but mostly sends seconds, so their size decides.
-_MILLISECONDS_ABOVE = "1e11"
+_MILLISECONDS_ABOVE = 1e11
 
 
 def check_forecast_messages(messages: DataFrame) -> DataFrame:
-    """Give each message its ``status``, ``asset_id``, ``version``, ``starts`` and ``powers``.
-
-    The payload is kept only where the message is unusable, for the quarantine.
-    """
-    asset_id, type_id = "body.key.asset_id", "body.key.type_id"
-    version = f"get({series(_VERSIONS)}, 0)"
-    lengths = ", ".join(series_length(index) for index in (_STARTS, _ENDS, _VERSIONS, _POWERS))
-    status = f"""CASE
-        WHEN body IS NULL OR NOT ({is_text_or_absent(asset_id)} AND {is_text_or_absent(type_id)})
-            THEN 'malformed'
-        WHEN {non_empty_text(asset_id)} IS NULL THEN 'no_asset'
-        WHEN least({lengths}) = 0 OR least({lengths}) <> greatest({lengths}) THEN 'bad_arrays'
-        WHEN {_is_on_grid(version)} THEN 'ok'
-        ELSE 'bad_version' END"""
-    return evaluate_once(parse_payloads(messages, _MESSAGE), f"{status} AS status").selectExpr(
-        "message_id",
-        "received_at",
-        f"IF({USABLE}, NULL, payload) AS payload",
+    """Add ``status`` and ``asset_id``, and the ``version`` and ``pairs`` of a usable message."""
+    starts, ends, versions, powers = map(series, range(4))
+    lengths = [length(array) for array in (starts, ends, versions, powers)]
+    shortest, longest = F.least(*lengths), F.greatest(*lengths)
+    is_well_formed, asset_id = F.col("is_well_formed"), F.col("body.key.asset_id")
+    version = _grid_time(F.get(versions, 0))
+    faults = {
+        "malformed": ~is_well_formed,
+        "no_asset": ~is_filled(asset_id),
+        "bad_arrays": (shortest == 0) | (shortest != longest),
+        "bad_version": version.isNull(),
+    }
+    return with_status(parse_messages(messages, _KEY_FIELDS), faults).select(
+        *messages.columns,
         "status",
-        f"IF(status = 'malformed', NULL, {non_empty_text(asset_id)}) AS asset_id",
-        f"IF({USABLE}, {_grid_time(version)}, NULL) AS version",
-        f"{series(_STARTS)} AS starts",
-        f"{series(_POWERS)} AS powers",
+        F.when(is_well_formed & is_filled(asset_id), asset_id).alias("asset_id"),
+        F.when(is_usable(), version).alias("version"),
+        F.when(is_usable(), paired(starts, powers)).alias("pairs"),
     )
 
 
 def forecast_message_report(checked: DataFrame, known_ids: DataFrame) -> DataFrame:
     """One row per message with its status, and whether its asset is among ``known_ids``."""
-    known = known_ids.selectExpr("asset_id", "true AS known")
-    return checked.join(known, "asset_id", "left").selectExpr(
-        "message_id", "asset_id", "version", "status", "known IS NOT NULL AS known_asset"
+    known = known_ids.withColumn("is_known", F.lit(True))
+    return checked.join(known, "asset_id", "left").select(
+        "message_id", "asset_id", "version", "status", holds("is_known").alias("known_asset")
     )
 
 
+def unfold_messages(checked: DataFrame) -> DataFrame:
+    """One row per pair, and one per message without any.
+
+    ``delivery_start`` is null unless the pair has a value and starts on a quarter-hour.
+    """
+    kw = F.col("pair.kw")
+    start = F.when(kw.isNotNull(), _grid_time(F.col("pair.time")))
+    unfolded = checked.select("*", F.posexplode_outer("pairs").alias("point_no", "pair"))
+    return unfolded.withColumns({"delivery_start": start, "value_kw": kw}).drop("pairs", "pair")
+
+
 def decode_points(checked: DataFrame) -> DataFrame:
     """One row per forecast point that has a value and starts on a quarter-hour."""
     return (
-        checked.where(USABLE)
-        .selectExpr(
-            "message_id",
-            "asset_id",
-            "version",
-            "posexplode(arrays_zip(starts, powers)) AS (point_no, point)",
-        )
-        .where(f"point.powers IS NOT NULL AND {_is_on_grid('point.starts')}")
-        .selectExpr(
-            "message_id",
-            "point_no",
-            "asset_id",
-            "version",
-            f"{_grid_time('point.starts')} AS delivery_start",
-            "point.powers AS value_kw",
-        )
+        unfold_messages(checked)
+        .where(F.col("delivery_start").isNotNull())
+        .select("message_id", "point_no", "asset_id", "version", "delivery_start", "value_kw")
     )
 
 
-def _units_per_quarter_hour(epoch: str) -> str:
-    return f"IF({epoch} > {_MILLISECONDS_ABOVE}, 900000D, 900D)"
-
-
-def _is_on_grid(epoch: str) -> str:
-    step = _units_per_quarter_hour(epoch)
-    in_calendar = f"{epoch} >= 0 AND {epoch} < {END_OF_CALENDAR_MILLIS}"
-    return f"({in_calendar} AND rint({epoch} / {step}) * {step} = {epoch})"
-
-
-def _grid_time(epoch: str) -> str:
-    return from_epoch(f"{epoch} / {_units_per_quarter_hour(epoch)}", QUARTER_HOUR)
+def _grid_time(epoch: Column) -> Column:
+    """The time of an epoch number; null unless it is a quarter-hour of the years 1970 to 9999."""
+    in_millis = epoch > _MILLISECONDS_ABOVE
+    step = F.when(in_millis, QUARTER_HOUR / MILLISECOND).otherwise(QUARTER_HOUR / SECOND)
+    quarters = F.rint(epoch / step)
+    is_on_grid = (epoch >= 0) & (epoch < END_OF_CALENDAR_MILLIS) & (quarters * step == epoch)
+    return F.when(is_on_grid, from_epoch(quarters, QUARTER_HOUR))

@@ -3,73 +3,69 @@
 Later files correct earlier ones, but an unusable record never erases a usable one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import evaluate_once, exprs, newest_per_key
+from quarterwatt.functions.columns import holds, only_if, whole_text
+from quarterwatt.functions.frames import evaluate_once, newest_per_key
 from quarterwatt.functions.numbers import is_finite, quarter_hour_mwh, total
-from quarterwatt.functions.timegrid import DELIVERY_DATE, matches
-from quarterwatt.sources.quarantine import USABLE
+from quarterwatt.sources.quarantine import is_usable, with_status
 from quarterwatt.sources.tables import FILE_ORDER
 
 # File names of the grid operator's deliveries: a prefix, the metering point, and the issue stamp.
-_METER_PREFIX, _METER_STAMP = "final_production_", "_yyyyMMdd.csv"
-_FLAG_FILE = r"(?s)\Aredispatch_flag_(.+)_\d{8}_\d{4}\.csv\z"
+_METER_FILE = whole_text(r"final_production_(.+)_(?!0000)\d{8}\.csv")
+_FLAG_FILE = whole_text(r"redispatch_flag_(.+)_\d{8}_\d{4}\.csv")
 
 # Its two ways of writing the start of a quarter-hour.
-_UTC_SUFFIX_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:(?:00|15|30|45):00\.000000 UTC"
-_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:(?:00|15|30|45):00Z"
+_UTC_SUFFIX_TIME = whole_text(r"(?!0000)\d{4}-\d\d-\d\d \d\d:(?:00|15|30|45):00\.000000 UTC")
+_ISO_TIME = whole_text(r"(?!0000)\d{4}-\d\d-\d\dT\d\d:(?:00|15|30|45):00Z")
 
-# Meter records are many, so their file name is matched once and then cut by position.
-METER_FILE_DATE = f"""IF(
-    {matches("file_name", rf"{_METER_PREFIX}.+_(?!0000)\d{{8}}\.csv")},
-    try_to_date(substr(file_name, {1 - len(_METER_STAMP)}, 8), 'yyyyMMdd'), NULL)"""
-_METER_FILE_POINT = f"""substr(
-    file_name, {len(_METER_PREFIX) + 1}, length(file_name) - {len(_METER_PREFIX + _METER_STAMP)})"""
-
-METER_QUARTER = ("delivery_start", "metering_point_id")
+METER_QUARTER = ("metering_point_id", "delivery_start")
 
 RECORD_TYPE = "struct<issued_on date, line_no bigint, kw double>"
 FLAG_TYPE = "struct<file_name string, line_no bigint, redispatched boolean>"
 METER_TABLE = f"""
-    delivery_start timestamp_ntz, metering_point_id string, record {RECORD_TYPE},
-    issues array<date>, delivery_date date"""
+    metering_point_id string, delivery_start timestamp_ntz, record {RECORD_TYPE},
+    issues array<date>"""
 
 
 def check_meter_records(records: DataFrame) -> DataFrame:
     """Add ``status``, the time, and the metering point and issue date from the file name."""
+    issue_stamp = F.substring("file_name", -len("yyyyMMdd.csv"), len("yyyyMMdd"))
     parsed = evaluate_once(
         records,
-        f"{_METER_FILE_POINT} AS metering_point_id",
-        f"{METER_FILE_DATE} AS issued_on",
-        f"{_quarter_hour('delivery_start_utc', _UTC_SUFFIX_TIME)} AS starts_at",
+        metering_point_id=F.regexp_extract("file_name", _METER_FILE, 1),
+        issued_on=F.try_to_date(issue_stamp, "yyyyMMdd"),
+        starts_at=_quarter_hour("delivery_start_utc", _UTC_SUFFIX_TIME),
     )
-    status = f"""CASE
-        WHEN issued_on IS NULL THEN 'bad_file_name'
-        WHEN starts_at IS NULL THEN 'bad_time'
-        WHEN NOT {is_finite("kw")} THEN 'bad_value'
-        ELSE 'ok' END"""
-    return parsed.selectExpr("*", f"{status} AS status")
+    faults = {
+        "bad_file_name": (F.col("metering_point_id") == "") | F.isnull("issued_on"),
+        "bad_time": F.isnull("starts_at"),
+        "bad_value": ~is_finite("kw"),
+    }
+    return with_status(parsed, faults)
 
 
 def meter_candidates(checked: DataFrame) -> DataFrame:
     """The usable records. Of those for one quarter-hour, the greatest ``record`` is binding."""
-    return checked.where(USABLE).selectExpr(
-        "starts_at AS delivery_start",
+    return checked.where(is_usable()).select(
         "metering_point_id",
-        "struct(issued_on, line_no, kw) AS record",
-        "array(issued_on) AS issues",
+        F.col("starts_at").alias("delivery_start"),
+        F.struct("issued_on", "line_no", "kw").alias("record"),
+        F.array("issued_on").alias("issues"),
     )
 
 
-def meter_values(checked: DataFrame, known_by: str | None = None) -> DataFrame:
+def meter_values(checked: DataFrame, known_by: Column | None = None) -> DataFrame:
     """The binding ``final_kw`` per metering point and quarter-hour.
 
-    With the date expression ``known_by``, ``earlier_kw`` is the value that was binding on that day.
+    With the date ``known_by``, ``earlier_kw`` is the value that was binding on that day.
     """
-    values = ["max(record).kw AS final_kw"]
-    if known_by:
-        values.append(f"max(IF(record.issued_on <= {known_by}, record, NULL)).kw AS earlier_kw")
-    return meter_candidates(checked).groupBy(*METER_QUARTER).agg(*exprs(*values))
+    values = [F.max("record")["kw"].alias("final_kw")]
+    if known_by is not None:
+        known_record = only_if(F.col("record.issued_on") <= known_by, "record")
+        values.append(F.max(known_record)["kw"].alias("earlier_kw"))
+    return meter_candidates(checked).groupBy(*METER_QUARTER).agg(*values)
 
 
 def merge_meter_candidates(candidates: DataFrame) -> DataFrame:
@@ -78,32 +74,28 @@ def merge_meter_candidates(candidates: DataFrame) -> DataFrame:
     A metering point has at most one file per issue date, so ``issues`` stands for its files.
     """
     return (
-        candidates.selectExpr(*METER_QUARTER, "record", "explode(issues) AS issue")
+        candidates.select(*METER_QUARTER, "record", F.explode("issues").alias("issue"))
         .groupBy(*METER_QUARTER)
-        .agg(*exprs("max(record) AS record", "sort_array(collect_set(issue)) AS issues"))
-        .selectExpr("*", DELIVERY_DATE)
+        .agg(F.max("record").alias("record"), F.sort_array(F.collect_set("issue")).alias("issues"))
     )
 
 
 def meter_table_values(table: DataFrame) -> DataFrame:
     """The binding values of ``METER_TABLE`` rows, with their issue date and number of files."""
-    return table.selectExpr(
-        "metering_point_id",
-        "delivery_start",
-        "record.kw AS final_kw",
+    return table.select(
+        *METER_QUARTER,
+        F.col("record.kw").alias("final_kw"),
         "record.issued_on",
-        "CAST(size(issues) AS BIGINT) AS files",
+        F.size("issues").cast("bigint").alias("files"),
     )
 
 
 def meter_file_summary(checked: DataFrame) -> DataFrame:
     """One row per meter file: how many of its records are usable, and their energy."""
     return checked.groupBy("file_name", "metering_point_id", "issued_on").agg(
-        *exprs(
-            "count(*) AS records",
-            f"count_if({USABLE}) AS usable_records",
-            f"{quarter_hour_mwh(total('kw', USABLE))} AS energy_mwh",
-        )
+        F.count("*").alias("records"),
+        F.count_if(is_usable()).alias("usable_records"),
+        quarter_hour_mwh(total("kw", where=is_usable())).alias("energy_mwh"),
     )
 
 
@@ -111,54 +103,47 @@ def check_flag_records(records: DataFrame) -> DataFrame:
     """Add ``status``, the time, and the metering point from the file name."""
     parsed = evaluate_once(
         records,
-        f"regexp_extract(file_name, r'{_FLAG_FILE}', 1) AS metering_point_id",
-        f"{_quarter_hour('delivery_start', _ISO_TIME)} AS starts_at",
+        metering_point_id=F.regexp_extract("file_name", _FLAG_FILE, 1),
+        starts_at=_quarter_hour("delivery_start", _ISO_TIME),
     )
-    status = f"""CASE
-        WHEN metering_point_id = '' THEN 'bad_file_name'
-        WHEN starts_at IS NULL THEN 'bad_time'
-        WHEN is_redispatched IN (0, 1) THEN 'ok'
-        ELSE 'bad_flag' END"""
-    return parsed.selectExpr("*", f"{status} AS status")
+    faults = {
+        "bad_file_name": F.col("metering_point_id") == "",
+        "bad_time": F.isnull("starts_at"),
+        "bad_flag": ~holds(F.col("is_redispatched").isin(0, 1)),
+    }
+    return with_status(parsed, faults)
 
 
 def flag_candidates(checked: DataFrame) -> DataFrame:
     """The usable flags. Of those for one quarter-hour, the greatest ``flag`` counts."""
-    return checked.where(USABLE).selectExpr(
-        "starts_at AS delivery_start",
+    redispatched = (F.col("is_redispatched") == 1).alias("redispatched")
+    return checked.where(is_usable()).select(
         "metering_point_id",
-        "struct(file_name, line_no, is_redispatched = 1 AS redispatched) AS flag",
+        F.col("starts_at").alias("delivery_start"),
+        F.struct(*FILE_ORDER, redispatched).alias("flag"),
     )
 
 
 def flag_series(checked: DataFrame) -> DataFrame:
     """Whether each flagged quarter-hour is ``redispatched``; a later file can withdraw a flag."""
-    return (
-        flag_candidates(checked)
-        .groupBy(*METER_QUARTER)
-        .agg(*exprs("max(flag).redispatched AS redispatched"))
-        .selectExpr("metering_point_id", "delivery_start", "redispatched")
-    )
+    redispatched = F.max("flag")["redispatched"].alias("redispatched")
+    return flag_candidates(checked).groupBy(*METER_QUARTER).agg(redispatched)
 
 
 def check_compensation_records(records: DataFrame) -> DataFrame:
     """Add ``status`` and the time. Zero and negative prices are usable."""
-    parsed = evaluate_once(
-        records, f"{_quarter_hour('delivery_start_utc', _UTC_SUFFIX_TIME)} AS starts_at"
-    )
-    status = f"""CASE
-        WHEN starts_at IS NULL THEN 'bad_time'
-        WHEN NOT {is_finite("price_eur_mwh")} THEN 'bad_price'
-        ELSE 'ok' END"""
-    return parsed.selectExpr("*", f"{status} AS status")
+    parsed = evaluate_once(records, starts_at=_quarter_hour("delivery_start_utc", _UTC_SUFFIX_TIME))
+    faults = {"bad_time": F.isnull("starts_at"), "bad_price": ~is_finite("price_eur_mwh")}
+    return with_status(parsed, faults)
 
 
 def compensation_series(checked: DataFrame) -> DataFrame:
     """The current price of turned-off energy per quarter-hour. Gaps are not filled."""
-    usable = checked.where(USABLE).withColumnRenamed("starts_at", "delivery_start")
+    usable = checked.where(is_usable()).withColumnRenamed("starts_at", "delivery_start")
     return newest_per_key(usable, ["delivery_start"], FILE_ORDER, ["price_eur_mwh"])
 
 
-def _quarter_hour(text: str, pattern: str) -> str:
-    to_the_minute = f"left({text}, {len('yyyy-MM-dd HH:mm')})"
-    return f"IF({matches(text, pattern)}, try_cast({to_the_minute} AS TIMESTAMP_NTZ), NULL)"
+def _quarter_hour(name: str, pattern: str) -> Column:
+    text = F.col(name)
+    to_the_minute = text.substr(1, len("yyyy-MM-dd HH:mm"))
+    return F.when(text.rlike(pattern), to_the_minute.try_cast("timestamp_ntz"))

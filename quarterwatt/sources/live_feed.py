@@ -1,97 +1,78 @@
 """Live power measurements: JSON messages with one array of times and one of kW values."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from quarterwatt.functions.frames import evaluate_once
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarterwatt.functions.columns import holds, is_filled, only_if
 from quarterwatt.functions.timegrid import END_OF_CALENDAR_MILLIS, MILLISECOND, from_epoch
-from quarterwatt.sources.payloads import (
-    is_text_or_absent,
-    non_empty_text,
-    parse_payloads,
-    series,
-    series_length,
-)
-from quarterwatt.sources.quarantine import USABLE
+from quarterwatt.sources.payloads import length, paired, parse_messages, series, split_lists
+from quarterwatt.sources.quarantine import is_usable, with_status
 
-_MESSAGE = "struct<key struct<asset_id variant, entity_id variant>, values array<array<double>>>"
+# The key fields that can name a message's asset, the preferred one first.
+ID_FIELDS = ("asset_id", "entity_id")
 
 
 def check_live_messages(messages: DataFrame) -> DataFrame:
-    """Give each message its ``status``, ``asset_id`` and its arrays ``times`` and ``powers``.
-
-    The payload is kept only where the message is unusable, for the quarantine.
-    """
-    asset_id, entity_id = "body.key.asset_id", "body.key.entity_id"
-    sender = f"coalesce({non_empty_text(asset_id)}, {non_empty_text(entity_id)})"
-    status = rf"""CASE
-        WHEN body IS NULL THEN IF(payload RLIKE r'\S', 'malformed', 'empty')
-        WHEN NOT ({is_text_or_absent(asset_id)} AND {is_text_or_absent(entity_id)})
-            THEN 'malformed'
-        WHEN {sender} IS NULL THEN 'no_asset'
-        WHEN coalesce(array_size(body.values), 0) < 2 THEN 'too_few_arrays'
-        WHEN {series_length(0)} = 0 OR {series_length(1)} = 0 THEN 'empty_arrays'
-        WHEN {series_length(0)} <> {series_length(1)} THEN 'length_mismatch'
-        ELSE 'ok' END"""
-    return evaluate_once(parse_payloads(messages, _MESSAGE), f"{status} AS status").selectExpr(
-        "message_id",
-        "received_at",
-        f"IF({USABLE}, NULL, payload) AS payload",
-        "status",
-        f"IF(status = 'malformed', NULL, {sender}) AS asset_id",
-        f"IF({USABLE}, {series_length(0)}, 0) AS points",
-        f"{series(0)} AS times",
-        f"{series(1)} AS powers",
+    """Add each message's ``status`` and ``asset_id``, and the ``pairs`` of a usable one."""
+    times, powers = series(0), series(1)
+    is_malformed = ~F.col("is_well_formed")
+    faults = {
+        "empty": is_malformed & ~holds(F.col("payload").rlike(r"\S")),
+        "malformed": is_malformed,
+        "no_asset": F.col("asset_id").isNull(),
+        "too_few_arrays": length(F.col("body.values")) < 2,
+        "empty_arrays": (length(times) == 0) | (length(powers) == 0),
+        "length_mismatch": length(times) != length(powers),
+    }
+    parsed = parse_messages(messages, ID_FIELDS).withColumn("asset_id", _sender(ID_FIELDS))
+    pairs = F.when(is_usable(), paired(times, powers))
+    return with_status(parsed, faults).select(
+        *messages.columns, "status", "asset_id", pairs.alias("pairs")
     )
 
 
-def live_message_report(checked: DataFrame) -> DataFrame:
-    """One row per message with its status and the number of points it delivers."""
-    return checked.selectExpr("message_id", "asset_id", "status", "points")
+def live_message_report(checked: DataFrame, *carried: str) -> DataFrame:
+    """One row per message with its status and the number of points that it delivers."""
+    points = length(F.col("pairs")).alias("points")
+    return checked.select("message_id", "asset_id", "status", points, *carried)
+
+
+def unfold_messages(checked: DataFrame) -> DataFrame:
+    """One row per pair, and one per message without any.
+
+    ``measured_at`` and ``kw`` are null unless the pair has a real time and a power of 0 or more.
+    """
+    time, kw = F.col("pair.time"), F.col("pair.kw")
+    is_reading = (kw >= 0) & (time >= 0) & (time < END_OF_CALENDAR_MILLIS)
+    reading = {
+        "measured_at": F.when(is_reading, from_epoch(time, MILLISECOND)),
+        "kw": F.when(is_reading, kw),
+    }
+    unfolded = checked.select("*", F.posexplode_outer("pairs").alias("point_no", "pair"))
+    return unfolded.withColumns(reading).drop("pairs", "pair")
 
 
 def decode_readings(checked: DataFrame) -> DataFrame:
     """One row per reading that has a real time and a power of 0 or more. Repeats all stay."""
     return (
-        checked.where(USABLE)
-        .selectExpr(
-            "message_id",
-            "received_at",
-            "asset_id",
-            "posexplode(arrays_zip(times, powers)) AS (point_no, point)",
-        )
-        .where(f"point.powers >= 0 AND point.times >= 0 AND point.times < {END_OF_CALENDAR_MILLIS}")
-        .selectExpr(
-            "message_id",
-            "point_no",
-            "asset_id",
-            f"{from_epoch('point.times', MILLISECOND)} AS measured_at",
-            "point.powers AS kw",
-            "received_at",
-        )
+        unfold_messages(checked)
+        .where(F.col("kw").isNotNull())
+        .select("message_id", "point_no", "asset_id", "measured_at", "kw", "received_at")
     )
 
 
-def named_asset_ids(messages: DataFrame) -> DataFrame:
+def named_asset_ids(messages: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -> DataFrame:
     """The distinct ids that payloads name, alone or in a list, whatever else they hold."""
-    is_list = r"payload RLIKE r'\A\s*\['"
-    entries = f"IF({is_list}, payload, concat('[', payload, ']'))"
-    asset_id, entity_id = (f"try_variant_get(key, '$.{name}')" for name in ("asset_id", "entity_id"))
-    chosen = f"IF({non_empty_text(asset_id)} IS NULL, {entity_id}, {asset_id})"
-    keys = (
-        parse_payloads(messages, "array<struct<key variant>>", entries)
-        .where(f"size(body) = 1 OR {is_list}")
-        .selectExpr("inline(body)")
-    )
     return (
-        evaluate_once(keys, f"{chosen} AS id")
-        .where(is_text_or_absent("id"))
-        .selectExpr("CAST(id AS STRING) AS asset_id")
-        .where("asset_id <> ''")
+        parse_messages(split_lists(messages), id_fields, with_values=False)
+        .select(_sender(id_fields).alias("asset_id"))
+        .dropna()
         .distinct()
     )
 
 
-def checked_asset_ids(checked: DataFrame) -> DataFrame:
-    """``named_asset_ids`` for stored, checked messages: only malformed ones are parsed again."""
-    in_lists = named_asset_ids(checked.where("status = 'malformed'"))
-    return checked.where("asset_id IS NOT NULL").selectExpr("asset_id").union(in_lists).distinct()
+def _sender(id_fields: Sequence[str]) -> Column:
+    names = (F.col("body.key")[field] for field in id_fields)
+    return only_if("is_well_formed", F.coalesce(*(F.when(is_filled(name), name) for name in names)))

@@ -1,44 +1,88 @@
-"""Strict parsing of JSON message payloads."""
+"""Strict parsing of JSON messages that hold a ``key`` of texts and ``values`` of number arrays."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'corrupt')"""
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from quarterwatt.functions.columns import holds
+from quarterwatt.functions.frames import evaluate_once
 
-def parse_payloads(messages: DataFrame, body_type: str, text: str = "payload") -> DataFrame:
-    """Add ``body``: the payload as ``body_type``, or null unless it is exactly one such value.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
-    ``from_json`` ignores whatever follows the first value and keeps the readable part of a
-    mistyped one. The payload is therefore parsed inside an envelope whose closing field is reached
-    only if the payload ends where it should.
+# How a number, list, object or boolean begins once ``from_json`` has turned it into text.
+_LIKE_ANOTHER_TYPE = r'\A(?:[-\d"\[{]|true|false)'
+
+
+def parse_messages(
+    messages: DataFrame, key_fields: Sequence[str], with_values: bool = True
+) -> DataFrame:
+    """Add the parsed ``body``, and whether the payload ``is_well_formed``.
+
+    A well-formed payload is exactly one JSON object in which the ``key_fields`` are strings and the
+    ``values`` are arrays of numbers, as far as they are present. Other fields are skipped.
     """
-    envelope = f"""concat('{{"bodies":[', {text}, '],"sealed":true}}')"""
-    schema = f"bodies array<{body_type}>, sealed boolean, corrupt string"
-    parsed = f"from_json({envelope}, '{schema}', {_STRICT_JSON})"
-    return messages.selectExpr("*", f"inline(array({parsed}))").selectExpr(
-        "* EXCEPT (bodies, sealed, corrupt)",
-        "IF(sealed AND corrupt IS NULL AND size(bodies) = 1, get(bodies, 0), NULL) AS body",
+    key = ", ".join(f"{field} string" for field in key_fields)
+    values = ", values array<array<double>>" if with_values else ""
+    parsed = evaluate_once(messages, envelope=_enveloped(f"struct<key struct<{key}>{values}>"))
+
+    envelope = F.col("envelope")
+    body = F.get(envelope["bodies"], 0)
+    is_well_formed = _is_intact(envelope) & body.isNotNull()
+    for field in key_fields:
+        is_well_formed &= ~_only_reads_as_text(body["key"][field], field)
+    return parsed.withColumns({"body": body, "is_well_formed": is_well_formed}).drop("envelope")
+
+
+def split_lists(messages: DataFrame) -> DataFrame:
+    """The payloads alone, with each JSON list replaced by one row per element."""
+    envelope = _enveloped("array<variant>")
+    is_list = F.col("payload").rlike(r"\A\s*\[") & _is_intact(envelope)
+    elements = F.when(is_list, F.get(envelope["bodies"], 0))
+    return messages.select("payload", F.explode_outer(elements).alias("element")).select(
+        F.coalesce(F.to_json("element"), "payload").alias("payload")
     )
 
 
-def is_text_or_absent(field: str) -> str:
-    """Whether a field that was parsed as ``variant`` is a JSON string, JSON null or absent."""
-    return f"({field} IS NULL OR schema_of_variant({field}) IN ('STRING', 'VOID'))"
+def series(index: int) -> Column:
+    """One of the parallel number arrays of a parsed message; null if it is absent."""
+    return F.get("body.values", index)
 
 
-def non_empty_text(field: str) -> str:
-    """The text of a field that was parsed as ``variant``; null if it is empty."""
-    return f"nullif(CAST({field} AS STRING), '')"
+def length(array: Column) -> Column:
+    """The number of elements in an array; 0 if it is null."""
+    return F.zeroifnull(F.array_size(array))
 
 
-def series(index: int) -> str:
-    """One of the parallel number arrays of a parsed message; null if it is absent."""
-    return f"get(body.values, {index})"
+def paired(times: Column, powers: Column) -> Column:
+    """Two parallel arrays as one array of ``time`` and ``kw``."""
+    return F.arrays_zip(times.alias("time"), powers.alias("kw"))
 
 
-def series_length(index: int) -> str:
-    """The length of one of the parallel number arrays; 0 if it is null or absent."""
-    return f"coalesce(array_size({series(index)}), 0)"
+def _enveloped(body_type: str) -> Column:
+    """Parse the payload inside an envelope that shows whether it was exactly one such value.
+
+    ``from_json`` ignores whatever follows the first value and keeps the readable part of a mistyped
+    one. The envelope's closing field is reached only if the payload ends where it should.
+    """
+    text = F.concat(F.lit('{"bodies":['), F.col("payload"), F.lit('],"sealed":true}'))
+    schema = f"bodies array<{body_type}>, sealed boolean, corrupt string"
+    return F.from_json(text, schema, _STRICT_JSON)
+
+
+def _is_intact(envelope: Column) -> Column:
+    is_single = F.array_size(envelope["bodies"]) == 1
+    return holds(envelope["sealed"] & envelope["corrupt"].isNull() & is_single)
+
+
+def _only_reads_as_text(text: Column, field: str) -> Column:
+    """Whether a key field that was read as ``text`` is no JSON string.
+
+    Finding its true type doubles the cost of parsing, so only doubtful texts are looked up.
+    """
+    typed = F.try_variant_get(F.try_parse_json("payload"), f"$.key.{field}", "variant")
+    return holds(text.rlike(_LIKE_ANOTHER_TYPE)) & holds(F.schema_of_variant(typed) != "STRING")

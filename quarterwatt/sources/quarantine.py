@@ -1,27 +1,52 @@
-"""One shape for the unusable records of every feed."""
+"""The status of a record, and one shape for the unusable records of every feed."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from collections.abc import Mapping
 
-from quarterwatt.sources.tables import SCHEMAS
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarterwatt.functions.columns import first_that_applies
+from quarterwatt.sources.tables import column_names
 from quarterwatt.storage import paths
-from quarterwatt.storage.outputs import write_parquet
+from quarterwatt.storage.outputs import TIME_FORMAT, write_parquet
+
+USABLE = "ok"
+
 
-USABLE = "status = 'ok'"
+def with_status(records: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Add ``status``: the first of the named faults that a record has, or else ``ok``."""
+    return records.withColumn("status", first_that_applies(faults, otherwise=USABLE))
 
-_KEEP_MICROSECONDS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+
+def is_usable() -> Column:
+    """Whether a checked record has no fault."""
+    return F.col("status") == USABLE
 
 
 def rejected(checked: DataFrame, source: str) -> DataFrame:
-    """The unusable rows of a checked input table: ``source``, ``reason`` and the JSON ``record``."""
-    raw_columns = ", ".join(StructType.fromDDL(SCHEMAS[source]).names)
-    return checked.where(f"NOT {USABLE}").selectExpr(
-        f"'{source}' AS source",
-        "status AS reason",
-        f"to_json(struct({raw_columns}), {_KEEP_MICROSECONDS}) AS record",
+    """The unusable rows of a checked input table, as ``source``, ``reason`` and JSON ``record``."""
+    return checked.where(~is_usable()).select(
+        F.lit(source).alias("source"),
+        F.col("status").alias("reason"),
+        F.to_json(F.struct(*column_names(source)), TIME_FORMAT).alias("record"),
     )
 
 
 def quarantine(checked: DataFrame, source: str, folder: str) -> None:
     """Store the unusable rows of a checked input table in ``<folder>/quarantine/<source>``."""
     write_parquet(rejected(checked, source), paths.join(folder, "quarantine", source))
+
+
+def set_aside(checked_messages: DataFrame) -> DataFrame:
+    """Replace the payload by ``reject``: null for a usable message, else the message and its fault.
+
+    This one narrow column can be carried through a plan, so that the quarantine needs no second
+    pass over the feed.
+    """
+    message = F.struct("message_id", "received_at", "payload", "status")
+    return checked_messages.withColumn("reject", F.when(~is_usable(), message)).drop("payload")
+
+
+def unusable_messages(rows: DataFrame) -> DataFrame:
+    """The checked messages that ``set_aside`` put into these rows."""
+    return rows.where(F.isnotnull("reject")).select("reject.*")

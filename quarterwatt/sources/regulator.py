@@ -1,49 +1,52 @@
 """The regulator's imbalance prices: German dates, decimal commas, estimates and final values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from quarterwatt.functions.columns import holds, whole_text
 from quarterwatt.functions.frames import evaluate_once, newest_per_key
-from quarterwatt.functions.timegrid import DAY, DELIVERY_DATE, interval, on_quarter_hour, parse_time
-from quarterwatt.sources.quarantine import USABLE
+from quarterwatt.functions.timegrid import DAY, on_quarter_hour, parse_time
+from quarterwatt.sources.quarantine import is_usable, with_status
 from quarterwatt.sources.tables import FILE_ORDER
 
 # File names, times and numbers as the regulator writes them.
 _FILE_KIND = r"\Aimbalance_price_(final|estimate)_"
 _DATE_AND_CLOCK = r"(\d\d)\.(\d\d)\.(?!0000)(\d{4}) (\d\d:\d\d)"
-_DECIMAL_COMMA = r"\A-?\d+(,\d+)?\z"
+_DECIMAL_COMMA = whole_text(r"-?\d+(,\d+)?")
 
 PRICE_COLUMNS = ("delivery_start", "delivery_end", "short_price", "long_price", "price_kind")
 
 PRICE_TABLE = """
     delivery_start timestamp_ntz, delivery_end timestamp_ntz, short_price double,
-    long_price double, price_kind string, file_name string, line_no bigint, delivery_date date"""
+    long_price double, price_kind string, file_name string, line_no bigint"""
 
 
 def check_imbalance_records(records: DataFrame) -> DataFrame:
     """Add ``status``, the kind of price, and the times and prices in their proper types."""
     parsed = evaluate_once(
         records,
-        f"regexp_extract(file_name, r'{_FILE_KIND}', 1) AS price_kind",
-        f"{_time_on_date('von')} AS starts_at",
-        f"{_time_on_date('bis')} AS ends_at",
-        f"{_price('rebap_unterdeckt')} AS short_price",
-        f"{_price('rebap_ueberdeckt')} AS long_price",
+        price_kind=F.regexp_extract("file_name", _FILE_KIND, 1),
+        starts_at=_time_on_date("von"),
+        ends_at=_time_on_date("bis"),
+        short_price=_price("rebap_unterdeckt"),
+        long_price=_price("rebap_ueberdeckt"),
     )
-    status = f"""CASE
-        WHEN price_kind = '' THEN 'bad_file_name'
-        WHEN zeitzone IS DISTINCT FROM 'UTC' THEN 'bad_time_zone'
-        WHEN starts_at IS NULL OR ends_at IS NULL THEN 'unreadable_time'
-        WHEN NOT {on_quarter_hour("starts_at")} THEN 'off_grid_time'
-        WHEN short_price IS NULL OR long_price IS NULL THEN 'bad_price'
-        ELSE 'ok' END"""
-    return parsed.selectExpr("*", f"{status} AS status")
+    faults = {
+        "bad_file_name": F.col("price_kind") == "",
+        "bad_time_zone": ~holds(F.col("zeitzone") == "UTC"),
+        "unreadable_time": F.isnull("starts_at") | F.isnull("ends_at"),
+        "off_grid_time": ~on_quarter_hour("starts_at"),
+        "bad_price": F.isnull("short_price") | F.isnull("long_price"),
+    }
+    return with_status(parsed, faults)
 
 
 def price_candidates(checked: DataFrame) -> DataFrame:
     """The usable records. A period that ends at 00:00 ends on the next day."""
-    return checked.where(USABLE).selectExpr(
-        "starts_at AS delivery_start",
-        f"IF(bis = '00:00', ends_at + {interval(DAY)}, ends_at) AS delivery_end",
+    end = F.col("ends_at")
+    return checked.where(is_usable()).select(
+        F.col("starts_at").alias("delivery_start"),
+        F.when(F.col("bis") == "00:00", end + DAY).otherwise(end).alias("delivery_end"),
         "short_price",
         "long_price",
         "price_kind",
@@ -53,19 +56,19 @@ def price_candidates(checked: DataFrame) -> DataFrame:
 
 def merge_price_candidates(candidates: DataFrame) -> DataFrame:
     """Reduce to rows of ``PRICE_TABLE``: a final price beats any estimate, then the newest wins."""
-    order = ["price_kind = 'final'", *FILE_ORDER]
-    best = newest_per_key(candidates, ["delivery_start"], order, PRICE_COLUMNS[1:] + FILE_ORDER)
-    return best.selectExpr("*", DELIVERY_DATE)
+    order = [F.col("price_kind") == "final", *FILE_ORDER]
+    return newest_per_key(candidates, ["delivery_start"], order, PRICE_COLUMNS[1:] + FILE_ORDER)
 
 
 def imbalance_series(checked: DataFrame) -> DataFrame:
     """The best known short and long price per quarter-hour."""
-    return merge_price_candidates(price_candidates(checked)).selectExpr(*PRICE_COLUMNS)
+    return merge_price_candidates(price_candidates(checked)).select(*PRICE_COLUMNS)
 
 
-def _time_on_date(clock: str) -> str:
-    return parse_time(f"concat(datum, ' ', {clock})", _DATE_AND_CLOCK, "$3-$2-$1 $4")
+def _time_on_date(clock: str) -> Column:
+    return parse_time(F.concat("datum", F.lit(" "), clock), _DATE_AND_CLOCK, "$3-$2-$1 $4")
 
 
-def _price(text: str) -> str:
-    return f"IF({text} RLIKE r'{_DECIMAL_COMMA}', try_cast(replace({text}, ',', '.') AS DOUBLE), NULL)"
+def _price(name: str) -> Column:
+    text = F.col(name)
+    return F.when(text.rlike(_DECIMAL_COMMA), F.translate(text, ",", ".").try_cast("double"))

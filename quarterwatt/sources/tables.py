@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import no_rows
@@ -50,6 +51,11 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _WORTH_A_TASK_BYTES = 128 * 1024
 
 
+def column_names(name: str) -> list[str]:
+    """The columns of an input table."""
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
 def table_path(input_dir: str, name: str) -> str:
     """Where an input table lies."""
     return paths.join(input_dir, f"{name}.parquet")

@@ -1,41 +1,36 @@
 """Exchange trades: the firm's own (private) and everyone's (public)."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs
+from quarterwatt.functions.columns import holds
 from quarterwatt.functions.numbers import is_finite, nan_to_null
-from quarterwatt.functions.timegrid import HOUR, QUARTER_HOUR, interval, on_quarter_hour
-from quarterwatt.sources.quarantine import USABLE
+from quarterwatt.functions.timegrid import (
+    HOUR,
+    QUARTER_HOUR,
+    micros,
+    micros_between,
+    on_quarter_hour,
+)
+from quarterwatt.sources.quarantine import is_usable, with_status
 
-# What identifies a trade when both feeds share a frame.
-FEED_AND_TRADE = ("feed", "trade_id")
+OWN_FEED = "private"
+PUBLIC_FEED = "public"
 
-_IS_PRODUCT = f"""{on_quarter_hour("delivery_start")}
-    AND delivery_end - delivery_start IN ({interval(QUARTER_HOUR)}, {interval(HOUR)})"""
 
-_STATUS = f"""CASE
-    WHEN (lower(side) IN ('buy', 'sell')) IS NOT TRUE THEN 'bad_side'
-    WHEN ({_IS_PRODUCT}) IS NOT TRUE THEN 'bad_delivery'
-    WHEN NOT ({is_finite("volume")} AND volume > 0) THEN 'bad_volume'
-    WHEN NOT {is_finite("price")} THEN 'bad_price'
-    ELSE 'ok' END"""
+def from_feed(trades: DataFrame, feed: str) -> DataFrame:
+    """Label trades with their ``feed``. An own trade has the same id in both feeds."""
+    return trades.select(F.lit(feed).alias("feed"), "*")
 
 
 def both_feeds(private: DataFrame, public: DataFrame) -> DataFrame:
     """Put the rows of both feeds into one frame, told apart by ``feed``."""
-    own = private.selectExpr("'private' AS feed", "*")
-    return own.unionByName(public.selectExpr("'public' AS feed", "*"))
+    return from_feed(private, OWN_FEED).unionByName(from_feed(public, PUBLIC_FEED))
 
 
 def without_nan(trades: DataFrame) -> DataFrame:
     """Turn NaN volumes and prices into null."""
-    return trades.selectExpr(
-        "* EXCEPT (volume, price)",
-        f"{nan_to_null('volume')} AS volume",
-        f"{nan_to_null('price')} AS price",
-    )
+    return trades.withColumns({name: nan_to_null(name) for name in ("volume", "price")})
 
 
 def check_trades(trades: DataFrame) -> DataFrame:
@@ -43,23 +38,32 @@ def check_trades(trades: DataFrame) -> DataFrame:
 
     Zero and negative prices are normal on a power exchange.
     """
-    return trades.selectExpr("*", f"{_STATUS} AS status")
+    length = micros_between("delivery_start", "delivery_end")
+    is_product = on_quarter_hour("delivery_start") & length.isin(micros(QUARTER_HOUR), micros(HOUR))
+    faults = {
+        "bad_side": ~holds(F.lower("side").isin("buy", "sell")),
+        "bad_delivery": ~holds(is_product),
+        "bad_volume": ~is_finite("volume") | (F.col("volume") <= 0),
+        "bad_price": ~is_finite("price"),
+    }
+    return with_status(trades, faults)
 
 
 def fold_replays(trades: DataFrame) -> DataFrame:
     """One row per trade, with the number of identical ``copies`` in which it came."""
-    return trades.groupBy(*trades.columns).agg(*exprs("count(*) AS copies"))
+    return trades.groupBy(*trades.columns).agg(F.count("*").alias("copies"))
 
 
 def valid_rows(trades: DataFrame) -> DataFrame:
     """The valid rows, replays included, with the flag ``is_sale`` in place of ``side``."""
     return (
         check_trades(trades)
-        .where(USABLE)
-        .selectExpr("* EXCEPT (side, status)", "lower(side) = 'sell' AS is_sale")
+        .where(is_usable())
+        .withColumn("is_sale", F.lower("side") == "sell")
+        .drop("side", "status")
     )
 
 
-def valid_trades(trades: DataFrame, key: Sequence[str] = ("trade_id",)) -> DataFrame:
+def valid_trades(trades: DataFrame) -> DataFrame:
     """The valid trades, each once. Replays are identical, so any copy will do."""
-    return valid_rows(trades).dropDuplicates(list(key))
+    return valid_rows(trades).dropDuplicates(["trade_id"])

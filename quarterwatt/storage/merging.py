@@ -4,21 +4,38 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarterwatt.functions.timegrid import delivery_date
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import partitions_of, read_partitions, replace_partitions
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """The column by which a table is divided. Its ``value`` must follow from a row's key."""
+
+    column: str
+    data_type: str
+    value: Callable[[], Column]
+
+
+BY_DELIVERY_DATE = Partitioning("delivery_date", "date", delivery_date)
+
+# For tables in which every load touches nearly every key, as full snapshots do.
+UNDIVIDED = Partitioning("part", "string", lambda: F.lit("all"))
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table with one row per key, into which loads or micro-batches are merged.
 
-    ``<folder>/current`` is the table, plain Parquet divided by ``partition_column``.
-    ``<folder>/loads`` keeps what each load contributed. A new load is combined with only the
-    partitions it touches. An interrupted attempt may have merged some partitions and left others
-    missing, so after one they are rebuilt from the contributions. Either way every load counts
-    exactly once. The table takes one writer at a time.
+    ``<folder>/current`` is the table, as plain partitioned Parquet. ``<folder>/loads`` keeps what
+    each load contributed. A new load is combined with only the partitions it touches. An
+    interrupted attempt may have merged some partitions and left others missing, so after one they
+    are rebuilt from the contributions. Either way every load counts exactly once. The table takes
+    one writer at a time.
 
     ``combine`` reduces rows to one per key, with the columns of ``schema``. It must accept its own
     output, and its result must not depend on the order or grouping of the rows.
@@ -28,25 +45,24 @@ class MergedTable:
     folder: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
-    partition_column: str = "delivery_date"
+    partitioning: Partitioning = BY_DELIVERY_DATE
 
     def merge(self, rows: DataFrame, load_id: int | str) -> None:
         """Merge one load. Using a ``load_id`` again replaces what it contributed before."""
         loads = paths.join(self.folder, "loads")
         load = paths.join(loads, f"load_id={load_id}")
         begun_before = paths.exists(self.spark, load)
-        replace_partitions(self.combine(rows), load, self.partition_column)
+        self._store(rows, load)
 
         touched = partitions_of(self.spark, load)
         if not touched:
             return
         if begun_before or not set(touched) <= set(partitions_of(self.spark, self._current)):
             values = [name.partition("=")[2] for name in touched]
-            contributions = self._read(loads)
-            parts = contributions.where(contributions[self.partition_column].isin(values))
+            parts = self._read(loads).where(F.col(self.partitioning.column).isin(values))
         else:
             parts = self._read(self._current, touched).unionByName(self._read(load))
-        replace_partitions(self.combine(parts), self._current, self.partition_column)
+        self._store(parts.drop(self.partitioning.column), self._current)
 
     def merge_all(self, loads: Iterable[DataFrame]) -> None:
         """Merge loads in turn under fresh ids, which suits a ``combine`` that ignores repeats."""
@@ -55,11 +71,17 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first load."""
-        return self._read(self._current)
+        return self._read(self._current).drop(self.partitioning.column)
 
     @property
     def _current(self) -> str:
         return paths.join(self.folder, "current")
 
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        column = self.partitioning.column
+        combined = self.combine(rows).withColumn(column, self.partitioning.value())
+        replace_partitions(combined, folder, column)
+
     def _read(self, folder: str, only: list[str] | None = None) -> DataFrame:
-        return read_partitions(self.spark, folder, self.schema, only)
+        schema = f"{self.schema}, {self.partitioning.column} {self.partitioning.data_type}"
+        return read_partitions(self.spark, folder, schema, only)

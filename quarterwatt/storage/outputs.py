@@ -8,11 +8,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from quarterwatt.storage import paths
 
-_TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Spark's default format would cut times off after the milliseconds.
+TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # Standard CSV quoting without trimming, so that any id survives the round trip.
 _CSV_DIALECT = {
     "header": True,
@@ -34,13 +35,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    row_type = _parsed(schema).simpleString()
-    return spark.sql(f"SELECT inline(CAST(array() AS array<{row_type}>)) LIMIT 0")
+    return spark.range(1).select(F.inline(F.array().cast(ArrayType(_parsed(schema))))).limit(0)
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a folder of CSV files with header."""
-    rows.write.options(**_CSV_DIALECT, **_TIME_FORMAT).csv(folder, mode="overwrite")
+    rows.write.options(**_CSV_DIALECT, **TIME_FORMAT).csv(folder, mode="overwrite")
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
@@ -51,7 +51,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
 
 def write_json(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a folder of JSON files with one object per line; null fields are spelled out."""
-    rows.write.options(**_TIME_FORMAT).json(folder, mode="overwrite", ignoreNullFields=False)
+    rows.write.options(**TIME_FORMAT).json(folder, mode="overwrite", ignoreNullFields=False)
     return rows.sparkSession.read.json(folder, rows.schema)
 
 
@@ -110,7 +110,8 @@ def partitions_of(spark: SparkSession, folder: str) -> list[str]:
 
 def partitions_for(rows: DataFrame, column: str) -> list[str]:
     """The partitions that rows belong in, by folder name: one per date, however many rows."""
-    return rows.selectExpr(f"collect_set(concat('{column}=', {column}))").first()[0]
+    (values,) = rows.agg(F.collect_set(column).cast("array<string>")).first()
+    return [f"{column}={value}" for value in values]
 
 
 def read_partitions(
@@ -125,7 +126,7 @@ def read_partitions(
     if not locations:
         return no_rows(spark, schema)
     stored = spark.read.schema(schema).option("basePath", folder).parquet(*locations)
-    return stored.selectExpr(*_parsed(schema).names)
+    return stored.select(*_parsed(schema).names)
 
 
 def _parsed(schema: StructType | str) -> StructType:

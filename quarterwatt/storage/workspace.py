@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import write_parquet
@@ -29,9 +30,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and continue from a written table.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage, lets each consumer read
-    only its columns, and tells the planner its true size.
+    only its columns, and tells the planner its true size. It is removed when the application ends.
     """
-    return write_parquet(rows, new_folder(rows.sparkSession, purpose))
+    stored, _ = _write_intermediate(rows, purpose)
+    return stored
 
 
 def broadcast_if_small(
@@ -43,10 +45,9 @@ def broadcast_if_small(
     before it has begun to shuffle the other side of the join. Beyond the limit, the table is
     returned unmarked and is joined by an ordinary shuffle.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    stored = write_parquet(rows, folder)
-    return stored.hint("broadcast") if paths.size_in_bytes(spark, folder) <= limit_bytes else stored
+    stored, folder = _write_intermediate(rows, purpose)
+    is_small = paths.size_in_bytes(rows.sparkSession, folder) <= limit_bytes
+    return F.broadcast(stored) if is_small else stored
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -60,6 +61,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
+def _write_intermediate(rows: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write rows to a fresh folder, which is the only kind of path that is ever cleaned up."""
+    folder = new_folder(rows.sparkSession, purpose)
+    stored = write_parquet(rows, folder)
+    file_system, location = paths.resolve(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return stored, folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quarterwatt.sources.tables import SCHEMAS
 from quarterwatt.storage import paths
+from quarterwatt.storage.outputs import write_parquet
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -70,6 +71,10 @@ class StreamingJob(ABC):
         """A location inside the job's folder."""
         return paths.join(self.folder, *names)
 
+    def write_side_output(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Store a batch's share of a side output; repeating the batch replaces that share."""
+        write_parquet(rows, self.path(name, f"batch_id={batch_id}"))
+
     def _writer(self, sources: tuple[DataFrame, ...]) -> DataStreamWriter:
         writer = self.decode(*sources).writeStream.foreachBatch(self.apply_batch)
         return writer.option("checkpointLocation", self.path("checkpoint"))

@@ -1,24 +1,26 @@
 """The best production estimate, kept current from four feeds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs, stack
-from quarterwatt.functions.numbers import at_least_zero
-from quarterwatt.functions.timegrid import DELIVERY_DATE
-from quarterwatt.operators import ASSET_QUARTER
+from quarterwatt.functions.frames import stack
+from quarterwatt.functions.numbers import at_least_zero, sums
 from quarterwatt.operators.contracts import asset_metering_points
-from quarterwatt.operators.estimates import BEST_KW, DATA_SOURCE, by_asset
+from quarterwatt.operators.estimates import best_source, by_asset
 from quarterwatt.operators.forecasts import POINT_TYPE, gate_candidates
-from quarterwatt.operators.measurements import READING_QUARTER, trusted_mean
-from quarterwatt.sources import forecast_feed, grid_operator, live_feed
+from quarterwatt.operators.measurements import single_totals, trusted_mean
+from quarterwatt.operators.series import ASSET_QUARTER
+from quarterwatt.sources import grid_operator
+from quarterwatt.sources.forecast_feed import check_forecast_messages, decode_points
+from quarterwatt.sources.live_feed import check_live_messages, decode_readings
 from quarterwatt.storage.merging import MergedTable
 from quarterwatt.storage.workspace import broadcast_if_small
 from quarterwatt.streaming.base import StreamingJob
 
 _ESTIMATES = f"""
-    delivery_start timestamp_ntz, asset_id string, latest {POINT_TYPE}, kw_sum double,
+    asset_id string, delivery_start timestamp_ntz, latest {POINT_TYPE}, kw_sum double,
     readings bigint, flag {grid_operator.FLAG_TYPE}, record {grid_operator.RECORD_TYPE},
-    best_kw double, data_source string, delivery_date date"""
+    best_kw double, data_source string"""
 
 
 class BestEstimates(StreamingJob):
@@ -39,15 +41,15 @@ class BestEstimates(StreamingJob):
         final_production: DataFrame,
         contracts: DataFrame,
     ) -> DataFrame:
-        """The four streams as one stream of evidence; ``contracts`` is a static table."""
-        points = forecast_feed.decode_points(forecast_feed.check_forecast_messages(forecast_messages))
-        readings = live_feed.decode_readings(live_feed.check_live_messages(live_messages))
+        """The four streams as one stream of evidence; ``contracts`` is read once, at the start."""
+        points = decode_points(check_forecast_messages(forecast_messages))
+        readings = decode_readings(check_live_messages(live_messages))
         flags = grid_operator.flag_candidates(grid_operator.check_flag_records(redispatch_flags))
         meters = grid_operator.meter_candidates(grid_operator.check_meter_records(final_production))
         metering_points = broadcast_if_small(asset_metering_points(contracts), "metering-points")
         return stack(
             gate_candidates(points).drop("tradeable"),
-            readings.selectExpr(READING_QUARTER, "asset_id", "kw AS kw_sum", "1L AS readings"),
+            single_totals(readings),
             by_asset(stack(flags, meters.drop("issues")), metering_points),
         )
 
@@ -55,8 +57,8 @@ class BestEstimates(StreamingJob):
         self._estimates.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
-        known = self._estimates.read().where("best_kw IS NOT NULL")
-        return known.selectExpr("asset_id", "delivery_start", "best_kw", "data_source")
+        known = self._estimates.read().where(F.isnotnull("best_kw"))
+        return known.select(*ASSET_QUARTER, "best_kw", "data_source")
 
     @property
     def _estimates(self) -> MergedTable:
@@ -65,18 +67,15 @@ class BestEstimates(StreamingJob):
 
 def _weigh(evidence: DataFrame) -> DataFrame:
     strongest = evidence.groupBy(*ASSET_QUARTER).agg(
-        *exprs(
-            "max(latest) AS latest",
-            "sum(kw_sum) AS kw_sum",
-            "sum(readings) AS readings",
-            "max(flag) AS flag",
-            "max(record) AS record",
-        )
+        F.max("latest").alias("latest"),
+        *sums("kw_sum", "readings"),
+        F.max("flag").alias("flag"),
+        F.max("record").alias("record"),
     )
-    return strongest.selectExpr(
-        "*",
-        "record.kw AS final_kw",
-        f"{trusted_mean('kw_sum', 'readings')} AS measured_kw",
-        f"{at_least_zero('latest.value_kw')} AS forecast_kw",
-        "flag.redispatched",
-    ).selectExpr(*strongest.columns, BEST_KW, DATA_SOURCE, DELIVERY_DATE)
+    sources = {
+        "final_kw": F.col("record.kw"),
+        "measured_kw": trusted_mean("kw_sum", "readings"),
+        "forecast_kw": at_least_zero("latest.value_kw"),
+        "redispatched": F.col("flag.redispatched"),
+    }
+    return strongest.withColumns(sources).select(*strongest.columns, *best_source())

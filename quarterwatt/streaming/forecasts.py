@@ -4,19 +4,18 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.timegrid import DELIVERY_DATE
 from quarterwatt.operators.forecasts import GATE_CLOSURE, POINT_TYPE, gate_candidates, gate_winners
+from quarterwatt.operators.series import ASSET_QUARTER
 from quarterwatt.sources.forecast_feed import check_forecast_messages, decode_points
-from quarterwatt.sources.quarantine import rejected
+from quarterwatt.sources.quarantine import rejected, set_aside, unusable_messages
 from quarterwatt.storage.merging import MergedTable
-from quarterwatt.storage.outputs import write_parquet
 from quarterwatt.storage.workspace import run_together
 from quarterwatt.streaming.base import StreamingJob, cached
 
 _FORECASTS = f"""
-    delivery_start timestamp_ntz, asset_id string, latest {POINT_TYPE}, tradeable {POINT_TYPE},
-    delivery_date date"""
+    asset_id string, delivery_start timestamp_ntz, latest {POINT_TYPE}, tradeable {POINT_TYPE}"""
 
 
 @dataclass(frozen=True)
@@ -32,32 +31,27 @@ class LatestForecasts(StreamingJob):
     streamed_tables = ("forecast_messages",)
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return check_forecast_messages(messages)
+        return set_aside(check_forecast_messages(messages))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as messages:
             candidates = gate_candidates(decode_points(messages), self.lead)
-            unusable = rejected(messages, "forecast_messages")
+            unusable = rejected(unusable_messages(messages), "forecast_messages")
             run_together(
                 self.spark,
                 lambda: self._forecasts.merge(candidates, batch_id),
-                lambda: write_parquet(unusable, self.path("quarantine", f"batch_id={batch_id}")),
+                lambda: self.write_side_output(unusable, "quarantine", batch_id),
             )
 
     def result(self) -> DataFrame:
-        return self._forecasts.read().selectExpr(
-            "asset_id",
-            "delivery_start",
-            "latest.version AS latest_version",
-            "latest.value_kw AS latest_kw",
-            "tradeable.version AS tradeable_version",
-            "tradeable.value_kw AS tradeable_kw",
+        return self._forecasts.read().select(
+            *ASSET_QUARTER,
+            F.col("latest.version").alias("latest_version"),
+            F.col("latest.value_kw").alias("latest_kw"),
+            F.col("tradeable.version").alias("tradeable_version"),
+            F.col("tradeable.value_kw").alias("tradeable_kw"),
         )
 
     @property
     def _forecasts(self) -> MergedTable:
-        return MergedTable(self.spark, self.path("forecasts"), _FORECASTS, _dated_winners)
-
-
-def _dated_winners(candidates: DataFrame) -> DataFrame:
-    return gate_winners(candidates).selectExpr("*", DELIVERY_DATE)
+        return MergedTable(self.spark, self.path("forecasts"), _FORECASTS, gate_winners)

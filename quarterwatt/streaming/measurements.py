@@ -4,28 +4,27 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import exprs
-from quarterwatt.functions.numbers import total
-from quarterwatt.functions.timegrid import DELIVERY_DATE, QUARTER_HOUR, interval
-from quarterwatt.operators import ASSET_QUARTER
-from quarterwatt.operators.measurements import READING_QUARTER, reading_totals, trusted_mean
+from quarterwatt.functions.numbers import sums
+from quarterwatt.functions.timegrid import QUARTER_HOUR, micros, micros_between
+from quarterwatt.operators.measurements import reading_quarter, single_totals, trusted_mean
+from quarterwatt.operators.series import ASSET_QUARTER
 from quarterwatt.sources.live_feed import check_live_messages, decode_readings
-from quarterwatt.sources.quarantine import rejected
+from quarterwatt.sources.quarantine import rejected, set_aside, unusable_messages
 from quarterwatt.storage.merging import MergedTable
-from quarterwatt.storage.outputs import read_partitions, write_parquet
+from quarterwatt.storage.outputs import read_partitions
 from quarterwatt.storage.workspace import run_together
 from quarterwatt.streaming.base import StreamingJob, cached
 
 ALLOWED_LATENESS = timedelta(minutes=30)
 
 _MEANS = """
-    delivery_start timestamp_ntz, asset_id string, kw_sum double, readings bigint,
-    late_kw_sum double, late_readings bigint, measured_kw double, delivery_date date"""
-_LATE_READINGS = """
+    asset_id string, delivery_start timestamp_ntz, kw_sum double, readings bigint,
+    late_kw_sum double, late_readings bigint, measured_kw double"""
+_READINGS = """
     message_id bigint, point_no int, asset_id string, measured_at timestamp_ntz, kw double,
-    received_at timestamp_ntz, delivery_start timestamp_ntz"""
-_SUMS = ("kw_sum", "readings", "late_kw_sum", "late_readings")
+    received_at timestamp_ntz"""
 
 
 @dataclass(frozen=True)
@@ -42,36 +41,30 @@ class QuarterHourMeans(StreamingJob):
     streamed_tables = ("live_messages",)
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        return check_live_messages(messages)
+        return set_aside(check_live_messages(messages))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = f"received_at > delivery_start + {interval(QUARTER_HOUR + self.allowed_lateness)}"
-        this_batch = f"batch_id={batch_id}"
+        delay = micros_between(reading_quarter(), "received_at") - micros(QUARTER_HOUR)
+        is_late = delay > micros(self.allowed_lateness)
+        nothing_late = {"late_kw_sum": F.lit(0.0), "late_readings": F.lit(0)}
         with cached(batch) as messages:
-            readings = decode_readings(messages).selectExpr("*", READING_QUARTER)
-            in_time = readings.where(f"NOT {is_late}").selectExpr(
-                *ASSET_QUARTER,
-                "kw AS kw_sum",
-                "1L AS readings",
-                "0D AS late_kw_sum",
-                "0L AS late_readings",
-            )
-            unusable = rejected(messages, "live_messages")
+            readings = decode_readings(messages)
+            in_time = single_totals(readings.where(~is_late)).withColumns(nothing_late)
+            unusable = rejected(unusable_messages(messages), "live_messages")
             run_together(
                 self.spark,
                 lambda: self._means.merge(in_time, batch_id),
-                lambda: write_parquet(readings.where(is_late), self.path("late", this_batch)),
-                lambda: write_parquet(unusable, self.path("quarantine", this_batch)),
+                lambda: self.write_side_output(readings.where(is_late), "late", batch_id),
+                lambda: self.write_side_output(unusable, "quarantine", batch_id),
             )
 
     def result(self) -> DataFrame:
-        return self._measured().selectExpr(
-            "asset_id", "delivery_start", "measured_kw", "readings + late_readings AS readings"
-        )
+        readings = (F.col("readings") + F.col("late_readings")).alias("readings")
+        return self._measured().select(*ASSET_QUARTER, "measured_kw", readings)
 
     def late_readings(self) -> DataFrame:
         """The readings that were set aside."""
-        return read_partitions(self.spark, self.path("late"), _LATE_READINGS)
+        return read_partitions(self.spark, self.path("late"), _READINGS)
 
     def repair(self) -> DataFrame:
         """Add the late readings to the means, and list the quarter-hours that have any.
@@ -79,22 +72,20 @@ class QuarterHourMeans(StreamingJob):
         Only dates with late readings are rewritten, and repeating a repair changes nothing. Run it
         while the stream is stopped, since the table takes one writer at a time.
         """
-        late = reading_totals(self.late_readings()).selectExpr(
-            *ASSET_QUARTER,
-            "kw_sum AS late_kw_sum",
-            "readings AS late_readings",
-            "0D AS kw_sum",
-            "0L AS readings",
+        late = (
+            single_totals(self.late_readings())
+            .withColumnsRenamed({"kw_sum": "late_kw_sum", "readings": "late_readings"})
+            .withColumns({"kw_sum": F.lit(0.0), "readings": F.lit(0)})
         )
         self._means.merge(late, "late")
-        repaired = self._measured().where("late_readings > 0")
-        return repaired.selectExpr(
-            "asset_id",
-            "delivery_start",
+        streamed = trusted_mean("kw_sum", "readings")
+        repaired = self._measured().where(F.col("late_readings") > 0)
+        return repaired.select(
+            *ASSET_QUARTER,
             "late_readings",
-            f"{trusted_mean('kw_sum', 'readings')} AS streamed_kw",
-            "measured_kw AS repaired_kw",
-            "IF(streamed_kw IS NULL, 'inserted', 'updated') AS repair_kind",
+            streamed.alias("streamed_kw"),
+            F.col("measured_kw").alias("repaired_kw"),
+            F.when(streamed.isNull(), "inserted").otherwise("updated").alias("repair_kind"),
         )
 
     @property
@@ -102,13 +93,14 @@ class QuarterHourMeans(StreamingJob):
         return MergedTable(self.spark, self.path("means"), _MEANS, _add_up)
 
     def _measured(self) -> DataFrame:
-        return self._means.read().where("measured_kw IS NOT NULL")
+        return self._means.read().where(F.isnotnull("measured_kw"))
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    mean = trusted_mean("kw_sum + late_kw_sum", "readings + late_readings")
+    kw_sum = F.col("kw_sum") + F.col("late_kw_sum")
+    readings = F.col("readings") + F.col("late_readings")
     return (
         parts.groupBy(*ASSET_QUARTER)
-        .agg(*exprs(*(f"{total(name)} AS {name}" for name in _SUMS)))
-        .selectExpr("*", f"{mean} AS measured_kw", DELIVERY_DATE)
+        .agg(*sums("kw_sum", "readings", "late_kw_sum", "late_readings"))
+        .withColumn("measured_kw", trusted_mean(kw_sum, readings))
     )

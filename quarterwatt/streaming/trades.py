@@ -1,17 +1,16 @@
 """The trade feeds: landed exactly once, and summed into prices and results per quarter-hour."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.functions.timegrid import DELIVERY_DATE
 from quarterwatt.operators import market
+from quarterwatt.sources import trade_feed
 from quarterwatt.sources.tables import SCHEMAS
-from quarterwatt.sources.trade_feed import FEED_AND_TRADE, both_feeds, valid_rows, without_nan
 from quarterwatt.storage.merging import MergedTable
 from quarterwatt.storage.outputs import partitions_for, read_partitions, replace_partitions
 from quarterwatt.streaming.base import StreamingJob
 
 _LEDGER = f"feed string, {SCHEMAS['public_trades']}, execution_date date, batch_id bigint"
-_TOTALS = f"feed string, {market.TOTALS_SCHEMA}, delivery_date date"
 
 
 class TradeLedger(StreamingJob):
@@ -24,25 +23,25 @@ class TradeLedger(StreamingJob):
     streamed_tables = ("public_trades",)
 
     def decode(self, public: DataFrame) -> DataFrame:
-        return without_nan(public).selectExpr("'public' AS feed", "*")
+        return trade_feed.from_feed(public, trade_feed.PUBLIC_FEED)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._land(batch, batch_id)
+        self.land(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._landed().drop("feed", "execution_date", "batch_id")
 
-    def _land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's trades that no earlier batch had, and return them."""
-        trades = batch.selectExpr(
-            "*", "CAST(execution_time AS DATE) AS execution_date", f"{batch_id}L AS batch_id"
+        trades = trade_feed.without_nan(batch).withColumns(
+            {"execution_date": F.col("execution_time").cast("date"), "batch_id": F.lit(batch_id)}
         )
         dates = partitions_for(trades, "execution_date")
-        earlier = self._landed(dates).where(f"batch_id < {batch_id}")
-        key = list(FEED_AND_TRADE)
+        earlier = self._landed(dates).where(F.col("batch_id") < batch_id)
+        key = ["trade_id", "feed"]
         new = trades.dropDuplicates(key).join(earlier, key, "left_anti")
         replace_partitions(new, self.path("trades"), "execution_date", "batch_id")
-        return self._landed(dates).where(f"batch_id = {batch_id}")
+        return self._landed(dates).where(F.col("batch_id") == batch_id)
 
     def _landed(self, dates: list[str] | None = None) -> DataFrame:
         return read_partitions(self.spark, self.path("trades"), _LEDGER, dates)
@@ -52,29 +51,41 @@ class MarketPrices(TradeLedger):
     """Keep the market's volume-weighted price of every delivery quarter-hour current."""
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = valid_rows(self._land(batch, batch_id))
-        self._totals.merge(market.quarter_hour_totals(new, "feed"), batch_id)
+        new = trade_feed.valid_rows(self.land(batch, batch_id))
+        self._prices.merge(market.product_contributions(new), batch_id)
 
     def result(self) -> DataFrame:
-        return market.vwap(self._totals.read(), "last_execution")
+        return market.vwap(self._prices.read(), "last_execution")
 
     @property
-    def _totals(self) -> MergedTable:
-        return MergedTable(self.spark, self.path("totals"), _TOTALS, _add_up)
+    def _prices(self) -> MergedTable:
+        folder = self.path("prices")
+        return MergedTable(self.spark, folder, market.TOTALS_TABLE, market.add_up_totals)
 
 
-class TradingMonitor(MarketPrices):
+class TradingMonitor(TradeLedger):
     """Keep the firm's result, position and price against the market current, from both feeds."""
 
     streamed_tables = ("private_trades", "public_trades")
 
     def decode(self, private: DataFrame, public: DataFrame) -> DataFrame:
-        return without_nan(both_feeds(private, public))
+        return trade_feed.both_feeds(private, public)
 
-    def result(self) -> DataFrame:
-        comparison = market.own_against_market(self._totals.read())
-        return comparison.drop("own_volume_mw", "market_volume_mw")
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        new = trade_feed.valid_rows(self.land(batch, batch_id))
+        self._desk.merge(market.desk_contributions(new), batch_id)
 
+    def result(self) -> DataFrame:
+        return self._desk.read().select(
+            "delivery_start",
+            "pnl_eur",
+            "net_sold_mw",
+            "own_vwap_eur_mwh",
+            "market_vwap_eur_mwh",
+            "spread_eur_mwh",
+        )
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    return market.add_up_totals(totals, "feed").selectExpr("*", DELIVERY_DATE)
+    @property
+    def _desk(self) -> MergedTable:
+        folder = self.path("desk")
+        return MergedTable(self.spark, folder, market.DESK_TABLE, market.own_against_market)

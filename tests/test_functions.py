@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import Column
 
 from quarterwatt.functions import labels, numbers, timegrid
 from quarterwatt.functions.frames import first_rows, newest_per_key
@@ -10,9 +11,9 @@ from tests.builders import NAN, frame
 from tests.comparison import assert_rows
 
 
-def evaluate(spark, expression: str, kind: str, values: list) -> list:
+def evaluate(spark, expression: Column, kind: str, values: list) -> list:
     rows = frame(spark, f"place int, x {kind}", list(enumerate(values)))
-    return [value for _, value in sorted(rows.selectExpr("place", expression).collect())]
+    return [value for _, value in sorted(rows.select("place", expression).collect())]
 
 
 def test_clock_change_days_have_92_and_100_quarter_hours(spark):
@@ -67,7 +68,7 @@ def test_nan_and_infinities_are_not_finite(spark):
 )
 def test_weighted_mean_needs_both_inputs_and_some_weight(spark, rows, mean):
     pairs = frame(spark, "price double, volume double", rows)
-    assert_rows(pairs.selectExpr(numbers.weighted_mean("price", "volume")), [(mean,)])
+    assert_rows(pairs.select(numbers.weighted_mean("price", "volume")), [(mean,)])
 
 
 def test_technology_codes_are_case_sensitive_and_wind_comes_first(spark):

@@ -1,21 +1,22 @@
 """Stored results read back unchanged, and merges survive being interrupted."""
 
-from datetime import date, datetime
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 
-from quarterwatt.functions.frames import exprs
+from quarterwatt.functions.numbers import sums
+from quarterwatt.functions.timegrid import delivery_date
 from quarterwatt.storage import merging, outputs, workspace
 from tests.builders import frame
 from tests.comparison import assert_rows, files_in, rows_of
 
-COUNTS = "name string, amount bigint, delivery_date date"
-MONDAY, TUESDAY = date(2025, 3, 31), date(2025, 4, 1)
+COUNTS = "name string, amount bigint, delivery_start timestamp_ntz"
+MONDAY, TUESDAY = datetime(2025, 3, 31, 12), datetime(2025, 4, 1, 12)
 
 
 def add_up(rows):
-    return rows.groupBy("name", "delivery_date").agg(*exprs("sum(amount) AS amount"))
+    return rows.groupBy("name", "delivery_start").agg(*sums("amount"))
 
 
 @pytest.fixture
@@ -34,7 +35,7 @@ def test_awkward_values_survive_the_round_trip(spark, tmp_path, write):
 
 
 def test_a_merge_rewrites_only_the_dates_it_touches(spark, tmp_path, table):
-    monday = tmp_path / f"current/delivery_date={MONDAY}"
+    monday = tmp_path / f"current/delivery_date={MONDAY.date()}"
     before = files_in(monday)
     table.merge(frame(spark, COUNTS, [("a", 5, TUESDAY)]), 1)
     assert_rows(table.read(), [("a", 1, MONDAY), ("a", 15, TUESDAY)])
@@ -49,10 +50,10 @@ def test_a_repeated_load_counts_once(spark, table):
 
 def test_a_load_that_stopped_between_two_dates_can_be_repeated(spark, table, monkeypatch):
     def stop_after_monday(rows, folder, column):
-        is_table = folder.endswith("current")
-        outputs.replace_partitions(rows.where(rows[column] == MONDAY) if is_table else rows, folder, column)
-        if is_table:
+        if folder.endswith("current"):
+            outputs.replace_partitions(rows.where(rows[column] == MONDAY.date()), folder, column)
             raise InterruptedError
+        outputs.replace_partitions(rows, folder, column)
 
     load = frame(spark, COUNTS, [("a", 2, MONDAY), ("a", 20, TUESDAY)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -63,7 +64,7 @@ def test_a_load_that_stopped_between_two_dates_can_be_repeated(spark, table, mon
 
 
 def test_a_date_that_a_crash_left_missing_is_rebuilt(spark, tmp_path):
-    only_recorded = frame(spark, COUNTS, [("a", 10, TUESDAY)])
+    only_recorded = frame(spark, COUNTS, [("a", 10, TUESDAY)]).select("*", delivery_date())
     outputs.replace_partitions(only_recorded, f"{tmp_path}/loads/load_id=0", "delivery_date")
     table = merging.MergedTable(spark, str(tmp_path), COUNTS, add_up)
     table.merge_all([frame(spark, COUNTS, [("b", 1, TUESDAY)])])
