@@ -8,9 +8,10 @@ from datetime import date, timedelta
 from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterwatt.plans.batch_run import run_all_jobs
-from quarterwatt.plans.catalog import Plan, all_plans
+from quarterwatt.plans.catalog import all_plans
 from quarterwatt.session import build_session
 from quarterwatt.storage.outputs import write_csv, write_json, write_parquet
 from quarterwatt.streaming.landing import FILES_PER_BATCH, STREAMS, open_stream
@@ -19,14 +20,15 @@ _WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command and return the exit status, which is 1 if a job of a batch run failed."""
     options = vars(_parser().parse_args(arguments))
     run, save, file_format = options.pop("run"), options.pop("save"), options.pop("format")
     result = run(build_session(), **options)
     if save:
         result = _WRITERS[file_format](result, save)
     result.show(truncate=False)
-    return int(run is run_all_jobs and not result.where("status = 'failed'").isEmpty())
+    has_failed = run is run_all_jobs and not result.where(F.col("status") == "failed").isEmpty()
+    return int(has_failed)
 
 
 def minutes(text: str) -> timedelta:
@@ -35,39 +37,42 @@ def minutes(text: str) -> timedelta:
 
 
 def _parser() -> argparse.ArgumentParser:
+    """One command per plan, with an option for each of its parameters other than the session."""
     parser = argparse.ArgumentParser(prog="quarterwatt", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, plan in (all_plans() | {"stream": _stream}).items():
-        description = inspect.getdoc(plan)
+        description = inspect.getdoc(plan).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
-        _add_parameters(command, plan)
-        command.add_argument("--save", metavar="FOLDER", help="store the whole result here")
+        _, *parameters = inspect.signature(plan).parameters.values()
+        for parameter in parameters:
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        command.add_argument("--save", metavar="FOLDER", help="replace this folder by the result")
         command.add_argument("--format", choices=_WRITERS, default="parquet", help="for --save")
         command.set_defaults(run=plan)
     return parser
 
 
-def _add_parameters(command: argparse.ArgumentParser, plan: Plan) -> None:
-    """Offer each parameter of a plan, other than the session, as an option of its type."""
-    for parameter in list(inspect.signature(plan).parameters.values())[1:]:
-        kind = parameter.annotation
-        if isinstance(kind, UnionType):
-            (kind,) = (member for member in typing.get_args(kind) if member is not NoneType)
-        is_list = typing.get_origin(kind) in (Collection, Sequence)
-        if is_list:
-            (kind,) = typing.get_args(kind)
-        is_required = parameter.default is parameter.empty
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type={date: date.fromisoformat, timedelta: minutes}.get(kind, kind),
-            metavar={date: "YYYY-MM-DD", timedelta: "MINUTES"}.get(kind),
-            nargs="+" if is_list else None,
-            choices=STREAMS if parameter.name == "stream" else None,
-            required=is_required,
-            default=parameter.default,
-            help=None if is_required else "default: %(default)s",
-        )
+def _option(parameter: inspect.Parameter) -> dict:
+    """How ``argparse`` is to read a parameter, going by its annotation and default."""
+    kind = parameter.annotation
+    if kind is bool:
+        return {"action": "store_true"}
+    if isinstance(kind, UnionType):
+        (kind,) = (member for member in typing.get_args(kind) if member is not NoneType)
+    is_list = typing.get_origin(kind) in (Collection, Sequence)
+    if is_list:
+        (kind,) = typing.get_args(kind)
+    is_required = parameter.default is parameter.empty
+    return {
+        "type": {date: date.fromisoformat, timedelta: minutes}.get(kind, kind),
+        "metavar": {date: "YYYY-MM-DD", timedelta: "MINUTES"}.get(kind),
+        "nargs": "+" if is_list else None,
+        "choices": STREAMS if parameter.name == "stream" else None,
+        "required": is_required,
+        "default": parameter.default,
+        "help": None if is_required else "default: %(default)s",
+    }
 
 
 def _stream(
@@ -77,12 +82,14 @@ def _stream(
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
+    hourly: bool = False,
 ) -> DataFrame:
     """Bring a streaming job up to date with the files in the input tables' folders.
 
-    With --every, keep following them at that interval until the process is stopped.
+    With --every, keep following them at that interval until the process is stopped. With --hourly,
+    divide the job's tables by hour and not by date.
     """
-    job, sources = open_stream(spark, stream, input_dir, output_dir, files_per_batch)
+    job, sources = open_stream(spark, stream, input_dir, output_dir, files_per_batch, hourly)
     if every is None:
         return job.catch_up(*sources)
     job.start(*sources, every=every).awaitTermination()

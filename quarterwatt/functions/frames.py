@@ -15,13 +15,15 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters reuse their values.
+    """Add or replace costly columns so that later filters reuse their values.
 
-    The optimizer copies a projected expression into every filter that mentions it, so a parser
-    would run several times per row. It never looks through a generator.
+    The optimizer copies a projected expression into every filter that mentions it. A parser would
+    then run several times per row, in generated code too long for the JVM to compile. The optimizer
+    never looks through a generator.
     """
+    kept = (name for name in rows.columns if name not in columns)
     fields = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    return rows.select(*kept, F.inline(F.array(F.struct(*fields))))
 
 
 def newest_per_key(

@@ -82,6 +82,11 @@ def on_quarter_hour(time: ColumnOrName) -> Column:
     return epoch_micros(time) % micros(QUARTER_HOUR) == 0
 
 
+def hour_name(time: ColumnOrName) -> Column:
+    """The UTC hour of a time as in ``2025-03-30T09``, fit for a folder name."""
+    return F.translate(F.substring_index(as_column(time).cast("string"), ":", 1), " ", "T")
+
+
 def local_date(time: ColumnOrName) -> Column:
     """The local calendar date of a time."""
     return _local_time(time).cast("date")

@@ -64,5 +64,6 @@ def fit_calibration(pairs: DataFrame) -> DataFrame:
 def apply_calibration(forecast: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``calibrated_kw``; an asset without a fitted line keeps its raw forecast."""
     on_line = F.col("intercept_kw") + F.col("slope") * F.col("value_kw")
-    with_lines = forecast.join(lines.select("asset_id", "slope", "intercept_kw"), "asset_id", "left")
+    coefficients = lines.select("asset_id", "slope", "intercept_kw")
+    with_lines = forecast.join(coefficients, "asset_id", "left")
     return with_lines.withColumn("calibrated_kw", F.coalesce(on_line, "value_kw"))

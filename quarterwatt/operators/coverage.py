@@ -1,18 +1,24 @@
 """What should have arrived and has not: forecast versions, meter values, prices, live feeds."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.columns import all_that_apply, holds, is_filled
+from quarterwatt.functions.frames import stack
 from quarterwatt.functions.numbers import quarter_hour_mwh
 from quarterwatt.functions.timegrid import (
     DAY,
     HOUR,
+    QUARTER_HOUR,
     day_grid,
     delivery_date,
     floor_time,
     local_date,
+    local_midnight,
     quarter_hours_in,
+    whole_periods,
 )
 from quarterwatt.operators.contracts import in_force_on
 from quarterwatt.sources.quarantine import is_usable
@@ -24,21 +30,40 @@ _SKETCH_BITS = 14
 
 def version_coverage(checked_messages: DataFrame, assets: DataFrame) -> DataFrame:
     """Per asset and day, how many of the quarter-hourly forecast versions arrived."""
-    received = materialize(
-        checked_messages.where(is_usable())
-        .groupBy("asset_id", local_date("version").alias("local_date"))
-        .agg(F.count_distinct("version").alias("versions"), F.count("*").alias("messages")),
-        "versions-per-day",
-    )
-    due = _on_every_day(assets.select("asset_id"), received, "local_date")
-    expected, versions = quarter_hours_in("local_date"), F.zeroifnull("versions")
-    return due.join(received, ["asset_id", "local_date"], "left").select(
+    expected, received = quarter_hours_in("local_date"), F.size("versions").cast("bigint")
+    return _versions_per_day(checked_messages, assets).select(
         "asset_id",
         "local_date",
         expected.alias("expected_versions"),
-        versions.alias("received_versions"),
-        (expected - versions).alias("missing_versions"),
-        (F.zeroifnull("messages") - versions).alias("repeated_messages"),
+        received.alias("received_versions"),
+        (expected - received).alias("missing_versions"),
+        (F.col("messages") - received).alias("repeated_messages"),
+    )
+
+
+def version_gaps(checked_messages: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per asset and day, each run of forecast versions that did not arrive.
+
+    A run lies between two neighbouring versions, or between one and the edge of its day, so the
+    grid of all assets and versions is never spelled out.
+    """
+    before_day = F.array(local_midnight("local_date") - QUARTER_HOUR)
+    after_day = F.array(local_midnight(F.date_add("local_date", 1)))
+    neighbours = F.arrays_zip(
+        F.concat(before_day, "versions").alias("previous"),
+        F.concat("versions", after_day).alias("next"),
+    )
+    return (
+        _versions_per_day(checked_messages, assets)
+        .select("asset_id", "local_date", F.inline(neighbours))
+        .select(
+            "asset_id",
+            "local_date",
+            (F.col("previous") + QUARTER_HOUR).alias("first_missing"),
+            (F.col("next") - QUARTER_HOUR).alias("last_missing"),
+            (whole_periods("previous", "next") - 1).alias("missing_versions"),
+        )
+        .where(F.col("missing_versions") > 0)
     )
 
 
@@ -108,6 +133,37 @@ def reporting_assets(readings: DataFrame) -> DataFrame:
     )
 
 
+def status_shares(checked_feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``source`` and ``status``, the number of records and their share of the source."""
+    statuses = (
+        checked.select(F.lit(source).alias("source"), "status")
+        for source, checked in checked_feeds.items()
+    )
+    of_source = F.sum("records").over(Window.partitionBy("source"))
+    return (
+        stack(*statuses)
+        .groupBy("source", "status")
+        .agg(F.count("*").alias("records"))
+        .withColumn("share_pct", 100 * F.col("records") / of_source)
+    )
+
+
+def _versions_per_day(checked_messages: DataFrame, assets: DataFrame) -> DataFrame:
+    """For every asset and every day with any forecast, its sorted ``versions`` and ``messages``."""
+    received = materialize(
+        checked_messages.where(is_usable())
+        .groupBy("asset_id", local_date("version").alias("local_date"))
+        .agg(F.collect_set("version").alias("versions"), F.count("*").alias("messages")),
+        "versions-per-day",
+    )
+    due = _on_every_day(assets.select("asset_id"), received, "local_date")
+    return due.join(received, due.columns, "left").select(
+        *due.columns,
+        F.coalesce(F.sort_array("versions"), F.array()).alias("versions"),
+        F.zeroifnull("messages").alias("messages"),
+    )
+
+
 def _on_every_day(rows: DataFrame, series: DataFrame, day: str) -> DataFrame:
     """Repeat each row for every date that a stored series has in its column ``day``."""
     days = series.agg(F.collect_set(day)).scalar()

@@ -164,7 +164,7 @@ def profile_scaled_forecast(forecast: DataFrame, assets: DataFrame) -> DataFrame
 
 
 def _ranked_point() -> Column:
-    """The greatest of these wins: the newest version, then the last message, then its last point."""
+    """The greatest wins: the newest version, then the last message, then its last point."""
     return F.struct("version", "message_id", "point_no", "value_kw")
 
 

@@ -74,7 +74,8 @@ def performance_rows(
 
 def asset_totals(rows: DataFrame) -> DataFrame:
     """Per asset, the exact sums and the local ``dates`` that all further figures rest on."""
-    figures = [*_exact_sums(*_DECIMALS), F.max("market_price_eur_mwh").alias("market_price_eur_mwh")]
+    price = F.max("market_price_eur_mwh").alias("market_price_eur_mwh")
+    figures = [*_exact_sums(*_DECIMALS), price]
     return (
         rows.groupBy(*_ASSET, delivery_date())
         .agg(*figures)

@@ -130,7 +130,8 @@ def _compare_boxes(pairs: DataFrame, chord: float) -> DataFrame:
     one, other = F.col("one"), F.col("other")
 
     def gap(axis: str) -> Column:
-        ahead, behind = one["low"][axis] - other["high"][axis], other["low"][axis] - one["high"][axis]
+        ahead = one["low"][axis] - other["high"][axis]
+        behind = other["low"][axis] - one["high"][axis]
         return F.greatest(ahead, behind, F.lit(0.0))
 
     def are_close(p: Column, q: Column) -> Column:

@@ -42,9 +42,9 @@ def run_all_jobs(
     """Run forecasting, infeed, trading, flat-rate invoicing and reporting; return their outcomes.
 
     A failure does not stop the run. A job whose predecessor failed is marked as failed and not
-    started, so it never builds on the output of an older run. The outcomes, with their errors, are
-    kept in ``<output_dir>/outcomes`` (JSON). Every job replaces its outputs, so a stopped run is
-    simply started again.
+    started, so it never builds on the output of an older run. After each job the outcomes so far,
+    with their errors, are stored in ``<output_dir>/outcomes`` (JSON). Every job replaces its
+    outputs, so a stopped run is simply started again.
     """
     output_dir = output_dir or new_folder(spark, "run")
     invoicing = partial(simple_invoice_job, invoice_date=run_date)
@@ -62,7 +62,8 @@ def run_all_jobs(
             outcomes[step.job] = _Outcome("failed", error=f"lacks the output of {step.needs}")
         else:
             outcomes[step.job] = _attempt(step, spark, input_dir, output_dir)
-    return write_json(_as_rows(spark, outcomes), paths.join(output_dir, "outcomes")).drop("error")
+        recorded = write_json(_as_rows(spark, outcomes), paths.join(output_dir, "outcomes"))
+    return recorded.drop("error")
 
 
 def _attempt(step: _Step, spark: SparkSession, input_dir: str, output_dir: str) -> _Outcome:
@@ -79,4 +80,4 @@ def _as_rows(spark: SparkSession, outcomes: dict[str, _Outcome]) -> DataFrame:
         for run_order, (job, outcome) in enumerate(outcomes.items(), start=1)
     ]
     schema = "run_order int, job string, status string, output_rows bigint, error string"
-    return spark.createDataFrame(pa.Table.from_pylist(rows), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows), schema).coalesce(1)

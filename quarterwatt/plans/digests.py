@@ -25,7 +25,7 @@ def live_totals(checked: DataFrame) -> DataFrame:
 
 
 def latest_forecasts(checked: DataFrame) -> DataFrame:
-    """The forecast feed reduced to the latest value and control total per asset and quarter-hour."""
+    """The forecast feed reduced to a latest value and control total per asset and quarter-hour."""
     points = forecast_feed.unfold_messages(set_aside(checked))
     return materialize(forecasts.latest_with_control_total(points, "reject"), "latest-forecasts")
 

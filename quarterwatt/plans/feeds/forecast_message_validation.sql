@@ -3,7 +3,7 @@ WITH versioned AS (
     SELECT *, CASE WHEN arrays[3][1] > 1e11 THEN arrays[3][1] ELSE arrays[3][1] * 1000 END AS millis
     FROM json_messages
     WHERE feed = 'forecast'
-), judged AS (
+), checked AS (
     SELECT *,
         CASE
             WHEN NOT well_formed THEN 'malformed'
@@ -17,5 +17,5 @@ WITH versioned AS (
     FROM versioned
 )
 SELECT message_id, asset_id, CASE WHEN status = 'ok' THEN epoch_ms(millis::BIGINT) END AS version,
-    status, EXISTS (SELECT 1 FROM technical_assets t WHERE t.asset_id = j.asset_id) AS known_asset
-FROM judged j
+    status, EXISTS (SELECT 1 FROM technical_assets t WHERE t.asset_id = c.asset_id) AS known_asset
+FROM checked c

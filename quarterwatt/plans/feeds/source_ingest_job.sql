@@ -6,7 +6,7 @@ WITH stored AS (
     UNION ALL SELECT 'redispatch_flag_series', delivery_start FROM redispatch_flag_series
     UNION ALL SELECT 'compensation_price_series', delivery_start FROM compensation_price_series
     UNION ALL SELECT 'imbalance_price_series', delivery_start FROM imbalance_price_series
-    UNION ALL SELECT feed || '_trades', delivery_start FROM judged_trades WHERE status = 'ok'
+    UNION ALL SELECT feed || '_trades', delivery_start FROM checked_trades WHERE status = 'ok'
 )
 SELECT dataset, timezone('Europe/Berlin', timezone('UTC', moment))::DATE AS delivery_date,
     count(*) AS row_count, min(moment) AS first_time, max(moment) AS last_time

@@ -1,2 +1,2 @@
 -- The status of every trade.
-SELECT feed, trade_id, copies, status FROM judged_trades
+SELECT feed, trade_id, copies, status FROM checked_trades

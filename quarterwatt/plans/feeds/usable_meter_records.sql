@@ -1,7 +1,8 @@
 -- The meter records with a proper file name, a quarter-hour and a finite value.
 WITH parsed AS (
     SELECT file_name, line_no, kw,
-        regexp_extract(file_name, '(?s)^final_production_(.+)_(\d{8})\.csv$', ['id', 'day']) AS name,
+        regexp_extract(file_name, '(?s)^final_production_(.+)_(\d{8})\.csv$', ['id', 'day'])
+            AS name,
         try_strptime(delivery_start_utc, '%Y-%m-%d %H:%M:%S.%f UTC') AS delivery_start
     FROM final_production
     WHERE regexp_full_match(delivery_start_utc, '\d{4}-\d\d-\d\d \d\d:(00|15|30|45):00\.0{6} UTC')

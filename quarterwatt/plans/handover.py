@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from quarterwatt.functions.numbers import nan_to_null
 from quarterwatt.storage import paths
-from quarterwatt.storage.outputs import MissingOutputError, is_complete, read_csv, write_csv
+from quarterwatt.storage.outputs import is_complete, read_csv, require_output, write_csv
 
 # The date on invoices and reports unless a run names another. Results never depend on the clock.
 RUN_DATE = date(2025, 5, 2)
@@ -35,8 +35,7 @@ class Handover:
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """Read the stored result. A kW cell that is empty or not a number becomes 0."""
         folder = self._folder(output_dir)
-        if not is_complete(spark, folder):
-            raise MissingOutputError(f"{folder} is missing or unfinished; run the {self.job} job")
+        require_output(spark, folder, self.job)
         rows = read_csv(spark, folder, self.schema)
         powers = [name for name in rows.columns if name.endswith("_kw")]
         return rows.withColumns({name: F.zeroifnull(nan_to_null(name)) for name in powers})

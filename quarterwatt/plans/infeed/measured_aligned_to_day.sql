@@ -1,7 +1,8 @@
 -- The measured series, shifted so that it begins on 8 July 2025.
 WITH shifted AS (
     SELECT *,
-        DATE '2025-07-08' - timezone('Europe/Berlin', timezone('UTC', min(delivery_start) OVER ()))::DATE
+        DATE '2025-07-08'
+        - timezone('Europe/Berlin', timezone('UTC', min(delivery_start) OVER ()))::DATE
             AS shift
     FROM measured_quarter_hour
 )

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.sources.tables import read_for_parsing
 from quarterwatt.storage import paths
+from quarterwatt.storage.merging import by_delivery
 from quarterwatt.storage.workspace import job_folder
 from quarterwatt.streaming.measurements import QuarterHourMeans
 
 
 def late_measurement_repair(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, hourly: bool = False
 ) -> DataFrame:
     """Add the late readings to the means in ``<output_dir>/measured``; return what they touched.
 
     If no stream has run on that folder, the live messages are first stored as the stream would
-    store them, in a single batch.
+    store them, in a single batch. ``hourly`` must be as it is for the stream.
     """
-    means = QuarterHourMeans(spark, job_folder(spark, output_dir, "measured"))
+    means = QuarterHourMeans(spark, job_folder(spark, output_dir, "measured"), by_delivery(hourly))
     if not paths.exists(spark, means.path("checkpoint")):
         messages = read_for_parsing(spark, input_dir, "live_messages")
         means.apply_batch(means.decode(messages), batch_id=0)

@@ -13,7 +13,7 @@ from quarterwatt.storage.workspace import job_folder
 def contracts_latest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, loads: int = LOADS
 ) -> DataFrame:
-    """Merge the snapshots into the current terms in ``<output_dir>/contracts``, and return those."""
+    """Merge the snapshots into the current terms in ``<output_dir>/contracts``; return those."""
     folder = job_folder(spark, output_dir, "contracts")
     table = MergedTable(spark, folder, contracts.TERMS_TABLE, contracts.newest_records, UNDIVIDED)
     table.merge_all(_snapshot_loads(Datasets(spark, input_dir), loads))

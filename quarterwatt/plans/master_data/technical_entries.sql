@@ -4,7 +4,8 @@ SELECT DISTINCT asset_id,
     asset_name, asset_type, asset_status,
     if(isnan(asset_location.latitude), NULL, asset_location.latitude) AS latitude,
     if(isnan(asset_location.longitude), NULL, asset_location.longitude) AS longitude,
-    if(isnan(technical_attributes.capacity_kw), NULL, technical_attributes.capacity_kw) AS capacity_kw,
+    if(isnan(technical_attributes.capacity_kw), NULL, technical_attributes.capacity_kw)
+        AS capacity_kw,
     technical_attributes.panel_type, technical_attributes.tracking_type,
     technical_attributes.turbine_model, technical_attributes.turbine_count,
     technical_attributes.hub_height_meters, technical_attributes.commissioning_date,

@@ -1,14 +1,15 @@
 """Jobs that fit a model and store it for later use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterwatt.operators import backtest, profile_clusters
 from quarterwatt.operators import production_model as yield_model
-from quarterwatt.operators.series import join_series
+from quarterwatt.operators.series import ASSET_QUARTER, join_series
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.storage import paths
-from quarterwatt.storage.outputs import write_json, write_parquet
-from quarterwatt.storage.workspace import job_folder, materialize
+from quarterwatt.storage.outputs import require_output, write_json, write_parquet
+from quarterwatt.storage.workspace import job_folder, materialize, new_folder
 
 
 def asset_profile_clusters(
@@ -34,8 +35,7 @@ def forecast_calibration(
 ) -> DataFrame:
     """Learn each asset's linear correction from tradeable forecast to measured power.
 
-    The result is stored in ``<output_dir>/calibration`` (Parquet), from where
-    ``backtest.apply_calibration`` can use it on later forecasts.
+    The result is stored in ``<output_dir>/calibration`` (Parquet) for ``calibrated_forecast``.
     """
     data = Datasets(spark, input_dir)
     pairs = join_series(data.tradeable_forecast, data.measured)
@@ -44,6 +44,21 @@ def forecast_calibration(
     return write_parquet(lines, job_folder(spark, output_dir, "calibration"))
 
 
+def calibrated_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The tradeable forecast, corrected by the calibration that is stored in ``output_dir``.
+
+    Without an ``output_dir``, the calibration is first learnt from the same input.
+    """
+    if output_dir is None:
+        output_dir = new_folder(spark, "run")
+        forecast_calibration(spark, input_dir, output_dir)
+    lines = _stored_model(spark, paths.join(output_dir, "calibration"), "forecast_calibration")
+    calibrated = backtest.apply_calibration(Datasets(spark, input_dir).tradeable_forecast, lines)
+    return calibrated.select(*ASSET_QUARTER, "value_kw", "calibrated_kw")
+
+
 def production_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -62,3 +77,24 @@ def production_model(
     predictions = yield_model.predict(held_out, model)
     write_json(yield_model.evaluate(predictions), paths.join(folder, "held_out_error"))
     return predictions
+
+
+def predicted_production(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What the production model in ``output_dir`` expects for every tradeable forecast.
+
+    Without an ``output_dir``, the model is first learnt from the same input.
+    """
+    if output_dir is None:
+        output_dir = new_folder(spark, "run")
+        production_model(spark, input_dir, output_dir)
+    folder = paths.join(output_dir, "production_model", "model")
+    forecast = Datasets(spark, input_dir).tradeable_forecast
+    rows = forecast.select(*ASSET_QUARTER, F.col("value_kw").alias("tradeable_kw"))
+    return yield_model.predict(rows, _stored_model(spark, folder, "production_model"))
+
+
+def _stored_model(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    require_output(spark, folder, job)
+    return spark.read.parquet(folder)

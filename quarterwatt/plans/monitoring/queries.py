@@ -6,7 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.operators import coverage, estimates, measurements
 from quarterwatt.plans.datasets import Datasets
-from quarterwatt.sources import grid_operator
+from quarterwatt.sources import grid_operator, trade_feed
+
+
+def feed_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many records of each time-series feed are usable, and why the others are not."""
+    data = Datasets(spark, input_dir)
+    return coverage.status_shares(
+        {
+            "live_messages": data.live_messages,
+            "forecast_messages": data.forecast_messages,
+            "final_production": data.meter_records,
+            "redispatch_flags": data.flag_records,
+            "compensation_prices": data.compensation_records,
+            "imbalance_prices": data.imbalance_records,
+            "private_trades": trade_feed.check_trades(data.table("private_trades")),
+            "public_trades": trade_feed.check_trades(data.table("public_trades")),
+        }
+    )
 
 
 def forecast_version_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -15,6 +32,12 @@ def forecast_version_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     return coverage.version_coverage(data.forecast_messages, data.assets)
 
 
+def forecast_version_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The runs of forecast versions that never arrived, to request them from the provider again."""
+    data = Datasets(spark, input_dir)
+    return coverage.version_gaps(data.forecast_messages, data.assets)
+
+
 def production_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """The binding meter values that are still missing, per contracted metering point and day."""
     data = Datasets(spark, input_dir)

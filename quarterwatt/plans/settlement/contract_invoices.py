@@ -49,6 +49,14 @@ def redispatch_payout(
     return stored
 
 
+def grid_operator_claims(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The redispatch compensation that the firm can claim back from the grid operator, by month."""
+    data = Datasets(spark, input_dir)
+    priced = billing.with_prices(data.turned_off, data.compensation_prices)
+    months = billing.contract_months(priced, data.contracts, billing.redispatch_quantities())
+    return billing.grid_operator_claims(billing.redispatch_payout(months))
+
+
 def monthly_invoice_job(
     spark: SparkSession,
     input_dir: str,

@@ -2,7 +2,8 @@
 WITH produced AS (
     SELECT asset_id, sum(best_of_infeed_kw) / 1000 AS mwh FROM best_of_infeed_job GROUP BY asset_id
 ), events AS (
-    SELECT asset_id, if(isnan(compensation_price), NULL, compensation_price) * forecast_kw / 1000 AS amount
+    SELECT asset_id,
+        if(isnan(compensation_price), NULL, compensation_price) * forecast_kw / 1000 AS amount
     FROM redispatch_events
     LEFT JOIN best_of_infeed_job USING (asset_id, delivery_start)
 ), compensated AS (

@@ -1,7 +1,7 @@
 -- Price indices per product.
 WITH trades AS (
     SELECT *, epoch_us(delivery_start) - epoch_us(execution_time) AS ahead
-    FROM judged_trades
+    FROM checked_trades
     WHERE feed = 'public' AND status = 'ok'
 )
 SELECT delivery_start, delivery_end, first(price ORDER BY execution_time, trade_id) AS open_price,

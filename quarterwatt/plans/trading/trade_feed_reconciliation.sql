@@ -2,7 +2,7 @@
 WITH trades AS (
     SELECT * REPLACE (
         if(isnan(volume), NULL, volume) AS volume, if(isnan(price), NULL, price) AS price)
-    FROM judged_trades
+    FROM checked_trades
 )
 SELECT o.trade_id,
     CASE

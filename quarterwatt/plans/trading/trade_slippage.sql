@@ -3,8 +3,8 @@ SELECT o.trade_id, count(p.trade_id) AS market_trades,
     sum(p.price * p.volume) / sum(p.volume) AS benchmark_eur_mwh,
     (o.price - benchmark_eur_mwh) * if(lower(o.side) = 'sell', 1, -1) * o.volume
         * epoch(o.delivery_end - o.delivery_start) / 3600 AS gain_eur
-FROM judged_trades o
-LEFT JOIN judged_trades p ON p.feed = 'public' AND p.status = 'ok'
+FROM checked_trades o
+LEFT JOIN checked_trades p ON p.feed = 'public' AND p.status = 'ok'
     AND p.delivery_start = o.delivery_start AND p.delivery_end = o.delivery_end
     AND p.execution_time >= o.execution_time - INTERVAL 30 MINUTE
     AND p.execution_time < o.execution_time

@@ -1,7 +1,7 @@
 -- Every valid trade as quarter-hour deliveries.
 WITH slots AS (
     SELECT *, unnest(range(delivery_start, delivery_end, INTERVAL 15 MINUTE)) AS slot
-    FROM judged_trades
+    FROM checked_trades
     WHERE status = 'ok'
 )
 SELECT feed, trade_id, slot AS delivery_start, slot + INTERVAL 15 MINUTE AS delivery_end,

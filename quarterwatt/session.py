@@ -14,7 +14,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Without a ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("quarterwatt").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.columns import holds, is_filled
+from quarterwatt.functions.columns import holds, only_if
+from quarterwatt.functions.frames import evaluate_once
 from quarterwatt.functions.timegrid import (
     END_OF_CALENDAR_MILLIS,
     MILLISECOND,
@@ -11,10 +12,11 @@ from quarterwatt.functions.timegrid import (
     SECOND,
     from_epoch,
 )
-from quarterwatt.sources.payloads import length, paired, parse_messages, series
+from quarterwatt.sources import payloads
 from quarterwatt.sources.quarantine import is_usable, with_status
 
 _KEY_FIELDS = ("asset_id", "type_id")
+_ARRAYS = ("starts", "ends", "versions", "powers")
 
 # The feed labels its times as milliseconds but mostly sends seconds, so their size decides.
 _MILLISECONDS_ABOVE = 1e11
@@ -22,24 +24,24 @@ _MILLISECONDS_ABOVE = 1e11
 
 def check_forecast_messages(messages: DataFrame) -> DataFrame:
     """Add ``status`` and ``asset_id``, and the ``version`` and ``pairs`` of a usable message."""
-    starts, ends, versions, powers = map(series, range(4))
-    lengths = [length(array) for array in (starts, ends, versions, powers)]
+    parsed = payloads.parse_messages(messages, _KEY_FIELDS, _ARRAYS)
+    is_well_formed = payloads.is_well_formed()
+    asset_id = F.when(is_well_formed, payloads.first_filled("asset_id"))
+    lengths = [payloads.length(array) for array in _ARRAYS]
     shortest, longest = F.least(*lengths), F.greatest(*lengths)
-    is_well_formed, asset_id = F.col("is_well_formed"), F.col("body.key.asset_id")
-    version = _grid_time(F.get(versions, 0))
     faults = {
         "malformed": ~is_well_formed,
-        "no_asset": ~is_filled(asset_id),
+        "no_asset": asset_id.isNull(),
         "bad_arrays": (shortest == 0) | (shortest != longest),
-        "bad_version": version.isNull(),
+        "bad_version": F.isnull("version"),
     }
-    return with_status(parse_messages(messages, _KEY_FIELDS), faults).select(
-        *messages.columns,
-        "status",
-        F.when(is_well_formed & is_filled(asset_id), asset_id).alias("asset_id"),
-        F.when(is_usable(), version).alias("version"),
-        F.when(is_usable(), paired(starts, powers)).alias("pairs"),
-    )
+    versioned = evaluate_once(parsed, version=_grid_time(F.get("versions", 0)))
+    return evaluate_once(
+        with_status(versioned, faults),
+        asset_id=asset_id,
+        version=only_if(is_usable(), "version"),
+        pairs=only_if(is_usable(), F.arrays_zip("starts", "powers")),
+    ).select(*messages.columns, "status", "asset_id", "version", "pairs")
 
 
 def forecast_message_report(checked: DataFrame, known_ids: DataFrame) -> DataFrame:
@@ -55,10 +57,10 @@ def unfold_messages(checked: DataFrame) -> DataFrame:
 
     ``delivery_start`` is null unless the pair has a value and starts on a quarter-hour.
     """
-    kw = F.col("pair.kw")
-    start = F.when(kw.isNotNull(), _grid_time(F.col("pair.time")))
+    kw = F.col("pair.powers")
+    start = F.when(kw.isNotNull(), _grid_time(F.col("pair.starts")))
     unfolded = checked.select("*", F.posexplode_outer("pairs").alias("point_no", "pair"))
-    return unfolded.withColumns({"delivery_start": start, "value_kw": kw}).drop("pairs", "pair")
+    return evaluate_once(unfolded, delivery_start=start, value_kw=kw).drop("pairs", "pair")
 
 
 def decode_points(checked: DataFrame) -> DataFrame:

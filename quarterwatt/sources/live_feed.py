@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.columns import holds, is_filled, only_if
+from quarterwatt.functions.columns import differs, first_that_applies, holds, is_filled
 from quarterwatt.functions.timegrid import END_OF_CALENDAR_MILLIS, MILLISECOND, from_epoch
-from quarterwatt.sources.payloads import length, paired, parse_messages, series, split_lists
+from quarterwatt.sources import payloads
 from quarterwatt.sources.quarantine import is_usable, with_status
 
 # The key fields that can name a message's asset, the preferred one first.
@@ -16,26 +16,29 @@ ID_FIELDS = ("asset_id", "entity_id")
 
 def check_live_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``status`` and ``asset_id``, and the ``pairs`` of a usable one."""
-    times, powers = series(0), series(1)
-    is_malformed = ~F.col("is_well_formed")
+    parsed = payloads.parse_messages(messages, ID_FIELDS, arrays=("times", "powers"))
+    is_malformed = ~payloads.is_well_formed()
+    asset_id = F.when(~is_malformed, payloads.first_filled(*ID_FIELDS))
+    times, powers = payloads.length("times"), payloads.length("powers")
     faults = {
         "empty": is_malformed & ~holds(F.col("payload").rlike(r"\S")),
         "malformed": is_malformed,
-        "no_asset": F.col("asset_id").isNull(),
-        "too_few_arrays": length(F.col("body.values")) < 2,
-        "empty_arrays": (length(times) == 0) | (length(powers) == 0),
-        "length_mismatch": length(times) != length(powers),
+        "no_asset": asset_id.isNull(),
+        "too_few_arrays": F.col("array_count") < 2,
+        "empty_arrays": (times == 0) | (powers == 0),
+        "length_mismatch": times != powers,
     }
-    parsed = parse_messages(messages, ID_FIELDS).withColumn("asset_id", _sender(ID_FIELDS))
-    pairs = F.when(is_usable(), paired(times, powers))
     return with_status(parsed, faults).select(
-        *messages.columns, "status", "asset_id", pairs.alias("pairs")
+        *messages.columns,
+        "status",
+        asset_id.alias("asset_id"),
+        F.when(is_usable(), F.arrays_zip("times", "powers")).alias("pairs"),
     )
 
 
 def live_message_report(checked: DataFrame, *carried: str) -> DataFrame:
     """One row per message with its status and the number of points that it delivers."""
-    points = length(F.col("pairs")).alias("points")
+    points = payloads.length("pairs").alias("points")
     return checked.select("message_id", "asset_id", "status", points, *carried)
 
 
@@ -44,7 +47,7 @@ def unfold_messages(checked: DataFrame) -> DataFrame:
 
     ``measured_at`` and ``kw`` are null unless the pair has a real time and a power of 0 or more.
     """
-    time, kw = F.col("pair.time"), F.col("pair.kw")
+    time, kw = F.col("pair.times"), F.col("pair.powers")
     is_reading = (kw >= 0) & (time >= 0) & (time < END_OF_CALENDAR_MILLIS)
     reading = {
         "measured_at": F.when(is_reading, from_epoch(time, MILLISECOND)),
@@ -58,21 +61,17 @@ def decode_readings(checked: DataFrame) -> DataFrame:
     """One row per reading that has a real time and a power of 0 or more. Repeats all stay."""
     return (
         unfold_messages(checked)
-        .where(F.col("kw").isNotNull())
+        .where(F.isnotnull("kw"))
         .select("message_id", "point_no", "asset_id", "measured_at", "kw", "received_at")
     )
 
 
 def named_asset_ids(messages: DataFrame, id_fields: Sequence[str] = ID_FIELDS) -> DataFrame:
     """The distinct ids that payloads name, alone or in a list, whatever else they hold."""
+    entries = payloads.parse_messages(payloads.split_lists(messages), id_fields)
+    naming_field = first_that_applies({field: is_filled(field) for field in id_fields})
     return (
-        parse_messages(split_lists(messages), id_fields, with_values=False)
-        .select(_sender(id_fields).alias("asset_id"))
-        .dropna()
+        entries.where(F.col("is_readable") & differs(naming_field, "mistyped_field"))
+        .select(payloads.first_filled(*id_fields).alias("asset_id"))
         .distinct()
     )
-
-
-def _sender(id_fields: Sequence[str]) -> Column:
-    names = (F.col("body.key")[field] for field in id_fields)
-    return only_if("is_well_formed", F.coalesce(*(F.when(is_filled(name), name) for name in names)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.columns import holds
+from quarterwatt.functions.columns import first_that_applies, holds
 from quarterwatt.functions.frames import evaluate_once
 
 _STRICT_JSON = {
@@ -19,23 +19,29 @@ _LIKE_ANOTHER_TYPE = r'\A(?:[-\d"\[{]|true|false)'
 
 
 def parse_messages(
-    messages: DataFrame, key_fields: Sequence[str], with_values: bool = True
+    messages: DataFrame, key_fields: Sequence[str], arrays: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the parsed ``body``, and whether the payload ``is_well_formed``.
+    """Add a column for each of the ``key_fields`` and, under these names, the first ``arrays``.
 
-    A well-formed payload is exactly one JSON object in which the ``key_fields`` are strings and the
-    ``values`` are arrays of numbers, as far as they are present. Other fields are skipped.
+    A payload ``is_readable`` if it is exactly one JSON object whose ``key`` is an object and whose
+    ``values`` are ``array_count`` arrays of numbers, as far as they are present. ``mistyped_field``
+    names the first key field that is present but no string. Other fields are skipped, and so is
+    ``values`` unless arrays are asked for.
     """
     key = ", ".join(f"{field} string" for field in key_fields)
-    values = ", values array<array<double>>" if with_values else ""
+    values = ", values array<array<double>>" if arrays else ""
     parsed = evaluate_once(messages, envelope=_enveloped(f"struct<key struct<{key}>{values}>"))
 
     envelope = F.col("envelope")
     body = F.get(envelope["bodies"], 0)
-    is_well_formed = _is_intact(envelope) & body.isNotNull()
-    for field in key_fields:
-        is_well_formed &= ~_only_reads_as_text(body["key"][field], field)
-    return parsed.withColumns({"body": body, "is_well_formed": is_well_formed}).drop("envelope")
+    columns = {field: body["key"][field] for field in key_fields}
+    is_mistyped = {field: _only_reads_as_text(text, field) for field, text in columns.items()}
+    columns["mistyped_field"] = first_that_applies(is_mistyped)
+    columns["is_readable"] = _is_intact(envelope) & body.isNotNull()
+    if arrays:
+        columns["array_count"] = F.zeroifnull(F.array_size(body["values"]))
+        columns |= {name: F.get(body["values"], place) for place, name in enumerate(arrays)}
+    return evaluate_once(parsed, **columns).drop("envelope")
 
 
 def split_lists(messages: DataFrame) -> DataFrame:
@@ -48,19 +54,19 @@ def split_lists(messages: DataFrame) -> DataFrame:
     )
 
 
-def series(index: int) -> Column:
-    """One of the parallel number arrays of a parsed message; null if it is absent."""
-    return F.get("body.values", index)
+def is_well_formed() -> Column:
+    """Whether a parsed payload is readable and has strings for its key fields."""
+    return F.col("is_readable") & F.isnull("mistyped_field")
 
 
-def length(array: Column) -> Column:
-    """The number of elements in an array; 0 if it is null."""
-    return F.zeroifnull(F.array_size(array))
+def first_filled(*key_fields: str) -> Column:
+    """The text of the first key field that is neither absent nor empty."""
+    return F.coalesce(*(F.when(text != "", text) for text in map(F.col, key_fields)))
 
 
-def paired(times: Column, powers: Column) -> Column:
-    """Two parallel arrays as one array of ``time`` and ``kw``."""
-    return F.arrays_zip(times.alias("time"), powers.alias("kw"))
+def length(array: str) -> Column:
+    """The number of elements in an array; 0 if it is null."""
+    return F.zeroifnull(F.array_size(array))
 
 
 def _enveloped(body_type: str) -> Column:
@@ -85,4 +91,4 @@ def _only_reads_as_text(text: Column, field: str) -> Column:
     Finding its true type doubles the cost of parsing, so only doubtful texts are looked up.
     """
     typed = F.try_variant_get(F.try_parse_json("payload"), f"$.key.{field}", "variant")
-    return holds(text.rlike(_LIKE_ANOTHER_TYPE)) & holds(F.schema_of_variant(typed) != "STRING")
+    return F.when(text.rlike(_LIKE_ANOTHER_TYPE), F.schema_of_variant(typed) != "STRING")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.timegrid import delivery_date
+from quarterwatt.functions.timegrid import delivery_date, hour_name
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import partitions_of, read_partitions, replace_partitions
 
@@ -23,10 +23,18 @@ class Partitioning:
 
 BY_DELIVERY_DATE = Partitioning("delivery_date", "date", delivery_date)
 
+# For streams with frequent batches, which then rewrite hours and not whole days.
+BY_DELIVERY_HOUR = Partitioning("delivery_hour", "string", lambda: hour_name("delivery_start"))
+
 # For tables in which every load touches nearly every key, as full snapshots do.
 UNDIVIDED = Partitioning("part", "string", lambda: F.lit("all"))
 
 
+def by_delivery(hourly: bool) -> Partitioning:
+    """Divide by the hour of delivery, or else by its local date."""
+    return BY_DELIVERY_HOUR if hourly else BY_DELIVERY_DATE
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table with one row per key, into which loads or micro-batches are merged.

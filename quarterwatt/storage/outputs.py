@@ -33,6 +33,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return paths.exists(spark, paths.join(folder, "_SUCCESS"))
 
 
+def require_output(spark: SparkSession, folder: str, job: str) -> None:
+    """Raise ``MissingOutputError`` unless the named job has written the folder to its end."""
+    if not is_complete(spark, folder):
+        raise MissingOutputError(f"{folder} is missing or unfinished; run the {job} job")
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.range(1).select(F.inline(F.array().cast(ArrayType(_parsed(schema))))).limit(0)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: file sources, the checkpoint, starting and catching up."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quarterwatt.sources.tables import SCHEMAS
 from quarterwatt.storage import paths
+from quarterwatt.storage.merging import BY_DELIVERY_DATE, MergedTable, Partitioning
 from quarterwatt.storage.outputs import write_parquet
 
 
@@ -35,11 +36,12 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 class StreamingJob(ABC):
     """A stream whose tables and checkpoint lie together in ``folder``.
 
-    Starting a job on a folder that it has used before resumes it.
+    Starting a job on a folder that it has used before, with the same ``partitioning``, resumes it.
     """
 
     spark: SparkSession
     folder: str
+    partitioning: Partitioning = BY_DELIVERY_DATE
 
     # The job's sources, in the order in which it takes them.
     streamed_tables: ClassVar[tuple[str, ...]]
@@ -71,6 +73,12 @@ class StreamingJob(ABC):
         """A location inside the job's folder."""
         return paths.join(self.folder, *names)
 
+    def table(
+        self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> MergedTable:
+        """One of the tables that the job keeps current."""
+        return MergedTable(self.spark, self.path(name), schema, combine, self.partitioning)
+
     def write_side_output(self, rows: DataFrame, name: str, batch_id: int) -> None:
         """Store a batch's share of a side output; repeating the batch replaces that share."""
         write_parquet(rows, self.path(name, f"batch_id={batch_id}"))

@@ -62,7 +62,7 @@ class BestEstimates(StreamingJob):
 
     @property
     def _estimates(self) -> MergedTable:
-        return MergedTable(self.spark, self.path("estimates"), _ESTIMATES, _weigh)
+        return self.table("estimates", _ESTIMATES, _weigh)
 
 
 def _weigh(evidence: DataFrame) -> DataFrame:

@@ -54,4 +54,4 @@ class LatestForecasts(StreamingJob):
 
     @property
     def _forecasts(self) -> MergedTable:
-        return MergedTable(self.spark, self.path("forecasts"), _FORECASTS, gate_winners)
+        return self.table("forecasts", _FORECASTS, gate_winners)

@@ -90,7 +90,7 @@ class QuarterHourMeans(StreamingJob):
 
     @property
     def _means(self) -> MergedTable:
-        return MergedTable(self.spark, self.path("means"), _MEANS, _add_up)
+        return self.table("means", _MEANS, _add_up)
 
     def _measured(self) -> DataFrame:
         return self._means.read().where(F.isnotnull("measured_kw"))

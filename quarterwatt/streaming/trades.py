@@ -10,6 +10,9 @@ from quarterwatt.storage.merging import MergedTable
 from quarterwatt.storage.outputs import partitions_for, read_partitions, replace_partitions
 from quarterwatt.streaming.base import StreamingJob
 
+# The ids of a batch up to this size are broadcast, so the ledger is scanned but never shuffled.
+BROADCAST_LIMIT_TRADES = 100_000
+
 _LEDGER = f"feed string, {SCHEMAS['public_trades']}, execution_date date, batch_id bigint"
 
 
@@ -36,9 +39,13 @@ class TradeLedger(StreamingJob):
         trades = trade_feed.without_nan(batch).withColumns(
             {"execution_date": F.col("execution_time").cast("date"), "batch_id": F.lit(batch_id)}
         )
-        dates = partitions_for(trades, "execution_date")
-        earlier = self._landed(dates).where(F.col("batch_id") < batch_id)
+        day_names = F.collect_set("execution_date").cast("array<string>")
+        days, rows = trades.agg(day_names, F.count("*")).first()
+        dates = [f"execution_date={day}" for day in days]
         key = ["trade_id", "feed"]
+        earlier = self._landed(dates).where(F.col("batch_id") < batch_id)
+        if rows <= BROADCAST_LIMIT_TRADES:
+            earlier = earlier.join(F.broadcast(batch.select(*key)), key, "left_semi")
         new = trades.dropDuplicates(key).join(earlier, key, "left_anti")
         replace_partitions(new, self.path("trades"), "execution_date", "batch_id")
         return self._landed(dates).where(F.col("batch_id") == batch_id)
@@ -59,8 +66,7 @@ class MarketPrices(TradeLedger):
 
     @property
     def _prices(self) -> MergedTable:
-        folder = self.path("prices")
-        return MergedTable(self.spark, folder, market.TOTALS_TABLE, market.add_up_totals)
+        return self.table("prices", market.TOTALS_TABLE, market.add_up_totals)
 
 
 class TradingMonitor(TradeLedger):
@@ -87,5 +93,4 @@ class TradingMonitor(TradeLedger):
 
     @property
     def _desk(self) -> MergedTable:
-        folder = self.path("desk")
-        return MergedTable(self.spark, folder, market.DESK_TABLE, market.own_against_market)
+        return self.table("desk", market.DESK_TABLE, market.own_against_market)
