@@ -78,11 +78,13 @@ def trade(trade_id, side="SELL", volume=1.0, price=10.0, start=NOON, minutes=15,
 
 
 def meter_record(point: str, issued: str, start: datetime, kw: float | None, line_no: int = 1):
-    return (f"final_production_{point}_{issued}.csv", line_no, f"{start:%Y-%m-%d %H:%M:%S.%f} UTC", kw)
+    name = f"final_production_{point}_{issued}.csv"
+    return (name, line_no, f"{start:%Y-%m-%d %H:%M:%S.%f} UTC", kw)
 
 
 def flag_record(point: str, issued: str, start: datetime, flag: int | None, line_no: int = 1):
-    return (f"redispatch_flag_{point}_{issued}.csv", line_no, f"{start:%Y-%m-%dT%H:%M:%SZ}", None, flag)
+    name = f"redispatch_flag_{point}_{issued}.csv"
+    return (name, line_no, f"{start:%Y-%m-%dT%H:%M:%SZ}", None, flag)
 
 
 def contract_record(contract_id, stamp: str = "20250101_043000", line_no: int = 1, **terms):

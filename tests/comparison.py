@@ -48,7 +48,8 @@ def assert_rows(result: DataFrame, expected: DataFrame | list[tuple]) -> None:
     for actual, wanted in zip(actual_rows, expected_rows):
         assert len(actual) == len(wanted), f"{actual} != {wanted}"
         assert all(map(_same, actual, wanted)), f"{actual} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    actual_count, expected_count = len(actual_rows), len(expected_rows)
+    assert actual_count == expected_count, f"{actual_count} != {expected_count} rows"
 
 
 def files_in(folder: Path) -> dict[Path, int]:

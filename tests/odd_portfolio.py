@@ -112,7 +112,8 @@ def _live(random: Random) -> list[tuple]:
             for offset in offsets
         ]
         asset_id = random.choice(ASSETS[:-1] + ["WND-1"] * 3 + ["SOL-stray"])
-        payload = builders.live_payload(asset_id, readings, _mostly(random, "asset_id", "entity_id"))
+        id_field = _mostly(random, "asset_id", "entity_id")
+        payload = builders.live_payload(asset_id, readings, id_field)
         sent.append((quarter + timedelta(minutes=random.choice([20, 20, 45, 46, 3000])), payload))
     return sent
 
@@ -140,11 +141,15 @@ def _trades(random: Random) -> tuple[list[tuple], list[tuple]]:
             price=_mostly(random, random.randrange(-2000, 9000) / 100, None, NAN, 0.0),
             start=_mostly(random, start, start, None),
             minutes=_mostly(random, random.choice([15, 60]), 0, 30, -15),
-            executed=start - timedelta(minutes=random.randrange(-10, 200, 10), microseconds=trade_id % 2),
+            executed=start
+            - timedelta(minutes=random.randrange(-10, 200, 10), microseconds=trade_id % 2),
         )
 
     public = [make(trade_id) for trade_id in range(-50, 350)]
-    own = [_mostly(random, row, make(row[0]), (*row[:5], 7.7, row[6]), (*row[:6], 7.7)) for row in public]
+    own = [
+        _mostly(random, row, make(row[0]), (*row[:5], 7.7, row[6]), (*row[:6], 7.7))
+        for row in public
+    ]
     return own[::3] + [make(trade_id) for trade_id in range(900, 910)], public
 
 
@@ -153,10 +158,14 @@ def _technical_assets(random: Random) -> list[tuple]:
     return [
         builders.technical_record(
             _mostly(random, random.choice(ASSETS + ["SOL-silent"]), None, ""),
-            _mostly(random, random.choice(stamps), "2025-02-30T120000", "2025-04-01T250000", "copy"),
+            _mostly(
+                random, random.choice(stamps), "2025-02-30T120000", "2025-04-01T250000", "copy"
+            ),
             line_no,
             _mostly(random, random.choice([2000.0, 2000.0, 3500.5]), None, NAN, 0.0),
-            _mostly(random, (52 + random.random() / 70, 13 + random.random() / 70), None, (91, NAN)),
+            _mostly(
+                random, (52 + random.random() / 70, 13 + random.random() / 70), None, (91, NAN)
+            ),
             _mostly(random, "operational", "planned", None),
             _mostly(random, "Bürgerwind eG", None, "Other"),
         )

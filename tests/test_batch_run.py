@@ -1,5 +1,8 @@
 """The five batch jobs, alone and together, and the command line that starts them."""
 
+import os
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
 
@@ -69,7 +72,8 @@ def test_a_run_replaces_earlier_outputs_with_what_each_job_gives_alone(
         ("performance/portfolio_metrics", "portfolio_performance", "total_assets, net_revenue_eur"),
     ):
         written = spark.read.json(str(tmp_path / folder)).select(*columns.split(", "))
-        assert_matches_sql(written, f"SELECT {columns} FROM ({load_definition(definition)})", odd_dir)
+        sql = f"SELECT {columns} FROM ({load_definition(definition)})"
+        assert_matches_sql(written, sql, odd_dir)
     lines = [row.line for row in performance_report_text(spark, odd_dir).collect()]
     assert report_text(tmp_path / "performance/report") == lines
 
@@ -132,6 +136,26 @@ def test_unreadable_stored_kw_cells_become_zero(spark, tmp_path, plant):
 
 
 def test_the_command_line_passes_parameters_and_saves_the_result(spark, tmp_path, sample_dir):
-    arguments = ["--input-dir", sample_dir, "--bins", "3", "--save", str(tmp_path), "--format", "csv"]
+    saving = ["--save", str(tmp_path), "--format", "csv"]
+    arguments = ["--input-dir", sample_dir, "--bins", "3", *saving]
     assert cli.main(["trade_price_histogram", *arguments]) == 0
     assert spark.read.csv(str(tmp_path), header=True).count() == 3
+
+
+def test_an_application_removes_its_intermediate_tables_and_nothing_else(tmp_path, plant):
+    shared = tmp_path / "shared"
+    foreign = shared / "quarterwatt" / "of-another-run"
+    foreign.mkdir(parents=True)
+    submit = f"--master local[2] --conf spark.checkpoint.dir={shared} pyspark-shell"
+    command = ["measured_aligned_to_day", "--input-dir", plant, "--save", f"{tmp_path}/saved"]
+    # Reading the output to its end also waits for the JVM, which exits after Python.
+    subprocess.run(
+        [sys.executable, "-m", "quarterwatt", *command],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": submit},
+        cwd=Path(cli.__file__).parent.parent,
+        capture_output=True,
+        check=True,
+        timeout=300,
+    )
+    assert list(foreign.parent.iterdir()) == [foreign]
+    assert (tmp_path / "saved/_SUCCESS").exists()

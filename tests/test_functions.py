@@ -21,13 +21,30 @@ def test_clock_change_days_have_92_and_100_quarter_hours(spark):
     assert evaluate(spark, timegrid.quarter_hours_in("x"), "date", days) == [92, 96, 100]
 
 
+def test_the_grid_of_a_day_runs_from_local_midnight_to_local_midnight(spark):
+    grids = evaluate(spark, timegrid.day_grid("x"), "date", [date(2025, 3, 9), date(2024, 10, 27)])
+    assert [(grid[0], grid[-1], len(set(grid))) for grid in grids] == [
+        (datetime(2025, 3, 8, 23), datetime(2025, 3, 9, 22, 45), 96),
+        (datetime(2024, 10, 26, 22), datetime(2024, 10, 27, 22, 45), 100),
+    ]
+
+
+def test_epoch_numbers_ignore_the_hours_that_the_session_zone_skips_or_repeats(spark):
+    times = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2024, 11, 3, 1, 30), datetime(1969, 1, 1)]
+    counts = [(time - datetime(1970, 1, 1)) // timegrid.MICROSECOND for time in times]
+    assert evaluate(spark, timegrid.epoch_micros("x"), "timestamp_ntz", times) == counts
+    back = timegrid.from_epoch("x", timegrid.MICROSECOND)
+    assert evaluate(spark, back, "bigint", counts) == times
+
+
 def test_both_passes_of_the_repeated_hour_are_hour_two(spark):
     times = [datetime(2024, 10, 27, hour, 30) for hour in range(3)]
     assert evaluate(spark, timegrid.local_hour("x"), "timestamp_ntz", times) == [2, 2, 3]
 
 
 def test_the_local_day_and_month_begin_before_utc_midnight(spark):
-    times = [datetime(2025, 3, 31, 21, 59, 59, 999999), datetime(2025, 3, 31, 22), datetime(1969, 5, 5)]
+    midnight = datetime(2025, 3, 31, 22)
+    times = [midnight - timegrid.MICROSECOND, midnight, datetime(1969, 5, 5)]
     days = [date(2025, 3, 31), date(2025, 4, 1), date(1969, 5, 5)]
     assert evaluate(spark, timegrid.local_date("x"), "timestamp_ntz", times) == days
     months = [day.replace(day=1) for day in days]
@@ -54,7 +71,7 @@ def test_only_whole_matches_with_a_real_time_are_parsed(spark):
 def test_halves_round_to_even_whatever_their_binary_form(spark):
     values = [2.675, 0.125, 0.135, 0.125 + 5e-10, 0.125 + 5e-9, -2.665, -0.004, None]
     rounded = evaluate(spark, numbers.round_half_even("x", 2), "double", values)
-    assert list(map(repr, rounded)) == ["2.68", "0.12", "0.14", "0.12", "0.13", "-2.66", "0.0", "None"]
+    assert repr(rounded) == "[2.68, 0.12, 0.14, 0.12, 0.13, -2.66, 0.0, None]"
 
 
 def test_nan_and_infinities_are_not_finite(spark):

@@ -32,7 +32,13 @@ def test_a_snapshot_that_arrives_late_or_again_leaves_the_right_history(spark, t
 
 
 def test_contracts_overlap_only_if_they_share_a_day(spark):
-    periods = {"long": (1, 10), "inside": (2, 3), "touching": (10, 12), "next": (13, 20), "bad": (15, 14)}
+    periods = {
+        "long": (1, 10),
+        "inside": (2, 3),
+        "touching": (10, 12),
+        "next": (13, 20),
+        "bad": (15, 14),
+    }
     records = [
         contract_record(name, contract_begin=date(2025, 1, begin), contract_end=date(2025, 1, end))
         for name, (begin, end) in periods.items()
@@ -53,11 +59,14 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark):
 def distance_m(one: tuple, other: tuple) -> float:
     north_a, east_a, north_b, east_b = map(math.radians, (*one, *other))
     across = math.cos(north_a) * math.cos(north_b) * math.sin((east_a - east_b) / 2) ** 2
-    return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(math.sin((north_a - north_b) / 2) ** 2 + across))
+    along = math.sin((north_a - north_b) / 2) ** 2
+    return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(along + across))
 
 
 def scattered(random: Random) -> list[tuple]:
-    field = [(52 + random.uniform(0, 6000) * METRE, 13 + random.uniform(0, 0.1)) for _ in range(180)]
+    field = [
+        (52 + random.uniform(0, 6000) * METRE, 13 + random.uniform(0, 0.1)) for _ in range(180)
+    ]
     date_line = [(0, 179.999), (0, -179.999), (0, 180), (0, -179.99)]
     pole = [(89.999, east) for east in (-120, 0, 120)] + [(90, 5)]
     return field + date_line + pole
@@ -81,7 +90,8 @@ def test_sites_agree_with_comparing_all_pairs(spark, layout):
     while unvisited:
         site = [unvisited.pop()]
         for member in site:
-            near = {other for other in unvisited if distance_m(places[member], places[other]) <= 500}
+            here = places[member]
+            near = {other for other in unvisited if distance_m(here, places[other]) <= 500}
             unvisited -= near
             site.extend(near)
         expected += [(member, min(site), len(site), 2.0 * len(site)) for member in site]

@@ -13,7 +13,18 @@ from quarterwatt.plans.models import jobs
 from quarterwatt.plans.monitoring.queries import approx_reporting_assets
 from quarterwatt.plans.sql_definitions import load_definition
 from quarterwatt.plans.trading.queries import approx_price_quantiles
-from tests.builders import NOON, at, frame
+from quarterwatt.storage.outputs import MissingOutputError
+from tests.builders import (
+    NOON,
+    at,
+    contract_record,
+    forecast_payload,
+    frame,
+    live_payload,
+    messages,
+    meter_record,
+    write_tables,
+)
 from tests.comparison import assert_rows, rows_of, run_sql
 
 EXAMPLES = "asset_id string, delivery_start timestamp_ntz, tradeable_kw double, final_kw double"
@@ -24,7 +35,8 @@ def assert_quantiles(estimates: list[float], values: list[float], shares: list[f
     """Each estimate is one of the values, at a place within 1% and one of where it should be."""
     values, slack = sorted(values), 0.01 * len(values) + 1
     for estimate, share in zip(estimates, shares, strict=True):
-        first, last = bisect_left(values, estimate - 1e-9) + 1, bisect_right(values, estimate + 1e-9)
+        first = bisect_left(values, estimate - 1e-9) + 1
+        last = bisect_right(values, estimate + 1e-9)
         assert first <= last and first - slack <= share * len(values) <= last + slack
 
 
@@ -52,7 +64,8 @@ def test_price_bands_hold_when_many_sketches_are_merged(spark):
 
 
 def test_error_bands_are_errors_near_their_rank(spark, sample_dir):
-    groups = select("asset_type, lead_hours, list(error_kw)", "forecast_errors", sample_dir, "GROUP BY ALL")
+    columns = "asset_type, lead_hours, list(error_kw)"
+    groups = select(columns, "forecast_errors", sample_dir, "GROUP BY ALL")
     errors = {(asset_type, lead, len(values)): values for asset_type, lead, values in groups}
     bands = rows_of(approx_forecast_error_quantiles(spark, sample_dir))
     assert {row[:3] for row in bands} == set(errors)
@@ -86,13 +99,15 @@ def test_many_reporting_assets_are_counted_within_five_percent(spark):
 def cluster(spark, profiles: dict[str, list[float]]) -> list[tuple]:
     rows = spark.createDataFrame(list(profiles.items()), "asset_id string, profile array<double>")
     members = profile_clusters.assign_clusters(rows.coalesce(2).cache())
-    return rows_of(profile_clusters.describe_members(members, profile_clusters.cluster_means(members)))
+    means = profile_clusters.cluster_means(members)
+    return rows_of(profile_clusters.describe_members(members, means))
 
 
 @pytest.mark.parametrize("distinct", [1, 4, 5, 150])
 def test_clusters_are_settled_and_keep_equal_profiles_together(spark, distinct):
     random = Random(distinct)
-    shapes = [[random.random() * (1000 if n == 0 else 1) for _ in range(24)] for n in range(distinct)]
+    sizes = [1000] + [1] * (distinct - 1)
+    shapes = [[random.random() * size for _ in range(24)] for size in sizes]
     profiles = {f"A{number:03d}": shapes[number % distinct] for number in range(2 * distinct)}
 
     rows = cluster(spark, profiles)
@@ -100,11 +115,12 @@ def test_clusters_are_settled_and_keep_equal_profiles_together(spark, distinct):
     members = defaultdict(list)
     for asset_id, _, cluster_id, _ in rows:
         members[cluster_id].append(asset_id)
-    means = {name: np.mean([profiles[a] for a in assets], axis=0) for name, assets in members.items()}
+    means = {name: np.mean([profiles[a] for a in ids], axis=0) for name, ids in members.items()}
     assert len(rows) == len(profiles) and len(members) == min(4, distinct)
     assert all(name == min(assets) for name, assets in members.items())
     for asset_id, mean_load, cluster_id, distance in rows:
-        distances = {name: np.linalg.norm(mean - profiles[asset_id]) for name, mean in means.items()}
+        own = profiles[asset_id]
+        distances = {name: np.linalg.norm(mean - own) for name, mean in means.items()}
         assert mean_load == pytest.approx(np.mean(profiles[asset_id]))
         assert distance == pytest.approx(distances[cluster_id], abs=1e-9)
         assert distance <= min(distances.values()) + 1e-6
@@ -125,7 +141,9 @@ def test_the_clustering_job_covers_fully_measured_assets(spark, tmp_path, sample
     assert [len(row.mean_profile) for row in stored] == [24, 24]
 
 
-@pytest.mark.parametrize("job", [jobs.asset_profile_clusters, jobs.production_model])
+@pytest.mark.parametrize(
+    "job", [jobs.asset_profile_clusters, jobs.production_model, jobs.predicted_production]
+)
 def test_nothing_is_learnt_from_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
@@ -180,3 +198,33 @@ def test_the_stored_production_model_beats_the_raw_forecast(spark, tmp_path, sam
     assert error.model_mae_kw < min(error.forecast_mae_kw / 2, 1.05 * simple_mae)
     model = spark.read.parquet(f"{tmp_path}/production_model/model")
     assert_rows(production_model.predict(predictions.drop("predicted_kw"), model), predictions)
+
+
+def test_stored_models_score_forecasts_that_came_later(spark, tmp_path):
+    """The plant delivers half of its forecast by the meter, and 3 kW more by its own sensor."""
+    history = [(at(0), 100.0), (at(15), 300.0), (at(24 * 60), 200.0)]
+    readings = [(start, kw / 2 + 3) for start, kw in history] * 3
+    metered = [
+        meter_record("MP-1", "20250331", start, kw / 2, line_no)
+        for line_no, (start, kw) in enumerate(history)
+    ]
+    past = write_tables(
+        tmp_path / "past",
+        forecast_messages=messages([forecast_payload("WND-1", at(-15), history)]),
+        live_messages=messages([live_payload("WND-1", readings)]),
+        final_production=metered,
+        asset_contracts=[contract_record("C")],
+    )
+    start, models = at(9 * 24 * 60), str(tmp_path / "models")
+    runs = [forecast_payload(asset, NOON, [(start, 40.0)]) for asset in ("WND-1", "WND-new")]
+    later = write_tables(tmp_path / "later", forecast_messages=messages(runs))
+    for score in (jobs.calibrated_forecast, jobs.predicted_production):
+        with pytest.raises(MissingOutputError):
+            score(spark, later, models)
+
+    jobs.forecast_calibration(spark, past, models)
+    jobs.production_model(spark, past, models)
+
+    unknown = ("WND-new", start, 40.0, 40.0)
+    for score, kw in ((jobs.calibrated_forecast, 23.0), (jobs.predicted_production, 20.0)):
+        assert_rows(score(spark, later, models), [("WND-1", start, 40.0, kw), unknown])

@@ -51,7 +51,9 @@ def test_time_weighting_agrees_with_counting_minutes_for_any_hold(spark, hold_mi
         since = max(time for time in sent if time <= minute)
         if minute - since < hold_minutes:
             held.setdefault(minute // 15 * 15, []).append(sent[since])
-    expected = [("WND-1", at(start), sum(kw) / len(kw), 60.0 * len(kw)) for start, kw in held.items()]
+    expected = [
+        ("WND-1", at(start), sum(kw) / len(kw), 60.0 * len(kw)) for start, kw in held.items()
+    ]
     hold = timedelta(minutes=hold_minutes)
     assert_rows(measurements.time_weighted_means(readings(spark, *sent.items()), hold), expected)
 
@@ -95,7 +97,8 @@ def test_sources_rank_by_authority_and_zero_counts_as_present(spark):
 
 def test_metering_points_of_no_asset_are_reported(spark, tmp_path):
     records = [meter_record(point, "20250330", NOON, 1.0) for point in ("MP-1", "MP-stray")]
-    folder = write_tables(tmp_path, final_production=records, asset_contracts=[contract_record("C")])
+    contracts = [contract_record("C")]
+    folder = write_tables(tmp_path, final_production=records, asset_contracts=contracts)
     assert best_of_infeed_priority(spark, folder, str(tmp_path)).count() == 1
     reported = spark.read.csv(f"{tmp_path}/estimates/unassigned_metering_points", header=True)
     assert_rows(reported.select("metering_point_id", "ignored_values"), [("MP-stray", "1")])
@@ -103,14 +106,18 @@ def test_metering_points_of_no_asset_are_reported(spark, tmp_path):
 
 def test_a_restatement_rewrites_only_changed_dates_and_only_once(spark, tmp_path):
     next_day = at(24 * 60)
-    early = [meter_record("MP-1", "20250331", start, 5.0, n) for n, start in enumerate([NOON, next_day])]
+    early = [
+        meter_record("MP-1", "20250331", start, 5.0, line_no)
+        for line_no, start in enumerate([NOON, next_day])
+    ]
     late = [
         meter_record("MP-1", "20250410", start, kw, line_no)
         for line_no, (start, kw) in enumerate([(NOON, 6.0), (at(15), 7.0), (next_day, 5.0)])
     ]
     contracts = [contract_record("C")]
     before = write_tables(tmp_path / "before", final_production=early, asset_contracts=contracts)
-    after = write_tables(tmp_path / "after", final_production=early + late, asset_contracts=contracts)
+    both = early + late
+    after = write_tables(tmp_path / "after", final_production=both, asset_contracts=contracts)
     table = tmp_path / "estimates/best_estimates"
     best_of_infeed_priority(spark, before, str(tmp_path))
     unchanged_day = files_in(table / "delivery_date=2025-03-30")
@@ -118,8 +125,10 @@ def test_a_restatement_rewrites_only_changed_dates_and_only_once(spark, tmp_path
     changes = infeed_restatement(spark, after, str(tmp_path))
 
     day = date(2025, 3, 29)
-    assert_rows(changes, [("WND-1", NOON, day, 5.0, "final", 6.0), ("WND-1", at(15), day, None, None, 7.0)])
-    assert_rows(spark.read.parquet(str(table)).drop("delivery_date"), Datasets(spark, after).estimates)
+    expected = [("WND-1", NOON, day, 5.0, "final", 6.0), ("WND-1", at(15), day, None, None, 7.0)]
+    assert_rows(changes, expected)
+    stored = spark.read.parquet(str(table)).drop("delivery_date")
+    assert_rows(stored, Datasets(spark, after).estimates)
     assert files_in(table / "delivery_date=2025-03-30") == unchanged_day
     restated = files_in(table)
     assert infeed_restatement(spark, after, str(tmp_path)).isEmpty()

@@ -43,7 +43,11 @@ def plant(tmp_path) -> str:
         asset_contracts=[
             contract_record("fixed", line_no=1),
             contract_record(
-                "market", line_no=2, price_model="market", fee_model="percent_of_market", fee_percent=5.0
+                "market",
+                line_no=2,
+                price_model="market",
+                fee_model="percent_of_market",
+                fee_percent=5.0,
             ),
             contract_record("priceless", line_no=3, price=None, fee_model="fixed_for_capacity"),
         ],
@@ -81,7 +85,8 @@ def test_a_rerun_of_a_month_replaces_that_month_only(spark, tmp_path, plant):
     repaired = [contract_record(name, "20250501_043000", line) for line, name in enumerate(names)]
     add_file(plant, "asset_contracts", repaired)
 
-    entries = contract_invoices.monthly_invoice_job(spark, plant, str(tmp_path), [date(2025, 4, 30)])
+    months = [date(2025, 4, 30)]
+    entries = contract_invoices.monthly_invoice_job(spark, plant, str(tmp_path), months)
 
     totals = entries.where(f"entry = 'total' AND invoice_month = DATE '{APRIL}'")
     assert_rows(totals.select("contract_id", "net_eur"), [(name, 96.0) for name in names])

@@ -1,11 +1,14 @@
 """Every plan that has a SQL definition returns what that definition says."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from quarterwatt.plans.catalog import all_plans
 from quarterwatt.plans.sql_definitions import definition_names, load_definition
+from quarterwatt.streaming.landing import STREAMS
 from tests.comparison import assert_matches_sql
 
 PLANS = all_plans()
@@ -17,6 +20,7 @@ TESTED_BY_THEIR_PROPERTIES = {
     "asset_profile_clusters",
     "import_deliveries",
     "performance_report_text",
+    "predicted_production",
     "production_model",
     "run_all_jobs",
 }
@@ -45,3 +49,8 @@ def test_plan_matches_its_definition(request, comparisons, name, tables):
 
 def test_every_plan_is_defined_or_tested_by_its_properties():
     assert set(PLANS) - set(DEFINED) == TESTED_BY_THEIR_PROPERTIES
+
+
+def test_every_plan_and_stream_is_documented():
+    text = (Path(__file__).parent.parent / "docs/plans.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == {*PLANS, *STREAMS}

@@ -1,12 +1,13 @@
 """Stored results read back unchanged, and merges survive being interrupted."""
 
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
 
 from quarterwatt.functions.numbers import sums
 from quarterwatt.functions.timegrid import delivery_date
+from quarterwatt.plans.loading import in_loads
 from quarterwatt.storage import merging, outputs, workspace
 from tests.builders import frame
 from tests.comparison import assert_rows, files_in, rows_of
@@ -28,8 +29,9 @@ def table(spark, tmp_path):
 
 @pytest.mark.parametrize("write", [outputs.write_csv, outputs.write_json])
 def test_awkward_values_survive_the_round_trip(spark, tmp_path, write):
-    names = [" a ", '"', 'a,"b"', "a\nb", "a\r\nb", "a\rb", "#a", "\\", '\\"', "null", "name", "ü😀", " "]
-    rows = [(name, datetime(2025, 3, 9, 2, 30, 0, 1), 0.1 + 0.2) for name in names + ["x" * 100_000]]
+    names = [" a ", '"', 'a,"b"', "a\nb", "a\r\nb", "a\rb", "#a", "\\", '\\"', "null", "name", " "]
+    names += ["ü😀", "x" * 100_000]
+    rows = [(name, datetime(2025, 3, 9, 2, 30, 0, 1), 0.1 + 0.2) for name in names]
     original = frame(spark, "name string, moment timestamp_ntz, kw double", rows)
     assert rows_of(write(original, str(tmp_path))) == rows_of(original)
 
@@ -71,6 +73,13 @@ def test_a_date_that_a_crash_left_missing_is_rebuilt(spark, tmp_path):
     assert_rows(table.read(), [("a", 10, TUESDAY), ("b", 1, TUESDAY)])
 
 
+@pytest.mark.parametrize(("loads", "sizes"), [(1, [6]), (2, [4, 2]), (9, [2, 1, 1, 1, 1])])
+def test_loads_are_spans_of_issue_dates_that_hold_every_record(spark, loads, sizes):
+    issues = [(date(2025, 3, day),) for day in (30, 1, 2, 9, 1, 4)]
+    records = frame(spark, "issued_on date", issues)
+    assert [load.count() for load in in_loads(records, records.issued_on, loads)] == sizes
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_only_a_table_within_the_limit_is_broadcast(spark, capsys, limit, join):
     session = spark.newSession()
@@ -95,5 +104,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_steps_that_run_together_all_end_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
-        workspace.run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
+        workspace.run_together(
+            spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count())
+        )
     assert finished == [3]

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from quarterwatt.plans.infeed.repair import late_measurement_repair
 from quarterwatt.plans.sql_definitions import load_definition
+from quarterwatt.streaming import trades
 from quarterwatt.streaming.landing import STREAMS, open_stream
 from tests.builders import (
     NOON,
@@ -18,6 +19,7 @@ from tests.builders import (
     forecast_payload,
     live_payload,
     meter_record,
+    trade,
     write_tables,
 )
 from tests.comparison import assert_rows, files_in, run_sql
@@ -63,8 +65,9 @@ BATCH_RESULTS = {
 }
 
 
-def catch_up(spark, name, folder, files_per_batch=1):
-    job, sources = open_stream(spark, name, str(folder / "in"), str(folder), files_per_batch)
+def catch_up(spark, name, folder, hourly=False):
+    """Process what has arrived in the folder ``in``, one file per batch."""
+    job, sources = open_stream(spark, name, str(folder / "in"), str(folder), 1, hourly)
     return job.catch_up(*sources)
 
 
@@ -90,14 +93,16 @@ def test_a_stream_that_fails_after_writing_a_batch_resumes_to_the_batch_result(
     result = catch_up(spark, name, tmp_path)
 
     for expected in BATCH_RESULTS[name]:
-        assert_rows(result.selectExpr(*expected.columns.split(", ")), run_sql(expected.sql, odd_dir))
+        compared = result.selectExpr(*expected.columns.split(", "))
+        assert_rows(compared, run_sql(expected.sql, odd_dir))
 
 
 def test_the_estimate_follows_the_evidence_while_the_stream_runs(spark, tmp_path):
     folder = write_tables(tmp_path / "in", asset_contracts=[contract_record("C")])
+    forecast = forecast_payload("WND-1", NOON, [(NOON, 9)])
     two_readings = live_payload("WND-1", [(NOON, 1), (at(1), 3)])
     arrivals = [
-        ("forecast_messages", (1, NOON, forecast_payload("WND-1", NOON, [(NOON, 9)])), 9, "forecast"),
+        ("forecast_messages", (1, NOON, forecast), 9, "forecast"),
         ("redispatch_flags", flag_record("MP-1", "20250330_0800", NOON, 1), 0, "redispatch"),
         ("redispatch_flags", flag_record("MP-1", "20250330_0900", NOON, 0), 9, "forecast"),
         ("live_messages", (1, NOON, two_readings), 9, "forecast"),
@@ -121,9 +126,14 @@ def test_late_readings_wait_for_the_repair_which_rewrites_only_their_dates(spark
         return (message_id, at(received), live_payload("a", [(at(minutes), kw)] * count))
 
     next_day = 24 * 60
-    in_time = [message(1, 0, 45, 1, 3), message(2, 15, 20, 5, 2), message(3, next_day, next_day, 7, 3)]
+    in_time = [
+        message(1, 0, 45, 1, 3),
+        message(2, 15, 20, 5, 2),
+        message(3, next_day, next_day, 7, 3),
+    ]
+    late = [message(4, 0, 45.01, 5, 1), message(5, 15, 999, 8, 1)]
     add_file(tmp_path / "in", "live_messages", in_time)
-    add_file(tmp_path / "in", "live_messages", [message(4, 0, 45.01, 5, 1), message(5, 15, 999, 8, 1)])
+    add_file(tmp_path / "in", "live_messages", late)
     untouched = ("a", at(next_day), 7.0, 3)
     assert_rows(catch_up(spark, "measured", tmp_path), [("a", NOON, 1.0, 3), untouched])
     quiet_day = tmp_path / "measured/means/current/delivery_date=2025-03-30"
@@ -137,3 +147,26 @@ def test_late_readings_wait_for_the_repair_which_rewrites_only_their_dates(spark
     repaired = [("a", NOON, 2.0, 4), ("a", at(15), 6.0, 3), untouched]
     assert_rows(catch_up(spark, "measured", tmp_path), repaired)
     assert before and files_in(quiet_day) == before
+
+
+def test_a_table_divided_by_hour_keeps_the_other_hours_of_the_day(spark, tmp_path):
+    def arrive(message_id: int, minutes: int):
+        message = (message_id, at(minutes), live_payload("a", [(at(minutes), 4)] * 3))
+        add_file(tmp_path / "in", "live_messages", [message])
+        return catch_up(spark, "measured", tmp_path, hourly=True)
+
+    arrive(1, 0)
+    noon = tmp_path / "measured/means/current/delivery_hour=2025-03-29T12"
+    before = files_in(noon)
+    arrive(2, 60)
+    assert_rows(arrive(3, 61), [("a", NOON, 4.0, 3), ("a", at(60), 4.0, 6)])
+    assert before and files_in(noon) == before
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_a_replay_is_dropped_whatever_the_batch_size(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(trades, "BROADCAST_LIMIT_TRADES", broadcast_limit)
+    old, new = trade(1, executed=at(-10**6)), trade(2, side=None)
+    for batch in ([old, old], [new, old]):
+        add_file(tmp_path / "in", "public_trades", batch)
+    assert_rows(catch_up(spark, "trade_ledger", tmp_path), [old, new])

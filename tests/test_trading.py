@@ -34,8 +34,13 @@ def test_a_trade_of_unknown_side_counts_in_volume_and_price_only(spark):
 
 
 def test_groups_rank_by_number_and_zero_shows_no_minus(spark):
-    rows = [trade(0, "BUY", 0.001, 1.0), trade(1, "SELL", 100.0, 100.0), trade(2, "SELL", 1.0, 9.005)]
-    ranking = trading.rank_groups(trading.group_metrics(trading.prepare_trades(trades(spark, rows))))
+    rows = [
+        trade(0, "BUY", 0.001, 1.0),
+        trade(1, "SELL", 100.0, 100.0),
+        trade(2, "SELL", 1.0, 9.005),
+    ]
+    metrics = trading.group_metrics(trading.prepare_trades(trades(spark, rows)))
+    ranking = trading.rank_groups(metrics)
     expected = [
         ("A02", 1, True, False, "€10,000.00", "+100.00 MW", "€100.00/MWh"),
         ("A03", 2, False, False, "€9.00", "+1.00 MW", "€9.00/MWh"),
@@ -47,7 +52,10 @@ def test_groups_rank_by_number_and_zero_shows_no_minus(spark):
 @pytest.mark.parametrize(
     ("prices", "bins"),
     [
-        ([0.1, 0.3, 0.4, NAN, float("inf")], [(1, 0.1, 0.2, 1), (2, 0.2, 0.3, 0), (3, 0.3, 0.4, 2)]),
+        (
+            [0.1, 0.3, 0.4, NAN, float("inf")],
+            [(1, 0.1, 0.2, 1), (2, 0.2, 0.3, 0), (3, 0.3, 0.4, 2)],
+        ),
         ([-7.0, -7.0], [(1, -7.0, -7.0, 2)]),
         ([None], []),
     ],
