@@ -1,6 +1,7 @@
 """What should have arrived and has not: forecast versions, meter values, prices, live feeds."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from quarterwatt.functions.timegrid import (
     floor_time,
     local_date,
     local_midnight,
+    micros,
+    micros_between,
     quarter_hours_in,
     whole_periods,
 )
@@ -24,6 +27,9 @@ from quarterwatt.operators.contracts import in_force_on
 from quarterwatt.sources.quarantine import is_usable
 from quarterwatt.storage.workspace import materialize
 
+# A daily run forecasts every quarter-hour that starts up to this long after its version.
+FULL_HORIZON = timedelta(hours=48)
+
 # 2^14 registers count distinct assets with a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
@@ -67,6 +73,22 @@ def version_gaps(checked_messages: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def version_horizons(points: DataFrame, horizon: timedelta = FULL_HORIZON) -> DataFrame:
+    """Per asset and day, how far its versions reach, and how many reach the full ``horizon``."""
+    reach = micros_between("version", "last_start")
+    return (
+        points.groupBy("asset_id", "version")
+        .agg(F.max("delivery_start").alias("last_start"))
+        .groupBy("asset_id", local_date("version").alias("local_date"))
+        .agg(
+            F.count("*").alias("versions"),
+            F.count_if(reach >= micros(horizon)).alias("full_versions"),
+            (F.max(reach) / micros(HOUR)).alias("longest_reach_hours"),
+            F.max("last_start").alias("last_start"),
+        )
+    )
+
+
 def production_coverage(metered: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per contracted metering point and day, how many meter values are missing, and the first.
 

@@ -38,7 +38,8 @@ def hold_out_last_day(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def fit(training: DataFrame, assets: DataFrame) -> DataFrame:
     """One row per asset with its ``yield_factor`` and its ``ceiling_kw``, if it has one.
 
-    An asset without usable training rows borrows the median factor of its technology.
+    An asset without usable training rows borrows the median factor of its technology, and gets no
+    ceiling, since nothing bears its stated capacity out.
     """
     known = assets.select("asset_id", "asset_type", "capacity_kw")
     plants = known.join(_yield_factors(training), "asset_id", "full")
@@ -46,7 +47,7 @@ def fit(training: DataFrame, assets: DataFrame) -> DataFrame:
         F.percentile_approx("own_factor", 0.5).alias("typical_factor")
     )
     capacity = F.col("capacity_kw")
-    is_ceiling = (capacity > 0) & (F.zeroifnull("peak_kw") <= capacity * _CAPACITY_TOLERANCE)
+    is_ceiling = (capacity > 0) & (F.col("peak_kw") <= capacity * _CAPACITY_TOLERANCE)
     return plants.join(technologies, "asset_type", "left").select(
         "asset_id",
         F.coalesce("own_factor", "typical_factor", F.lit(1.0)).alias("yield_factor"),

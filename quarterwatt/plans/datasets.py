@@ -18,6 +18,18 @@ from quarterwatt.operators.series import ASSET_QUARTER, side_by_side
 from quarterwatt.sources import forecast_feed, grid_operator, live_feed, regulator, trade_feed
 from quarterwatt.sources.tables import read_for_parsing, read_optional_table, read_table
 
+# The input tables that hold time series, each with the function that gives its rows a status.
+FEED_CHECKS = {
+    "live_messages": live_feed.check_live_messages,
+    "forecast_messages": forecast_feed.check_forecast_messages,
+    "final_production": grid_operator.check_meter_records,
+    "redispatch_flags": grid_operator.check_flag_records,
+    "compensation_prices": grid_operator.check_compensation_records,
+    "imbalance_prices": regulator.check_imbalance_records,
+    "private_trades": trade_feed.check_trades,
+    "public_trades": trade_feed.check_trades,
+}
+
 
 class Datasets:
     """Named DataFrames over the tables in ``input_dir``, each built on first use."""
@@ -34,10 +46,14 @@ class Datasets:
         """An input table as it is, or no rows if it is absent."""
         return read_optional_table(self.spark, self.input_dir, name)
 
+    def checked(self, name: str) -> DataFrame:
+        """One of the tables in ``FEED_CHECKS``, with a ``status`` on every row."""
+        return FEED_CHECKS[name](self._for_parsing(name))
+
     @cached_property
     def live_messages(self) -> DataFrame:
         """All live messages, checked."""
-        return live_feed.check_live_messages(self._for_parsing("live_messages"))
+        return self.checked("live_messages")
 
     @cached_property
     def live_asset_ids(self) -> DataFrame:
@@ -57,7 +73,7 @@ class Datasets:
     @cached_property
     def forecast_messages(self) -> DataFrame:
         """All forecast messages, checked."""
-        return forecast_feed.check_forecast_messages(self._for_parsing("forecast_messages"))
+        return self.checked("forecast_messages")
 
     @cached_property
     def forecast_points(self) -> DataFrame:
@@ -112,7 +128,7 @@ class Datasets:
     @cached_property
     def meter_records(self) -> DataFrame:
         """All records of the meter files, checked."""
-        return grid_operator.check_meter_records(self._for_parsing("final_production"))
+        return self.checked("final_production")
 
     @cached_property
     def meter_values(self) -> DataFrame:
@@ -122,7 +138,7 @@ class Datasets:
     @cached_property
     def flag_records(self) -> DataFrame:
         """All records of the redispatch flag files, checked."""
-        return grid_operator.check_flag_records(self.table("redispatch_flags"))
+        return self.checked("redispatch_flags")
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -132,7 +148,7 @@ class Datasets:
     @cached_property
     def compensation_records(self) -> DataFrame:
         """All records of the compensation price files, checked."""
-        return grid_operator.check_compensation_records(self.table("compensation_prices"))
+        return self.checked("compensation_prices")
 
     @cached_property
     def compensation_prices(self) -> DataFrame:
@@ -142,7 +158,7 @@ class Datasets:
     @cached_property
     def imbalance_records(self) -> DataFrame:
         """All records of the imbalance price files, checked."""
-        return regulator.check_imbalance_records(self.table("imbalance_prices"))
+        return self.checked("imbalance_prices")
 
     @cached_property
     def imbalance_prices(self) -> DataFrame:

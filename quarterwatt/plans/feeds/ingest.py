@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.frames import stack
 from quarterwatt.functions.timegrid import delivery_date
 from quarterwatt.plans.datasets import Datasets
-from quarterwatt.sources import forecast_feed, grid_operator, live_feed, regulator, trade_feed
+from quarterwatt.sources import grid_operator, regulator
+from quarterwatt.sources.forecast_feed import decode_points
+from quarterwatt.sources.live_feed import decode_readings
 from quarterwatt.sources.quarantine import is_usable, quarantine
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import refresh_partitions
@@ -20,17 +22,20 @@ from quarterwatt.storage.workspace import job_folder, run_together
 
 @dataclass(frozen=True)
 class _Feed:
-    """How an input table becomes a stored dataset, and the time column that dates its rows."""
+    """How the checked rows of an input table become a dataset, and the ``time`` that dates them.
+
+    Rows that are still ``in_arrival_order`` cover few dates per task, and are written unshuffled.
+    """
 
     source: str
     dataset: str
-    checked: Callable[[Datasets], DataFrame]
     decode: Callable[[DataFrame], DataFrame]
     time: str = "delivery_start"
+    in_arrival_order: bool = False
 
 
 def _readings(checked: DataFrame) -> DataFrame:
-    return live_feed.decode_readings(checked).drop("received_at")
+    return decode_readings(checked).drop("received_at")
 
 
 def _binding_values(checked: DataFrame) -> DataFrame:
@@ -38,55 +43,19 @@ def _binding_values(checked: DataFrame) -> DataFrame:
     return grid_operator.meter_table_values(merged)
 
 
-def _trade_feed(table: str) -> _Feed:
-    return _Feed(
-        table,
-        table,
-        lambda data: trade_feed.check_trades(data.table(table)),
-        lambda checked: checked.where(is_usable()).drop("status").distinct(),
-    )
+def _valid_trades(checked: DataFrame) -> DataFrame:
+    return checked.where(is_usable()).drop("status").distinct()
 
 
 _FEEDS = (
-    _Feed(
-        "live_messages",
-        "live_readings",
-        lambda data: data.live_messages,
-        _readings,
-        time="measured_at",
-    ),
-    _Feed(
-        "forecast_messages",
-        "forecast_points",
-        lambda data: data.forecast_messages,
-        forecast_feed.decode_points,
-    ),
-    _Feed(
-        "final_production",
-        "final_production_upsert",
-        lambda data: data.meter_records,
-        _binding_values,
-    ),
-    _Feed(
-        "redispatch_flags",
-        "redispatch_flag_series",
-        lambda data: data.flag_records,
-        grid_operator.flag_series,
-    ),
-    _Feed(
-        "compensation_prices",
-        "compensation_price_series",
-        lambda data: data.compensation_records,
-        grid_operator.compensation_series,
-    ),
-    _Feed(
-        "imbalance_prices",
-        "imbalance_price_series",
-        lambda data: data.imbalance_records,
-        regulator.imbalance_series,
-    ),
-    _trade_feed("private_trades"),
-    _trade_feed("public_trades"),
+    _Feed("live_messages", "live_readings", _readings, "measured_at", in_arrival_order=True),
+    _Feed("forecast_messages", "forecast_points", decode_points, in_arrival_order=True),
+    _Feed("final_production", "final_production_upsert", _binding_values),
+    _Feed("redispatch_flags", "redispatch_flag_series", grid_operator.flag_series),
+    _Feed("compensation_prices", "compensation_price_series", grid_operator.compensation_series),
+    _Feed("imbalance_prices", "imbalance_price_series", regulator.imbalance_series),
+    _Feed("private_trades", "private_trades", _valid_trades),
+    _Feed("public_trades", "public_trades", _valid_trades),
 )
 
 
@@ -98,8 +67,9 @@ def source_ingest_job(
 ) -> DataFrame:
     """Store all eight time series by delivery date, and return what each date now holds.
 
-    Dates are replaced as a whole, so a run can be repeated at any point without doubling rows.
-    With ``dates``, only those are replaced. Unusable input goes to the quarantine.
+    The tables and the ``quarantine`` of unusable input lie below ``<output_dir>/ingest``. Dates are
+    replaced as a whole, so a run can be repeated at any point without doubling rows. With
+    ``dates``, only those are replaced.
     """
     folder = job_folder(spark, output_dir, "ingest")
     data = Datasets(spark, input_dir)
@@ -116,10 +86,15 @@ def source_ingest_job(
 
 
 def _ingest(feed: _Feed, data: Datasets, folder: str, dates: Collection[date] | None) -> DataFrame:
-    checked = feed.checked(data)
+    checked = data.checked(feed.source)
     quarantine(checked, feed.source, folder)
-    rows = feed.decode(checked).select("*", delivery_date(feed.time))
-    stored = refresh_partitions(rows, paths.join(folder, feed.dataset), "delivery_date", dates)
+    stored = refresh_partitions(
+        feed.decode(checked).select("*", delivery_date(feed.time)),
+        paths.join(folder, feed.dataset),
+        "delivery_date",
+        only=dates,
+        gather=not feed.in_arrival_order,
+    )
     return stored.select(
         F.lit(feed.dataset).alias("dataset"), "delivery_date", F.col(feed.time).alias("time")
     )

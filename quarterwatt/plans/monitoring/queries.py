@@ -5,25 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.operators import coverage, estimates, measurements
-from quarterwatt.plans.datasets import Datasets
-from quarterwatt.sources import grid_operator, trade_feed
+from quarterwatt.plans.datasets import FEED_CHECKS, Datasets
+from quarterwatt.sources import grid_operator
 
 
 def feed_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many records of each time-series feed are usable, and why the others are not."""
     data = Datasets(spark, input_dir)
-    return coverage.status_shares(
-        {
-            "live_messages": data.live_messages,
-            "forecast_messages": data.forecast_messages,
-            "final_production": data.meter_records,
-            "redispatch_flags": data.flag_records,
-            "compensation_prices": data.compensation_records,
-            "imbalance_prices": data.imbalance_records,
-            "private_trades": trade_feed.check_trades(data.table("private_trades")),
-            "public_trades": trade_feed.check_trades(data.table("public_trades")),
-        }
-    )
+    return coverage.status_shares({table: data.checked(table) for table in FEED_CHECKS})
 
 
 def forecast_version_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -38,6 +27,13 @@ def forecast_version_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return coverage.version_gaps(data.forecast_messages, data.assets)
 
 
+def forecast_horizons(
+    spark: SparkSession, input_dir: str, horizon: timedelta = coverage.FULL_HORIZON
+) -> DataFrame:
+    """How far each asset's forecasts of a day look ahead, to see what can be sold in advance."""
+    return coverage.version_horizons(Datasets(spark, input_dir).forecast_points, horizon)
+
+
 def production_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """The binding meter values that are still missing, per contracted metering point and day."""
     data = Datasets(spark, input_dir)

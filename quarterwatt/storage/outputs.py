@@ -79,10 +79,13 @@ def write_partitioned(rows: DataFrame, folder: str, column: str) -> DataFrame:
     return read_partitions(rows.sparkSession, folder, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
-    """Replace the partitions that ``rows`` has rows for, and leave all others untouched."""
-    writer = _by_partition(rows, *columns).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite")
+def replace_partitions(rows: DataFrame, folder: str, *columns: str, gather: bool = True) -> None:
+    """Replace the partitions that ``rows`` has rows for, and leave all others untouched.
+
+    Without ``gather`` there is no shuffle, and every task writes a file per partition that it has.
+    """
+    writer = _by_partition(rows, *columns, gather=gather)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 
 def append_partitioned(rows: DataFrame, folder: str, column: str) -> None:
@@ -91,7 +94,7 @@ def append_partitioned(rows: DataFrame, folder: str, column: str) -> None:
 
 
 def refresh_partitions(
-    rows: DataFrame, folder: str, column: str, only: Collection | None = None
+    rows: DataFrame, folder: str, column: str, only: Collection | None = None, gather: bool = True
 ) -> DataFrame:
     """Bring the partitions listed in ``only`` in line with ``rows`` and return the whole table.
 
@@ -102,7 +105,7 @@ def refresh_partitions(
     listed = [paths.join(folder, f"{column}={value}") for value in only or ()]
     files_before = {partition: paths.children(spark, partition) for partition in listed}
     wanted = rows if only is None else rows.where(F.col(column).isin(list(only)))
-    replace_partitions(wanted, folder, column)
+    replace_partitions(wanted, folder, column, gather=gather)
     for partition, files in files_before.items():
         if files and files == paths.children(spark, partition):
             write_parquet(rows.drop(column).limit(0), partition)
@@ -139,6 +142,6 @@ def _parsed(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _by_partition(rows: DataFrame, *columns: str) -> DataFrameWriter:
+def _by_partition(rows: DataFrame, *columns: str, gather: bool = True) -> DataFrameWriter:
     # Rebalancing gathers a partition's rows into few files, yet splits a hot one over many tasks.
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    return (rows.hint("rebalance", *columns) if gather else rows).write.partitionBy(*columns)

@@ -7,7 +7,7 @@ from quarterwatt.operators import market
 from quarterwatt.sources import trade_feed
 from quarterwatt.sources.tables import SCHEMAS
 from quarterwatt.storage.merging import MergedTable
-from quarterwatt.storage.outputs import partitions_for, read_partitions, replace_partitions
+from quarterwatt.storage.outputs import read_partitions, replace_partitions
 from quarterwatt.streaming.base import StreamingJob
 
 # The ids of a batch up to this size are broadcast, so the ledger is scanned but never shuffled.
