@@ -109,7 +109,8 @@ def delivery_date(time: ColumnOrName = "delivery_start") -> Column:
 
 def local_midnight(day: ColumnOrName) -> Column:
     """The time at which a local date begins."""
-    return F.convert_timezone(F.lit(LOCAL_ZONE), F.lit("UTC"), as_column(day).cast("timestamp_ntz"))
+    on_the_clock = to_instant(as_column(day).cast("timestamp_ntz"))
+    return from_instant(F.to_utc_timestamp(on_the_clock, LOCAL_ZONE))
 
 
 def quarter_hours_in(day: ColumnOrName) -> Column:

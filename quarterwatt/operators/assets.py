@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.columns import differs, first_that_applies, is_filled
-from quarterwatt.functions.frames import newest_per_key, stack
+from quarterwatt.functions.columns import differs, first_that_applies, is_filled, only_if
+from quarterwatt.functions.frames import evaluate_once, newest_per_key
 from quarterwatt.functions.labels import billing_type, is_wind
 from quarterwatt.functions.numbers import megawatts, nan_to_null
 from quarterwatt.functions.timegrid import parse_time
@@ -41,9 +41,10 @@ def known_asset_ids(technical: DataFrame) -> DataFrame:
 
 def technical_records(technical: DataFrame) -> DataFrame:
     """Flatten the entries that name an asset, with ``snapshot_at`` taken from the file name."""
-    return technical.select(
+    dated = evaluate_once(technical.where(is_filled("asset_id")), snapshot_at=snapshot_time())
+    return dated.where(F.isnotnull("snapshot_at")).select(
         "asset_id",
-        snapshot_time().alias("snapshot_at"),
+        "snapshot_at",
         "asset_name",
         "asset_type",
         "asset_status",
@@ -58,7 +59,7 @@ def technical_records(technical: DataFrame) -> DataFrame:
         "technical_attributes.commissioning_date",
         F.col("asset_owner.name").alias("owner_name"),
         "line_no",
-    ).where(is_filled("asset_id") & F.isnotnull("snapshot_at"))
+    )
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -98,17 +99,15 @@ def snapshot_changes(records: DataFrame) -> DataFrame:
     Each listing counts as the new state at its own snapshot and as the old one at the next.
     """
     facts = F.struct("capacity_kw", "asset_status", "owner_name").alias("facts")
-    listing = F.struct("line_no", facts)
-    listings = records.join(_snapshot_calendar(records), "snapshot_at")
-    before = listings.where(F.isnotnull("next_snapshot_at")).select(
-        F.col("next_snapshot_at").alias("snapshot_at"), "asset_id", listing.alias("old")
-    )
-    after = listings.where("has_previous").select("snapshot_at", "asset_id", listing.alias("new"))
+    listing, is_old = F.struct("line_no", facts), F.col("is_old")
     kinds = {"added": F.isnull("old"), "removed": F.isnull("new")}
     return (
-        stack(before, after)
-        .groupBy("snapshot_at", "asset_id")
-        .agg(F.max("old")["facts"].alias("old"), F.max("new")["facts"].alias("new"))
+        records.join(_comparisons(records), "snapshot_at")
+        .groupBy(F.col("compared_at").alias("snapshot_at"), "asset_id")
+        .agg(
+            F.max(F.when(is_old, listing))["facts"].alias("old"),
+            F.max(F.when(~is_old, listing))["facts"].alias("new"),
+        )
         .where(differs("old", "new"))
         .select(
             "snapshot_at",
@@ -129,15 +128,18 @@ def _newest_stated(rate: str) -> Column:
     return F.max_by(rate, order_if_stated).alias(rate)
 
 
-def _snapshot_calendar(records: DataFrame) -> DataFrame:
-    """Each snapshot time with its successor: one row a day, however many assets there are."""
-    calendar = (
+def _comparisons(records: DataFrame) -> DataFrame:
+    """The one or two comparisons that each snapshot takes part in, however many assets it has."""
+    is_old = F.col("is_old")
+    neighbours = (
         records.agg(F.sort_array(F.collect_set("snapshot_at")).alias("times"))
-        .select("times", F.posexplode("times").alias("place", "snapshot_at"))
-        .select(
-            "snapshot_at",
-            F.get("times", F.col("place") + 1).alias("next_snapshot_at"),
-            (F.col("place") > 0).alias("has_previous"),
-        )
+        .select("times", F.posexplode("times").alias("place", "compared_at"))
+        .select("compared_at", F.get("times", F.col("place") - 1).alias("previous"))
+        .dropna()
+    )
+    sides = neighbours.withColumn("is_old", F.explode(F.lit([True, False]))).select(
+        only_if(is_old, "previous").otherwise(F.col("compared_at")).alias("snapshot_at"),
+        "compared_at",
+        is_old,
     )
-    return broadcast_if_small(calendar, "snapshot-calendar")
+    return broadcast_if_small(sides, "snapshot-comparisons")

@@ -14,7 +14,7 @@ from quarterwatt.functions.columns import (
     holds,
     is_filled,
 )
-from quarterwatt.functions.frames import newest_per_key
+from quarterwatt.functions.frames import evaluate_once, newest_per_key
 from quarterwatt.functions.numbers import KW_PER_MW, nan_to_null
 from quarterwatt.functions.timegrid import parse_time
 from quarterwatt.sources.tables import FILE_ORDER
@@ -63,9 +63,11 @@ def in_force_on(day: ColumnOrName) -> Column:
 
 def contract_records(snapshots: DataFrame) -> DataFrame:
     """The records that name a contract, with ``snapshot_at`` taken from the file name."""
-    return snapshots.select(
+    snapshot_time = parse_time("file_name", _SNAPSHOT_FILE, "$1-$2-$3 $4:$5:$6")
+    dated = evaluate_once(snapshots.where(is_filled("contract_id")), snapshot_at=snapshot_time)
+    return dated.where(F.isnotnull("snapshot_at")).select(
         "contract_id",
-        parse_time("file_name", _SNAPSHOT_FILE, "$1-$2-$3 $4:$5:$6").alias("snapshot_at"),
+        "snapshot_at",
         "asset_id",
         "metering_point_id",
         nan_to_null("capacity").alias("capacity"),
@@ -79,7 +81,7 @@ def contract_records(snapshots: DataFrame) -> DataFrame:
         nan_to_null("fee_percent").alias("fee_percent"),
         "email",
         "line_no",
-    ).where(is_filled("contract_id") & F.isnotnull("snapshot_at"))
+    )
 
 
 def newest_records(records: DataFrame) -> DataFrame:

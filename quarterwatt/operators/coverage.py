@@ -105,12 +105,14 @@ def production_coverage(metered: DataFrame, contracts: DataFrame) -> DataFrame:
     )
     starts = F.coalesce("starts", F.array())
     expected, present = quarter_hours_in("delivery_date"), F.size(starts).cast("bigint")
+    first_gap = F.array_min(F.array_except(day_grid("delivery_date"), starts))
+    midnight = local_midnight("delivery_date")
     return due.join(delivered, point_and_day, "left").select(
         *point_and_day,
         expected.alias("expected"),
         present.alias("present"),
         (expected - present).alias("missing"),
-        F.array_min(F.array_except(day_grid("delivery_date"), starts)).alias("first_missing"),
+        F.when(present == 0, midnight).when(present < expected, first_gap).alias("first_missing"),
     )
 
 

@@ -128,7 +128,8 @@ def profile_scaled_forecast(forecast: DataFrame, assets: DataFrame) -> DataFrame
     that are really missing ever become rows.
     """
     asset_type = F.when(is_solar("asset_id"), "solar").otherwise("wind").alias("asset_type")
-    plants = assets.where(F.col("capacity_kw") > 0).select("asset_id", asset_type, "capacity_kw")
+    sized = assets.where(F.col("capacity_kw") > 0)
+    plants = materialize(sized.select("asset_id", asset_type, "capacity_kw"), "plants")
     day = F.col("delivery_start").cast("date").alias("day")
     point = F.struct("delivery_start", at_least_zero("value_kw").alias("kw"))
     forecast_days = materialize(

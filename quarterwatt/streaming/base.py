@@ -24,9 +24,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch decoded while it is written to several places."""
+    """Decode a micro-batch once, and keep it while it is written to several places at a time."""
     batch.persist()
     try:
+        batch.count()
         yield batch
     finally:
         batch.unpersist()

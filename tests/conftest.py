@@ -19,6 +19,9 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
