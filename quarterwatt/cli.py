@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarterwatt.plans.batch_run import run_all_jobs
 from quarterwatt.plans.catalog import all_plans
 from quarterwatt.session import build_session
+from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import write_csv, write_json, write_parquet
 from quarterwatt.streaming.landing import FILES_PER_BATCH, STREAMS, open_stream
 
@@ -22,10 +23,11 @@ _WRITERS = {"parquet": write_parquet, "csv": write_csv, "json": write_json}
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if a job of a batch run failed."""
     options = vars(_parser().parse_args(arguments))
-    run, save, file_format = options.pop("run"), options.pop("save"), options.pop("format")
+    command, run = options.pop("command"), options.pop("run")
+    save, file_format = options.pop("save"), options.pop("format")
     result = run(build_session(), **options)
     if save:
-        result = _WRITERS[file_format](result, save)
+        result = _WRITERS[file_format](result, paths.join(save, command))
     result.show(truncate=False)
     has_failed = run is run_all_jobs and not result.where(F.col("status") == "failed").isEmpty()
     return int(has_failed)
@@ -39,7 +41,7 @@ def minutes(text: str) -> timedelta:
 def _parser() -> argparse.ArgumentParser:
     """One command per plan, with an option for each of its parameters other than the session."""
     parser = argparse.ArgumentParser(prog="quarterwatt", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, plan in (all_plans() | {"stream": _stream}).items():
         description = inspect.getdoc(plan).replace("``", "")
         summary = description.splitlines()[0]
@@ -47,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(plan).parameters.values()
         for parameter in parameters:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-        command.add_argument("--save", metavar="FOLDER", help="replace this folder by the result")
+        command.add_argument("--save", metavar="FOLDER", help=f"store the result in FOLDER/{name}")
         command.add_argument("--format", choices=_WRITERS, default="parquet", help="for --save")
         command.set_defaults(run=plan)
     return parser
@@ -63,15 +65,14 @@ def _option(parameter: inspect.Parameter) -> dict:
     is_list = typing.get_origin(kind) in (Collection, Sequence)
     if is_list:
         (kind,) = typing.get_args(kind)
-    is_required = parameter.default is parameter.empty
     return {
         "type": {date: date.fromisoformat, timedelta: minutes}.get(kind, kind),
         "metavar": {date: "YYYY-MM-DD", timedelta: "MINUTES"}.get(kind),
         "nargs": "+" if is_list else None,
         "choices": STREAMS if parameter.name == "stream" else None,
-        "required": is_required,
+        "required": parameter.default is parameter.empty,
         "default": parameter.default,
-        "help": None if is_required else "default: %(default)s",
+        "help": None if parameter.default in (parameter.empty, None) else "default: %(default)s",
     }
 
 

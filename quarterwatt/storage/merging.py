@@ -57,20 +57,26 @@ class MergedTable:
 
     def merge(self, rows: DataFrame, load_id: int | str) -> None:
         """Merge one load. Using a ``load_id`` again replaces what it contributed before."""
+        column = self.partitioning.column
         loads = paths.join(self.folder, "loads")
         load = paths.join(loads, f"load_id={load_id}")
+        is_first = not paths.exists(self.spark, loads)
         begun_before = paths.exists(self.spark, load)
         self._store(rows, load)
 
         touched = partitions_of(self.spark, load)
         if not touched:
             return
-        if begun_before or not set(touched) <= set(partitions_of(self.spark, self._current)):
+        present = partitions_of(self.spark, self._current)
+        if is_first and not present:
+            replace_partitions(self._read(load), self._current, column, gather=False)
+            return
+        if begun_before or not set(touched) <= set(present):
             values = [name.partition("=")[2] for name in touched]
-            parts = self._read(loads).where(F.col(self.partitioning.column).isin(values))
+            parts = self._read(loads).where(F.col(column).isin(values))
         else:
             parts = self._read(self._current, touched).unionByName(self._read(load))
-        self._store(parts.drop(self.partitioning.column), self._current)
+        self._store(parts.drop(column), self._current)
 
     def merge_all(self, loads: Iterable[DataFrame]) -> None:
         """Merge loads in turn under fresh ids, which suits a ``combine`` that ignores repeats."""

@@ -16,10 +16,14 @@ from quarterwatt.storage.merging import BY_DELIVERY_DATE, MergedTable, Partition
 from quarterwatt.storage.outputs import write_parquet
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """Follow a folder in which Parquet files with rows of an input table arrive."""
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
+    """Follow a folder in which Parquet files of an input table arrive, or read one such file."""
+    if paths.is_file(spark, path):
+        # Spark follows only folders and glob patterns, so the name becomes a pattern.
+        folder, _, name = path.rpartition("/")
+        path = paths.join(folder, "{" + name + "}")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 @contextmanager

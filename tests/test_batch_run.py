@@ -138,8 +138,10 @@ def test_unreadable_stored_kw_cells_become_zero(spark, tmp_path, plant):
 def test_the_command_line_passes_parameters_and_saves_the_result(spark, tmp_path, sample_dir):
     saving = ["--save", str(tmp_path), "--format", "csv"]
     arguments = ["--input-dir", sample_dir, "--bins", "3", *saving]
+    (tmp_path / "unrelated.txt").touch()
     assert cli.main(["trade_price_histogram", *arguments]) == 0
-    assert spark.read.csv(str(tmp_path), header=True).count() == 3
+    assert spark.read.csv(f"{tmp_path}/trade_price_histogram", header=True).count() == 3
+    assert (tmp_path / "unrelated.txt").exists()
 
 
 def test_an_application_removes_its_intermediate_tables_and_nothing_else(tmp_path, plant):
@@ -147,7 +149,7 @@ def test_an_application_removes_its_intermediate_tables_and_nothing_else(tmp_pat
     foreign = shared / "quarterwatt" / "of-another-run"
     foreign.mkdir(parents=True)
     submit = f"--master local[2] --conf spark.checkpoint.dir={shared} pyspark-shell"
-    command = ["measured_aligned_to_day", "--input-dir", plant, "--save", f"{tmp_path}/saved"]
+    command = ["measured_aligned_to_day", "--input-dir", plant, "--save", str(tmp_path)]
     # Reading the output to its end also waits for the JVM, which exits after Python.
     subprocess.run(
         [sys.executable, "-m", "quarterwatt", *command],
@@ -158,4 +160,4 @@ def test_an_application_removes_its_intermediate_tables_and_nothing_else(tmp_pat
         timeout=300,
     )
     assert list(foreign.parent.iterdir()) == [foreign]
-    assert (tmp_path / "saved/_SUCCESS").exists()
+    assert (tmp_path / "measured_aligned_to_day/_SUCCESS").exists()

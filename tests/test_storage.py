@@ -50,6 +50,11 @@ def test_a_repeated_load_counts_once(spark, table):
     assert_rows(table.read(), [("a", 1, MONDAY), ("a", 15, TUESDAY)])
 
 
+def test_a_repeated_first_load_counts_once(spark, table):
+    table.merge(frame(spark, COUNTS, [("a", 1, MONDAY), ("a", 10, TUESDAY)]), 0)
+    assert_rows(table.read(), [("a", 1, MONDAY), ("a", 10, TUESDAY)])
+
+
 def test_a_load_that_stopped_between_two_dates_can_be_repeated(spark, table, monkeypatch):
     def stop_after_monday(rows, folder, column):
         if folder.endswith("current"):

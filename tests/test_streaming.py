@@ -170,3 +170,12 @@ def test_a_replay_is_dropped_whatever_the_batch_size(spark, tmp_path, monkeypatc
     for batch in ([old, old], [new, old]):
         add_file(tmp_path / "in", "public_trades", batch)
     assert_rows(catch_up(spark, "trade_ledger", tmp_path), [old, new])
+
+
+def test_a_table_that_is_a_single_file_is_read_once(spark, tmp_path):
+    add_file(tmp_path / "staged", "public_trades", [trade(1)])
+    (file,) = (tmp_path / "staged/public_trades.parquet").iterdir()
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/public_trades.parquet").write_bytes(file.read_bytes())
+    for _ in range(2):
+        assert_rows(catch_up(spark, "market_prices", tmp_path), [(NOON, 10.0, 1.0, 1, at(-60))])
