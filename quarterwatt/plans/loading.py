@@ -11,7 +11,7 @@ LOADS = 2
 
 
 def in_loads(records: DataFrame, issued_on: Column, loads: int = LOADS) -> list[DataFrame]:
-    """Cut records into at most ``loads`` spans of issue dates, which hold every record once.
+    """Cut dated records into at most ``loads`` spans of issue dates, which hold each record once.
 
     Files of one span mostly cover the same few delivery dates, so a load rewrites few partitions.
     """
