@@ -58,7 +58,11 @@ def text_or_empty(column: str | Column) -> Column:
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of about ``limit`` bytes or elements; a row stays whole."""
+    """Cut texts or lists into runs of about ``limit`` bytes or elements; a row stays whole.
+
+    Structs are measured by their first field.
+    """
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     is_list = pa.types.is_nested(values.type)
     sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
     starts = prefix_sums(sizes.fill_null(0).to_numpy() + 1)[:-1]
