@@ -3,9 +3,58 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterwatt.llm import language_id, pieces, token_files
+from quarterwatt.llm import (
+    decontamination,
+    kd_search,
+    kneser_ney,
+    language_id,
+    line_dedup,
+    pieces,
+    simhash,
+    token_files,
+    toxicity,
+)
 from quarterwatt.llm.tables import read_table
 
+# What ``largest_inner_products`` returns, by brute force in DuckDB.
+LARGEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER best)::INTEGER AS rank, vec_id, score
+FROM scores
+WINDOW best AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 20
+"""
+
+
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The probability of every document under a trigram model of four fifths of them."""
+    docs = read_table(spark, input_dir, "documents").withColumn("held_out", _in_fold(1, of=5))
+    model = kneser_ney.train_ngram_model(docs.where(~F.col("held_out")))
+    return kneser_ney.score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every document, whether benchmark items have leaked into it, and where."""
+    docs, benchmark = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).select("doc_id", "contaminated", "leaks")
+
 
 def sentence_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, compared with the original library and decoded."""
@@ -21,11 +70,43 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "languages")
 
 
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document is toxic, by a chain that first judges whether it is of low quality."""
+    docs, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))
+    labels = labels.withColumn("low_quality", 1 - F.col("quality"))
+    chain = toxicity.train_chain(docs, labels, ["low_quality", "toxic"])
+    return toxicity.score_categories(docs, chain).select(
+        "doc_id",
+        (F.col("toxic_probability") >= 0.5).alias("toxic"),
+        "toxic_probability",
+        "low_quality_probability",
+    )
+
+
+def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal, and the smallest id among its near copies."""
+    groups = simhash.near_duplicate_groups(read_table(spark, input_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def stored_token_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write all documents as token files, and list each with its place and checksum in them."""
     folder = token_files.write_token_files(read_table(spark, input_dir, "documents"))
     return token_files.stored_documents(spark, folder)
 
 
+def largest_inner_products(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others with the highest score."""
+    embeddings = read_table(spark, input_dir, "embeddings")
+    vectors = embeddings.select("vec_id", kd_search.quantized("embedding", 64).alias("vector"))
+    return kd_search.top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier line."""
+    shortened = line_dedup.deduplicate_lines(read_table(spark, input_dir, "documents"))
+    return shortened.select("doc_id", "text", "n_lines", "removed_lines")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
