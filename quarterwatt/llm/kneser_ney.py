@@ -160,6 +160,13 @@ def score_texts(docs: DataFrame, model: NgramModel, column: str = "text") -> Dat
     return with_computed_columns(docs, source, _SCORES, _scores, replace(model), _SCORING_SLICE_BYTES)
 
 
+def token_probabilities(model: NgramModel, texts: list[str]) -> list[np.ndarray]:
+    """The probability of each token of a few texts, to see in this process what a score rests on."""
+    hashes, lengths = _tokens(pa.array(texts))
+    probabilities, _ = model.probabilities(hashes, lengths)
+    return np.split(probabilities, np.cumsum(lengths)[:-1])
+
+
 def modified_discounts(counts_of_counts: list[int]) -> list[float]:
     """The discounts for counts of 1, 2 and more, from how many grams have the counts 1 to 4."""
     n = dict(enumerate(counts_of_counts, 1))
