@@ -97,10 +97,11 @@ def production_coverage(metered: DataFrame, contracts: DataFrame) -> DataFrame:
     point_and_day = ["metering_point_id", "delivery_date"]
     by_day = metered.groupBy("metering_point_id", delivery_date())
     delivered = materialize(by_day.agg(F.collect_set("delivery_start").alias("starts")), "metered")
+    days_in_force = F.explode(F.filter("days", lambda day: in_force_on(day)))
     due = (
-        _on_every_day(contracts.where(is_filled("metering_point_id")), delivered, "delivery_date")
-        .where(in_force_on("delivery_date"))
-        .select(*point_and_day)
+        contracts.where(is_filled("metering_point_id"))
+        .withColumn("days", delivered.agg(F.collect_set("delivery_date")).scalar())
+        .select("metering_point_id", days_in_force.alias("delivery_date"))
         .distinct()
     )
     starts = F.coalesce("starts", F.array())

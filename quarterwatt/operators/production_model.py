@@ -13,6 +13,7 @@ from quarterwatt.functions.columns import only_if
 from quarterwatt.functions.numbers import is_finite, root_mean_square, sums
 from quarterwatt.functions.timegrid import local_date, local_midnight
 from quarterwatt.operators.series import ASSET_QUARTER, join_series
+from quarterwatt.storage.workspace import broadcast_if_small, materialize
 
 # Ratios of meter value to forecast are pooled in bins of this width before they are ranked.
 _RATIO_BIN = 0.001
@@ -42,10 +43,9 @@ def fit(training: DataFrame, assets: DataFrame) -> DataFrame:
     ceiling, since nothing bears its stated capacity out.
     """
     known = assets.select("asset_id", "asset_type", "capacity_kw")
-    plants = known.join(_yield_factors(training), "asset_id", "full")
-    technologies = plants.groupBy("asset_type").agg(
-        F.percentile_approx("own_factor", 0.5).alias("typical_factor")
-    )
+    plants = materialize(known.join(_yield_factors(training), "asset_id", "full"), "plants")
+    typical = F.percentile_approx("own_factor", 0.5).alias("typical_factor")
+    technologies = broadcast_if_small(plants.groupBy("asset_type").agg(typical), "technologies")
     capacity = F.col("capacity_kw")
     is_ceiling = (capacity > 0) & (F.col("peak_kw") <= capacity * _CAPACITY_TOLERANCE)
     return plants.join(technologies, "asset_type", "left").select(

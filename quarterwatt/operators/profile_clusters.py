@@ -11,7 +11,7 @@ from quarterwatt.functions.timegrid import local_hour
 CLUSTERS = 4
 HOURS = 24
 
-_MAX_ITERATIONS = 500
+_FIRST_ITERATIONS = 500
 _MAX_ATTEMPTS = 8
 
 
@@ -35,24 +35,26 @@ def load_profiles(measured: DataFrame, assets: DataFrame) -> DataFrame:
 def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add a ``cluster`` to stored profiles, by k-means that runs until nothing moves any more.
 
-    With no more distinct profiles than clusters, each is a cluster. A start that leaves a cluster
-    empty is given up for a more thorough one.
+    With no more distinct profiles than clusters, each is a cluster. A run that leaves a cluster
+    empty, or is still moving at its last iteration, is given up for a longer and more thorough one.
     """
     if profiles.select("profile").distinct().count() <= clusters:
         return profiles.withColumn("cluster", F.col("profile"))
     features = profiles.withColumn("features", array_to_vector(F.col("profile")))
     for attempt in range(_MAX_ATTEMPTS):
+        iterations = _FIRST_ITERATIONS * 2**attempt
         model = KMeans(
             predictionCol="cluster",
             k=clusters,
             initSteps=2 + attempt,
             tol=0.0,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=iterations,
             seed=attempt,
         ).fit(features)
-        if all(model.summary.clusterSizes) and len(model.clusterCenters()) == clusters:
+        is_full = all(model.summary.clusterSizes) and len(model.clusterCenters()) == clusters
+        if is_full and model.summary.numIter < iterations:
             return model.transform(features).drop("features")
-    raise RuntimeError(f"k-means found no {clusters} non-empty clusters")
+    raise RuntimeError(f"k-means did not settle on {clusters} non-empty clusters")
 
 
 def cluster_means(members: DataFrame) -> DataFrame:

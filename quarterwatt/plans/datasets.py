@@ -16,7 +16,7 @@ from quarterwatt.operators import (
 )
 from quarterwatt.operators.series import ASSET_QUARTER, side_by_side
 from quarterwatt.sources import forecast_feed, grid_operator, live_feed, regulator, trade_feed
-from quarterwatt.sources.tables import read_for_parsing, read_optional_table, read_table
+from quarterwatt.sources.tables import read_optional_table, read_table
 
 # The input tables that hold time series, each with the function that gives its rows a status.
 FEED_CHECKS = {
@@ -48,7 +48,7 @@ class Datasets:
 
     def checked(self, name: str) -> DataFrame:
         """One of the tables in ``FEED_CHECKS``, with a ``status`` on every row."""
-        return FEED_CHECKS[name](self._for_parsing(name))
+        return FEED_CHECKS[name](self.table(name))
 
     @cached_property
     def live_messages(self) -> DataFrame:
@@ -58,7 +58,7 @@ class Datasets:
     @cached_property
     def live_asset_ids(self) -> DataFrame:
         """Every id that the live feed names."""
-        return live_feed.named_asset_ids(self._for_parsing("live_messages"))
+        return live_feed.named_asset_ids(self.table("live_messages"))
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -221,6 +221,3 @@ class Datasets:
             self.measured.drop("asset_type"),
             self.by_asset(stack(*grid_series)).repartition(*ASSET_QUARTER),
         )
-
-    def _for_parsing(self, name: str) -> DataFrame:
-        return read_for_parsing(self.spark, self.input_dir, name)

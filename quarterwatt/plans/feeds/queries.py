@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.sources import live_feed
-from quarterwatt.sources.tables import read_for_parsing
+from quarterwatt.sources.tables import read_table
 
 
 def live_asset_ids(
     spark: SparkSession, input_dir: str, id_fields: Sequence[str] = live_feed.ID_FIELDS
 ) -> DataFrame:
     """The assets that the live feed names in any of the key's ``id_fields``, in ascending order."""
-    messages = read_for_parsing(spark, input_dir, "live_messages")
+    messages = read_table(spark, input_dir, "live_messages")
     return live_feed.named_asset_ids(messages, id_fields).orderBy("asset_id")
 
 

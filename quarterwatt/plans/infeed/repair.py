@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.sources.tables import read_for_parsing
+from quarterwatt.sources.tables import read_table
 from quarterwatt.storage import paths
 from quarterwatt.storage.merging import by_delivery
 from quarterwatt.storage.workspace import job_folder
@@ -19,6 +19,6 @@ def late_measurement_repair(
     """
     means = QuarterHourMeans(spark, job_folder(spark, output_dir, "measured"), by_delivery(hourly))
     if not paths.exists(spark, means.path("checkpoint")):
-        messages = read_for_parsing(spark, input_dir, "live_messages")
+        messages = read_table(spark, input_dir, "live_messages")
         means.apply_batch(means.decode(messages), batch_id=0)
     return means.repair()

@@ -1,7 +1,5 @@
 """The twelve input tables, each stored as ``<name>.parquet`` in one input folder."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,12 +44,6 @@ SCHEMAS = {
 # Among the records of delivered files, the greatest by these columns is the newest.
 FILE_ORDER = ("file_name", "line_no")
 
-_COSTLY_TO_PARSE = ("live_messages", "forecast_messages", "final_production")
-
-# By default Spark cuts no file into pieces smaller than this, though far less text is worth a task.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_WORTH_A_TASK_BYTES = 128 * 1024
-
 
 def column_names(name: str) -> list[str]:
     """The columns of an input table."""
@@ -73,19 +65,3 @@ def read_optional_table(spark: SparkSession, input_dir: str, name: str) -> DataF
     if paths.exists(spark, table_path(input_dir, name)):
         return read_table(spark, input_dir, name)
     return no_rows(spark, SCHEMAS[name])
-
-
-def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a table so that all cores share the parsing of its JSON or other text.
-
-    Text compresses so well that a table too small to be split still holds much work. Only such a
-    table is spread out first; a large one is parsed where it is read.
-    """
-    rows = read_table(spark, input_dir, name)
-    if name not in _COSTLY_TO_PARSE:
-        return rows
-    size = paths.size_in_bytes(spark, table_path(input_dir, name))
-    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    splits = math.ceil(size / _SMALLEST_SPLIT_BYTES)
-    record_id = rows.columns[:2]
-    return rows.repartition(tasks, *record_id) if tasks > 2 * splits else rows
