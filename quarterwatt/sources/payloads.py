@@ -1,6 +1,7 @@
 """Strict parsing of JSON messages that hold a ``key`` of texts and ``values`` of number arrays."""
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ _STRICT_JSON = {
 
 # How a number, list, object or boolean begins once ``from_json`` has turned it into text.
 _LIKE_ANOTHER_TYPE = r'\A(?:[-\d"\[{]|true|false)'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "s"
+
+# A name that no sender can know.
+_SECRET = f"seal_{secrets.token_hex(8)}"
 
 
 def parse_messages(
@@ -30,14 +36,15 @@ def parse_messages(
     """
     key = ", ".join(f"{field} string" for field in key_fields)
     values = ", values array<array<double>>" if arrays else ""
-    parsed = evaluate_once(messages, envelope=_enveloped(f"struct<key struct<{key}>{values}>"))
+    body_type = f"struct<key struct<{key}>{values}, {_SECRET} boolean>"
+    parsed = evaluate_once(messages, envelope=_enveloped(body_type, f'{{"{_SECRET}":true}}'))
 
     envelope = F.col("envelope")
-    body = F.get(envelope["bodies"], 0)
+    body = F.get(envelope[_SECRET], 0)
     columns = {field: body["key"][field] for field in key_fields}
     is_mistyped = {field: _only_reads_as_text(text, field) for field, text in columns.items()}
     columns["mistyped_field"] = first_that_applies(is_mistyped)
-    columns["is_readable"] = _is_intact(envelope) & body.isNotNull()
+    columns["is_readable"] = _is_intact(envelope, lambda seal: seal[_SECRET]) & body.isNotNull()
     if arrays:
         columns["array_count"] = F.zeroifnull(F.array_size(body["values"]))
         columns |= {name: F.get(body["values"], place) for place, name in enumerate(arrays)}
@@ -45,13 +52,19 @@ def parse_messages(
 
 
 def split_lists(messages: DataFrame) -> DataFrame:
-    """The payloads alone, with each JSON list replaced by one row per element."""
-    envelope = _enveloped("array<variant>")
-    is_list = F.col("payload").rlike(r"\A\s*\[") & _is_intact(envelope)
-    elements = F.when(is_list, F.get(envelope["bodies"], 0))
-    return messages.select("payload", F.explode_outer(elements).alias("element")).select(
-        F.coalesce(F.to_json("element"), "payload").alias("payload")
+    """The payloads alone, with each JSON list replaced by one row per object in it."""
+    envelope, marked = (
+        _enveloped("array<string>", f'["{_SECRET}"]', payload)
+        for payload in (F.col("payload"), _with_marked_strings())
+    )
+    is_intact = _is_intact(envelope, lambda seal: F.get(seal, 0) == _SECRET)
+    objects = F.zip_with(
+        F.get(envelope[_SECRET], 0),
+        F.get(marked[_SECRET], 0),
+        lambda text, marked_text: F.when(marked_text.startswith("{"), text),
     )
+    elements = F.when(F.col("payload").rlike(r"\A\s*\[") & is_intact, objects)
+    return messages.select(F.explode(F.coalesce(elements, F.array("payload"))).alias("payload"))
 
 
 def is_well_formed() -> Column:
@@ -69,20 +82,31 @@ def length(array: str) -> Column:
     return F.zeroifnull(F.array_size(array))
 
 
-def _enveloped(body_type: str) -> Column:
+def _enveloped(body_type: str, seal: str, payload: Column | None = None) -> Column:
     """Parse the payload inside an envelope that shows whether it was exactly one such value.
 
     ``from_json`` ignores whatever follows the first value and keeps the readable part of a mistyped
-    one. The envelope's closing field is reached only if the payload ends where it should.
+    one. The payload is therefore the first element of a list whose second is ``seal``. A payload
+    that ends the list itself can neither supply the seal nor open a list of that name again.
     """
-    text = F.concat(F.lit('{"bodies":['), F.col("payload"), F.lit('],"sealed":true}'))
-    schema = f"bodies array<{body_type}>, sealed boolean, corrupt string"
-    return F.from_json(text, schema, _STRICT_JSON)
+    payload = F.col("payload") if payload is None else payload
+    text = F.concat(F.lit(f'{{"{_SECRET}":['), payload, F.lit(f",{seal}]}}"))
+    return F.from_json(text, f"{_SECRET} array<{body_type}>, corrupt string", _STRICT_JSON)
+
 
+def _is_intact(envelope: Column, is_seal: Callable[[Column], Column]) -> Column:
+    bodies = envelope[_SECRET]
+    is_sealed = (F.array_size(bodies) == 2) & is_seal(F.get(bodies, 1))
+    return holds(is_sealed & envelope["corrupt"].isNull())
 
-def _is_intact(envelope: Column) -> Column:
-    is_single = F.array_size(envelope["bodies"]) == 1
-    return holds(envelope["sealed"] & envelope["corrupt"].isNull() & is_single)
+
+def _with_marked_strings() -> Column:
+    """The payload with a mark at the start of every string, field names included.
+
+    ``from_json`` turns a value of any type into text if asked to. Only a string's text then starts
+    with the mark, and repeated field names are resolved just as in the payload itself.
+    """
+    return F.regexp_replace("payload", _JSON_STRING, f'"{_MARK}$1"')
 
 
 def _only_reads_as_text(text: Column, field: str) -> Column:
@@ -90,5 +114,6 @@ def _only_reads_as_text(text: Column, field: str) -> Column:
 
     Finding its true type doubles the cost of parsing, so only doubtful texts are looked up.
     """
-    typed = F.try_variant_get(F.try_parse_json("payload"), f"$.key.{field}", "variant")
-    return F.when(text.rlike(_LIKE_ANOTHER_TYPE), F.schema_of_variant(typed) != "STRING")
+    key, field = _MARK + "key", _MARK + field
+    marked = F.from_json(_with_marked_strings(), f"{key} struct<{field} string>")[key][field]
+    return F.when(text.rlike(_LIKE_ANOTHER_TYPE), ~holds(marked.startswith(_MARK)))
