@@ -74,6 +74,16 @@ def redispatch_quantities() -> dict[str, Column]:
     }
 
 
+def provisional_quantities() -> dict[str, Column]:
+    """The sums that say how much of an invoice still lacks binding meter values."""
+    is_provisional = F.col("data_source") != "final"
+    return {
+        "billed_quarter_hours": F.count("*"),
+        "provisional_quarter_hours": F.count_if(is_provisional),
+        "provisional_mwh": total(quarter_hour_mwh("best_kw"), where=is_provisional),
+    }
+
+
 def contract_months(
     priced: DataFrame, contracts: DataFrame, quantities: Mapping[str, Column], *by: str
 ) -> DataFrame:
@@ -82,16 +92,8 @@ def contract_months(
     Contracts begin and end on whole local days, so quarter-hours are summed per asset and day
     before they meet the contracts. Overlapping contracts each get the day.
     """
-    days = priced.groupBy(*by, "asset_id", delivery_date()).agg(
-        *(quantity.alias(name) for name, quantity in quantities.items())
-    )
-    return (
-        days.join(contracts, "asset_id")
-        .where(in_force_on("delivery_date"))
-        .withColumn("invoice_month", F.trunc("delivery_date", "month"))
-        .groupBy(*by, *INVOICE_KEY, *_TERMS)
-        .agg(*sums(*quantities))
-    )
+    days = _contract_days(priced, contracts, quantities, *by)
+    return days.groupBy(*by, *INVOICE_KEY, *_TERMS, "email").agg(*sums(*quantities))
 
 
 def infeed_payout(months: DataFrame) -> DataFrame:
@@ -144,12 +146,25 @@ def uncompensated_quarters(turned_off: DataFrame) -> DataFrame:
     )
 
 
-def grid_operator_claims(payouts: DataFrame) -> DataFrame:
-    """Per month, the compensation paid to owners, which the grid operator is to refund."""
-    return payouts.groupBy("invoice_month").agg(
-        F.count("*").alias("contracts"),
-        *sums("redispatched_mwh", "unpriced_mwh"),
-        F.sum("payout_eur").alias("claim_eur"),
+def grid_operator_claims(turned_off: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per month, the compensation that the grid operator is to refund for contracted assets.
+
+    Lost energy is claimed once, however many contracts cover it. ``paid_out_eur`` is what the
+    owners get, which is more where contracts overlap.
+    """
+    lost = ("redispatched_mwh", "uncompensated_mwh", "compensation_eur")
+    return (
+        _contract_days(turned_off, contracts, redispatch_quantities())
+        .groupBy("invoice_month", "asset_id", "delivery_date")
+        .agg(*(F.max(name).alias(name) for name in lost), F.sum("compensation_eur").alias("paid"))
+        .groupBy("invoice_month")
+        .agg(
+            F.count_distinct("asset_id").alias("assets"),
+            *sums("redispatched_mwh"),
+            F.sum("uncompensated_mwh").alias("unpriced_mwh"),
+            F.sum("compensation_eur").alias("claim_eur"),
+            F.sum("paid").alias("paid_out_eur"),
+        )
     )
 
 
@@ -186,6 +201,23 @@ def invoice_entries(months: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
     )
 
 
+def invoice_list(months: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per invoice: its addressee, its totals, and how much of it is still provisional."""
+    return months.join(entries.where(F.col("entry") == "total"), list(INVOICE_KEY)).select(
+        *INVOICE_KEY,
+        "asset_id",
+        "email",
+        F.col("billed_quarter_hours").alias("quarter_hours"),
+        "provisional_quarter_hours",
+        "production_mwh",
+        "provisional_mwh",
+        "net_eur",
+        "vat_eur",
+        "gross_eur",
+        "complete",
+    )
+
+
 def incomplete_entries(entries: DataFrame) -> DataFrame:
     """One row per invoice entry and reason that keeps the invoice from being final."""
     incomplete = entries.where(~F.col("complete") & (F.col("entry") != "total"))
@@ -204,32 +236,34 @@ def first_and_current_estimates(sources: DataFrame) -> DataFrame:
     return best_estimates(both_states.withColumn("final_kw", meter_value), "is_first")
 
 
-def corrections(months_by_state: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
-    """Per invoice, its first and current total, and the correction if they differ."""
+def first_and_current_totals(months_by_state: DataFrame) -> DataFrame:
+    """Per invoice, its net total at month end (0 if it did not exist then) and as known now."""
     is_first, net = F.col("is_first"), _net_total(_payout(), _fee())
     first_if_issued = F.when(F.bool_or(is_first), F.max(F.when(is_first, net))).otherwise(0.0)
-    totals = months_by_state.groupBy(*INVOICE_KEY).agg(
+    return months_by_state.groupBy(*INVOICE_KEY).agg(
         first_if_issued.alias("first_net_eur"),
         F.max(F.when(~is_first, net)).alias("current_net_eur"),
     )
 
+
+def corrections(totals: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
+    """Add the version that is due, and the correction if the first and current totals differ."""
     first, current, gross = F.col("first_net_eur"), F.col("current_net_eur"), 1 + vat_rate
     is_due = F.abs(current - first) > SMALLEST_CORRECTION_EUR
     correction = F.when(is_due, gross * current - gross * first).otherwise(0.0)
     return totals.select(
-        "*",
+        *INVOICE_KEY,
+        first,
+        current,
         F.when(is_due, 2).otherwise(1).alias("latest_version"),
         correction.alias("correction_gross_eur"),
     )
 
 
-def invoice_versions(corrected: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
-    """One row per invoice and version that is due, with that version's amounts."""
-    net = only_if(F.col("version") == 1, "first_net_eur").otherwise(F.col("current_net_eur"))
-    versions = corrected.withColumn("version", F.explode(F.sequence(F.lit(1), "latest_version")))
-    return versions.select(
-        *INVOICE_KEY, "version", net.alias("net_eur"), (net * (1 + vat_rate)).alias("gross_eur")
-    )
+def invoice_version(totals: DataFrame, net: str, vat_rate: float = VAT_RATE) -> DataFrame:
+    """The amounts of one version of each invoice, from the column that holds its net total."""
+    gross = F.col(net) * (1 + vat_rate)
+    return totals.select(*INVOICE_KEY, F.col(net).alias("net_eur"), gross.alias("gross_eur"))
 
 
 def portfolio_margin(pnl: DataFrame, months: DataFrame, imbalance_costs: DataFrame) -> DataFrame:
@@ -261,6 +295,19 @@ def portfolio_margin(pnl: DataFrame, months: DataFrame, imbalance_costs: DataFra
     )
 
 
+def _contract_days(
+    priced: DataFrame, contracts: DataFrame, quantities: Mapping[str, Column], *by: str
+) -> DataFrame:
+    days = priced.groupBy(*by, "asset_id", delivery_date()).agg(
+        *(quantity.alias(name) for name, quantity in quantities.items())
+    )
+    return (
+        days.join(contracts, "asset_id")
+        .where(in_force_on("delivery_date"))
+        .withColumn("invoice_month", F.trunc("delivery_date", "month"))
+    )
+
+
 def _payout() -> _Charge:
     model = F.col("price_model")
     at_market = model == MARKET_PRICE

@@ -1,5 +1,6 @@
 """One invoice per asset at flat rates, from the best-of-infeed series."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -40,27 +41,30 @@ def flat_rate_invoices(
     invoice_date: date,
     hours_per_row: float = HOURS_PER_ROW,
     vat_rate: float = VAT_RATE,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Payout less fees plus redispatch compensation, with VAT, for every asset.
 
     An event is compensated on the forecast of its quarter-hour. One that lacks a price or an infeed
     row is counted in ``unmatched_events``, and the invoice is issued without it. Figures are
-    rounded last.
+    rounded last. With ``by``, columns that all three inputs have, each of their values is billed
+    on its own.
     """
+    key = ["asset_id", *by]
     event_price = nan_to_null("compensation_price")
     claims = events.groupBy(*ASSET_QUARTER).agg(
         F.sum(event_price).alias("price_sum"), F.count(event_price).alias("priced_events")
     )
     produced = (
         infeed.join(claims, list(ASSET_QUARTER), "left")
-        .groupBy("asset_id")
+        .groupBy(*key)
         .agg(
             F.sum("best_of_infeed_kw").alias("kw"),
             F.sum(F.col("forecast_kw") * F.col("price_sum")).alias("lost_kw_at_price"),
             F.sum("priced_events").alias("matched_events"),
         )
     )
-    event_counts = events.groupBy("asset_id").agg(F.count("*").alias("events"))
+    event_counts = events.groupBy(*key).agg(F.count("*").alias("events"))
 
     production = megawatts(F.zeroifnull("kw") * hours_per_row)
     compensation = megawatts(F.zeroifnull("lost_kw_at_price") * hours_per_row)
@@ -77,11 +81,11 @@ def flat_rate_invoices(
         "total_gross": net + vat,
     }
     return (
-        assets.join(produced, "asset_id", "left")
-        .join(event_counts, "asset_id", "left")
+        assets.join(produced, key, "left")
+        .join(event_counts, key, "left")
         .withColumns(figures)
         .select(
-            "asset_id",
+            *key,
             F.lit(invoice_date).alias("invoice_date"),
             *(round_half_even(name, 2).alias(name) for name in figures),
             (F.zeroifnull("events") - F.zeroifnull("matched_events")).alias("unmatched_events"),

@@ -29,9 +29,9 @@ def imbalance_costs(volumes: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def asset_totals(costs: DataFrame) -> DataFrame:
+def asset_totals(costs: DataFrame, *by: str) -> DataFrame:
     """Each asset's volumes and cost, and how much of that is estimated or still unpriced."""
-    return costs.groupBy("asset_id").agg(
+    return costs.groupBy("asset_id", *by).agg(
         F.count("*").alias("quarter_hours"),
         *_short_and_long(),
         F.sum("cost_eur").alias("cost_eur"),
@@ -40,13 +40,13 @@ def asset_totals(costs: DataFrame) -> DataFrame:
     )
 
 
-def with_portfolio_row(totals: DataFrame) -> DataFrame:
+def with_portfolio_row(totals: DataFrame, *by: str) -> DataFrame:
     """The asset totals and their sum, in which assets do not offset each other."""
-    portfolio = totals.agg(
+    portfolio = totals.groupBy(*by).agg(
         F.lit("portfolio").alias("scope"),
         F.lit("ALL").alias("asset_id"),
         F.sum("cost_eur").alias("cost_eur"),
-        *(total(name).alias(name) for name in totals.drop("asset_id", "cost_eur").columns),
+        *(total(name).alias(name) for name in totals.drop("asset_id", "cost_eur", *by).columns),
     )
     return totals.select(F.lit("asset").alias("scope"), "*").unionByName(portfolio)
 

@@ -10,23 +10,29 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.columns import only_if
 from quarterwatt.functions.labels import technology_code
 from quarterwatt.functions.numbers import NOISE, ratio, root_mean_square, sums
+from quarterwatt.functions.timegrid import local_date
 from quarterwatt.operators.series import ASSET_QUARTER, asset_and_portfolio_totals, side_by_side
 
 POWER_COLUMNS = ("forecast_kw", "measured_kw", "best_of_infeed_kw")
 
 
-def best_of_infeed(forecast: DataFrame, measured: DataFrame) -> DataFrame:
+def best_of_infeed(forecast: DataFrame, measured: DataFrame, by_date: bool = False) -> DataFrame:
     """The larger of forecast and measured power; absent and negative values count as 0.
 
-    Ties are credited to the forecast, unless there is no forecast at all. A plan that uses
-    ``data_source`` probes the forecast for that case, and should pass a stored one.
+    Ties are credited to the forecast, unless there is no forecast at all or, with ``by_date``,
+    none on that local date. A plan that uses ``data_source`` probes the forecast for that case,
+    and should pass a stored one.
     """
     both = side_by_side(
         forecast.select(*ASSET_QUARTER, "value_kw"), measured.select(*ASSET_QUARTER, "measured_kw")
     )
     forecast_kw = F.greatest("value_kw", F.lit(0.0))
     measured_kw = F.greatest("measured_kw", F.lit(0.0))
-    has_no_forecast = forecast.limit(1).agg(F.count("*") == 0).scalar()
+    if by_date:
+        day = local_date("delivery_start")
+        has_no_forecast = ~F.array_contains(forecast.agg(F.collect_set(day)).scalar(), day)
+    else:
+        has_no_forecast = forecast.limit(1).agg(F.count("*") == 0).scalar()
     measurement_wins = has_no_forecast | (measured_kw - forecast_kw > NOISE)
     return both.select(
         "asset_id",

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.labels import is_wind
-from quarterwatt.functions.numbers import exact_total, quarter_hour_mwh, ratio, round_half_even
+from quarterwatt.functions.numbers import (
+    exact_total,
+    quarter_hour_mwh,
+    ratio,
+    round_half_even,
+    sums,
+)
 from quarterwatt.functions.timegrid import delivery_date, local_hour
 
 # In EUR/MWh: the market price if no trade gives one, and the flat penalty for deviations.
@@ -38,16 +44,33 @@ def at_opening_price(
     return infeed.withColumn("market_price", prices.agg(opening).scalar())
 
 
+def at_daily_opening_prices(
+    infeed: DataFrame, prices: DataFrame, default: float = DEFAULT_MARKET_PRICE
+) -> DataFrame:
+    """Give the rows of each local date the ``market_price`` of its earliest traded delivery."""
+    opening = F.min_by("price_eur_mwh", "delivery_start").alias("price")
+    days = prices.groupBy(delivery_date()).agg(opening)
+    by_date = days.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+    return infeed.withColumn("market_price", F.coalesce(by_date[delivery_date()], F.lit(default)))
+
+
 def at_interval_prices(
     infeed: DataFrame, prices: DataFrame, default: float = DEFAULT_MARKET_PRICE
 ) -> DataFrame:
-    """Give each row the ``market_price`` of its own quarter-hour."""
-    price = F.coalesce("price_eur_mwh", F.lit(default)).alias("market_price")
-    return infeed.join(prices, "delivery_start", "left").select(*infeed.columns, price)
+    """Give each row the ``market_price`` of its own quarter-hour, and note energy that has none."""
+    unpriced = F.when(F.isnull("vwap_eur_mwh"), quarter_hour_mwh("best_of_infeed_kw"))
+    return infeed.join(prices, "delivery_start", "left").select(
+        *infeed.columns,
+        F.coalesce("vwap_eur_mwh", F.lit(default)).alias("market_price"),
+        F.zeroifnull(unpriced).alias("default_priced_mwh"),
+    )
 
 
 def performance_rows(
-    priced_infeed: DataFrame, assets: DataFrame, imbalance_price: float = FLAT_IMBALANCE_PRICE
+    priced_infeed: DataFrame,
+    assets: DataFrame,
+    *carried: str,
+    imbalance_price: float = FLAT_IMBALANCE_PRICE,
 ) -> DataFrame:
     """Energy, revenue and flat-rate imbalance cost per asset and quarter-hour."""
     expected, produced = quarter_hour_mwh("forecast_kw"), quarter_hour_mwh("best_of_infeed_kw")
@@ -69,22 +92,23 @@ def performance_rows(
         round_half_even(revenue - penalty, 2).alias("net_revenue_eur"),
         F.when(is_wind("asset_id"), "Wind").otherwise("Solar").alias("asset_type"),
         F.zeroifnull("capacity_mw").alias("capacity_mw"),
+        *carried,
     )
 
 
-def asset_totals(rows: DataFrame) -> DataFrame:
-    """Per asset, the exact sums and the local ``dates`` that all further figures rest on."""
-    price = F.max("market_price_eur_mwh").alias("market_price_eur_mwh")
-    figures = [*_exact_sums(*_DECIMALS), price]
-    return (
-        rows.groupBy(*_ASSET, delivery_date())
-        .agg(*figures)
-        .groupBy(*_ASSET)
-        .agg(*figures, F.count("*").alias("days"), F.collect_list("delivery_date").alias("dates"))
-    )
+def asset_day_totals(rows: DataFrame, *also_summed: str) -> DataFrame:
+    """Per asset and local date, the exact sums that all further figures rest on."""
+    days = rows.groupBy(*_ASSET, delivery_date()).agg(*_figures(*also_summed))
+    return days.withColumn("days", F.lit(1))
+
+
+def asset_totals(rows: DataFrame, *also_summed: str) -> DataFrame:
+    """The same sums per asset, with its local ``dates``."""
+    dates = [F.count("*").alias("days"), F.collect_list("delivery_date").alias("dates")]
+    return asset_day_totals(rows, *also_summed).groupBy(*_ASSET).agg(*_figures(*also_summed), *dates)
 
 
-def asset_performance(totals: DataFrame) -> DataFrame:
+def asset_performance(totals: DataFrame, *carried: str) -> DataFrame:
     """Each asset's rounded totals, forecast accuracy and capacity factor."""
     return totals.select(
         *_ASSET,
@@ -95,6 +119,7 @@ def asset_performance(totals: DataFrame) -> DataFrame:
         "net_revenue_eur",
         _accuracy_pct().alias("forecast_accuracy_pct"),
         _capacity_factor_pct().alias("capacity_factor_pct"),
+        *carried,
     )
 
 
@@ -165,6 +190,11 @@ def capacity_mix(assets: DataFrame) -> DataFrame:
     )
 
 
+def _figures(*also_summed: str) -> list[Column]:
+    price = F.max("market_price_eur_mwh").alias("market_price_eur_mwh")
+    return [*_exact_sums(*_DECIMALS), price, *sums(*also_summed)]
+
+
 def _exact_sums(*names: str) -> list[Column]:
     return [exact_total(name, _DECIMALS[name]).alias(name) for name in names]
 

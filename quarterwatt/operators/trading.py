@@ -7,7 +7,7 @@ length. For figures on valid trades and in energy terms, see ``market``.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.columns import first_that_applies
+from quarterwatt.functions.columns import ColumnOrName, first_that_applies
 from quarterwatt.functions.labels import euro_text, price_text, signed_mw_text
 from quarterwatt.functions.numbers import (
     NOISE,
@@ -48,9 +48,9 @@ def prepare_trades(trades: DataFrame, groups: int = REPORTING_GROUPS) -> DataFra
     )
 
 
-def group_metrics(prepared: DataFrame) -> DataFrame:
+def group_metrics(prepared: DataFrame, *by: ColumnOrName) -> DataFrame:
     """Revenue, volumes, trade count and volume-weighted price per reporting group."""
-    return prepared.groupBy("asset_id").agg(
+    return prepared.groupBy("asset_id", *by).agg(
         total("revenue_eur").alias("revenue_eur"),
         total("signed_volume").alias("net_volume_mw"),
         F.count("*").alias("num_trades"),

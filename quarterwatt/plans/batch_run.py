@@ -25,7 +25,7 @@ _log = logging.getLogger(__name__)
 @dataclass(frozen=True)
 class _Step:
     job: str
-    run: Callable[[SparkSession, str, str], DataFrame]
+    run: Callable[..., DataFrame]
     needs: str | None = None
 
 
@@ -37,14 +37,20 @@ class _Outcome:
 
 
 def run_all_jobs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Run forecasting, infeed, trading, flat-rate invoicing and reporting; return their outcomes.
 
     A failure does not stop the run. A job whose predecessor failed is marked as failed and not
     started, so it never builds on the output of an older run. After each job the outcomes so far,
     with their errors, are stored in ``<output_dir>/outcomes`` (JSON). Every job replaces its
-    outputs, so a stopped run is simply started again.
+    outputs, so a stopped run is simply started again. The jobs cover the delivery dates from
+    ``first_date`` to ``last_date``, by default all.
     """
     output_dir = output_dir or new_folder(spark, "run")
     invoicing = partial(simple_invoice_job, invoice_date=run_date)
@@ -61,14 +67,15 @@ def run_all_jobs(
         if step.needs and outcomes[step.needs].status != "completed":
             outcomes[step.job] = _Outcome("failed", error=f"lacks the output of {step.needs}")
         else:
-            outcomes[step.job] = _attempt(step, spark, input_dir, output_dir)
+            dates = {"first_date": first_date, "last_date": last_date}
+            outcomes[step.job] = _attempt(step, spark, input_dir, output_dir, **dates)
         recorded = write_json(_as_rows(spark, outcomes), paths.join(output_dir, "outcomes"))
     return recorded.drop("error")
 
 
-def _attempt(step: _Step, spark: SparkSession, input_dir: str, output_dir: str) -> _Outcome:
+def _attempt(step: _Step, *arguments, **options) -> _Outcome:
     try:
-        return _Outcome("completed", step.run(spark, input_dir, output_dir).count())
+        return _Outcome("completed", step.run(*arguments, **options).count())
     except Exception as error:
         _log.exception("%s failed", step.job)
         return _Outcome("failed", error=f"{type(error).__name__}: {error}")

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.functions.frames import stack
+from quarterwatt.functions.periods import ALL_DATES, Period
 from quarterwatt.operators import (
     assets,
     contracts,
@@ -15,6 +16,7 @@ from quarterwatt.operators import (
     measurements,
 )
 from quarterwatt.operators.series import ASSET_QUARTER, side_by_side
+from quarterwatt.plans import digests
 from quarterwatt.sources import forecast_feed, grid_operator, live_feed, regulator, trade_feed
 from quarterwatt.sources.tables import read_optional_table, read_table
 
@@ -32,11 +34,15 @@ FEED_CHECKS = {
 
 
 class Datasets:
-    """Named DataFrames over the tables in ``input_dir``, each built on first use."""
+    """Named DataFrames over the tables in ``input_dir``, each built on first use.
 
-    def __init__(self, spark: SparkSession, input_dir: str):
+    Decoded time series are cut down to the ``period``. Master data and checked feeds are whole.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: str, period: Period = ALL_DATES):
         self.spark = spark
         self.input_dir = input_dir
+        self.period = period
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is."""
@@ -63,7 +69,13 @@ class Datasets:
     @cached_property
     def readings(self) -> DataFrame:
         """The single live readings."""
-        return live_feed.decode_readings(self.live_messages).drop("received_at")
+        readings = live_feed.decode_readings(self.live_messages).drop("received_at")
+        return self.period.select(readings, "measured_at")
+
+    @cached_property
+    def live_digest(self) -> DataFrame:
+        """The stored totals of the live feed, for plans that need more than its means."""
+        return digests.live_totals(self.live_messages, self.period)
 
     @cached_property
     def measured(self) -> DataFrame:
@@ -78,7 +90,7 @@ class Datasets:
     @cached_property
     def forecast_points(self) -> DataFrame:
         """The points of all forecast versions."""
-        return forecast_feed.decode_points(self.forecast_messages)
+        return self.period.select(forecast_feed.decode_points(self.forecast_messages))
 
     @cached_property
     def latest_forecast(self) -> DataFrame:
@@ -133,7 +145,7 @@ class Datasets:
     @cached_property
     def meter_values(self) -> DataFrame:
         """The binding value per metering point and quarter-hour."""
-        return grid_operator.meter_values(self.meter_records)
+        return self.period.select(grid_operator.meter_values(self.meter_records))
 
     @cached_property
     def flag_records(self) -> DataFrame:
@@ -143,7 +155,7 @@ class Datasets:
     @cached_property
     def flags(self) -> DataFrame:
         """The current redispatch flag per metering point and quarter-hour."""
-        return grid_operator.flag_series(self.flag_records)
+        return self.period.select(grid_operator.flag_series(self.flag_records))
 
     @cached_property
     def compensation_records(self) -> DataFrame:
@@ -153,7 +165,7 @@ class Datasets:
     @cached_property
     def compensation_prices(self) -> DataFrame:
         """The current compensation price per quarter-hour."""
-        return grid_operator.compensation_series(self.compensation_records)
+        return self.period.select(grid_operator.compensation_series(self.compensation_records))
 
     @cached_property
     def imbalance_records(self) -> DataFrame:
@@ -163,17 +175,27 @@ class Datasets:
     @cached_property
     def imbalance_prices(self) -> DataFrame:
         """The best known imbalance prices per quarter-hour."""
-        return regulator.imbalance_series(self.imbalance_records)
+        return self.period.select(regulator.imbalance_series(self.imbalance_records))
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The redispatch events as delivered, if there are any."""
+        return self.period.select(self.optional_table("redispatch_events"))
+
+    @cached_property
+    def listed_trades(self) -> DataFrame:
+        """The firm's trades as delivered, with invalid and repeated ones, if there are any."""
+        return self.period.select(self.optional_table("private_trades"))
 
     @cached_property
     def own_trades(self) -> DataFrame:
         """The firm's valid trades, each once."""
-        return trade_feed.valid_trades(self.table("private_trades"))
+        return trade_feed.valid_trades(self.period.select(self.table("private_trades")))
 
     @cached_property
     def public_trades(self) -> DataFrame:
         """The exchange's valid trades, each once."""
-        return trade_feed.valid_trades(self.table("public_trades"))
+        return trade_feed.valid_trades(self.period.select(self.table("public_trades")))
 
     @cached_property
     def market_prices(self) -> DataFrame:
@@ -195,7 +217,14 @@ class Datasets:
     @cached_property
     def infeed(self) -> DataFrame:
         """The larger of forecast and measurement, without saying which of the two that was."""
-        return infeed.best_of_infeed(self.asset_forecast, self.measured).drop("data_source")
+        return infeed.best_of_infeed(*self.forecast_and_measured).drop("data_source")
+
+    @cached_property
+    def forecast_and_measured(self) -> tuple[DataFrame, DataFrame]:
+        """``asset_forecast`` and ``measured`` for one pass over the live feed."""
+        reporting = digests.named_asset_ids(self.live_digest)
+        forecast = forecasts.in_portfolio(self.latest_forecast, reporting, self.known_asset_ids)
+        return forecast, measurements.means_of_totals(self.live_digest)
 
     @cached_property
     def turned_off(self) -> DataFrame:

@@ -7,6 +7,9 @@ pass yields the series, the asset ids and the quarantine.
 
 from pyspark.sql import DataFrame
 
+from quarterwatt.functions.columns import only_if
+from quarterwatt.functions.periods import Period
+from quarterwatt.functions.timegrid import local_date
 from quarterwatt.operators import forecasts, measurements
 from quarterwatt.sources import forecast_feed, live_feed
 from quarterwatt.sources.quarantine import set_aside, unusable_messages
@@ -18,15 +21,17 @@ def live_senders(checked: DataFrame) -> DataFrame:
     return materialize(set_aside(checked).select("asset_id", "reject").distinct(), "live-senders")
 
 
-def live_totals(checked: DataFrame) -> DataFrame:
+def live_totals(checked: DataFrame, period: Period) -> DataFrame:
     """The live feed reduced to the sum and number of readings per asset and quarter-hour."""
     readings = live_feed.unfold_messages(set_aside(checked))
+    readings = _blank_outside(readings, period, "measured_at", "kw")
     return materialize(measurements.reading_totals(readings, "reject"), "live-totals")
 
 
-def latest_forecasts(checked: DataFrame) -> DataFrame:
+def latest_forecasts(checked: DataFrame, period: Period) -> DataFrame:
     """The forecast feed reduced to a latest value and control total per asset and quarter-hour."""
     points = forecast_feed.unfold_messages(set_aside(checked))
+    points = _blank_outside(points, period, "delivery_start", "value_kw")
     return materialize(forecasts.latest_with_control_total(points, "reject"), "latest-forecasts")
 
 
@@ -34,3 +39,9 @@ def named_asset_ids(live_digest: DataFrame) -> DataFrame:
     """Every id that the live feed names. A malformed message, such as a list, may name some too."""
     in_unusable = live_feed.named_asset_ids(unusable_messages(live_digest))
     return live_digest.select("asset_id").dropna().union(in_unusable).distinct()
+
+
+def _blank_outside(points: DataFrame, period: Period, time: str, value: str) -> DataFrame:
+    """Points of other dates still name their asset, but shrink to one empty group."""
+    is_wanted = period.covers(local_date(time))
+    return points.withColumns({name: only_if(is_wanted, name) for name in (time, value)})

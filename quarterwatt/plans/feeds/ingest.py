@@ -1,81 +1,39 @@
 """Ingest every time series into a typed table that is divided by local delivery date."""
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.frames import stack
-from quarterwatt.functions.timegrid import delivery_date
-from quarterwatt.plans.datasets import Datasets
-from quarterwatt.sources import grid_operator, regulator
-from quarterwatt.sources.forecast_feed import decode_points
-from quarterwatt.sources.live_feed import decode_readings
-from quarterwatt.sources.quarantine import is_usable, quarantine
-from quarterwatt.storage import paths
-from quarterwatt.storage.outputs import refresh_partitions
-from quarterwatt.storage.workspace import job_folder, run_together
-
-
-@dataclass(frozen=True)
-class _Feed:
-    """How the checked rows of an input table become a dataset, and the ``time`` that dates them.
-
-    Rows that are still ``in_arrival_order`` cover few dates per task, and are written unshuffled.
-    """
-
-    source: str
-    dataset: str
-    decode: Callable[[DataFrame], DataFrame]
-    time: str = "delivery_start"
-    in_arrival_order: bool = False
-
-
-def _readings(checked: DataFrame) -> DataFrame:
-    return decode_readings(checked).drop("received_at")
-
-
-def _binding_values(checked: DataFrame) -> DataFrame:
-    merged = grid_operator.merge_meter_candidates(grid_operator.meter_candidates(checked))
-    return grid_operator.meter_table_values(merged)
-
-
-def _valid_trades(checked: DataFrame) -> DataFrame:
-    return checked.where(is_usable()).drop("status").distinct()
-
-
-_FEEDS = (
-    _Feed("live_messages", "live_readings", _readings, "measured_at", in_arrival_order=True),
-    _Feed("forecast_messages", "forecast_points", decode_points, in_arrival_order=True),
-    _Feed("final_production", "final_production_upsert", _binding_values),
-    _Feed("redispatch_flags", "redispatch_flag_series", grid_operator.flag_series),
-    _Feed("compensation_prices", "compensation_price_series", grid_operator.compensation_series),
-    _Feed("imbalance_prices", "imbalance_price_series", regulator.imbalance_series),
-    _Feed("private_trades", "private_trades", _valid_trades),
-    _Feed("public_trades", "public_trades", _valid_trades),
-)
+from quarterwatt.functions.periods import Period
+from quarterwatt.plans.ingested import CLEAN_SERIES, SERIES, IngestedDatasets
+from quarterwatt.storage.workspace import new_folder, releases_intermediates
 
 
+@releases_intermediates
 def source_ingest_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     dates: Collection[date] | None = None,
 ) -> DataFrame:
-    """Store all eight time series by delivery date, and return what each date now holds.
+    """Store all time series by delivery date, and return what the eight checked ones now hold.
 
-    The tables and the ``quarantine`` of unusable input lie below ``<output_dir>/ingest``. Dates are
-    replaced as a whole, so a run can be repeated at any point without doubling rows. With
-    ``dates``, only those are replaced.
+    The tables and the ``quarantine`` of unusable input lie below ``<output_dir>/ingest``, where
+    other jobs read them. Dates are replaced as a whole, so a run can be repeated at any point
+    without doubling rows. With ``dates``, only those are replaced.
     """
-    folder = job_folder(spark, output_dir, "ingest")
-    data = Datasets(spark, input_dir)
-    stored = run_together(spark, *(partial(_ingest, feed, data, folder, dates) for feed in _FEEDS))
+    output_dir = output_dir or new_folder(spark, "run")
+    IngestedDatasets(spark, input_dir, output_dir, Period.of_dates(dates)).ingest(SERIES)
+    data = IngestedDatasets(spark, input_dir, output_dir)
+    times = (
+        data.stored(name).select(F.lit(name).alias("dataset"), "delivery_date", series.time)
+        for name, series in CLEAN_SERIES.items()
+    )
     return (
-        stack(*stored)
+        stack(*(rows.toDF("dataset", "delivery_date", "time") for rows in times))
         .groupBy("dataset", "delivery_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -83,18 +41,3 @@ def source_ingest_job(
             F.max("time").alias("last_time"),
         )
     )
-
-
-def _ingest(feed: _Feed, data: Datasets, folder: str, dates: Collection[date] | None) -> DataFrame:
-    checked = data.checked(feed.source)
-    quarantine(checked, feed.source, folder)
-    stored = refresh_partitions(
-        feed.decode(checked).select("*", delivery_date(feed.time)),
-        paths.join(folder, feed.dataset),
-        "delivery_date",
-        only=dates,
-        gather=not feed.in_arrival_order,
-    )
-    return stored.select(
-        F.lit(feed.dataset).alias("dataset"), "delivery_date", F.col(feed.time).alias("time")
-    )

@@ -1,9 +1,12 @@
 """The forecasting job: from raw messages to the stored asset and portfolio forecasts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.frames import stack
+from quarterwatt.functions.periods import Period
 from quarterwatt.operators import forecasts
 from quarterwatt.plans import digests
 from quarterwatt.plans.datasets import Datasets
@@ -11,19 +14,32 @@ from quarterwatt.plans.handover import ASSET_FORECAST
 from quarterwatt.sources.quarantine import quarantine, unusable_messages
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import write_csv
-from quarterwatt.storage.workspace import materialize, new_folder, run_together
+from quarterwatt.storage.workspace import (
+    materialize,
+    new_folder,
+    releases_intermediates,
+    run_together,
+)
 
 
-def forecast_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+@releases_intermediates
+def forecast_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
     """Store the latest forecast per asset and for the portfolio, and return the latter.
 
     The portfolio is the assets that the live feed names and the technical data knows. Below
     ``<output_dir>/forecast`` the job replaces ``asset_forecast``, ``portfolio_forecast`` and
-    ``unknown_assets`` (CSV), and the ``quarantine`` of unusable messages.
+    ``unknown_assets`` (CSV), and the ``quarantine`` of unusable messages. It covers the delivery
+    dates from ``first_date`` to ``last_date``, by default all.
     """
     output_dir = output_dir or new_folder(spark, "run")
     folder = paths.join(output_dir, ASSET_FORECAST.job)
-    data = Datasets(spark, input_dir)
+    data = Datasets(spark, input_dir, Period.between(first_date, last_date))
 
     def read_live_feed() -> DataFrame:
         senders = digests.live_senders(data.live_messages)
@@ -31,7 +47,7 @@ def forecast_job(spark: SparkSession, input_dir: str, output_dir: str | None = N
         return materialize(digests.named_asset_ids(senders), "live-asset-ids")
 
     reporting, latest = run_together(
-        spark, read_live_feed, lambda: digests.latest_forecasts(data.forecast_messages)
+        spark, read_live_feed, lambda: digests.latest_forecasts(data.forecast_messages, data.period)
     )
     rows = forecasts.in_portfolio(latest, reporting, data.known_asset_ids)
     totals = forecasts.portfolio_forecast(rows).orderBy("delivery_start")

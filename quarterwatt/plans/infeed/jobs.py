@@ -7,78 +7,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.frames import stack
+from quarterwatt.functions.periods import Period
 from quarterwatt.functions.timegrid import delivery_date
-from quarterwatt.operators import estimates, forecasts, infeed, measurements
-from quarterwatt.plans import digests
+from quarterwatt.operators import estimates, infeed, measurements
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.plans.handover import ASSET_FORECAST, ASSET_INFEED
+from quarterwatt.plans.ingested import datasets_from
 from quarterwatt.sources import grid_operator
 from quarterwatt.sources.quarantine import quarantine, unusable_messages
 from quarterwatt.storage import outputs, paths
-from quarterwatt.storage.workspace import job_folder, materialize, new_folder, run_together
+from quarterwatt.storage.workspace import (
+    job_folder,
+    materialize,
+    new_folder,
+    releases_intermediates,
+    run_together,
+)
 
 RESTATEMENT_CUTOFF = date(2025, 3, 31)
 
 _log = logging.getLogger(__name__)
 
 
+@releases_intermediates
 def best_of_infeed_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Store the larger of forecast and measured power per asset and quarter-hour, and return it.
 
     The forecast is the one that the forecasting job stored in ``output_dir``; if there is none, the
     job goes on with measurements alone. Without an ``output_dir`` it stores that forecast first.
     Below ``<output_dir>/infeed`` it replaces ``asset_infeed`` and ``portfolio_infeed`` (CSV),
-    ``metrics`` (JSON) and the ``quarantine`` of unusable messages.
+    ``metrics`` (JSON) and the ``quarantine`` of unusable messages. It covers the delivery dates
+    from ``first_date`` to ``last_date``, by default all.
     """
-    data = Datasets(spark, input_dir)
-    live = digests.live_totals(data.live_messages)
+    data = Datasets(spark, input_dir, Period.between(first_date, last_date))
     if output_dir is None:
         output_dir = new_folder(spark, "run")
-        reporting = digests.named_asset_ids(live)
-        forecast = forecasts.in_portfolio(data.latest_forecast, reporting, data.known_asset_ids)
-        ASSET_FORECAST.write(forecast, output_dir)
+        ASSET_FORECAST.write(data.forecast_and_measured[0], output_dir)
 
-    measured = measurements.means_of_totals(live)
-    best = infeed.best_of_infeed(_stored_forecast(spark, output_dir), measured)
-    rows = ASSET_INFEED.write(best, output_dir)
+    forecast = data.period.select(_stored_forecast(spark, output_dir))
+    measured = measurements.means_of_totals(data.live_digest)
+    rows = materialize(infeed.best_of_infeed(forecast, measured), "infeed")
     portfolio, metrics = infeed.portfolio_infeed(rows), infeed.infeed_metrics(rows)
     folder = paths.join(output_dir, ASSET_INFEED.job)
-    run_together(
+    stored, *_ = run_together(
         spark,
+        lambda: ASSET_INFEED.write(rows, output_dir),
         lambda: outputs.write_csv(portfolio, paths.join(folder, "portfolio_infeed")),
         lambda: outputs.write_json(metrics, paths.join(folder, "metrics")),
-        lambda: quarantine(unusable_messages(live), "live_messages", folder),
+        lambda: quarantine(unusable_messages(data.live_digest), "live_messages", folder),
     )
-    return rows
+    return stored
 
 
 def stored_infeed(data: Datasets, output_dir: str | None) -> DataFrame:
     """The rows that the infeed job stored in ``output_dir``; without one, store them afresh."""
     if output_dir is not None:
-        return ASSET_INFEED.read(data.spark, output_dir)
-    forecast = materialize(data.asset_forecast.drop("version"), "asset-forecast")
-    rows = infeed.best_of_infeed(forecast, data.measured)
+        return data.period.select(ASSET_INFEED.read(data.spark, output_dir))
+    forecast, measured = data.forecast_and_measured
+    rows = infeed.best_of_infeed(materialize(forecast.drop("version"), "asset-forecast"), measured)
     return ASSET_INFEED.write(rows, new_folder(data.spark, "run"))
 
 
+@releases_intermediates
 def best_of_infeed_priority(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    ingest_dir: str | None = None,
 ) -> DataFrame:
     """Store each asset's best estimate of production by delivery date, and return it.
 
-    Below ``<output_dir>/estimates`` the job replaces ``best_estimates`` (Parquet) and the list of
-    ``unassigned_metering_points`` (CSV), whose values reach no asset.
+    Below ``<output_dir>/estimates`` the job replaces the dates from ``first_date`` to ``last_date``
+    (by default all) in ``best_estimates`` (Parquet), and the list of ``unassigned_metering_points``
+    (CSV), whose values reach no asset. With ``ingest_dir``, the output folder of an earlier ingest,
+    it reads just those dates there and no raw feed.
     """
     folder = job_folder(spark, output_dir, "estimates")
-    data = Datasets(spark, input_dir)
+    data = datasets_from(spark, input_dir, ingest_dir, Period.between(first_date, last_date))
     grid_series = materialize(stack(data.meter_values, data.flags), "grid-series")
-    rows = estimates.best_estimates(data.production_sources(grid_series))
+    rows = _dated(estimates.best_estimates(data.production_sources(grid_series)))
     unassigned = estimates.unassigned_metering_points(grid_series, data.metering_points)
     stored, _ = run_together(
         spark,
-        lambda: outputs.write_partitioned(_dated(rows), _estimate_table(folder), "delivery_date"),
+        lambda: outputs.replace_period(rows, _estimate_table(folder), "delivery_date", data.period),
         lambda: outputs.write_csv(unassigned, paths.join(folder, "unassigned_metering_points")),
     )
     return stored.drop("delivery_date")

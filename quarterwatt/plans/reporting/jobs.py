@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterwatt.functions.periods import Period
 from quarterwatt.operators import performance
 from quarterwatt.operators.report_text import report_lines
 from quarterwatt.plans.datasets import Datasets
@@ -12,22 +13,34 @@ from quarterwatt.plans.infeed.jobs import stored_infeed
 from quarterwatt.plans.reporting.queries import report_rows
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import write_csv, write_json, write_text
-from quarterwatt.storage.workspace import job_folder, materialize, run_together
+from quarterwatt.storage.workspace import (
+    job_folder,
+    materialize,
+    releases_intermediates,
+    run_together,
+)
 
 
+@releases_intermediates
 def performance_report_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Store the performance report, and return its figures per asset.
 
     The job reports on the rows that the infeed job stored in ``output_dir`` and raises
     ``MissingOutputError`` if they are not there; without an ``output_dir`` it stores them first.
     Below ``<output_dir>/performance`` it replaces ``rows`` and ``asset_metrics`` (CSV),
-    ``portfolio_metrics`` (JSON) and ``report`` (text).
+    ``portfolio_metrics`` (JSON) and ``report`` (text). It covers the delivery dates from
+    ``first_date`` to ``last_date``, by default all.
     """
     folder = job_folder(spark, output_dir, "performance")
-    data = Datasets(spark, input_dir)
-    rows = report_rows(data, stored_infeed(data, output_dir))
+    data = Datasets(spark, input_dir, Period.between(first_date, last_date))
+    rows = materialize(report_rows(data, stored_infeed(data, output_dir)), "performance-rows")
     assets, _ = run_together(
         spark,
         lambda: _store_summaries(rows, folder, run_date),

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.operators import estimates, performance, trading
+from quarterwatt.operators import estimates, market, performance, trading
 from quarterwatt.operators.report_text import report_lines
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.plans.handover import RUN_DATE
@@ -53,12 +53,17 @@ def performance_report_text(
 
 
 def asset_performance_at_interval_prices(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each asset's report figures with every quarter-hour valued at its own traded price."""
+    """Each asset's report figures with every quarter-hour valued at its own traded price.
+
+    That is the volume-weighted price of the firm's valid trades that deliver in it.
+    ``default_priced_mwh`` is the energy of quarter-hours without one, valued at the default price.
+    """
     data = Datasets(spark, input_dir)
-    prices = broadcast_if_small(_traded_prices(data), "traded-prices")
-    priced = performance.at_interval_prices(data.infeed, prices)
-    rows = performance.performance_rows(priced, data.asset_dimension)
-    return performance.asset_performance(performance.asset_totals(rows))
+    prices = market.vwap(market.quarter_hour_totals(data.own_trades))
+    priced = performance.at_interval_prices(data.infeed, broadcast_if_small(prices, "own-prices"))
+    unpriced = "default_priced_mwh"
+    rows = performance.performance_rows(priced, data.asset_dimension, unpriced)
+    return performance.asset_performance(performance.asset_totals(rows, unpriced), unpriced)
 
 
 def asset_market_value(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def asset_market_value(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _traded_prices(data: Datasets) -> DataFrame:
-    return trading.mean_price_by_start(data.optional_table("private_trades"))
+    return trading.mean_price_by_start(data.listed_trades)
 
 
 def _stored_totals(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,15 +2,34 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterwatt.functions.periods import Period
 from quarterwatt.operators import billing, imbalance
 from quarterwatt.plans.datasets import Datasets
+from quarterwatt.plans.ingested import IngestedDatasets, datasets_from
 from quarterwatt.sources import grid_operator
 from quarterwatt.storage import outputs, paths
-from quarterwatt.storage.workspace import broadcast_if_small, job_folder, materialize, run_together
+from quarterwatt.storage.workspace import (
+    broadcast_if_small,
+    job_folder,
+    materialize,
+    new_folder,
+    releases_intermediates,
+    run_together,
+)
+
+_INVOICED_SERIES = (
+    "live_readings",
+    "forecast_points",
+    "final_production_upsert",
+    "redispatch_flag_series",
+    "compensation_price_series",
+    "public_trades",
+)
 
 
 def infeed_payout(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -25,6 +44,7 @@ def contract_fees(spark: SparkSession, input_dir: str) -> DataFrame:
     return billing.fees(_production_months(data, data.estimates))
 
 
+@releases_intermediates
 def redispatch_payout(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -40,7 +60,8 @@ def redispatch_payout(
     priced = materialize(priced, "turned-off")
     months = billing.contract_months(priced, data.contracts, billing.redispatch_quantities())
     stored = outputs.write_parquet(billing.redispatch_payout(months), paths.join(folder, "payouts"))
-    claims, gaps = billing.grid_operator_claims(stored), billing.uncompensated_quarters(priced)
+    claims = billing.grid_operator_claims(priced, data.contracts)
+    gaps = billing.uncompensated_quarters(priced)
     run_together(
         spark,
         lambda: outputs.write_csv(claims, paths.join(folder, "grid_operator_claims")),
@@ -53,40 +74,55 @@ def grid_operator_claims(spark: SparkSession, input_dir: str) -> DataFrame:
     """The redispatch compensation that the firm can claim back from the grid operator, by month."""
     data = Datasets(spark, input_dir)
     priced = billing.with_prices(data.turned_off, data.compensation_prices)
-    months = billing.contract_months(priced, data.contracts, billing.redispatch_quantities())
-    return billing.grid_operator_claims(billing.redispatch_payout(months))
+    return billing.grid_operator_claims(priced, data.contracts)
 
 
+@releases_intermediates
 def monthly_invoice_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     months: Collection[date] | None = None,
+    ingest_dir: str | None = None,
 ) -> DataFrame:
     """Store one invoice per contract and month, with VAT per entry, and return all stored entries.
 
     Below ``<output_dir>/monthly_invoices`` the job keeps ``entries`` and the list of ``incomplete``
-    ones with their reasons (Parquet, by month). It replaces the ``months`` named by any of their
-    days, or else every month that the input covers.
+    ones with their reasons (Parquet, by month). It computes and replaces the ``months`` named by
+    any of their days, or else every month that the input covers. With ``ingest_dir``, the output
+    folder of an earlier ingest, it reads just those months there and no raw feed.
     """
-    folder = job_folder(spark, output_dir, "monthly_invoices")
-    data = Datasets(spark, input_dir)
+    data = datasets_from(spark, input_dir, ingest_dir, Period.of_months(months))
     invoices = materialize(_invoice_months(data, data.estimates), "contract-months")
-    if months is None:
-        (months,) = invoices.agg(F.collect_set("invoice_month")).first()
-    first_days = {day.replace(day=1) for day in months}
+    folder = job_folder(spark, output_dir, "monthly_invoices")
+    return _store_invoices(invoices, folder, data.period)["entries"]
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        table = paths.join(folder, name)
-        return outputs.refresh_partitions(rows, table, "invoice_month", only=first_days)
 
-    entries = billing.invoice_entries(invoices)
-    stored, _ = run_together(
-        spark,
-        lambda: store(entries.drop("reasons"), "entries"),
-        lambda: store(billing.incomplete_entries(entries), "incomplete"),
-    )
-    return stored
+@releases_intermediates
+def ingest_to_invoice_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    months: Collection[date] | None = None,
+    skip_ingest: bool = False,
+) -> DataFrame:
+    """Ingest the feeds, invoice from the stored tables, and list the invoices of those months.
+
+    Each invoice comes with its addressee and the energy that still lacks binding meter values. The
+    job stores ``<output_dir>/ingest`` and what ``monthly_invoice_job`` does, and the list as
+    ``monthly_invoices/invoice_list``. It reads and replaces only the ``months`` named by any of
+    their days, by default all. With ``skip_ingest`` it takes the ingested tables as they are.
+    """
+    output_dir = output_dir or new_folder(spark, "run")
+    data = IngestedDatasets(spark, input_dir, output_dir, Period.of_months(months))
+    if not skip_ingest:
+        data.ingest(_INVOICED_SERIES)
+    invoices = _invoice_months(data, data.estimates, **billing.provisional_quantities())
+    invoices = materialize(invoices, "contract-months")
+    listed = billing.invoice_list(invoices, billing.invoice_entries(invoices))
+    folder = paths.join(output_dir, "monthly_invoices")
+    stored = _store_invoices(invoices, folder, data.period, invoice_list=listed)
+    return stored["invoice_list"].where(data.period.covers("invoice_month"))
 
 
 def invoice_corrections(
@@ -94,20 +130,28 @@ def invoice_corrections(
 ) -> DataFrame:
     """Issue second invoice versions where late meter values change the total; return all invoices.
 
-    ``<output_dir>/invoice_versions`` (Parquet, by month) is only ever added to: a version that is
-    stored stays as it is, and a rerun on the same data adds none.
+    ``<output_dir>/invoice_versions`` is Parquet, by version and month. A first version stays as it
+    was stored, and corrections are measured against it. The second version is the current total,
+    and is replaced when yet later files change that again.
     """
     table = job_folder(spark, output_dir, "invoice_versions")
+    firsts, seconds = (paths.join(table, f"version={version}") for version in (1, 2))
     data = Datasets(spark, input_dir)
     meter_values = grid_operator.meter_values(data.meter_records, billing.first_invoice_day())
     both = billing.first_and_current_estimates(data.production_sources(meter_values, data.flags))
-    months_by_state = _invoice_months(data, both, "is_first")
-    corrected = materialize(billing.corrections(months_by_state), "corrections")
-
-    due = billing.invoice_versions(corrected)
-    issued = outputs.read_partitions(spark, table, due.schema)
-    new = due.join(issued, [*billing.INVOICE_KEY, "version"], "left_anti")
-    outputs.append_partitioned(new, table, "invoice_month")
+    totals = billing.first_and_current_totals(_invoice_months(data, both, "is_first"))
+    totals = materialize(totals, "invoice-totals")
+    key, months = list(billing.INVOICE_KEY), outputs.partitions_for(totals, "invoice_month")
+
+    due = billing.invoice_version(totals, "first_net_eur")
+    new = due.join(outputs.read_partitions(spark, firsts, due.schema, months), key, "left_anti")
+    outputs.append_partitioned(new, firsts, "invoice_month")
+    issued = outputs.read_partitions(spark, firsts, due.schema, months)
+    as_issued = totals.join(issued, key).withColumn("first_net_eur", F.col("net_eur"))
+    corrected = billing.corrections(as_issued)
+
+    second = billing.invoice_version(corrected.where("latest_version = 2"), "current_net_eur")
+    outputs.refresh_partitions(second, seconds, "invoice_month", lambda name: name in months)
     return corrected
 
 
@@ -128,8 +172,27 @@ def _production_months(data: Datasets, estimates: DataFrame) -> DataFrame:
     return billing.contract_months(priced, data.contracts, billing.production_quantities())
 
 
-def _invoice_months(data: Datasets, estimates: DataFrame, *by: str) -> DataFrame:
+def _invoice_months(data: Datasets, estimates: DataFrame, *by: str, **more: Column) -> DataFrame:
     prices = data.market_prices.join(data.compensation_prices, "delivery_start", "full")
     priced = billing.with_prices(estimates, broadcast_if_small(prices, "prices"))
-    quantities = billing.production_quantities() | billing.redispatch_quantities()
+    quantities = billing.production_quantities() | billing.redispatch_quantities() | more
     return billing.contract_months(priced, data.contracts, quantities, *by)
+
+
+def _store_invoices(
+    invoices: DataFrame, folder: str, period: Period, **more_tables: DataFrame
+) -> dict[str, DataFrame]:
+    """Replace the months that have invoices or were asked for; return the whole tables by name."""
+    spark, months = invoices.sparkSession, outputs.partitions_for(invoices, "invoice_month")
+    entries = billing.invoice_entries(invoices)
+    tables = {"entries": entries.drop("reasons"), "incomplete": billing.incomplete_entries(entries)}
+    tables |= more_tables
+
+    def is_due(partition: str) -> bool:
+        return period.covers_partition(partition) if period.is_limited else partition in months
+
+    def store(name: str) -> DataFrame:
+        outputs.refresh_partitions(tables[name], paths.join(folder, name), "invoice_month", is_due)
+        return outputs.read_partitions(spark, paths.join(folder, name), tables[name].schema)
+
+    return dict(zip(tables, run_together(spark, *(partial(store, name) for name in tables))))

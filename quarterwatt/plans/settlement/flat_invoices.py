@@ -4,32 +4,42 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterwatt.functions.periods import Period
 from quarterwatt.operators import flat_invoices
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.plans.handover import RUN_DATE
 from quarterwatt.plans.infeed.jobs import stored_infeed
 from quarterwatt.storage import paths
 from quarterwatt.storage.outputs import write_csv, write_json
-from quarterwatt.storage.workspace import job_folder, materialize, run_together
+from quarterwatt.storage.workspace import (
+    job_folder,
+    materialize,
+    releases_intermediates,
+    run_together,
+)
 
 
+@releases_intermediates
 def simple_invoice_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     invoice_date: date = RUN_DATE,
     hours_per_row: float = flat_invoices.HOURS_PER_ROW,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Store one invoice per asset with payout, fees, compensation and VAT, and return them.
 
     The job bills the rows that the infeed job stored in ``output_dir``; without an ``output_dir``
     it stores those rows first. Overrides and redispatch events are optional. Below
     ``<output_dir>/flat_invoices`` it replaces ``invoices_json``, ``invoices_csv`` and
-    ``unmatched_events`` (CSV).
+    ``unmatched_events`` (CSV). It bills the delivery dates from ``first_date`` to ``last_date``, by
+    default all.
     """
     folder = job_folder(spark, output_dir, "flat_invoices")
-    data = Datasets(spark, input_dir)
-    events = data.optional_table("redispatch_events")
+    data = Datasets(spark, input_dir, Period.between(first_date, last_date))
+    events = data.events
     condensed = flat_invoices.condense_infeed(stored_infeed(data, output_dir), events)
     assets, infeed = run_together(
         spark,
@@ -49,6 +59,6 @@ def simple_invoice_job(
 def invoice_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """The number, sum and mean of the flat-rate invoices."""
     data = Datasets(spark, input_dir)
-    events = data.optional_table("redispatch_events")
-    invoices = flat_invoices.flat_rate_invoices(data.asset_dimension, data.infeed, events, RUN_DATE)
+    assets = data.asset_dimension
+    invoices = flat_invoices.flat_rate_invoices(assets, data.infeed, data.events, RUN_DATE)
     return flat_invoices.invoice_totals(invoices)

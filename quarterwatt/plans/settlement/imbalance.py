@@ -2,20 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterwatt.functions.periods import Period
 from quarterwatt.functions.timegrid import delivery_date
 from quarterwatt.operators import imbalance
 from quarterwatt.plans.datasets import Datasets
+from quarterwatt.plans.ingested import datasets_from
 from quarterwatt.sources.quarantine import quarantine
 from quarterwatt.storage import paths
-from quarterwatt.storage.outputs import write_csv, write_parquet, write_partitioned
-from quarterwatt.storage.workspace import broadcast_if_small, job_folder, run_together
+from quarterwatt.storage.outputs import replace_period, write_csv, write_parquet
+from quarterwatt.storage.workspace import (
+    broadcast_if_small,
+    job_folder,
+    releases_intermediates,
+    run_together,
+)
 
 
 def imbalance_quarter_hour(spark: SparkSession, input_dir: str) -> DataFrame:
     """The imbalance volume and its penalty for each asset and quarter-hour."""
-    data = Datasets(spark, input_dir)
-    prices = broadcast_if_small(data.imbalance_prices, "imbalance-prices")
-    return imbalance.imbalance_costs(_volumes(data), prices)
+    return _costs(Datasets(spark, input_dir))
 
 
 def imbalance_netting(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -24,29 +29,41 @@ def imbalance_netting(spark: SparkSession, input_dir: str) -> DataFrame:
     return imbalance.netting(_volumes(data), data.imbalance_prices)
 
 
+@releases_intermediates
 def imbalance_cost_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    ingest_dir: str | None = None,
 ) -> DataFrame:
     """Store the imbalance costs, and return their totals per asset and for the portfolio.
 
-    Below ``<output_dir>/imbalance`` the job replaces ``costs`` (Parquet, by delivery date),
-    ``totals`` (Parquet), ``unpriced_quarter_hours`` (CSV) and the ``quarantine`` of unreadable
-    price records.
+    Below ``<output_dir>/imbalance`` the job replaces the dates from ``first_date`` to ``last_date``
+    (by default all) in ``costs`` (Parquet), their ``totals`` (Parquet) and
+    ``unpriced_quarter_hours`` (CSV), and the ``quarantine`` of unreadable price records. With
+    ``ingest_dir``, the output folder of an earlier ingest, it reads just those dates there.
     """
     folder = job_folder(spark, output_dir, "imbalance")
-    rows = imbalance_quarter_hour(spark, input_dir).select("*", delivery_date())
-    costs = write_partitioned(rows, paths.join(folder, "costs"), "delivery_date")
+    data = datasets_from(spark, input_dir, ingest_dir, Period.between(first_date, last_date))
+    rows = _costs(data).select("*", delivery_date())
+    costs = replace_period(rows, paths.join(folder, "costs"), "delivery_date", data.period)
     totals = imbalance.with_portfolio_row(imbalance.asset_totals(costs))
     unpriced = imbalance.unpriced_quarters(costs)
-    price_records = Datasets(spark, input_dir).imbalance_records
     stored, *_ = run_together(
         spark,
         lambda: write_parquet(totals, paths.join(folder, "totals")),
         lambda: write_csv(unpriced, paths.join(folder, "unpriced_quarter_hours")),
-        lambda: quarantine(price_records, "imbalance_prices", folder),
+        lambda: quarantine(data.imbalance_records, "imbalance_prices", folder),
     )
     return stored
 
 
+def _costs(data: Datasets) -> DataFrame:
+    prices = broadcast_if_small(data.imbalance_prices, "imbalance-prices")
+    return imbalance.imbalance_costs(_volumes(data), prices)
+
+
 def _volumes(data: Datasets) -> DataFrame:
     return imbalance.imbalance_volumes(data.production_sources(data.meter_values))

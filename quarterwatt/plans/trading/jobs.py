@@ -1,7 +1,10 @@
 """The trading job: the desk's figures per reporting group and for the portfolio."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterwatt.functions.periods import Period
 from quarterwatt.operators import trading
 from quarterwatt.sources.tables import read_table
 from quarterwatt.storage import paths
@@ -10,15 +13,21 @@ from quarterwatt.storage.workspace import job_folder, run_together
 
 
 def trading_metrics_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> DataFrame:
     """Store revenue, volumes and average price of own trades, and return them per group.
 
     Below ``<output_dir>/trading`` the job replaces ``trades`` and ``group_metrics`` (CSV) and
-    ``portfolio_metrics`` (JSON).
+    ``portfolio_metrics`` (JSON). It covers the trades that deliver from ``first_date`` to
+    ``last_date``, by default all.
     """
     folder = job_folder(spark, output_dir, "trading")
-    trades = trading.prepare_trades(read_table(spark, input_dir, "private_trades"))
+    listed = read_table(spark, input_dir, "private_trades")
+    trades = trading.prepare_trades(Period.between(first_date, last_date).select(listed))
     groups, portfolio = trading.group_metrics(trades), trading.portfolio_metrics(trades)
     stored, *_ = run_together(
         spark,

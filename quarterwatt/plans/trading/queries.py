@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.functions.frames import first_rows
-from quarterwatt.operators import market, slippage, trading
+from quarterwatt.operators import attribution, market, slippage, trading
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.sources import trade_feed
 from quarterwatt.sources.tables import read_table
+from quarterwatt.storage.workspace import broadcast_if_small, materialize
 
 PREVIEW_ROWS = 20
 
@@ -102,6 +103,14 @@ def open_position(spark: SparkSession, input_dir: str) -> DataFrame:
     return market.open_position(data.tradeable_forecast, data.pnl)
 
 
+def asset_trading_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trading profit and net sales per real asset and day, shared out by the tradeable forecast."""
+    data = Datasets(spark, input_dir)
+    sharers = materialize(attribution.sharers(data.tradeable_forecast), "sharers")
+    quarters = broadcast_if_small(attribution.traded_quarters(data.pnl, sharers), "traded-quarters")
+    return attribution.daily_shares(quarters, sharers)
+
+
 def trade_feed_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Own trades that the public feed lacks or reports differently."""
     return market.feed_differences(

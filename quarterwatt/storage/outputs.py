@@ -4,12 +4,13 @@ The ``write_*`` functions return what they stored, read lazily from its files, s
 build on the stored rows and do not compute them again.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from quarterwatt.functions.periods import Period
 from quarterwatt.storage import paths
 
 # Spark's default format would cut times off after the milliseconds.
@@ -22,6 +23,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# An id may hold a line break, so a CSV file cannot be split among tasks and must stay small.
+_CSV_ROWS_PER_FILE = 1_000_000
 
 
 class MissingOutputError(FileNotFoundError):
@@ -46,7 +49,8 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a folder of CSV files with header."""
-    rows.write.options(**_CSV_DIALECT, **TIME_FORMAT).csv(folder, mode="overwrite")
+    writer = rows.write.options(**_CSV_DIALECT, **TIME_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+    writer.csv(folder, mode="overwrite")
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
@@ -94,22 +98,35 @@ def append_partitioned(rows: DataFrame, folder: str, column: str) -> None:
 
 
 def refresh_partitions(
-    rows: DataFrame, folder: str, column: str, only: Collection | None = None, gather: bool = True
-) -> DataFrame:
-    """Bring the partitions listed in ``only`` in line with ``rows`` and return the whole table.
+    rows: DataFrame, folder: str, column: str, is_due: Callable[[str], bool], gather: bool = True
+) -> None:
+    """Replace the partitions that ``rows`` has rows for, and empty the others that are due.
 
-    A listed partition for which there are no rows any more ends up empty. Without a list, every
-    partition that ``rows`` has rows for is replaced.
+    ``is_due`` is asked about the folder name of each stored partition.
     """
     spark = rows.sparkSession
-    listed = [paths.join(folder, f"{column}={value}") for value in only or ()]
-    files_before = {partition: paths.children(spark, partition) for partition in listed}
-    wanted = rows if only is None else rows.where(F.col(column).isin(list(only)))
-    replace_partitions(wanted, folder, column, gather=gather)
+    due = [paths.join(folder, name) for name in partitions_of(spark, folder) if is_due(name)]
+    files_before = {partition: paths.children(spark, partition) for partition in due}
+    replace_partitions(rows, folder, column, gather=gather)
     for partition, files in files_before.items():
-        if files and files == paths.children(spark, partition):
+        if files == paths.children(spark, partition):
             write_parquet(rows.drop(column).limit(0), partition)
-    return read_partitions(spark, folder, rows.schema)
+
+
+def replace_period(rows: DataFrame, folder: str, column: str, period: Period) -> DataFrame:
+    """Replace one period of a table that is divided by date or month, and return that period."""
+    if not period.is_limited:
+        return write_partitioned(rows, folder, column)
+    refresh_partitions(rows, folder, column, period.covers_partition)
+    return read_period(rows.sparkSession, folder, rows.schema, column, period)
+
+
+def read_period(
+    spark: SparkSession, folder: str, schema: StructType | str, column: str, period: Period
+) -> DataFrame:
+    """Read one period of a divided table, without even listing the files of other dates."""
+    wanted = [name for name in partitions_of(spark, folder) if period.covers_partition(name)]
+    return read_partitions(spark, folder, schema, wanted).where(period.covers(column))
 
 
 def partitions_of(spark: SparkSession, folder: str) -> list[str]:

@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from quarterwatt.storage.outputs import write_parquet
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+_made_by_job: ContextVar[list[str]] = ContextVar("made_by_job")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder that every executor can reach."""
@@ -30,7 +34,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and continue from a written table.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage, lets each consumer read
-    only its columns, and tells the planner its true size. It is removed when the application ends.
+    only its columns, and tells the planner its true size. It is removed when the application ends,
+    or sooner in a job that is marked ``releases_intermediates``.
     """
     stored, _ = _write_intermediate(rows, purpose)
     return stored
@@ -50,6 +55,23 @@ def broadcast_if_small(
     return F.broadcast(stored) if is_small else stored
 
 
+def releases_intermediates[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Mark a job whose result reads only its outputs, so its intermediate tables go when it ends."""
+
+    @wraps(job)
+    def releasing(spark: SparkSession, *arguments, **options) -> DataFrame:
+        outer = _made_by_job.set(made := [])
+        try:
+            return job(spark, *arguments, **options)
+        finally:
+            _made_by_job.reset(outer)
+            for file_system, location in (paths.resolve(spark, folder) for folder in made):
+                file_system.delete(location, True)
+                file_system.cancelDeleteOnExit(location)
+
+    return releasing
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
@@ -57,7 +79,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     first error, if any, is raised.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(step)) for step in steps]
     return [step.result() for step in running]
 
 
@@ -67,6 +90,7 @@ def _write_intermediate(rows: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     stored = write_parquet(rows, folder)
     file_system, location = paths.resolve(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
+    _made_by_job.get([]).append(folder)
     return stored, folder
 
 
