@@ -83,14 +83,14 @@ def _stream(
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
-    hourly: bool = False,
+    daily: bool = False,
 ) -> DataFrame:
     """Bring a streaming job up to date with the files in the input tables' folders.
 
-    With --every, keep following them at that interval until the process is stopped. With --hourly,
-    divide the job's tables by hour and not by date.
+    With --every, keep following them at that interval until the process is stopped. With --daily,
+    divide the job's tables by date and not by hour.
     """
-    job, sources = open_stream(spark, stream, input_dir, output_dir, files_per_batch, hourly)
+    job, sources = open_stream(spark, stream, input_dir, output_dir, files_per_batch, daily)
     if every is None:
         return job.catch_up(*sources)
     job.start(*sources, every=every).awaitTermination()

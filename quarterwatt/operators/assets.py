@@ -68,21 +68,22 @@ def latest_records(records: DataFrame) -> DataFrame:
     return newest_per_key(records, ["asset_id"], ["snapshot_at", "line_no"], values)
 
 
+def agreed_rates(overrides: DataFrame) -> DataFrame:
+    """Per asset, its price and its fee, each from the newest agreement that states it."""
+    return overrides.groupBy("asset_id").agg(_newest_stated("price"), _newest_stated("fee"))
+
+
 def asset_dimension(
     assets: DataFrame,
     overrides: DataFrame,
     wind: FlatRates = DEFAULT_WIND_RATES,
     solar: FlatRates = DEFAULT_SOLAR_RATES,
 ) -> DataFrame:
-    """The asset list for invoices and reports: type, name, capacity and rates.
-
-    Price and fee are overridden separately, each by the newest agreement that states it.
-    """
-    agreed = overrides.groupBy("asset_id").agg(_newest_stated("price"), _newest_stated("fee"))
+    """The asset list for invoices and reports: type, name, capacity and rates."""
     default_price = F.when(is_wind("asset_id"), wind.price).otherwise(solar.price)
     default_fee = F.when(is_wind("asset_id"), wind.fee).otherwise(solar.fee)
     asset_type, capacity_kw = billing_type("asset_id"), F.zeroifnull("capacity_kw")
-    return assets.join(agreed, "asset_id", "left").select(
+    return assets.join(agreed_rates(overrides), "asset_id", "left").select(
         "asset_id",
         asset_type.alias("asset_type"),
         F.concat(F.initcap(asset_type), F.lit(" Farm "), "asset_id").alias("asset_name"),

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.plans.datasets import Datasets
-from quarterwatt.plans.loading import LOADS, in_loads
+from quarterwatt.plans.loading import LOADS, in_loads, unmerged_files
 from quarterwatt.sources import forecast_feed, grid_operator, live_feed, regulator, trade_feed
 from quarterwatt.sources.quarantine import is_usable, quarantine, set_aside, unusable_messages
 from quarterwatt.storage import paths
-from quarterwatt.storage.merging import MergedTable
+from quarterwatt.storage.merging import BY_DELIVERY_DATE, MergedTable
 from quarterwatt.storage.outputs import write_parquet
-from quarterwatt.storage.workspace import job_folder, materialize, run_together
+from quarterwatt.storage.workspace import (
+    job_folder,
+    materialize,
+    releases_intermediates,
+    run_together,
+)
 
 
 def live_message_validation(
@@ -59,22 +64,28 @@ def trade_validation(
     return trade_feed.both_feeds(private, public).select("feed", "trade_id", "copies", "status")
 
 
+@releases_intermediates
 def final_production_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, loads: int = LOADS
 ) -> DataFrame:
     """Merge the meter files into the binding values in ``<output_dir>/meter_values``; return those.
 
-    Files may come late, twice or in any order. Unusable records are quarantined.
+    Files may come late, twice or in any order, and those already merged are skipped. Unusable
+    records are quarantined.
     """
     folder = job_folder(spark, output_dir, "meter_values")
     combine = grid_operator.merge_meter_candidates
-    table = MergedTable(spark, folder, grid_operator.METER_TABLE, combine)
-    checked = materialize(Datasets(spark, input_dir).meter_records, "meter-records")
-    backlog = in_loads(checked.where(is_usable()), F.col("issued_on"), loads)
+    table = MergedTable(spark, folder, grid_operator.METER_TABLE, BY_DELIVERY_DATE, combine)
+    data = Datasets(spark, input_dir)
+
+    def merge_new_files() -> None:
+        with unmerged_files(data.table("final_production"), folder) as records:
+            usable = grid_operator.check_meter_records(records).where(is_usable())
+            for load in in_loads(materialize(usable, "meter-records"), F.col("issued_on"), loads):
+                table.merge(grid_operator.meter_candidates(load))
+
     run_together(
-        spark,
-        lambda: table.merge_all(map(grid_operator.meter_candidates, backlog)),
-        lambda: quarantine(checked, "final_production", folder),
+        spark, merge_new_files, lambda: quarantine(data.meter_records, "final_production", folder)
     )
     return grid_operator.meter_table_values(table.read())
 
@@ -96,11 +107,10 @@ def imbalance_price_series(
     A final price replaces the estimate, never the reverse. Unusable records are quarantined.
     """
     folder = job_folder(spark, output_dir, "imbalance_prices")
-    table = MergedTable(spark, folder, regulator.PRICE_TABLE, regulator.merge_price_candidates)
-    checked = Datasets(spark, input_dir).imbalance_records
-    run_together(
-        spark,
-        lambda: table.merge_all([regulator.price_candidates(checked)]),
-        lambda: quarantine(checked, "imbalance_prices", folder),
-    )
+    combine = regulator.merge_price_candidates
+    table = MergedTable(spark, folder, regulator.PRICE_TABLE, BY_DELIVERY_DATE, combine)
+    data = Datasets(spark, input_dir)
+    with unmerged_files(data.table("imbalance_prices"), folder) as records:
+        table.merge(regulator.price_candidates(regulator.check_imbalance_records(records)))
+    quarantine(data.imbalance_records, "imbalance_prices", folder)
     return table.read().select(*regulator.PRICE_COLUMNS)

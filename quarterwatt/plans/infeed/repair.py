@@ -2,23 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterwatt.sources.tables import read_table
 from quarterwatt.storage import paths
-from quarterwatt.storage.merging import by_delivery
-from quarterwatt.storage.workspace import job_folder
-from quarterwatt.streaming.measurements import QuarterHourMeans
+from quarterwatt.storage.workspace import new_folder
+from quarterwatt.streaming.landing import open_stream
 
 
 def late_measurement_repair(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, hourly: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the late readings to the means in ``<output_dir>/measured``; return what they touched.
 
-    If no stream has run on that folder, the live messages are first stored as the stream would
-    store them, in a single batch. ``hourly`` must be as it is for the stream.
+    If no stream has run on that folder, it is first run over the live messages, with the means
+    divided by date. A stream that is started there later goes on from its checkpoint.
     """
-    means = QuarterHourMeans(spark, job_folder(spark, output_dir, "measured"), by_delivery(hourly))
+    output_dir = output_dir or new_folder(spark, "run")
+    means, sources = open_stream(spark, "measured", input_dir, output_dir, daily=True)
     if not paths.exists(spark, means.path("checkpoint")):
-        messages = read_table(spark, input_dir, "live_messages")
-        means.apply_batch(means.decode(messages), batch_id=0)
+        means.catch_up(*sources)
     return means.repair()

@@ -1,15 +1,37 @@
-"""Work through a backlog of delivered files in several loads."""
+"""Work through the delivered files that a table has not seen yet, in several loads."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.storage import paths
+from quarterwatt.storage.outputs import read_partitions
+from quarterwatt.storage.workspace import broadcast_if_small
+
 # A load is the unit that is merged as a whole, and that is repeated after a failure.
 LOADS = 2
 
 
+@contextmanager
+def unmerged_files(records: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """The records of files that are new or changed since they were last merged into ``folder``.
+
+    The files are listed in ``<folder>/merged_files`` once the block has run to its end.
+    """
+    listing = paths.join(folder, "merged_files")
+    checksum = F.sum(F.hash(*records.columns)).alias("checksum")
+    files = records.groupBy("file_name").agg(F.count("*").alias("records"), checksum)
+    merged = read_partitions(records.sparkSession, listing, files.schema)
+    new = broadcast_if_small(files.join(merged, files.columns, "left_anti"), "new-files")
+    yield records.join(new, "file_name", "left_semi")
+    if not new.isEmpty():
+        new.write.parquet(listing, mode="append")
+
+
 def in_loads(records: DataFrame, issued_on: Column, loads: int = LOADS) -> list[DataFrame]:
     """Cut dated records into at most ``loads`` spans of issue dates, which hold each record once.
 

@@ -1,11 +1,13 @@
 """Jobs that merge contract snapshots into stored tables, in whatever order they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.operators import contracts
-from quarterwatt.plans.datasets import Datasets
-from quarterwatt.plans.loading import LOADS, in_loads
+from quarterwatt.plans.loading import LOADS, in_loads, unmerged_files
+from quarterwatt.sources.tables import read_table
 from quarterwatt.storage.merging import UNDIVIDED, MergedTable
 from quarterwatt.storage.workspace import job_folder
 
@@ -15,8 +17,8 @@ def contracts_latest(
 ) -> DataFrame:
     """Merge the snapshots into the current terms in ``<output_dir>/contracts``; return those."""
     folder = job_folder(spark, output_dir, "contracts")
-    table = MergedTable(spark, folder, contracts.TERMS_TABLE, contracts.newest_records, UNDIVIDED)
-    table.merge_all(_snapshot_loads(Datasets(spark, input_dir), loads))
+    table = MergedTable(spark, folder, contracts.TERMS_TABLE, UNDIVIDED, contracts.newest_records)
+    _merge_new_snapshots(table, input_dir, loads, lambda records: records)
     return table.read().drop("line_no")
 
 
@@ -25,10 +27,15 @@ def contract_history(
 ) -> DataFrame:
     """Merge the snapshots into the revisions in ``<output_dir>/contract_history``; return those."""
     folder = job_folder(spark, output_dir, "contract_history")
-    table = MergedTable(spark, folder, contracts.HISTORY_TABLE, contracts.merge_history, UNDIVIDED)
-    table.merge_all(map(contracts.sightings, _snapshot_loads(Datasets(spark, input_dir), loads)))
+    table = MergedTable(spark, folder, contracts.HISTORY_TABLE, UNDIVIDED, contracts.merge_history)
+    _merge_new_snapshots(table, input_dir, loads, contracts.sightings)
     return table.read().drop("seen_in")
 
 
-def _snapshot_loads(data: Datasets, loads: int) -> list[DataFrame]:
-    return in_loads(data.contract_records, F.col("snapshot_at").cast("date"), loads)
+def _merge_new_snapshots(
+    table: MergedTable, input_dir: str, loads: int, as_rows: Callable[[DataFrame], DataFrame]
+) -> None:
+    snapshots = read_table(table.spark, input_dir, "asset_contracts")
+    with unmerged_files(snapshots, table.folder) as new:
+        for load in in_loads(contracts.contract_records(new), F.to_date("snapshot_at"), loads):
+            table.merge(as_rows(load))

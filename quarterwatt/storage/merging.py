@@ -1,15 +1,14 @@
 """Repeatable upserts into a partitioned Parquet table."""
 
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.timegrid import delivery_date, hour_name
-from quarterwatt.storage import paths
-from quarterwatt.storage.outputs import partitions_of, read_partitions, replace_partitions
+from quarterwatt.storage import outputs, paths
 
 
 @dataclass(frozen=True)
@@ -22,80 +21,122 @@ class Partitioning:
 
 
 BY_DELIVERY_DATE = Partitioning("delivery_date", "date", delivery_date)
+BY_EXECUTION_DATE = Partitioning("execution_date", "date", lambda: F.to_date("execution_time"))
 
-# For streams with frequent batches, which then rewrite hours and not whole days.
+# For streams with frequent batches, which then touch hours and not whole days.
 BY_DELIVERY_HOUR = Partitioning("delivery_hour", "string", lambda: hour_name("delivery_start"))
+BY_EXECUTION_HOUR = Partitioning("execution_hour", "string", lambda: hour_name("execution_time"))
 
 # For tables in which every load touches nearly every key, as full snapshots do.
 UNDIVIDED = Partitioning("part", "string", lambda: F.lit("all"))
 
-
-def by_delivery(hourly: bool) -> Partitioning:
-    """Divide by the hour of delivery, or else by its local date."""
-    return BY_DELIVERY_HOUR if hourly else BY_DELIVERY_DATE
+_BY_COLUMN = {
+    known.column: known
+    for known in (BY_DELIVERY_DATE, BY_EXECUTION_DATE, BY_DELIVERY_HOUR, BY_EXECUTION_HOUR)
+}
 
 
 @dataclass(frozen=True)
-class MergedTable:
-    """A table with one row per key, into which loads or micro-batches are merged.
+class StoredTable:
+    """Plain partitioned Parquet in ``<folder>/current``, whose partitions are replaced safely.
 
-    ``<folder>/current`` is the table, as plain partitioned Parquet. ``<folder>/loads`` keeps what
-    each load contributed. A new load is combined with only the partitions it touches. An
-    interrupted attempt may have merged some partitions and left others missing, so after one they
-    are rebuilt from the contributions. Either way every load counts exactly once. The table takes
-    one writer at a time.
+    New partitions are first written whole to ``<folder>/pending`` and then copied into place. If
+    that is interrupted, the next writer copies them again. ``pending`` holds the last change only,
+    so nothing grows with the table's history. A table takes one writer at a time.
 
-    ``combine`` reduces rows to one per key, with the columns of ``schema``. It must accept its own
-    output, and its result must not depend on the order or grouping of the rows.
+    ``partitioning`` applies to a new table; one that exists keeps its own.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    combine: Callable[[DataFrame], DataFrame]
-    partitioning: Partitioning = BY_DELIVERY_DATE
-
-    def merge(self, rows: DataFrame, load_id: int | str) -> None:
-        """Merge one load. Using a ``load_id`` again replaces what it contributed before."""
-        column = self.partitioning.column
-        loads = paths.join(self.folder, "loads")
-        load = paths.join(loads, f"load_id={load_id}")
-        is_first = not paths.exists(self.spark, loads)
-        begun_before = paths.exists(self.spark, load)
-        self._store(rows, load)
-
-        touched = partitions_of(self.spark, load)
-        if not touched:
+    partitioning: Partitioning
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the named partitions, or of all; none before the first write."""
+        return self._read("current", partitions).drop(self._layout.column)
+
+    def partitions(self) -> list[str]:
+        """The folder names of the stored partitions, in order."""
+        return outputs.partitions_of(self.spark, self._path("current"))
+
+    def partitions_for(self, rows: DataFrame) -> list[str]:
+        """The folder names of the partitions that rows belong in."""
+        return outputs.partitions_for(self._divided(rows), self._layout.column)
+
+    def file_count(self, partition: str) -> int:
+        """The number of files in a partition."""
+        return len(paths.children(self.spark, self._path("current", partition)))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without touching the stored files."""
+        outputs.append_partitioned(self._divided(rows), self._path("current"), self._layout.column)
+
+    def replace(self, rows: DataFrame, progress: dict[str, int] | None = None) -> None:
+        """Replace the partitions that ``rows`` has rows for, and record ``progress`` with them."""
+        outputs.write_partitioned(self._divided(rows), self._path("pending"), self._layout.column)
+        for writer, load_id in (progress or {}).items():
+            paths.write_marker(self.spark, self._path("pending", "_progress", writer), str(load_id))
+        paths.write_marker(self.spark, self._path("pending", "_READY"))
+        self.finish()
+
+    def finish(self) -> None:
+        """Copy the pending partitions into place, unless they are unfinished or already there."""
+        markers = paths.children(self.spark, self._path("pending"))
+        if "_READY" not in markers or "_COPIED" in markers:
             return
-        present = partitions_of(self.spark, self._current)
-        if is_first and not present:
-            replace_partitions(self._read(load), self._current, column, gather=False)
+        column = self._layout.column
+        outputs.replace_partitions(self._read("pending"), self._path("current"), column, gather=False)
+        for writer in paths.children(self.spark, self._path("pending", "_progress")):
+            load_id = paths.read_marker(self.spark, self._path("pending", "_progress", writer))
+            paths.write_marker(self.spark, self._path("progress", writer), load_id)
+        paths.write_marker(self.spark, self._path("pending", "_COPIED"))
+
+    def last_load(self, writer: str) -> int:
+        """The last load id that a writer has recorded; -1 before its first."""
+        self.finish()
+        return int(paths.read_marker(self.spark, self._path("progress", writer)) or -1)
+
+    @cached_property
+    def _layout(self) -> Partitioning:
+        names = self.partitions() or outputs.partitions_of(self.spark, self._path("pending"))
+        column = names[0].partition("=")[0] if names else None
+        return _BY_COLUMN.get(column, self.partitioning)
+
+    def _divided(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._layout.column, self._layout.value())
+
+    def _read(self, name: str, only: Collection[str] | None = None) -> DataFrame:
+        schema = f"{self.schema}, {self._layout.column} {self._layout.data_type}"
+        return outputs.read_partitions(self.spark, self._path(name), schema, only)
+
+    def _path(self, *names: str) -> str:
+        return paths.join(self.folder, *names)
+
+
+@dataclass(frozen=True)
+class MergedTable(StoredTable):
+    """A table with one row per key, into which loads or micro-batches are merged.
+
+    ``combine`` reduces rows to one per key, with the columns of ``schema``. It must accept its own
+    output, and its result must not depend on the order or grouping of the rows.
+    """
+
+    combine: Callable[[DataFrame], DataFrame]
+
+    def merge(self, rows: DataFrame, load_id: int | None = None, writer: str = "stream") -> None:
+        """Combine a load with just the partitions that it touches.
+
+        A writer's load ids must rise, and a load whose id is not new is ignored. Loads without an
+        id suit a ``combine`` that ignores repeats.
+        """
+        last_load = self.last_load(writer)
+        if load_id is not None and load_id <= last_load:
             return
-        if begun_before or not set(touched) <= set(present):
-            values = [name.partition("=")[2] for name in touched]
-            parts = self._read(loads).where(F.col(column).isin(values))
-        else:
-            parts = self._read(self._current, touched).unionByName(self._read(load))
-        self._store(parts.drop(column), self._current)
-
-    def merge_all(self, loads: Iterable[DataFrame]) -> None:
-        """Merge loads in turn under fresh ids, which suits a ``combine`` that ignores repeats."""
-        for rows in loads:
-            self.merge(rows, f"load-{uuid.uuid4().hex}")
-
-    def read(self) -> DataFrame:
-        """The current rows; none before the first load."""
-        return self._read(self._current).drop(self.partitioning.column)
-
-    @property
-    def _current(self) -> str:
-        return paths.join(self.folder, "current")
-
-    def _store(self, rows: DataFrame, folder: str) -> None:
-        column = self.partitioning.column
-        combined = self.combine(rows).withColumn(column, self.partitioning.value())
-        replace_partitions(combined, folder, column)
-
-    def _read(self, folder: str, only: list[str] | None = None) -> DataFrame:
-        schema = f"{self.schema}, {self.partitioning.column} {self.partitioning.data_type}"
-        return read_partitions(self.spark, folder, schema, only)
+        load = self.combine(rows).persist()
+        try:
+            touched = set(self.partitions_for(load)) & set(self.partitions())
+            merged = self.combine(load.unionByName(self.read(touched))) if touched else load
+            self.replace(merged, {} if load_id is None else {writer: load_id})
+        finally:
+            load.unpersist()

@@ -1,4 +1,6 @@
-"""Read-only questions about paths, answered by the file system that the path names."""
+"""Paths and small marker files, on the file system that the path names."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,6 +37,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if it does not exist."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds a path, and the path as a Hadoop ``Path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

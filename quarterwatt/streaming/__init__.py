@@ -2,7 +2,7 @@
 
 Meter corrections come weeks late and trades can be replayed at any time, so no watermark could
 bound these jobs' state without losing input. Their state is therefore the result table itself,
-divided by date: a micro-batch reads and rewrites only the dates it touches, and executors hold
+divided by hour: a micro-batch reads and rewrites only the hours it touches, and executors hold
 nothing between batches. Every write is keyed by the batch id, so a batch that Spark repeats after a
 failure counts once.
 """

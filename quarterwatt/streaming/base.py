@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quarterwatt.sources.tables import SCHEMAS
 from quarterwatt.storage import paths
-from quarterwatt.storage.merging import BY_DELIVERY_DATE, MergedTable, Partitioning
+from quarterwatt.storage.merging import BY_DELIVERY_DATE, BY_DELIVERY_HOUR, MergedTable
 from quarterwatt.storage.outputs import write_parquet
 
 
@@ -41,12 +41,13 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 class StreamingJob(ABC):
     """A stream whose tables and checkpoint lie together in ``folder``.
 
-    Starting a job on a folder that it has used before, with the same ``partitioning``, resumes it.
+    Starting a job on a folder that it has used before resumes it. New tables are divided by hour,
+    or with ``daily`` by date, which suits a few large batches that each span days.
     """
 
     spark: SparkSession
     folder: str
-    partitioning: Partitioning = BY_DELIVERY_DATE
+    daily: bool = False
 
     # The job's sources, in the order in which it takes them.
     streamed_tables: ClassVar[tuple[str, ...]]
@@ -82,7 +83,8 @@ class StreamingJob(ABC):
         self, name: str, schema: str, combine: Callable[[DataFrame], DataFrame]
     ) -> MergedTable:
         """One of the tables that the job keeps current."""
-        return MergedTable(self.spark, self.path(name), schema, combine, self.partitioning)
+        partitioning = BY_DELIVERY_DATE if self.daily else BY_DELIVERY_HOUR
+        return MergedTable(self.spark, self.path(name), schema, partitioning, combine)
 
     def write_side_output(self, rows: DataFrame, name: str, batch_id: int) -> None:
         """Store a batch's share of a side output; repeating the batch replaces that share."""

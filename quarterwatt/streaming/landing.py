@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterwatt.sources.tables import read_table, table_path
 from quarterwatt.storage import paths
-from quarterwatt.storage.merging import by_delivery
 from quarterwatt.streaming.base import StreamingJob, read_stream
 from quarterwatt.streaming.estimates import BestEstimates
 from quarterwatt.streaming.forecasts import LatestForecasts
@@ -29,13 +28,13 @@ def open_stream(
     input_dir: str,
     output_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
-    hourly: bool = False,
+    daily: bool = False,
 ) -> tuple[StreamingJob, list[DataFrame]]:
     """The job that keeps ``<output_dir>/<name>`` current, and the sources to start it with.
 
-    ``hourly`` divides the job's tables by hour and not by date, which suits frequent batches.
+    ``daily`` divides new tables by date and not by hour, which suits a few large batches.
     """
-    job = STREAMS[name](spark, paths.join(output_dir, name), by_delivery(hourly))
+    job = STREAMS[name](spark, paths.join(output_dir, name), daily)
     streamed = [
         read_stream(spark, table_path(input_dir, table), table, files_per_batch)
         for table in job.streamed_tables

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from quarterwatt.operators.series import ASSET_QUARTER
 from quarterwatt.sources.live_feed import check_live_messages, decode_readings
 from quarterwatt.sources.quarantine import rejected, set_aside, unusable_messages
 from quarterwatt.storage.merging import MergedTable
-from quarterwatt.storage.outputs import read_partitions
+from quarterwatt.storage.outputs import is_complete, read_partitions
 from quarterwatt.storage.workspace import run_together
 from quarterwatt.streaming.base import StreamingJob, cached
 
@@ -69,15 +70,19 @@ class QuarterHourMeans(StreamingJob):
     def repair(self) -> DataFrame:
         """Add the late readings to the means, and list the quarter-hours that have any.
 
-        Only dates with late readings are rewritten, and repeating a repair changes nothing. Run it
-        while the stream is stopped, since the table takes one writer at a time.
+        It reads only the batches since the last repair, and rewrites only the partitions of their
+        late readings. Run it while the stream is stopped, since the table takes one writer.
         """
-        late = (
-            single_totals(self.late_readings())
-            .withColumnsRenamed({"kw_sum": "late_kw_sum", "readings": "late_readings"})
-            .withColumns({"kw_sum": F.lit(0.0), "readings": F.lit(0)})
-        )
-        self._means.merge(late, "late")
+        first = self._means.last_load("repair") + 1
+        names = (f"batch_id={batch_id}" for batch_id in count(first))
+        batches = list(takewhile(lambda name: is_complete(self.spark, self.path("late", name)), names))
+        if batches:
+            late = (
+                single_totals(read_partitions(self.spark, self.path("late"), _READINGS, batches))
+                .withColumnsRenamed({"kw_sum": "late_kw_sum", "readings": "late_readings"})
+                .withColumns({"kw_sum": F.lit(0.0), "readings": F.lit(0)})
+            )
+            self._means.merge(late, first + len(batches) - 1, writer="repair")
         streamed = trusted_mean("kw_sum", "readings")
         repaired = self._measured().where(F.col("late_readings") > 0)
         return repaired.select(

@@ -6,21 +6,28 @@ from pyspark.sql import functions as F
 from quarterwatt.operators import market
 from quarterwatt.sources import trade_feed
 from quarterwatt.sources.tables import SCHEMAS
-from quarterwatt.storage.merging import MergedTable
-from quarterwatt.storage.outputs import read_partitions, replace_partitions
+from quarterwatt.storage.merging import (
+    BY_EXECUTION_DATE,
+    BY_EXECUTION_HOUR,
+    MergedTable,
+    StoredTable,
+)
 from quarterwatt.streaming.base import StreamingJob
 
 # The ids of a batch up to this size are broadcast, so the ledger is scanned but never shuffled.
 BROADCAST_LIMIT_TRADES = 100_000
+# A closed partition with more files than this is rewritten into few.
+COMPACT_ABOVE_FILES = 8
 
-_LEDGER = f"feed string, {SCHEMAS['public_trades']}, execution_date date, batch_id bigint"
+_LEDGER = f"feed string, {SCHEMAS['public_trades']}, batch_id bigint"
 
 
 class TradeLedger(StreamingJob):
     """Land every public trade once, however late it comes and however often it is replayed.
 
-    A replay is identical to its original, execution time included. The ledger is divided by
-    execution date, so a batch is checked against just the dates that it holds, and only adds files.
+    A replay is identical to its original, execution time included. The ledger is divided by that
+    time, so a batch is checked against just the partitions that it holds, and only adds files.
+    When the feed moves on to a new partition, the small files of those just closed are compacted.
     """
 
     streamed_tables = ("public_trades",)
@@ -32,26 +39,32 @@ class TradeLedger(StreamingJob):
         self.land(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._landed().drop("feed", "execution_date", "batch_id")
+        return self._ledger.read().drop("feed", "batch_id")
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's trades that no earlier batch had, and return them."""
-        trades = trade_feed.without_nan(batch).withColumns(
-            {"execution_date": F.col("execution_time").cast("date"), "batch_id": F.lit(batch_id)}
-        )
-        day_names = F.collect_set("execution_date").cast("array<string>")
-        days, rows = trades.agg(day_names, F.count("*")).first()
-        dates = [f"execution_date={day}" for day in days]
-        key = ["trade_id", "feed"]
-        earlier = self._landed(dates).where(F.col("batch_id") < batch_id)
-        if rows <= BROADCAST_LIMIT_TRADES:
-            earlier = earlier.join(F.broadcast(batch.select(*key)), key, "left_semi")
-        new = trades.dropDuplicates(key).join(earlier, key, "left_anti")
-        replace_partitions(new, self.path("trades"), "execution_date", "batch_id")
-        return self._landed(dates).where(F.col("batch_id") == batch_id)
-
-    def _landed(self, dates: list[str] | None = None) -> DataFrame:
-        return read_partitions(self.spark, self.path("trades"), _LEDGER, dates)
+        """Store the batch's trades that no earlier batch had, and return them.
+
+        A repeated batch adds just those that its interrupted attempt did not.
+        """
+        ledger, key = self._ledger, ["trade_id", "feed"]
+        ledger.finish()
+        touched, present = ledger.partitions_for(batch), ledger.partitions()
+        landed = ledger.read(touched)
+        if batch.count() <= BROADCAST_LIMIT_TRADES:
+            landed = landed.join(F.broadcast(batch.select(*key)), key, "left_semi")
+        trades = trade_feed.without_nan(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        ledger.append(trades.dropDuplicates(key).join(landed, key, "left_anti"))
+
+        if present and max(touched, default="") > present[-1]:
+            closed = (name for name in present[-3:] if name not in touched)
+            if crowded := [name for name in closed if ledger.file_count(name) > COMPACT_ABOVE_FILES]:
+                ledger.replace(ledger.read(crowded))
+        return ledger.read(touched).where(F.col("batch_id") == batch_id)
+
+    @property
+    def _ledger(self) -> StoredTable:
+        partitioning = BY_EXECUTION_DATE if self.daily else BY_EXECUTION_HOUR
+        return StoredTable(self.spark, self.path("trades"), _LEDGER, partitioning)
 
 
 class MarketPrices(TradeLedger):
