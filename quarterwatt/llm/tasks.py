@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from importlib import resources
+from importlib.resources.abc import Traversable
 from itertools import pairwise
 
 import numpy as np
@@ -28,16 +29,13 @@ _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def ship_code(spark: SparkSession) -> None:
-    """Make this package importable in the executors, where it need not be installed."""
+    """Make the library importable in the executors, where it need not be installed."""
     if spark.sparkContext in _supplied:
         return
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as modules:
-        for package in ("quarterwatt", "quarterwatt.storage", __package__):
-            for module in resources.files(package).iterdir():
-                if module.name.endswith(".py"):
-                    name = "/".join([*package.split("."), module.name])
-                    modules.writestr(name, module.read_bytes())
+        for name, source in _sources(resources.files("quarterwatt"), "quarterwatt"):
+            modules.writestr(name, source)
     file_system, location = paths.resolve(spark, new_folder(spark, "code") + ".zip")
     with closing(file_system.create(location)) as stream:
         stream.write(archive.getvalue())
@@ -139,3 +137,11 @@ def summed(
     for start, block in zip(totals["start"].to_pylist(), totals["block"]):
         result.ravel()[start : start + _SUM_BLOCK] = unpacked(block)
     return result
+
+
+def _sources(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
+    for entry in package.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry.read_bytes()

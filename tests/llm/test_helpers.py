@@ -1,6 +1,9 @@
 """Words, the word cache, shared files, sums over tasks and union-find."""
 
 import re
+import subprocess
+import sys
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -9,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -84,6 +88,13 @@ def test_a_file_in_a_remote_store_is_fetched_before_it_is_mapped(spark, tmp_path
     assert shared_files.mapped(remote).to_pybytes() == b"content"
 
 
+def test_the_shipped_archive_alone_is_enough_to_import_the_operators(spark):
+    tasks.ship_code(spark)
+    (archive,) = Path(SparkFiles.getRootDirectory()).glob("code-*.zip")
+    program = f"import sys; sys.path.insert(0, {str(archive)!r}); import quarterwatt.llm.queries"
+    subprocess.run([sys.executable, "-P", "-c", program], check=True, timeout=120)
+
+
 def test_an_array_is_summed_over_tasks_and_blocks(spark):
     def add(total, batch):
         total[batch["id"].to_numpy() % 2, -1] = 1
