@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 
@@ -41,6 +42,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return stored
 
 
+def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize the result of ``steps``, and remove the tables that they made on the way to it."""
+    with _releasing(spark) as made:
+        stored, folder = _write_intermediate(steps(), purpose)
+        made.remove(folder)
+    _made_by_job.get([]).append(folder)
+    return stored
+
+
 def broadcast_if_small(
     rows: DataFrame, purpose: str, limit_bytes: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
@@ -60,14 +70,8 @@ def releases_intermediates[**P](job: Callable[P, DataFrame]) -> Callable[P, Data
 
     @wraps(job)
     def releasing(spark: SparkSession, *arguments, **options) -> DataFrame:
-        outer = _made_by_job.set(made := [])
-        try:
+        with _releasing(spark):
             return job(spark, *arguments, **options)
-        finally:
-            _made_by_job.reset(outer)
-            for file_system, location in (paths.resolve(spark, folder) for folder in made):
-                file_system.delete(location, True)
-                file_system.cancelDeleteOnExit(location)
 
     return releasing
 
@@ -84,6 +88,19 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
+@contextmanager
+def _releasing(spark: SparkSession) -> Iterator[list[str]]:
+    """List the intermediate tables that the block writes, and remove them when it ends."""
+    outer = _made_by_job.set(made := [])
+    try:
+        yield made
+    finally:
+        _made_by_job.reset(outer)
+        for file_system, location in (paths.resolve(spark, folder) for folder in made):
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def _write_intermediate(rows: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Write rows to a fresh folder, which is the only kind of path that is ever cleaned up."""
     folder = new_folder(rows.sparkSession, purpose)

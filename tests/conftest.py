@@ -6,6 +6,7 @@ import pytest
 from quarterwatt.session import build_session
 from tests.builders import write_tables
 from tests.odd_portfolio import odd_portfolio
+from tests.worked_portfolio import worked_portfolio
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_portfolio())
 
 
+@pytest.fixture(scope="session")
+def worked_dir(tmp_path_factory) -> str:
+    """Input tables for which every figure can be worked out by hand."""
+    return write_tables(tmp_path_factory.mktemp("worked"), **worked_portfolio())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Input tables without rows."""

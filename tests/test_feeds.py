@@ -128,6 +128,10 @@ def test_meter_files_may_arrive_late_twice_or_unusable(spark, tmp_path):
     expected = [("MP", NOON, 7.0, date(2025, 4, 13), 2), ("MP", at(15), 6.0, date(2025, 3, 30), 1)]
     assert_rows(table, expected)
 
+    before = files_in(tmp_path / "meter_values/current")
+    assert_rows(jobs.final_production_upsert(spark, folder, str(tmp_path)), expected)
+    assert files_in(tmp_path / "meter_values/current") == before
+
 
 def test_an_ingest_of_some_dates_replaces_only_those(spark, tmp_path):
     days = [date(2025, 3, day) for day in (29, 30, 31)]

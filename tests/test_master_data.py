@@ -10,7 +10,8 @@ from quarterwatt.operators import contracts
 from quarterwatt.operators.components import connected_components
 from quarterwatt.operators.sites import EARTH_RADIUS_M, site_groups
 from quarterwatt.plans.master_data.jobs import contract_history, contracts_latest
-from tests.builders import contract_record, frame, write_tables
+from quarterwatt.plans.master_data.queries import contracts_as_of, technical_changes
+from tests.builders import NAN, contract_record, frame, technical_record, write_tables
 from tests.comparison import assert_rows, rows_of
 
 PLANTS = "asset_id string, latitude double, longitude double, capacity_kw double"
@@ -31,6 +32,40 @@ def test_a_snapshot_that_arrives_late_or_again_leaves_the_right_history(spark, t
     assert_rows(latest.select("snapshot_at", "price"), [(fourth, 50.0)])
 
 
+def test_contracts_as_of_a_date_ignore_later_snapshots_and_outdated_rows(spark, tmp_path):
+    day = date(2025, 3, 30)
+    records = [
+        contract_record("one day", "20250330_235959", contract_begin=day, contract_end=day),
+        contract_record("one day", "20250331_000000", price=99.0),
+        contract_record("cancelled", "20250101_000000"),
+        contract_record("cancelled", "20250201_000000", contract_end=date(2025, 3, 29)),
+        contract_record("undated", "20250301_000000", contract_begin=None),
+    ]
+    in_force = contracts_as_of(spark, write_tables(tmp_path, asset_contracts=records), day)
+    assert_rows(in_force.select("contract_id", "price"), [("one day", 50.0)])
+
+
+def test_assets_join_leave_and_change_between_snapshots(spark, tmp_path):
+    later = "2025-03-02T123000"
+    records = [
+        technical_record("leaves", line_no=1),
+        technical_record("sold", line_no=2),
+        technical_record("same", line_no=3, capacity_kw=NAN),
+        technical_record("joins", later, 1),
+        technical_record("sold", later, 2),
+        technical_record("sold", later, 3, owner=None),
+        technical_record("same", later, 4, capacity_kw=None, place=None),
+    ]
+    changes = technical_changes(spark, write_tables(tmp_path, technical_assets=records))
+    moment, running = datetime(2025, 3, 2, 12, 30), "operational"
+    expected = [
+        (moment, "joins", "added", None, 2000.0, None, running, None, "Owner"),
+        (moment, "leaves", "removed", 2000.0, None, running, None, "Owner", None),
+        (moment, "sold", "changed", 2000.0, 2000.0, running, running, "Owner", None),
+    ]
+    assert_rows(changes, expected)
+
+
 def test_contracts_overlap_only_if_they_share_a_day(spark):
     periods = {
         "long": (1, 10),

@@ -126,6 +126,14 @@ def test_clusters_are_settled_and_keep_equal_profiles_together(spark, distinct):
         assert distance <= min(distances.values()) + 1e-6
 
 
+def test_a_clustering_that_may_still_be_moving_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(profile_clusters, "_FIRST_ITERATIONS", 1)
+    monkeypatch.setattr(profile_clusters, "_MAX_ATTEMPTS", 1)
+    profiles = spark.range(40).selectExpr("array(sqrt(id)) AS profile")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        profile_clusters.assign_clusters(profiles)
+
+
 def test_the_clustering_job_covers_fully_measured_assets(spark, tmp_path, sample_dir):
     hour = "hour(timezone('Europe/Berlin', timezone('UTC', delivery_start)))"
     loads = f"""

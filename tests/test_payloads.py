@@ -8,8 +8,8 @@ from random import Random
 
 import pytest
 
-from quarterwatt.sources import live_feed
-from tests.builders import frame, messages
+from quarterwatt.sources import forecast_feed, live_feed
+from tests.builders import NOON, forecast_payload, frame, messages
 from tests.comparison import assert_rows
 
 ODD_VALUES = [None, "", "7", "-1", "true", "[x", '"', 7, -0.5, True, [], [1], [[]], {}, {"a": "b"}]
@@ -57,14 +57,14 @@ def is_a(value, *kinds: type) -> bool:
     return value is None or type(value) in kinds
 
 
-def is_well_formed(body) -> bool:
+def is_well_formed(body, id_fields=live_feed.ID_FIELDS) -> bool:
     if type(body) is not dict:
         return False
     if not (is_a(body.get("key"), dict) and is_a(body.get("values"), list)):
         return False
     key, arrays = body.get("key") or {}, body.get("values") or []
     return (
-        all(is_a(key.get(field), str) for field in live_feed.ID_FIELDS)
+        all(is_a(key.get(field), str) for field in id_fields)
         and all(is_a(array, list) for array in arrays)
         and all(is_a(number, int, float) for array in arrays for number in array or [])
     )
@@ -101,6 +101,36 @@ def test_every_payload_gets_the_status_that_a_strict_parser_implies(spark, paylo
     assert_rows(live_feed.live_message_report(checked), expected)
 
 
+def test_a_forecast_is_malformed_exactly_where_a_strict_parser_says_so(spark, payloads):
+    sent = [payload.replace("entity_id", "type_id") for payload in payloads]
+    expected = [
+        (number,)
+        for number, payload in enumerate(sent)
+        if not is_well_formed(strictly_parsed(payload), ["asset_id", "type_id"])
+    ]
+    checked = forecast_feed.check_forecast_messages(frame(spark, "forecast_messages", messages(sent)))
+    assert_rows(checked.where("status = 'malformed'").select("message_id"), expected)
+
+
+def test_a_payload_can_neither_close_its_envelope_nor_hide_a_type_behind_repeated_keys(spark):
+    def good(asset_id) -> str:
+        return forecast_payload(asset_id, NOON, [(NOON, 1)])
+
+    def with_repeated_keys(asset_id) -> str:
+        return good(asset_id).replace('"values"', '"z": 1, "z": 2, "values"')
+
+    cases = {
+        good("a") + '],"x":[1': "malformed",
+        good("b") + '],"sealed":true} junk': "malformed",
+        with_repeated_keys(7): "malformed",
+        with_repeated_keys("8"): "ok",
+    }
+    sent = frame(spark, "live_messages", messages(list(cases)))
+    for check in (live_feed.check_live_messages, forecast_feed.check_forecast_messages):
+        assert_rows(check(sent).select("message_id", "status"), list(enumerate(cases.values())))
+    assert_rows(live_feed.named_asset_ids(sent), [("8",)])
+
+
 def test_an_id_counts_whatever_else_is_wrong_with_its_entry_or_list(spark, payloads):
     bodies = map(strictly_parsed, payloads)
     ids = {named_id(item) for body in bodies for item in (body if type(body) is list else [body])}

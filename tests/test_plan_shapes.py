@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quarterwatt.plans.catalog import all_plans
@@ -30,6 +31,25 @@ OVER_LARGE_TABLES = [
     "trades_to_quarter_hours",
     "vwap_spread",
 ]
+WITH_IDS_AND_READINGS = [
+    "asset_performance_at_interval_prices",
+    "best_of_infeed_job",
+    "capacity_mix",
+    "hourly_performance",
+    "infeed_metrics",
+    "infeed_preview",
+    "invoice_totals",
+    "performance_report_job",
+    "performance_report_text",
+    "performance_rows",
+    "portfolio_best_of_infeed",
+    "portfolio_infeed_by_type",
+    "portfolio_performance",
+    "production_by_asset",
+    "simple_invoice_job",
+    "source_ingest_job",
+    "top_assets_infeed",
+]
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +86,21 @@ def test_a_feed_is_parsed_once_and_reduced_before_the_shuffle(session, explain,
     assert "partial_" in before_shuffle
 
 
+@pytest.mark.parametrize("name", WITH_IDS_AND_READINGS)
+def test_all_steps_of_a_plan_together_scan_the_live_feed_once(
+    session, explain, monkeypatch, worked_dir, name
+):
+    begin_write = DataFrameWriter.__init__
+
+    def explain_and_write(writer, rows):
+        rows.explain("formatted")
+        begin_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_write)
+    plans = explain(PLANS[name](session, worked_dir), "formatted")
+    assert len(re.findall(r"Location: .*/live_messages\.parquet", plans)) == 1
+
+
 def test_scans_read_only_the_columns_they_need(session, explain, sample_dir):
     def columns_read(name: str) -> set[str]:
         plan = explain(PLANS[name](session, sample_dir), "formatted")
@@ -77,7 +112,7 @@ def test_scans_read_only_the_columns_they_need(session, explain, sample_dir):
     assert "execution_time" not in columns_read("market_vwap")
 
 
-def test_nothing_that_grows_with_the_portfolio_is_broadcast(session, explain, sample_dir):
+def test_no_hint_broadcasts_what_grows_with_the_portfolio(session, explain, sample_dir):
     data = Datasets(session, sample_dir)
     for rows in (data.estimates, data.infeed, data.asset_dimension, data.turned_off):
         assert "Broadcast" not in explain(rows)

@@ -1,6 +1,6 @@
 """Invoices and imbalance costs, against answers worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -112,11 +112,33 @@ def test_a_late_meter_value_adds_a_second_version_once(spark, tmp_path, plant):
     assert first_versions.items() <= files_in(table).items()
 
 
+def test_the_stored_second_version_follows_a_second_late_file(spark, tmp_path, plant):
+    for issued, kw in (("20250502", 12_000.0), ("20250516", 16_000.0)):
+        add_file(plant, "final_production", [meter_record("MP-1", issued, IN_APRIL, kw)])
+        returned = contract_invoices.invoice_corrections(spark, plant, str(tmp_path))
+
+    invoice = f"contract_id = 'fixed' AND invoice_month = DATE '{APRIL}'"
+    assert_rows(returned.where(invoice), [(APRIL, "fixed", 96.0, 192.0, 2, 96 * 1.19)])
+    stored = spark.read.parquet(f"{tmp_path}/invoice_versions").where(invoice)
+    assert_rows(stored.select("version", "net_eur"), [(1, 96.0), (2, 192.0)])
+
+
+def test_a_forecast_for_the_last_hour_of_the_calendar_is_invoiced(spark, tmp_path):
+    run = forecast_payload("WND-1", NOON, [(datetime(9999, 12, 31, 23), 4000)])
+    folder = write_tables(
+        tmp_path / "in", forecast_messages=messages([run]), asset_contracts=[contract_record("C")]
+    )
+    totals = contract_invoices.monthly_invoice_job(spark, folder).where("entry = 'total'")
+    assert_rows(totals.selectExpr("year(invoice_month)", "net_eur"), [(10_000, 48.0)])
+
+
 def test_compensation_is_claimed_back_and_its_gaps_are_listed(spark, tmp_path, plant):
     payouts = contract_invoices.redispatch_payout(spark, plant, str(tmp_path))
     assert_rows(payouts.where("contract_id = 'fixed'"), [(MARCH, "fixed", 2, 1, 0.5, 0.0, 35.0)])
     claims = spark.read.csv(f"{tmp_path}/redispatch/grid_operator_claims", header=True)
-    assert_rows(claims.select("invoice_month", "claim_eur"), [("2025-03-01", "105.0")])
+    # Three overlapping contracts are each paid for the loss, which is claimed once.
+    claims = claims.select("invoice_month", "claim_eur", "paid_out_eur")
+    assert_rows(claims, [("2025-03-01", "35.0", "105.0")])
     gaps = spark.read.csv(f"{tmp_path}/redispatch/uncompensated_quarter_hours", header=True)
     assert_rows(gaps, [("WND-1", "2025-03-29T12:30:00.000000", "true", "true")])
 

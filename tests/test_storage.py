@@ -6,9 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from quarterwatt.functions.numbers import sums
-from quarterwatt.functions.timegrid import delivery_date
 from quarterwatt.plans.loading import in_loads
-from quarterwatt.storage import merging, outputs, workspace
+from quarterwatt.storage import merging, outputs, paths, workspace
 from tests.builders import frame
 from tests.comparison import assert_rows, files_in, rows_of
 
@@ -22,7 +21,7 @@ def add_up(rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    counts = merging.MergedTable(spark, str(tmp_path), COUNTS, add_up)
+    counts = merging.MergedTable(spark, str(tmp_path), COUNTS, merging.BY_DELIVERY_DATE, add_up)
     counts.merge(frame(spark, COUNTS, [("a", 1, MONDAY), ("a", 10, TUESDAY)]), 0)
     return counts
 
@@ -55,29 +54,52 @@ def test_a_repeated_first_load_counts_once(spark, table):
     assert_rows(table.read(), [("a", 1, MONDAY), ("a", 10, TUESDAY)])
 
 
-def test_a_load_that_stopped_between_two_dates_can_be_repeated(spark, table, monkeypatch):
-    def stop_after_monday(rows, folder, column):
-        if folder.endswith("current"):
-            outputs.replace_partitions(rows.where(rows[column] == MONDAY.date()), folder, column)
-            raise InterruptedError
-        outputs.replace_partitions(rows, folder, column)
+def stop_after_monday(table, load, monkeypatch, load_id=None):
+    replace_partitions = outputs.replace_partitions
+
+    def interrupted(rows, folder, column, **options):
+        replace_partitions(rows.where(rows[column] == MONDAY.date()), folder, column, **options)
+        raise InterruptedError
 
-    load = frame(spark, COUNTS, [("a", 2, MONDAY), ("a", 20, TUESDAY)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(merging, "replace_partitions", stop_after_monday)
-        table.merge(load, 1)
+        patch.setattr(outputs, "replace_partitions", interrupted)
+        table.merge(load, load_id)
+
+
+def test_a_load_that_stopped_between_two_dates_can_be_repeated(spark, table, monkeypatch):
+    load = frame(spark, COUNTS, [("a", 2, MONDAY), ("a", 20, TUESDAY)])
+    stop_after_monday(table, load, monkeypatch, 1)
+    assert_rows(table.read(), [("a", 3, MONDAY), ("a", 10, TUESDAY)])
     table.merge(load, 1)
     assert_rows(table.read(), [("a", 3, MONDAY), ("a", 30, TUESDAY)])
 
 
-def test_a_date_that_a_crash_left_missing_is_rebuilt(spark, tmp_path):
-    only_recorded = frame(spark, COUNTS, [("a", 10, TUESDAY)]).select("*", delivery_date())
-    outputs.replace_partitions(only_recorded, f"{tmp_path}/loads/load_id=0", "delivery_date")
-    table = merging.MergedTable(spark, str(tmp_path), COUNTS, add_up)
-    table.merge_all([frame(spark, COUNTS, [("b", 1, TUESDAY)])])
+def test_a_date_that_a_crash_left_missing_is_rebuilt(spark, tmp_path, monkeypatch):
+    table = merging.MergedTable(spark, str(tmp_path), COUNTS, merging.BY_DELIVERY_DATE, add_up)
+    stop_after_monday(table, frame(spark, COUNTS, [("a", 10, TUESDAY)]), monkeypatch)
+    table.merge(frame(spark, COUNTS, [("b", 1, TUESDAY)]))
     assert_rows(table.read(), [("a", 10, TUESDAY), ("b", 1, TUESDAY)])
 
 
+def test_a_load_that_stopped_before_it_was_ready_changes_nothing(spark, table, monkeypatch):
+    load = frame(spark, COUNTS, [("a", 2, MONDAY)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(paths, "write_marker", lambda *_: 1 / 0)
+        table.merge(load, 1)
+    assert table.last_load("stream") == 0
+    table.merge(load, 1)
+    assert_rows(table.read(), [("a", 3, MONDAY), ("a", 10, TUESDAY)])
+
+
+def test_a_new_date_reads_no_other_and_leaves_no_history(spark, tmp_path, table):
+    for file in files_in(tmp_path):
+        # Damaged on purpose, so that reading any earlier file would fail.
+        file.write_bytes(b"no Parquet")
+    for load_id in (1, 2, 3):
+        table.merge(frame(spark, COUNTS, [("a", 1, datetime(2025, 4, 2, 12))]), load_id)
+    assert len(files_in(tmp_path / "current")) == 3 and len(files_in(tmp_path)) == 4
+
+
 @pytest.mark.parametrize(("loads", "sizes"), [(1, [6]), (2, [4, 2]), (9, [2, 1, 1, 1, 1])])
 def test_loads_are_spans_of_issue_dates_that_hold_every_record(spark, loads, sizes):
     issues = [(date(2025, 3, day),) for day in (30, 1, 2, 9, 1, 4)]
@@ -113,3 +135,27 @@ def test_steps_that_run_together_all_end_before_an_error_is_raised(spark):
             spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count())
         )
     assert finished == [3]
+
+
+def test_a_job_releases_its_own_intermediate_tables_and_no_others(spark):
+    def is_there(rows) -> bool:
+        return paths.exists(spark, rows.inputFiles()[0])
+
+    @workspace.releases_intermediates
+    def job(spark):
+        (inner,) = workspace.run_together(spark, lambda: workspace.materialize(earlier, "inner"))
+        return inner
+
+    earlier = workspace.materialize(spark.range(3), "earlier")
+    assert not is_there(job(spark)) and is_there(earlier)
+
+
+def test_only_the_last_of_several_steps_stays_stored(spark):
+    steps = []
+
+    def doubled():
+        steps.append(workspace.materialize(spark.range(2), "first"))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert_rows(workspace.materialize_last(spark, doubled, "last"), [(0,), (2,)])
+    assert not paths.exists(spark, steps[0].inputFiles()[0])

@@ -65,9 +65,9 @@ BATCH_RESULTS = {
 }
 
 
-def catch_up(spark, name, folder, hourly=False):
+def catch_up(spark, name, folder, daily=True):
     """Process what has arrived in the folder ``in``, one file per batch."""
-    job, sources = open_stream(spark, name, str(folder / "in"), str(folder), 1, hourly)
+    job, sources = open_stream(spark, name, str(folder / "in"), str(folder), 1, daily)
     return job.catch_up(*sources)
 
 
@@ -139,21 +139,47 @@ def test_late_readings_wait_for_the_repair_which_rewrites_only_their_dates(spark
     quiet_day = tmp_path / "measured/means/current/delivery_date=2025-03-30"
     before = files_in(quiet_day)
 
+    written = []
     for _ in range(2):
         repairs = late_measurement_repair(spark, str(tmp_path / "in"), str(tmp_path))
         expected = [("a", NOON, 1, 1.0, 2.0, "updated"), ("a", at(15), 1, None, 6.0, "inserted")]
         assert_rows(repairs, expected)
+        written.append(files_in(tmp_path / "measured"))
+    assert written[0] == written[1]
 
     repaired = [("a", NOON, 2.0, 4), ("a", at(15), 6.0, 3), untouched]
     assert_rows(catch_up(spark, "measured", tmp_path), repaired)
     assert before and files_in(quiet_day) == before
 
 
+def test_a_stream_that_follows_a_first_repair_counts_each_reading_once(spark, tmp_path):
+    starts = [NOON, at(24 * 60)]
+    for message_id, start in enumerate(starts):
+        message = (message_id, start, live_payload("a", [(start, 3)] * 2))
+        add_file(tmp_path / "in", "live_messages", [message])
+    late_measurement_repair(spark, str(tmp_path / "in"), str(tmp_path))
+
+    add_file(tmp_path / "in", "live_messages", [(9, NOON, live_payload("a", [(NOON, 6)]))])
+    assert_rows(catch_up(spark, "measured", tmp_path, daily=False), [("a", NOON, 4.0, 3)])
+
+
+def test_the_ledger_compacts_a_closed_partition_and_still_knows_its_trades(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(trades, "COMPACT_ABOVE_FILES", 1)
+    landed = [trade(1), trade(2), trade(3, executed=at(60))]
+    for row in [*landed, landed[0]]:
+        add_file(tmp_path / "in", "public_trades", [row])
+        result = catch_up(spark, "trade_ledger", tmp_path, daily=False)
+    assert_rows(result, landed)
+    assert len(files_in(tmp_path / "trade_ledger/trades/current/execution_hour=2025-03-29T11")) == 1
+
+
 def test_a_table_divided_by_hour_keeps_the_other_hours_of_the_day(spark, tmp_path):
     def arrive(message_id: int, minutes: int):
         message = (message_id, at(minutes), live_payload("a", [(at(minutes), 4)] * 3))
         add_file(tmp_path / "in", "live_messages", [message])
-        return catch_up(spark, "measured", tmp_path, hourly=True)
+        return catch_up(spark, "measured", tmp_path, daily=False)
 
     arrive(1, 0)
     noon = tmp_path / "measured/means/current/delivery_hour=2025-03-29T12"

@@ -1,14 +1,15 @@
 """Trading figures, against answers worked out by hand or by brute force."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 
 from quarterwatt.operators import market, trading
 from quarterwatt.operators.slippage import trade_slippage
+from quarterwatt.plans.trading import queries
 from quarterwatt.sources.trade_feed import valid_trades
-from tests.builders import NAN, NOON, at, frame, trade
+from tests.builders import NAN, NOON, at, forecast_payload, frame, messages, trade, write_tables
 from tests.comparison import assert_rows
 
 
@@ -33,6 +34,88 @@ def test_a_trade_of_unknown_side_counts_in_volume_and_price_only(spark):
     assert_rows(metrics, [("A10", 20.0, 1.0, 3, 5.0, 20.0)])
 
 
+@pytest.mark.parametrize(
+    ("sold", "label"), [(5.0, "Long"), (1.0, "Short"), (3.0 + 1e-7, "Balanced")]
+)
+def test_portfolio_totals_split_by_side(spark, tmp_path, sold, label):
+    rows = [trade(1, "sell", sold, 10.0), trade(2, "BUY", 3.0, 20.0), trade(3, None, 2.0, None)]
+    result = queries.portfolio_trading_metrics(spark, write_tables(tmp_path, private_trades=rows))
+    totals = (10 * sold - 60, 3, sold - 3, (10 * sold + 60) / (sold + 3))
+    assert_rows(result, [(*totals, 1, 1, sold + 5, -60.0, 10 * sold, 3.0, sold, label)])
+
+
+def test_both_passes_of_the_repeated_autumn_hour_are_hour_two(spark, tmp_path):
+    starts = [datetime(2024, 10, 27, hour, 30) for hour in (0, 1, 2)]
+    rows = [trade(number, "Buy", start=start) for number, start in enumerate(starts)]
+    rows += [trade(7, "SELL", None, None, starts[2])] * 2 + [trade(8, "SELL ", start=starts[0])]
+    result = queries.trades_by_hour_and_side(spark, write_tables(tmp_path, private_trades=rows))
+    assert_rows(result, [(2, 2, 0), (3, 1, 2)])
+
+
+def test_each_valid_trade_becomes_its_quarter_hours_once(spark, tmp_path):
+    hourly = trade(1, "Sell", 8.0, -3.0, minutes=60)
+    folder = write_tables(
+        tmp_path, private_trades=[hourly, hourly], public_trades=[trade(2), trade(3, minutes=30)]
+    )
+    own = [("private", 1, at(m), at(m + 15), "sell", 8.0, -3.0, 2.0) for m in (0, 15, 30, 45)]
+    public = ("public", 2, NOON, at(15), "sell", 1.0, 10.0, 0.25)
+    assert_rows(queries.trades_to_quarter_hours(spark, folder), [*own, public])
+
+
+def test_index_windows_include_their_start_and_exclude_the_delivery_start(spark, tmp_path):
+    made = [(-181, 1.0, 10.0), (-180, 1.0, 50.0), (-60, 3.0, 30.0), (0, 4.0, -5.0), (0, 1.0, 20.0)]
+    rows = [
+        trade(number, "BUY", volume, price, executed=at(minute))
+        for number, (minute, volume, price) in enumerate(made)
+    ]
+    rows.append(trade(9, price=7.0, minutes=60, executed=at(-61)))
+    expected = [
+        (NOON, at(15), 10.0, 50.0, -5.0, 20.0, 10.0, 15.0, 35.0, 30.0),
+        (NOON, at(60), 7.0, 7.0, 7.0, 7.0, 1.0, 7.0, 7.0, None),
+    ]
+    folder = write_tables(tmp_path, public_trades=rows)
+    assert_rows(queries.market_price_indices(spark, folder), expected)
+
+
+def test_a_trade_gets_the_first_finding_that_applies_and_nan_equals_null(spark, tmp_path):
+    own = [trade(number) for number in (1, 1, 2, 3, 4)] + [trade(5, price=NAN)]
+    public = [
+        trade(2, volume=2.0, minutes=60),
+        trade(3, volume=None, price=11.0),
+        trade(4, price=11.0),
+        trade(5, "BUY", price=None, executed=NOON),
+        trade(6),
+    ]
+    expected = [
+        (1, "not_published", 1.0, None, 10.0, None),
+        (2, "delivery_differs", 1.0, 2.0, 10.0, 10.0),
+        (3, "volume_differs", 1.0, None, 10.0, 11.0),
+        (4, "price_differs", 1.0, 1.0, 10.0, 11.0),
+    ]
+    folder = write_tables(tmp_path, private_trades=own, public_trades=public)
+    assert_rows(queries.trade_feed_reconciliation(spark, folder), expected)
+
+
+def test_a_result_is_shared_by_the_forecasts_that_could_be_sold(spark, tmp_path):
+    runs = [
+        forecast_payload("a", at(-15), [(NOON, 3000), (at(120), 5)]),
+        forecast_payload("b", at(-15), [(NOON, 1000), (at(15), 8)]),
+        forecast_payload("idle", at(-15), [(NOON, 0), (at(30), -4)]),
+        forecast_payload("too late", NOON, [(NOON, 9000)]),
+    ]
+    folder = write_tables(
+        tmp_path,
+        forecast_messages=messages(runs),
+        private_trades=[trade(1, "SELL", 4.0, 100.0, minutes=60)] * 2,
+    )
+    expected = [
+        ("asset", "a", NOON.date(), 1, 0.75, 0.75, 75.0),
+        ("asset", "b", NOON.date(), 2, 0.252, 1.25, 125.0),
+        ("unallocated", "NONE", NOON.date(), 2, 0.0, 2.0, 200.0),
+    ]
+    assert_rows(queries.asset_trading_attribution(spark, folder), expected)
+
+
 def test_groups_rank_by_number_and_zero_shows_no_minus(spark):
     rows = [
         trade(0, "BUY", 0.001, 1.0),
@@ -72,19 +155,22 @@ def test_slippage_agrees_with_comparing_all_pairs(spark, look_back):
     def made(trade_id: int) -> tuple:
         executed = at(-random.randrange(400) / 4) - timedelta(microseconds=random.randrange(2))
         volume = random.choice([1e-3, 1.0, 1e9])
-        return trade(trade_id, "BUY", volume, random.uniform(-50, 200), executed=executed)
+        side = random.choice(["BUY", "sell"])
+        return trade(trade_id, side, volume, random.uniform(-50, 200), executed=executed)
 
     public = [made(number) for number in range(300)]
     own = [made(number) for number in range(60)] + [trade(99, "BUY", executed=at(-500))]
     expected = []
-    for trade_id, executed, *_ in own:
+    for trade_id, executed, side, _, _, own_volume, price in own:
         window = [row for row in public if executed - look_back <= row[1] < executed]
         volume = sum(row[5] for row in window)
         benchmark = sum(row[5] * row[6] for row in window) / volume if window else None
-        expected.append((trade_id, len(window), benchmark))
+        sold_mwh = own_volume / 4 * (1 if side == "sell" else -1)
+        gain = (price - benchmark) * sold_mwh if window else None
+        expected.append((trade_id, len(window), benchmark, gain))
 
     feeds = (valid_trades(trades(spark, rows)) for rows in (own, public))
-    assert_rows(trade_slippage(*feeds, look_back).drop("gain_eur"), expected)
+    assert_rows(trade_slippage(*feeds, look_back), expected)
 
 
 def test_slippage_needs_a_positive_look_back(spark):
