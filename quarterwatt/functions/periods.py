@@ -59,7 +59,8 @@ class Period:
         """The same for a folder such as ``delivery_date=2025-03-30``, whatever its year."""
         day = tuple(map(int, name.partition("=")[2].rsplit("-", 2)))
         return any(
-            (not first or first.timetuple()[:3] <= day) and (not last or day <= last.timetuple()[:3])
+            (not first or first.timetuple()[:3] <= day)
+            and (not last or day <= last.timetuple()[:3])
             for first, last in self.spans
         )
 

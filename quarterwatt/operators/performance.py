@@ -105,7 +105,8 @@ def asset_day_totals(rows: DataFrame, *also_summed: str) -> DataFrame:
 def asset_totals(rows: DataFrame, *also_summed: str) -> DataFrame:
     """The same sums per asset, with its local ``dates``."""
     dates = [F.count("*").alias("days"), F.collect_list("delivery_date").alias("dates")]
-    return asset_day_totals(rows, *also_summed).groupBy(*_ASSET).agg(*_figures(*also_summed), *dates)
+    days = asset_day_totals(rows, *also_summed)
+    return days.groupBy(*_ASSET).agg(*_figures(*also_summed), *dates)
 
 
 def asset_performance(totals: DataFrame, *carried: str) -> DataFrame:

@@ -86,7 +86,8 @@ def delivery_day_job(
         lambda: store(_invoices(data, assets, dates, produced, run_date), "flat_invoices"),
         lambda: store(_report(data, assets, produced), "asset_performance"),
     )
-    return store(_summary(forecast, produced, estimates, groups, invoices, report, costs), "summary")
+    summary = _summary(forecast, produced, estimates, groups, invoices, report, costs)
+    return store(summary, "summary")
 
 
 def _forecast_and_infeed(data: Datasets, store: _Store) -> tuple[DataFrame, DataFrame]:

@@ -139,7 +139,8 @@ class IngestedDatasets(Datasets):
 
     @cached_property
     def live_asset_ids(self) -> DataFrame:
-        return self.spark.read.schema("asset_id string").parquet(paths.join(self.folder, _ASSET_IDS))
+        table = paths.join(self.folder, _ASSET_IDS)
+        return self.spark.read.schema("asset_id string").parquet(table)
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -210,7 +211,8 @@ class IngestedDatasets(Datasets):
     def _checked_once(self, source: str) -> DataFrame:
         """A table with its statuses, stored first where they come from parsing much text."""
         if source not in FEED_CHECKS:
-            return with_status(self.optional_table(source), {"bad_time": F.isnull("delivery_start")})
+            faults = {"bad_time": F.isnull("delivery_start")}
+            return with_status(self.optional_table(source), faults)
         checked = self.checked(source)
         if "payload" in checked.columns:
             return materialize(set_aside(checked), source)

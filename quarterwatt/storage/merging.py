@@ -85,8 +85,8 @@ class StoredTable:
         markers = paths.children(self.spark, self._path("pending"))
         if "_READY" not in markers or "_COPIED" in markers:
             return
-        column = self._layout.column
-        outputs.replace_partitions(self._read("pending"), self._path("current"), column, gather=False)
+        pending, column = self._read("pending"), self._layout.column
+        outputs.replace_partitions(pending, self._path("current"), column, gather=False)
         for writer in paths.children(self.spark, self._path("pending", "_progress")):
             load_id = paths.read_marker(self.spark, self._path("pending", "_progress", writer))
             paths.write_marker(self.spark, self._path("progress", writer), load_id)

@@ -42,8 +42,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return stored
 
 
-def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
-    """Materialize the result of ``steps``, and remove the tables that they made on the way to it."""
+def materialize_last(
+    spark: SparkSession, steps: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Materialize the result of ``steps``, and remove the tables that they made on the way."""
     with _releasing(spark) as made:
         stored, folder = _write_intermediate(steps(), purpose)
         made.remove(folder)
@@ -66,7 +68,7 @@ def broadcast_if_small(
 
 
 def releases_intermediates[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Mark a job whose result reads only its outputs, so its intermediate tables go when it ends."""
+    """Mark a job whose result reads only its outputs, so its intermediate tables go at its end."""
 
     @wraps(job)
     def releasing(spark: SparkSession, *arguments, **options) -> DataFrame:

@@ -75,8 +75,8 @@ class QuarterHourMeans(StreamingJob):
         """
         first = self._means.last_load("repair") + 1
         names = (f"batch_id={batch_id}" for batch_id in count(first))
-        batches = list(takewhile(lambda name: is_complete(self.spark, self.path("late", name)), names))
-        if batches:
+        whole = takewhile(lambda name: is_complete(self.spark, self.path("late", name)), names)
+        if batches := list(whole):
             late = (
                 single_totals(read_partitions(self.spark, self.path("late"), _READINGS, batches))
                 .withColumnsRenamed({"kw_sum": "late_kw_sum", "readings": "late_readings"})

@@ -52,12 +52,13 @@ class TradeLedger(StreamingJob):
         landed = ledger.read(touched)
         if batch.count() <= BROADCAST_LIMIT_TRADES:
             landed = landed.join(F.broadcast(batch.select(*key)), key, "left_semi")
-        trades = trade_feed.without_nan(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        trades = trade_feed.without_nan(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         ledger.append(trades.dropDuplicates(key).join(landed, key, "left_anti"))
 
         if present and max(touched, default="") > present[-1]:
             closed = (name for name in present[-3:] if name not in touched)
-            if crowded := [name for name in closed if ledger.file_count(name) > COMPACT_ABOVE_FILES]:
+            crowded = [name for name in closed if ledger.file_count(name) > COMPACT_ABOVE_FILES]
+            if crowded:
                 ledger.replace(ledger.read(crowded))
         return ledger.read(touched).where(F.col("batch_id") == batch_id)
 

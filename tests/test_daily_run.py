@@ -93,7 +93,8 @@ def test_a_month_is_invoiced_from_its_own_partitions_as_from_the_raw_feeds(
     add_file(two_days, "final_production", [meter_record("MP-1", "20250402", APRIL_BEGINS, 12e3)])
 
     listed = ingest_to_invoice_job(spark, two_days, str(output), months=[APRIL_1])
-    assert_rows(listed.select("invoice_month", "provisional_mwh", "net_eur"), [(APRIL_1, 0.0, 144.0)])
+    expected = [(APRIL_1, 0.0, 144.0)]
+    assert_rows(listed.select("invoice_month", "provisional_mwh", "net_eur"), expected)
     assert march and files_of(output, "invoice_month=2025-03-01") == march
 
     without_feeds = write_tables(tmp_path / "master", **MASTER_DATA)

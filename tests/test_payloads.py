@@ -108,7 +108,9 @@ def test_a_forecast_is_malformed_exactly_where_a_strict_parser_says_so(spark, pa
         for number, payload in enumerate(sent)
         if not is_well_formed(strictly_parsed(payload), ["asset_id", "type_id"])
     ]
-    checked = forecast_feed.check_forecast_messages(frame(spark, "forecast_messages", messages(sent)))
+    checked = forecast_feed.check_forecast_messages(
+        frame(spark, "forecast_messages", messages(sent))
+    )
     assert_rows(checked.where("status = 'malformed'").select("message_id"), expected)
 
 

@@ -14,7 +14,7 @@ from tests.worked_portfolio import DAY, MARCH
 PLANS = all_plans()
 MIDNIGHT, LAST_QUARTER = at(-13 * 60), at(10 * 60 + 45)
 UNTIL_JULY = timedelta(days=101)
-INVOICE_DATE = date(2025, 5, 2)
+INVOICE_DATE, OWNER = date(2025, 5, 2), "owner@plant.example"
 RMSE = math.sqrt((4000**2 + 4000**2 + 800**2) / 3)
 
 OPTIONS = {"forecast_horizons": {"horizon": timedelta(minutes=75)}}
@@ -105,8 +105,8 @@ FIGURES = {
     ],
     "invoice_totals": [(3, 856.8, 285.6)],
     "ingest_to_invoice_job": [
-        (MARCH, "wind", "WND-1", "owner@plant.example", 4, 3, 2.75, 1.5, 132.0, 25.08, 157.08, False),
-        (MARCH, "priceless", "SOL-2", "owner@plant.example", 2, 1, 0.7, 0.2, None, None, None, False),
+        (MARCH, "wind", "WND-1", OWNER, 4, 3, 2.75, 1.5, 132.0, 25.08, 157.08, False),
+        (MARCH, "priceless", "SOL-2", OWNER, 2, 1, 0.7, 0.2, None, None, None, False),
     ],
     # The report values 3.7 MWh at 140 EUR, less 1.2 MWh of imbalance at 50 EUR.
     "delivery_day_job": [(DAY, 2.4, 3.7, 3.75, 3, 1600.0, 856.8, 458.0, 55.0)],
