@@ -57,7 +57,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``. Null texts and clean repeats stay."""
-    checked = decontamination.find_leaks(docs.select(COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    checked = decontamination.find_leaks(docs.select(COLUMNS), benchmark)
     return checked.where(~F.col("contaminated")).select(COLUMNS)
 
 

@@ -111,7 +111,7 @@ class ChatCodec:
 
     @classmethod
     def load(cls, template: ChatTemplate | None = None, path: str | None = None) -> "ChatCodec":
-        """Use the tokenizer file at ``path``, by default the byte-level one in ``$TOKENIZER_DIR``."""
+        """Use the tokenizer at ``path``, by default the byte-level one in ``$TOKENIZER_DIR``."""
         encoder = TextEncoder.load(path, plain_specials=True)
         return cls(template or ChatTemplate(), encoder, encoder.vocabulary_size())
 
@@ -206,7 +206,8 @@ def parse_conversations(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
     That is its ``turns``, the unescaped ``loss_text`` under the mask, and ``formatted_chars``.
     """
     schema = "turns array<struct<role string, text string>>, loss_text string, formatted_chars long"
-    return with_computed_columns(formatted, F.struct("input_ids", "loss_mask"), schema, _parsed, codec)
+    sequence = F.struct("input_ids", "loss_mask")
+    return with_computed_columns(formatted, sequence, schema, _parsed, codec)
 
 
 def conversation_digests(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
@@ -259,15 +260,15 @@ def _parsed(codec: ChatCodec, rows: pa.StructArray) -> list:
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(conv_id: int | None, rows: Iterable[dict]) -> tuple:
         of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        turns = loss_chars = formatted_chars = 0
+        turns = loss_chars = all_chars = 0
         for row in rows:
             for turn in row["turns"]:
                 of_turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
             of_loss.update(row["loss_text"].encode())
             turns += len(row["turns"])
             loss_chars += len(row["loss_text"])
-            formatted_chars += row["formatted_chars"]
-        return conv_id, turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+            all_chars += row["formatted_chars"]
+        return conv_id, turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), all_chars
 
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     return _as_batches((digest(*group) for group in groupby(rows, itemgetter("conv_id"))), _DIGESTS)

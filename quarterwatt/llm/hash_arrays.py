@@ -54,7 +54,8 @@ class HashArrays:
         shards = shard_of(mix(keys) if routes is None else routes, self.shards)
         # Searching in key order touches neighbouring pages one after another.
         order = np.argsort(shards.astype(np.uint64) << 32 | keys >> 32)
-        numbers, result = np.zeros(len(keys), np.uint64), np.zeros((self.width, len(keys)), np.int64)
+        numbers = np.zeros(len(keys), np.uint64)
+        result = np.zeros((self.width, len(keys)), np.int64)
         for asked in np.split(order, run_starts(shards[order]))[1:]:
             shard = int(shards[asked[0]])
             counts, entries, low = self._open(shard)
@@ -128,7 +129,8 @@ def to_blocks(
     firsts = run_starts(targets)
     blocks = [_pack(rows.take(own, axis=1)) for own in np.split(order, firsts)[1:]]
     if blocks:
-        yield pa.record_batch({"name": [name] * len(blocks), "shard": targets[firsts], "block": blocks})
+        names = [name] * len(blocks)
+        yield pa.record_batch({"name": names, "shard": targets[firsts], "block": blocks})
 
 
 def from_blocks(batches: Iterable[pa.RecordBatch], width: int, key_width: int) -> np.ndarray:

@@ -55,7 +55,8 @@ def top_inner_products(
     blocks = max(math.ceil(queries.count() / block_size), 1)
 
     # A row's place in its stored file is stable under retries, and spreads even repeated rows.
-    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "_metadata.row_index"), F.lit(shards)))
+    place = F.xxhash64("vec_id", "_metadata.row_index")
+    vectors = vectors.withColumn("shard", F.pmod(place, F.lit(shards)))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)))
     is_first_stop = F.col("shard") == F.col("block") % shards
 
@@ -110,7 +111,8 @@ class Leaders:
         self.compared += scores.size
         needed = self.kth[askers]
         if len(ids) > k and (unbounded := needed == _LONG.min).any():
-            others = np.where(ids == self.query_ids[askers[unbounded], None], _LONG.min, scores[unbounded])
+            is_own = ids == self.query_ids[askers[unbounded], None]
+            others = np.where(is_own, _LONG.min, scores[unbounded])
             needed[unbounded] = np.partition(others, -k, axis=1)[:, -k]
         rows, columns = np.divmod(np.flatnonzero(scores >= needed[:, None]), len(ids))
         foreign = ids[columns] != self.query_ids[askers[rows]]

@@ -177,7 +177,7 @@ def _select(
 def _fit_mixture(
     likelihoods: np.ndarray, lengths: np.ndarray, allowed: np.ndarray, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The shares of the allowed languages after some steps of EM, and each text's log-likelihood."""
+    """The shares of the allowed languages after some steps of EM, and the log-likelihoods."""
     starts = prefix_sums(lengths)[:-1]
 
     def mixed(shares: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ _REMEMBERED_STEPS = 10
 
 @dataclass(frozen=True)
 class Examples:
-    """Example ``i`` has the distinct features and values from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Example ``i`` has the distinct features and values at ``bounds[i] : bounds[i + 1]``."""
 
     bounds: np.ndarray
     features: np.ndarray
@@ -75,7 +75,8 @@ def fit_logistic(examples: Examples, dense: np.ndarray, target: np.ndarray) -> L
         margins = margins + dense @ weights[len(features) :]
         errors = (_sigmoid(margins) - positive) * labelled
         loss = np.logaddexp(0, np.where(positive, -margins, margins)) @ labelled
-        gradient = np.append(np.bincount(places, values * errors[rows], len(features)), errors @ dense)
+        of_features = np.bincount(places, values * errors[rows], len(features))
+        gradient = np.append(of_features, errors @ dense)
         return loss + _PENALTY / 2 * weights @ weights, gradient + _PENALTY * weights
 
     fitted = minimize(loss_and_gradient, np.zeros(len(features) + dense.shape[1]))

@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.llm.lineage import stored
@@ -62,7 +62,8 @@ class ProbePlanner:
             for threshold in np.unique(thresholds[thresholds >= 0]):
                 flips = _flips(partition, int(threshold))
                 askers = fingerprints[thresholds == threshold]
-                for some in np.array_split(askers, 1 + askers.size * flips.size // _PROBES_PER_BATCH):
+                batches = 1 + askers.size * flips.size // _PROBES_PER_BATCH
+                for some in np.array_split(askers, batches):
                     buckets = (some & _mask(partition))[:, None] ^ flips
                     yield np.repeat(some, len(flips)), buckets.ravel()
 
@@ -81,14 +82,14 @@ def spanning_links(fingerprints: DataFrame, distance: int, partitions: int) -> D
             for askers, buckets in shared.value.probes(batch["fingerprint"].to_numpy()):
                 yield pa.record_batch({"fingerprint": askers, "bucket": buckets})
 
-    asker = F.col("fingerprint")
-    close = F.filter(
-        "members", lambda other: (other < asker) & (F.bit_count(other.bitwiseXOR(asker)) <= distance)
-    )
+    def is_close(other: Column) -> Column:
+        asker = F.col("fingerprint")
+        return (other < asker) & (F.bit_count(other.bitwiseXOR(asker)) <= distance)
+
     return (
         fingerprints.mapInArrow(probe, "fingerprint long, bucket long")
         .join(_chunks(fingerprints, planner.partitions).hint("shuffle_hash"), "bucket")
-        .select("fingerprint", close.alias("close"))
+        .select("fingerprint", F.filter("members", is_close).alias("close"))
         .where(F.size("close") > 0)
         .mapInArrow(_spanning_forests, "a long, b long")
     )
@@ -113,7 +114,7 @@ def plan_probes(fingerprints: DataFrame, distance: int, partitions: int) -> Prob
             total += np.bincount(_value(bits, piece), minlength=len(total))
 
     histograms = summed(fingerprints, (len(pieces), 2**_PIECE_BITS), count_values) / count
-    neighbours = {piece: _by_distance(shares, distance) for piece, shares in zip(pieces, histograms)}
+    neighbours = {piece: _by_distance(own, distance) for piece, own in zip(pieces, histograms)}
     return ProbePlanner(groups, neighbours, count, distance)
 
 

@@ -66,9 +66,8 @@ def _groups(
 ) -> tuple[DataFrame, DataFrame]:
     """Every document with the root of its fingerprint, and the leading document of each root."""
     texts = docs.select(document_identity().alias("document"), "text")
-    prints = with_computed_columns(
-        texts, text_or_empty("text").cast("binary"), "fingerprint long", _fingerprints, shingle_words
-    )
+    utf8 = text_or_empty("text").cast("binary")
+    prints = with_computed_columns(texts, utf8, "fingerprint long", _fingerprints, shingle_words)
     prints = stored(prints.drop("text"), "fingerprints")
     distinct = stored(prints.select("fingerprint").distinct(), "distinct-fingerprints")
     forest = union(spanning_links(distinct, max_distance, partitions))

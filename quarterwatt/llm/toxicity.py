@@ -55,7 +55,8 @@ def train_chain(
     """
     rank = F.xxhash64("doc_id").alias("rank")
     targets = F.array(*(F.max(F.col(name).cast("double")) for name in categories))
-    chosen = labels.groupBy("doc_id").agg(targets.alias("targets")).orderBy(rank).limit(max_examples)
+    labelled = labels.groupBy("doc_id").agg(targets.alias("targets"))
+    chosen = labelled.orderBy(rank).limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
     schema = "features array<int>, values array<float>"
     sample = with_computed_columns(texts, text_or_empty("text"), schema, _feature_lists, None)
@@ -67,9 +68,10 @@ def train_chain(
     (last,) = within.where(F.col("total") <= max_features).agg(F.max("rank")).first()
     table = sample.where(F.col("rank") <= F.lit(last)).toArrow()
 
-    flat = [table[name].combine_chunks() for name in ("targets", "features", "values")]
-    targets = flat[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
-    examples = Examples(flat[1].offsets.to_numpy(), *(lists.values.to_numpy() for lists in flat[1:]))
+    targets, features, values = (column.combine_chunks() for column in table.columns[1:])
+    targets = targets.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
+    parts = features.offsets, features.values, values.values
+    examples = Examples(*(part.to_numpy() for part in parts))
     fold_of = table["rank"].to_numpy() % folds
     del table
     return ClassifierChain(dict(zip(categories, fit_chain(examples, targets, fold_of))))

@@ -143,7 +143,7 @@ class TextEncoder:
 
     @cached_property
     def _encodes_words_alone(self) -> bool:
-        """Whether the tokenizer itself cuts wherever ``split_words`` does, as byte-level ones do."""
+        """Whether the tokenizer cuts wherever ``split_words`` does, as byte-level ones do."""
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         return (

@@ -28,7 +28,9 @@ class Prose:
     def __init__(self, seed: int = 0, syllables: str = "th er on an re he in ed nd ha at en es ou"):
         self.random = Random(seed)
         parts = syllables.split()
-        self.vocabulary = ["".join(word) for size in (1, 2, 3) for word in product(parts, repeat=size)]
+        self.vocabulary = [
+            "".join(word) for size in (1, 2, 3) for word in product(parts, repeat=size)
+        ]
         self._weights = list(accumulate(1 / (rank + 3) for rank in range(len(self.vocabulary))))
 
     def words(self, count: int) -> list[str]:

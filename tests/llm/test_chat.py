@@ -76,7 +76,9 @@ def test_odd_conversations_read_back_as_they_were(spark, codec):
 
 def test_a_huge_conversation_is_cut_between_turns_into_bounded_rows(spark, codec):
     rows = [(1, min(number, 40), "user", f"turn {number:03d}") for number in range(120)]
-    formatted = chat.format_conversations(turns(spark, rows), codec, section_turns=8, part_tokens=50)
+    formatted = chat.format_conversations(
+        turns(spark, rows), codec, section_turns=8, part_tokens=50
+    )
     parts = chat.parse_conversations(formatted, codec).orderBy("section", "part").collect()
     assert [turn.text for part in parts for turn in part.turns] == [row[3] for row in rows]
     assert {part.section for part in parts} == set(range(6))

@@ -19,7 +19,9 @@ def plain_search(queries, vectors, k):
 
 
 def search(spark, queries, vectors, k, **sizes):
-    frames = (with_clashes(table(spark, VECTORS, rows), "shard", "kth") for rows in (queries, vectors))
+    frames = (
+        with_clashes(table(spark, VECTORS, rows), "shard", "kth") for rows in (queries, vectors)
+    )
     return sorted(map(tuple, kd_search.top_inner_products(*frames, k, **sizes).collect()))
 
 
@@ -34,7 +36,8 @@ def test_results_are_exact_across_shards_with_many_ties(spark, dimensions, shard
 
 
 def test_odd_vectors(spark):
-    usable = [(0, [1, 2]), (1, [2**30 + 1, 1]), (2, [-3]), (2, [-3]), (3, []), (4, [2**30 + 3, 0, 9])]
+    usable = [(0, [1, 2]), (1, [2**30 + 1, 1]), (2, [-3]), (2, [-3]), (3, [])]
+    usable.append((4, [2**30 + 3, 0, 9]))
     unusable = [(5, None), (6, [1, None]), (None, [1, 1])]
     found = search(spark, usable + unusable, usable + unusable, 20)
     assert found == plain_search(usable[:3] + usable[4:], usable, 20)

@@ -27,7 +27,9 @@ class Textbook:
             for at in range(len(line) - size + 1)
         )
         counts = Counter(gram[1:] for gram in raw)
-        counts.update({gram: n for gram, n in raw.items() if len(gram) == order or gram[0] == START})
+        counts.update(
+            {gram: n for gram, n in raw.items() if len(gram) == order or gram[0] == START}
+        )
         self.followers, self.discounts = defaultdict(dict), {}
         for gram, count in counts.items():
             self.followers[gram[:-1]][gram[-1]] = count

@@ -64,7 +64,9 @@ def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below
     pairs = [(line, prose.edited(line, 1 + len(line) // 150)) for line in originals]
     rows = in_order(deduplicate_lines(documents(spark, list(map("\n".join, pairs)))))
 
-    outcomes = [(jaccard(*map(shingles, pair)), row.removed_lines) for pair, row in zip(pairs, rows)]
+    outcomes = [
+        (jaccard(*map(shingles, pair)), row.removed_lines) for pair, row in zip(pairs, rows)
+    ]
     marginal = [removed == [1] for similarity, removed in outcomes if 0.8 <= similarity < 0.85]
     assert len(marginal) > 200 and sum(marginal) >= 0.98 * len(marginal)
     assert not any(removed for similarity, removed in outcomes if similarity < 0.8)
@@ -74,7 +76,9 @@ def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below
 def plans(monkeypatch, capsys):
     """Print the plan of every stored step, and give the text of all that were printed."""
     materialize = lineage.materialize
-    monkeypatch.setattr(lineage, "materialize", lambda *step: step[0].explain() or materialize(*step))
+    monkeypatch.setattr(
+        lineage, "materialize", lambda *step: step[0].explain() or materialize(*step)
+    )
     return lambda: capsys.readouterr().out
 
 

@@ -72,7 +72,9 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
         24: clean[1].upper(),
         25: f"{prose.text(50)} {item} {prose.text(50)}",
     }
-    docs = [(n, text, None if n == 22 else "aa", None, len(text or "")) for n, text in texts.items()]
+    docs = [
+        (n, text, None if n == 22 else "aa", None, len(text or "")) for n, text in texts.items()
+    ]
     folder = write_corpus(spark, tmp_path / "in", [*docs, docs[5]], [(1, item)])
     result = corpus_pipeline.run(spark, folder, str(tmp_path))
 

@@ -86,7 +86,9 @@ def test_thresholds_are_the_cheapest_that_keep_the_pigeonhole_sum():
 def test_correlated_bits_share_a_partition_and_a_crowded_one_is_avoided(spark):
     random = Random(0)
     even_bits = int("01" * 32, 2)
-    values = [signed(random.getrandbits(64) & ~even_bits | even_bits * (n % 2)) for n in range(9000)]
+    values = [
+        signed(random.getrandbits(64) & ~even_bits | even_bits * (n % 2)) for n in range(9000)
+    ]
     planner = pigeonhole.plan_probes(table(spark, "fingerprint long", list(zip(values))), 2, 2)
     assert sorted(planner.partitions[0]) == list(range(0, 64, 2))
     thresholds = pigeonhole.allocate(planner.costs(np.array(values)))
@@ -95,7 +97,8 @@ def test_correlated_bits_share_a_partition_and_a_crowded_one_is_avoided(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third = (Prose(seed).text(50) for seed in range(3))
-    rows = [(5, one), (5, one), (9, one), (None, one), (None, other), (5, third), (7, None), (8, "")]
+    rows = [(5, one), (5, one), (9, one), (None, one), (None, other), (5, third)]
+    rows += [(7, None), (8, "")]
     docs = with_clashes(table(spark, "doc_id long, text string", rows), "row", "leader")
     kept = simhash.drop_near_duplicates(docs).collect()
     expected = [(5, one), (None, other), (5, third), (7, None)]

@@ -74,7 +74,9 @@ def test_an_empty_table_gives_no_files(spark):
     assert stored_documents(spark, folder).collect() == [] and len(TokenSequences(folder)) == 0
 
 
-def test_a_used_folder_is_not_written_to_and_an_unfinished_one_is_not_read(spark, written, tmp_path):
+def test_a_used_folder_is_not_written_to_and_an_unfinished_one_is_not_read(
+    spark, written, tmp_path
+):
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, ["a"]), str(written[0]))
     with pytest.raises(MissingOutputError):
