@@ -1,31 +1,15 @@
 """Remove lines that repeat or nearly repeat an earlier one, in DataFrame operations alone."""
 
-import random
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.llm import minhash
 from quarterwatt.llm.lineage import document_identity, stored
+from quarterwatt.llm.minhash import LineSimilarity
 from quarterwatt.llm.union_find import find, union
+from quarterwatt.storage.workspace import materialize_last
 
-# Shingles that share an exploded row, so that the aggregate is updated once for all of them.
-_SHINGLES_PER_ROW = 16
-_BITMAP_WORDS = 64
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Two lines are linked if their sets of character shingles have this Jaccard similarity.
-
-    Only lines that agree in all MinHashes of some band are compared. The default bands find 99%
-    of the pairs at 0.8, and 99.9% of those at 0.85.
-    """
-
-    threshold: float = 0.8
-    shingle_size: int = 8
-    bands: int = 12
-    band_size: int = 5
+_BLOCK_LINES = 1024
 
 
 def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -40,25 +24,32 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     text stays null and has 0 lines; an empty one has one blank line. A null id comes first. Rows
     equal in id and text are one document, and each gets that document's result.
     """
+    removals = materialize_last(docs.sparkSession, lambda: _removals(docs, similarity), "removals")
+    return _without_lines(docs, removals)
+
+
+def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each ``document`` that loses lines, their positions as ``removed``."""
     lines = (
-        docs.select(document_identity().alias("document"), F.posexplode(_lines("text")))
-        .toDF("document", "position", "line")
+        docs.select(document_identity().alias("document"), "text")
+        .select("document", F.posexplode(_lines("text")).alias("position", "line"))
         .where(F.col("line").rlike(r"\S"))
-        .withColumn("key", F.xxhash64("line"))
+        .select(F.xxhash64("line").alias("key"), F.struct("document", "position"), "line")
     )
-    forest = _similar_lines(lines.select("key", "line"), similarity)
+    lines = stored(lines.toDF("key", "place", "line"), "lines")
+    forest = _similar_lines(lines.drop("place"), similarity)
 
-    places = lines.select("key", F.struct("document", "position").alias("place"))
+    repeated = lines.groupBy("key").count().where(F.col("count") > 1).select("key")
+    linked = forest.select(F.explode(F.array("node", "root")))
+    places = lines.drop("line").join(stored(repeated.union(linked), "grouped"), "key", "left_semi")
     places = stored(find(places, "key", forest).drop("key"), "line-places")
-    firsts = places.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    firsts = stored(firsts.where(F.col("size") > 1).drop("size"), "first-lines")
-    removals = (
+    firsts = stored(places.groupBy("root").agg(F.min("place").alias("first")), "first-lines")
+    return (
         places.join(firsts, "root")
         .where(F.col("place") != F.col("first"))
         .groupBy(F.col("place.document").alias("document"))
         .agg(F.sort_array(F.collect_set("place.position")).alias("removed"))
     )
-    return _without_lines(docs, removals)
 
 
 def _similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -67,15 +58,11 @@ def _similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Each line is first compared with one pivot per bucket, which connects most of a large group.
     The second step then needs only pairs that are still apart.
     """
-    bands = stored(_band_buckets(lines, similarity), "line-bands")
-    bands = bands.select("key", F.explode("buckets").alias("bucket"))
-    shared = bands.groupBy("bucket").agg(F.min("key").alias("pivot"), F.count("*").alias("size"))
-    shared = stored(shared.where(F.col("size") > 1).drop("size"), "shared-buckets")
-    members = stored(bands.join(shared.hint("shuffle_hash"), "bucket"), "bucket-members")
-    texts = lines.dropDuplicates(["key"]).join(members, "key", "left_semi")
-    texts = stored(texts, "candidate-lines")
+    members = _bucket_members(lines, similarity)
+    texts = lines.join(members.hint("shuffle_hash"), "key", "left_semi")
+    texts = stored(texts.groupBy("line").agg(F.min("key").alias("key")), "candidate-lines")
 
-    stars = members.where(F.col("key") != F.col("pivot")).select("key", "pivot").toDF("a", "b")
+    stars = members.where(F.col("key") != F.col("pivot")).select("key", "pivot")
     forest = union(_verified(stars, texts, similarity))
     unsettled = _unsettled(members, forest)
     if unsettled.isEmpty():
@@ -84,55 +71,31 @@ def _similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return union(find(find(links, "a", forest, "a"), "b", forest, "b"), forest)
 
 
-def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct line, one hash per band of its MinHash signature.
+def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``key`` and ``bucket`` of distinct lines that share one, and the bucket's ``pivot``.
 
-    A shingle is hashed once. Each band brings other bits of that hash to the front, and each of
-    its MinHashes flips them by its own random pattern.
+    The pivot is the line with the most copies, since variants tend to stem from it.
     """
-    size, bands = similarity.shingle_size, range(similarity.bands)
-    # With four bytes to every character, a shingle is found without counting through the line.
-    wide = lines.select("key", F.encode("line", "UTF-32").alias("wide")).withColumn(
-        "last", F.expr(f"greatest(int(length(wide) div 4) - {size}, 0)")
-    )
-    hashes = {
-        f"hash_{step}": F.expr(
-            f"xxhash64(substring(wide, 4 * least(start + {step}, last) + 1, {4 * size}))"
-        )
-        for step in range(_SHINGLES_PER_ROW)
-    }
-    patterns = random.Random(0)
-
-    def min_hash(band: int) -> Column:
-        shift, pattern = band * 36 // len(bands), patterns.getrandbits(64) - 2**63
-        orders = ", ".join(f"shiftleft({name}, {shift}) ^ {pattern}L" for name in hashes)
-        return F.expr(f"min(least({orders}))")
-
-    buckets = [
-        F.xxhash64(F.lit(band), *(min_hash(band) for _ in range(similarity.band_size)))
-        for band in bands
-    ]
-    return (
-        wide.withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(_SHINGLES_PER_ROW))))
-        .withColumns(hashes)
-        .groupBy("key")
-        .agg(F.array(*buckets).alias("buckets"))
+    key = F.xxhash64("line")
+    weight = F.shiftleft("count", 8) + key.bitwiseAND(255)
+    distinct = lines.groupBy("line").count().select(key, weight, "line")
+    distinct = distinct.toDF("key", "weight", "line")
+    bands = stored(minhash.band_buckets(distinct, similarity), "line-bands")
+    bands = bands.select("key", "weight", F.explode(F.array("above", "below")).alias("bucket"))
+    shared = bands.groupBy("bucket").agg(
+        F.max_by("key", "weight").alias("pivot"), F.count("*").alias("size")
     )
+    shared = stored(shared.where(F.col("size") > 1).drop("size"), "shared-buckets")
+    return stored(bands.drop("weight").join(shared.hint("shuffle_hash"), "bucket"), "members")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The distinct pairs ``(a, b)`` whose exact Jaccard similarity reaches the threshold."""
-    shingled = (
-        pairs.distinct()
-        .join(texts.toDF("b", "line_b"), "b")
-        .join(texts.toDF("a", "line_a"), "a")
-        .select("a", "b", *(_shingles(f"line_{end}", similarity).alias(f"of_{end}") for end in "ab"))
-    )
-    common, either = F.array_intersect("of_a", "of_b"), F.array_union("of_a", "of_b")
-    # A generator keeps the filter from being pushed down, where it would cut each line twice.
-    jaccard = F.explode(F.array(F.try_divide(F.size(common), F.size(either)))).alias("jaccard")
-    scored = shingled.select("a", "b", jaccard)
-    return scored.where(F.col("jaccard") >= similarity.threshold).drop("jaccard")
+    ends = pairs.columns
+    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select("key", "line").toDF(end, f"line_{end}"), end)
+    return minhash.similar_pairs(pairs, similarity)
 
 
 def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
@@ -146,50 +109,35 @@ def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
         others.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups"))
+        .agg(
+            F.max_by("root", "count").alias("largest"),
+            F.ceil(F.sum("count") / _BLOCK_LINES).alias("blocks"),
+            F.count("*").alias("groups"),
+        )
         .where(F.col("groups") > 1)
     )
     return stored(others.join(stored(mixed.drop("groups"), "mixed-buckets"), "bucket"), "unsettled")
 
 
-def _possible_links(unsettled: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _possible_links(
+    unsettled: DataFrame, texts: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
     """Pairs from different groups of one bucket, except those that provably differ too much.
 
-    Lines of the largest group never meet each other. A bit in which the shingle bitmaps of two
-    lines differ stands for a shingle that only one of them has.
+    Lines of the largest group never meet each other, and a large bucket is searched in blocks.
     """
-    bitmaps = _bitmaps(texts.join(unsettled, "key", "left_semi"), similarity)
+    bitmaps = minhash.bitmaps(texts.join(unsettled, "key", "left_semi"), similarity)
     members = stored(unsettled.join(bitmaps, "key"), "line-bitmaps")
-    outsiders = members.where(F.col("root") != F.col("largest"))
-    differing = " + ".join(
-        f"bit_count(x.bitmap[{word}] ^ y.bitmap[{word}])" for word in range(_BITMAP_WORDS)
-    )
-    share = (1 - similarity.threshold) / (1 + similarity.threshold)
-    condition = F.expr(
-        "x.bucket = y.bucket AND (y.root = y.largest OR x.root < y.root)"
-        f" AND {differing} < {share}D * (x.shingles + y.shingles) + 1"
-    )
-    pairs = outsiders.alias("x").join(members.alias("y"), condition)
-    return pairs.select(F.least("x.key", "y.key"), F.greatest("x.key", "y.key")).toDF("a", "b")
-
-
-def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each line, the number of its distinct shingles and a bit set by the hash of each."""
-    shingle = F.explode(F.array_distinct(_shingles("line", similarity))).alias("shingle")
-    words = (
-        texts.select("key", shingle)
-        .select("key", F.pmod(F.hash("shingle"), F.lit(64 * _BITMAP_WORDS)).alias("bit"))
-        .groupBy("key", F.shiftright("bit", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("bits"), F.count("*").alias("size"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    outsiders = members.where(F.col("root") != F.col("largest")).withColumn("block", every_block)
+    members = members.withColumn("block", F.pmod("key", "blocks"))
+    are_apart = F.expr(
+        "x.bucket = y.bucket AND x.block = y.block AND (y.root = y.largest OR x.root < y.root)"
     )
-    by_word = words.groupBy("key").agg(
-        F.sum("size").alias("shingles"),
-        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"),
+    condition = are_apart & minhash.may_be_similar("x", "y", similarity)
+    return outsiders.alias("x").join(members.alias("y"), condition).select(
+        F.col("x.key").alias("outsider"), "y.key"
     )
-    every_word = F.sequence(F.lit(0), F.lit(_BITMAP_WORDS - 1))
-    bitmap = F.transform(every_word, lambda word: F.coalesce(F.col("bits")[word], F.lit(0)))
-    # The generator keeps the map from being built again for every word.
-    return by_word.select("key", "shingles", F.explode(F.array(bitmap)).alias("bitmap"))
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
@@ -208,12 +156,8 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
         .withField("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)))
         .withField("removed_lines", F.coalesce("removed", F.array().cast("array<int>")))
     )
-    return joined.select(F.inline(F.array(row)))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def _lines(text: str) -> Column:
     return F.split(text, "\n")
-
-
-def _shingles(line: str, similarity: LineSimilarity) -> Column:
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{similarity.shingle_size}}}))."), 1)
