@@ -124,7 +124,7 @@ def test_the_stored_second_version_follows_a_second_late_file(spark, tmp_path, p
 
 
 def test_a_forecast_for_the_last_hour_of_the_calendar_is_invoiced(spark, tmp_path):
-    run = forecast_payload("WND-1", NOON, [(datetime(9999, 12, 31, 23), 4000)])
+    run = forecast_payload("WND-1", NOON, [(datetime(9999, 12, 31, 23), 4000)], unit=1000)
     folder = write_tables(
         tmp_path / "in", forecast_messages=messages([run]), asset_contracts=[contract_record("C")]
     )
