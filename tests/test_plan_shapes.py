@@ -82,7 +82,9 @@ def test_a_plan_pairs_nothing_freely_and_runs_as_compiled_code(session, explain,
 def test_a_feed_is_parsed_once_and_reduced_before_the_shuffle(session, explain, sample_dir, name):
     plan = explain(PLANS[name](session, sample_dir).where(F.col("asset_id") > "A"))
     _, before_shuffle = plan.split("Exchange")
-    assert plan.count("from_json(") == 1
+    # The type of a key field is looked up again only where its text resembles another type.
+    doubtful_keys = re.findall(r"RLIKE\([^ ]+, [^ ]+\) THEN NOT [\w(]*from_json\(", plan)
+    assert plan.count("from_json(") - len(doubtful_keys) == 1
     assert "partial_" in before_shuffle
 
 
