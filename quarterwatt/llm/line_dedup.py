@@ -1,8 +1,12 @@
 """Remove lines that repeat or nearly repeat an earlier one, in DataFrame operations alone."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterwatt.functions.columns import only_if
 from quarterwatt.llm import minhash
 from quarterwatt.llm.lineage import document_identity, stored
 from quarterwatt.llm.minhash import LineSimilarity
@@ -11,8 +15,14 @@ from quarterwatt.storage.workspace import materialize_last
 
 _BLOCK_LINES = 1024
 
+type Banding = Callable[[DataFrame, LineSimilarity], DataFrame]
+
 
-def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame,
+    similarity: LineSimilarity = LineSimilarity(),
+    banding: Banding = minhash.band_buckets,
+) -> DataFrame:
     """Keep one line of each group that is connected by equal or similar lines.
 
     The first line by ``doc_id`` and position stays, so repeats within a document go as well. The
@@ -23,26 +33,32 @@ def deduplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilari
     Blank lines always stay. A line shorter than a shingle matches only its exact copies. A null
     text stays null and has 0 lines; an empty one has one blank line. A null id comes first. Rows
     equal in id and text are one document, and each gets that document's result.
+
+    Signatures are the dearest step. Where executors may run Python, ``arrow_minhash.band_buckets``
+    is a cheaper ``banding`` with the same recall.
     """
-    removals = materialize_last(docs.sparkSession, lambda: _removals(docs, similarity), "removals")
-    return _without_lines(docs, removals)
+    steps = partial(_removals, docs, similarity, banding)
+    return _without_lines(docs, materialize_last(docs.sparkSession, steps, "removals"))
 
 
-def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _removals(docs: DataFrame, similarity: LineSimilarity, banding: Banding) -> DataFrame:
     """For each ``document`` that loses lines, their positions as ``removed``."""
+    is_visible = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
     lines = (
         docs.select(document_identity().alias("document"), "text")
         .select("document", F.posexplode(_lines("text")).alias("position", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .select(F.xxhash64("line").alias("key"), F.struct("document", "position"), "line")
+        .where(is_visible)
+        .select(F.struct("document", "position").alias("place"), "line")
     )
-    lines = stored(lines.toDF("key", "place", "line"), "lines")
-    forest = _similar_lines(lines.drop("place"), similarity)
+    distinct = lines.groupBy("line").agg(F.count("*").alias("copies"))
+    bands = stored(banding(_keyed(distinct), similarity), "line-bands")
+    members = _bucket_members(bands)
+
+    involved = _involved(_keyed(lines), bands.where(F.col("copies") > 1), members)
+    texts = stored(involved.select("key", "line").dropna().distinct(), "candidate-lines")
+    forest = _similar_lines(members, texts, similarity)
 
-    repeated = lines.groupBy("key").count().where(F.col("count") > 1).select("key")
-    linked = forest.select(F.explode(F.array("node", "root")))
-    places = lines.drop("line").join(stored(repeated.union(linked), "grouped"), "key", "left_semi")
-    places = stored(find(places, "key", forest).drop("key"), "line-places")
+    places = stored(find(involved.drop("line"), "key", forest).drop("key"), "line-places")
     firsts = stored(places.groupBy("root").agg(F.min("place").alias("first")), "first-lines")
     return (
         places.join(firsts, "root")
@@ -52,16 +68,34 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _bucket_members(bands: DataFrame) -> DataFrame:
+    """The ``key`` and ``bucket`` of distinct lines that share one, and the bucket's ``pivot``.
+
+    The pivot is the line with the most copies, since variants tend to stem from it.
+    """
+    entries = bands.select("key", "copies", F.explode(F.array("above", "below")).alias("bucket"))
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+    shared = stored(shared, "shared-buckets").hint("shuffle_hash")
+    members = stored(entries.join(shared, "bucket", "left_semi"), "bucket-members")
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "key"))["key"].alias("pivot"))
+    return stored(members.drop("copies").join(stored(pivots, "pivots"), "bucket"), "stars")
+
+
+def _involved(lines: DataFrame, repeated: DataFrame, members: DataFrame) -> DataFrame:
+    """The occurrences of lines that repeat or share a bucket; only the latter keep their text."""
+    keys = repeated.select("key", F.lit(False)).union(members.select("key", F.lit(True)))
+    keys = keys.toDF("key", "shares").groupBy("key").agg(F.max("shares").alias("shares"))
+    involved = lines.join(stored(keys, "involved-keys").hint("shuffle_hash"), "key")
+    line = only_if("shares", "line").alias("line")
+    return stored(involved.select("key", "place", line), "involved-lines")
+
+
+def _similar_lines(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The forest that verifying every pair in every bucket would give, without listing them.
 
     Each line is first compared with one pivot per bucket, which connects most of a large group.
     The second step then needs only pairs that are still apart.
     """
-    members = _bucket_members(lines, similarity)
-    texts = lines.join(members.hint("shuffle_hash"), "key", "left_semi")
-    texts = stored(texts.groupBy("line").agg(F.min("key").alias("key")), "candidate-lines")
-
     stars = members.where(F.col("key") != F.col("pivot")).select("key", "pivot")
     forest = union(_verified(stars, texts, similarity))
     unsettled = _unsettled(members, forest)
@@ -71,24 +105,6 @@ def _similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return union(find(find(links, "a", forest, "a"), "b", forest, "b"), forest)
 
 
-def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``key`` and ``bucket`` of distinct lines that share one, and the bucket's ``pivot``.
-
-    The pivot is the line with the most copies, since variants tend to stem from it.
-    """
-    key = F.xxhash64("line")
-    weight = F.shiftleft("count", 8) + key.bitwiseAND(255)
-    distinct = lines.groupBy("line").count().select(key, weight, "line")
-    distinct = distinct.toDF("key", "weight", "line")
-    bands = stored(minhash.band_buckets(distinct, similarity), "line-bands")
-    bands = bands.select("key", "weight", F.explode(F.array("above", "below")).alias("bucket"))
-    shared = bands.groupBy("bucket").agg(
-        F.max_by("key", "weight").alias("pivot"), F.count("*").alias("size")
-    )
-    shared = stored(shared.where(F.col("size") > 1).drop("size"), "shared-buckets")
-    return stored(bands.drop("weight").join(shared.hint("shuffle_hash"), "bucket"), "members")
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The distinct pairs ``(a, b)`` whose exact Jaccard similarity reaches the threshold."""
     ends = pairs.columns
@@ -159,5 +175,9 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     return joined.select(row.alias("row")).select("row.*")
 
 
+def _keyed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("key", F.xxhash64("line"))
+
+
 def _lines(text: str) -> Column:
     return F.split(text, "\n")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.frames import evaluate_once
 
 # The bands of a line with fewer characters repeat the same few shingles, so it gets a second set.
-_SHORT_LINE = 72
+SHORT_LINE = 72
 # No array of Spark holds more hashes than this many bits can count.
 _POSITION_BITS = 28
 _STEPS_PER_METHOD = 7
@@ -31,6 +31,11 @@ class LineSimilarity:
     bands: int = 12
     band_size: int = 5
 
+    @property
+    def band_pairs(self) -> int:
+        """Bands come in twos, from the two sides of the same marks."""
+        return -(-self.bands // 2)
+
 
 def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Replace ``line`` by the buckets of its bands, two to a row: ``above`` and ``below``.
@@ -39,11 +44,11 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     side of a mark is a MinHash (Shrivastava and Li, "Densifying one permutation hashing via
     rotation", ICML 2014), so a whole signature costs little more than one sort.
     """
-    pairs = -(-similarity.bands // 2)
+    pairs = similarity.band_pairs
     kept = [name for name in lines.columns if name != "line"]
     # The two byte orders give two independent hash functions.
     usual, other = (F.encode("line", f"UTF-16{order}") for order in ("BE", "LE"))
-    spellings = F.when(F.length("line") < _SHORT_LINE, F.array(usual, other))
+    spellings = F.when(F.length("line") < SHORT_LINE, F.array(usual, other))
     rows = lines.select(*kept, F.explode(spellings.otherwise(F.array(usual))).alias("ring"))
     rows = _with_hashes(rows, "ring", 2, similarity).withColumn("ring", F.sort_array("ring"))
 

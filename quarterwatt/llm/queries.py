@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.llm import (
+    arrow_minhash,
     decontamination,
     kd_search,
     kneser_ney,
@@ -104,7 +105,8 @@ def largest_inner_products(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier line."""
-    shortened = line_dedup.deduplicate_lines(read_table(spark, input_dir, "documents"))
+    docs = read_table(spark, input_dir, "documents")
+    shortened = line_dedup.deduplicate_lines(docs, banding=arrow_minhash.band_buckets)
     return shortened.select("doc_id", "text", "n_lines", "removed_lines")
 
 

@@ -56,7 +56,7 @@ class Words:
     def of(cls, texts: pa.Array, alphabet: np.ndarray) -> "Words":
         """Split texts, none of them null, into their runs of characters from ``alphabet``."""
         strings = texts.to_pylist()
-        codes = alphabet.take(_code_points("\n".join([*strings, ""])))
+        codes = alphabet.take(code_points("\n".join([*strings, ""])))
         edges = np.flatnonzero(np.diff(codes != 0, prepend=False))
         starts, ends = edges[::2].copy(), edges[1::2].copy()
         text_starts = prefix_sums([len(string) + 1 for string in strings])
@@ -108,7 +108,8 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
-def _code_points(text: str) -> np.ndarray:
+def code_points(text: str) -> np.ndarray:
+    """The characters of a text as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
@@ -116,4 +117,4 @@ def _lower_case() -> np.ndarray:
     """Unlike Python, Arrow lowers every code point to exactly one, whatever stands beside it."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")
     points[_SURROGATES] = 0
-    return _code_points(pc.utf8_lower(points.tobytes().decode("utf-32-le")).as_py())
+    return code_points(pc.utf8_lower(points.tobytes().decode("utf-32-le")).as_py())

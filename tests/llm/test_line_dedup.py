@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from quarterwatt.llm import line_dedup, lineage
+from quarterwatt.llm import arrow_minhash, line_dedup, lineage, minhash
 from quarterwatt.llm.line_dedup import LineSimilarity, deduplicate_lines
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -19,6 +19,9 @@ from tests.llm.corpus import (
 
 # With one MinHash to a band, every similar pair shares a bucket, and so do many that are not.
 EXHAUSTIVE = LineSimilarity(bands=12, band_size=1)
+either_banding = pytest.mark.parametrize(
+    "banding", [minhash.band_buckets, arrow_minhash.band_buckets], ids=["built-in", "arrow"]
+)
 
 
 def shingles(line: str) -> set[str]:
@@ -42,7 +45,8 @@ def plain_dedup(texts: list[str | None]) -> list[str | None]:
     return [text and "\n".join(filter(is_first, text.split("\n"))) for text in texts]
 
 
-def test_the_first_line_of_every_connected_group_stays(spark):
+@either_banding
+def test_the_first_line_of_every_connected_group_stays(spark, banding):
     prose = Prose()
     crowd, drifting = prose.text(60), [prose.text(60)]
     for _ in range(12):
@@ -53,16 +57,18 @@ def test_the_first_line_of_every_connected_group_stays(spark):
     prose.random.shuffle(lines)
     texts = ["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)] + ODD_TEXTS
 
-    rows = in_order(deduplicate_lines(documents(spark, texts), EXHAUSTIVE))
+    rows = in_order(deduplicate_lines(documents(spark, texts), EXHAUSTIVE, banding))
     assert [row.text for row in rows] == plain_dedup(texts)
     assert jaccard(shingles(drifting[0]), shingles(drifting[-1])) < 0.5
 
 
-def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below(spark):
+@either_banding
+def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below(spark, banding):
     prose = Prose(1)
     originals = [prose.text(size) for size in (8, 16, 30, 90) * 500]
     pairs = [(line, prose.edited(line, 1 + len(line) // 150)) for line in originals]
-    rows = in_order(deduplicate_lines(documents(spark, list(map("\n".join, pairs)))))
+    docs = documents(spark, list(map("\n".join, pairs)))
+    rows = in_order(deduplicate_lines(docs, banding=banding))
 
     outcomes = [
         (jaccard(*map(shingles, pair)), row.removed_lines) for pair, row in zip(pairs, rows)
@@ -113,5 +119,6 @@ def test_odd_rows_and_clashing_names_without_any_python_in_the_plans(spark, plan
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", printed)
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert deduplicate_lines(documents(spark, [])).collect() == []
+@either_banding
+def test_an_empty_table_stays_empty(spark, banding):
+    assert deduplicate_lines(documents(spark, []), banding=banding).collect() == []
