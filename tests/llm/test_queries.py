@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import Counter
 
 import duckdb
 import pytest
@@ -94,14 +95,17 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert files_in(tmp_path) == files
 
 
-@pytest.mark.parametrize(("stage", "gone"), [(0, 4), (1, 0), (2, 3), (3, 0), (4, 0)])
+# The first stage drops the texts without a letter and the one in a script of its own. The third
+# keeps one of the three blank texts and one of the repeated rows.
+@pytest.mark.parametrize(("stage", "gone"), [*enumerate([[0, 1, 2, 4, 6], [], [1, 2, 8], [], []])])
 def test_every_stage_takes_odd_rows_and_clashing_names(spark, sample_dir, stage, gone):
     rows = [(number, text, "aa", None, None) for number, text in enumerate(ODD_TEXTS)]
     rows += [rows[-1], (None, Prose().text(50_000), "aa", "web", 1)]
     clashing = ("score", "row", "removed_lines", "leader", "contaminated", "piece_ids")
     docs = with_clashes(table(spark, SCHEMAS["documents"], rows), *clashing)
     result = corpus_pipeline.STAGES[stage][1](spark, docs, sample_dir)
-    assert len(result.collect()) == len(rows) - gone
+    kept = Counter(row.doc_id for row in result.collect())
+    assert kept == Counter(row[0] for row in rows) - Counter(gone)
     assert "row" not in result.columns
 
 
