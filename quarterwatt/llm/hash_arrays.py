@@ -11,6 +11,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from quarterwatt.llm import shared_files
 from quarterwatt.llm.words import mix, run_starts
@@ -133,6 +135,12 @@ def to_blocks(
         yield pa.record_batch({"name": names, "shard": targets[firsts], "block": blocks})
 
 
+def by_shard(blocks: DataFrame, shards: int) -> GroupedData:
+    """Group blocks by name and shard, with a task of its own for every shard."""
+    numbered = blocks.withColumn("shard", F.col("shard").cast("int"))
+    return numbered.repartitionById(shards, "shard").groupBy("name", "shard")
+
+
 def from_blocks(batches: Iterable[pa.RecordBatch], width: int, key_width: int) -> np.ndarray:
     """Combine a shard's blocks, holding little more than its distinct rows at any time."""
     parts, room = [np.empty((width, 0), np.uint64)], 2 * _BUFFERED_ROWS

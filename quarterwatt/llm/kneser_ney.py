@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 
 from quarterwatt.llm import hash_arrays, shared_files
 from quarterwatt.llm.hash_arrays import BLOCKS, HashArrays, combine, row_keys, to_blocks
-from quarterwatt.llm.tasks import share, ship_code, slices, summed, text_or_empty, with_computed_columns
+from quarterwatt.llm.lineage import releasing_shuffles
+from quarterwatt.llm.tasks import (
+    share,
+    ship_code,
+    slices,
+    summed,
+    text_or_empty,
+    with_computed_columns,
+)
 from quarterwatt.llm.words import Words, mix, non_blanks, ranks_within
 from quarterwatt.storage import paths
 
@@ -78,7 +86,9 @@ class NgramModel:
         numbers, (counts,) = self.tables["words"].find(hashes)
         return 2 * numbers + (counts > self.tokens / self.gram_shards / 8), counts
 
-    def probabilities(self, hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def probabilities(
+        self, hashes: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability after those before it in its text, and its training count."""
         distinct, places = np.unique(hashes, return_inverse=True)
         ids, word_counts = self.word_ids(distinct)
@@ -96,7 +106,8 @@ class NgramModel:
             in_context = np.where(opens_text, size == 2, np.roll(counts > 0, 1))
             possible = in_context & (counts > 0)
             asked, counts = grams[-size:, possible], np.zeros_like(counts)
-            _, (counts[possible],) = self.tables[f"grams-{size}"].find(row_keys(asked), _routes(asked))
+            table = self.tables[f"grams-{size}"]
+            _, (counts[possible],) = table.find(row_keys(asked), _routes(asked))
             _, contexts = self.tables["contexts"].find(row_keys(grams[-size:-1, in_context]))
             contexts[:2] += contexts[0] == 0
             probability[in_context] = self._interpolate(
@@ -157,11 +168,13 @@ def score_texts(docs: DataFrame, model: NgramModel, column: str = "text") -> Dat
     table knows nothing but the unknown word, and gives every text the score 0.
     """
     source = text_or_empty(column)
-    return with_computed_columns(docs, source, _SCORES, _scores, replace(model), _SCORING_SLICE_BYTES)
+    return with_computed_columns(
+        docs, source, _SCORES, _scores, replace(model), _SCORING_SLICE_BYTES
+    )
 
 
 def token_probabilities(model: NgramModel, texts: list[str]) -> list[np.ndarray]:
-    """The probability of each token of a few texts, to see in this process what a score rests on."""
+    """The probability of each token of a few texts, to see without Spark what a score rests on."""
     hashes, lengths = _tokens(pa.array(texts))
     probabilities, _ = model.probabilities(hashes, lengths)
     return np.split(probabilities, np.cumsum(lengths)[:-1])
@@ -243,7 +256,8 @@ def _store_sums(blocks: DataFrame, tables: list[HashArrays]) -> None:
         return ()
 
     written = _by_shard(blocks, list(by_name), tables[0].shards, store)
-    written.write.format("noop").mode("overwrite").save()
+    with releasing_shuffles(blocks.sparkSession):
+        written.write.format("noop").mode("overwrite").save()
 
 
 def _by_shard(blocks: DataFrame, names: list[str], shards: int, reduce: Callable) -> DataFrame:
@@ -257,11 +271,8 @@ def _by_shard(blocks: DataFrame, names: list[str], shards: int, reduce: Callable
     every_shard = blocks.sparkSession.range(shards, numPartitions=1).select(
         F.explode(F.lit(names)).alias("name"), F.col("id").alias("shard")
     )
-    return (
-        blocks.unionByName(every_shard, allowMissingColumns=True)
-        .groupBy("name", "shard")
-        .applyInArrow(reduce_group, BLOCKS)
-    )
+    blocks = blocks.unionByName(every_shard, allowMissingColumns=True)
+    return hash_arrays.by_shard(blocks, shards).applyInArrow(reduce_group, BLOCKS)
 
 
 def _summaries(spark: SparkSession, tables: list[HashArrays]) -> list[list[int]]:
@@ -306,10 +317,8 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _ngrams(ids: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that ends at each token, with start marks before its text."""
-    position = ranks_within(lengths)
-    return np.array(
-        [np.where(position >= back, np.roll(ids, back), _START_ID) for back in reversed(range(order))]
-    )
+    position, steps = ranks_within(lengths), reversed(range(order))
+    return np.array([np.where(position >= back, np.roll(ids, back), _START_ID) for back in steps])
 
 
 def _routes(grams: np.ndarray) -> np.ndarray:

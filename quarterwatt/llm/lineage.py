@@ -1,6 +1,9 @@
 """Cut long plans into steps that outlive lost executors."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.storage.workspace import materialize
@@ -9,17 +12,23 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Continue from a table in the shared folder, and let Spark drop the shuffles behind it.
+    """Continue from a table in the shared folder, and let Spark drop the shuffles behind it."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows, purpose)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each write in the block as soon as it has ended.
 
     Nothing reads them again, but they would fill the disks until the next garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows, purpose)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def document_identity() -> Column:
