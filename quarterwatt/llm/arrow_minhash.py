@@ -1,4 +1,4 @@
-"""The MinHash bands of ``minhash``, computed by NumPy for many lines at once."""
+"""The three dearest functions of ``minhash``, computed by NumPy for many lines at once."""
 
 from collections.abc import Iterable, Iterator
 
@@ -6,16 +6,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quarterwatt.llm.hash_arrays import row_keys
+from quarterwatt.llm import hash_arrays
 from quarterwatt.llm.minhash import SHORT_LINE, LineSimilarity
 from quarterwatt.llm.tasks import ship_code, slices, text_or_empty
 from quarterwatt.llm.words import code_points, prefix_sums
 
-# Odd multipliers with well-mixed bits: one for each of the two hash functions, and one to finish.
-_MULTIPLIERS = np.uint32([0x9E3779B1, 0x85EBCA77])
-_FINISH = np.uint32(0xC2B2AE3D)
+# Odd multipliers with well-mixed bits: two for the rings, and a wider one to compare sets.
+_RING_MULTIPLIERS = np.uint32([0x9E3779B1, 0x85EBCA77])
+_SET_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 128 * 1024
+_ROWS_PER_SHARD = 1_000_000
 
 
 def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -25,7 +27,7 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             short = batch.filter(pc.less(pc.utf8_length(batch["line"]), SHORT_LINE))
-            for multiplier, rows in zip(_MULTIPLIERS, (batch, short)):
+            for multiplier, rows in zip(_RING_MULTIPLIERS, (batch, short)):
                 for some in (rows[part] for part in slices(rows["line"], _SLICE_BYTES)):
                     above, below = _buckets(some["line"], multiplier, similarity)
                     kept = some.drop_columns("line").take(np.arange(above.size) // above.shape[1])
@@ -36,36 +38,86 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return lines.withColumn("line", text_or_empty("line")).mapInArrow(sign, schema)
 
 
+def shared_buckets(bands: DataFrame) -> DataFrame:
+    """What ``minhash.shared_buckets`` returns. Counts are shuffled in blocks, not row by row."""
+    ship_code(bands.sparkSession)
+    shards = 1 + bands.count() // _ROWS_PER_SHARD
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets = (np.concatenate(batch.columns).view(np.uint64) for batch in batches)
+        once_each = (np.array([some, np.ones_like(some)]) for some in buckets)
+        for rows in hash_arrays.combine_in_turn(once_each, 1):
+            yield from hash_arrays.to_blocks("buckets", rows, shards)
+
+    def repeated(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        buckets, counts = hash_arrays.from_blocks(batches, 2, 1)
+        yield pa.record_batch({"bucket": buckets[counts > 1].view(np.int64)})
+
+    blocks = bands.select("above", "below").mapInArrow(counted, hash_arrays.BLOCKS)
+    return hash_arrays.by_shard(blocks, shards).applyInArrow(repeated, "bucket long")
+
+
+def similar_pairs(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """What ``minhash.similar_pairs`` returns."""
+    ship_code(pairs.sparkSession)
+    ends = ["line_a", "line_b"]
+
+    def shingles(lines: pa.Array) -> list[np.ndarray]:
+        hashes, counts = _hashes(lines, _SET_MULTIPLIER, similarity.shingle_size)
+        return np.split(hashes, np.cumsum(counts[:-1]))
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch[part] for part in slices(batch["line_a"], _SLICE_BYTES)):
+                scores = np.fromiter(map(_jaccard, *(shingles(some[end]) for end in ends)), float)
+                yield some.drop_columns(ends).filter(scores >= similarity.threshold)
+
+    readable = pairs.withColumns({end: F.make_valid_utf8(end) for end in ends})
+    return readable.mapInArrow(verify, pairs.drop(*ends).schema)
+
+
 def _buckets(lines: pa.Array, multiplier: np.uint32, similarity: LineSimilarity) -> np.ndarray:
     """The buckets by side of the mark, line and pair of bands."""
-    rings, counts = _rings(lines, multiplier, similarity.shingle_size)
+    hashes, counts = _hashes(lines, multiplier, similarity.shingle_size)
+    # With its line's number before every hash, one sort orders all rings.
+    numbers = np.arange(len(lines)) << 32
+    rings = np.repeat(numbers, counts)
+    rings |= hashes
+    rings.sort()
+
     pairs, size = similarity.band_pairs, similarity.band_size
     marks = (np.arange(size * pairs) << 32) // (size * pairs)
     firsts = prefix_sums(counts)[:-1, None]
-    lower = np.searchsorted(rings, np.arange(len(lines))[:, None] << 32 | marks) - firsts
-
+    lower = np.searchsorted(rings, numbers[:, None] | marks) - firsts
     nearest = rings[firsts + np.array([lower, lower - 1]) % counts[:, None]] & 0xFFFFFFFF
     numbered = nearest | np.arange(2 * size * pairs).reshape(2, 1, -1) << 32
     by_member = numbered.reshape(-1, size, pairs).transpose(1, 0, 2).reshape(size, -1)
-    return row_keys(by_member.view(np.uint64)).view(np.int64).reshape(2, -1, pairs)
+    return hash_arrays.row_keys(by_member.view(np.uint64)).view(np.int64).reshape(2, -1, pairs)
 
 
-def _rings(lines: pa.Array, multiplier: np.uint32, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """All 32-bit shingle hashes behind their line's number, sorted, and how many each line has."""
+def _hashes(
+    lines: pa.Array, multiplier: np.unsignedinteger, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, as wide as the multiplier, and how many each line has."""
     lines = pc.utf8_rpad(lines, size, "\n")
     counts = pc.utf8_length(lines).to_numpy() - size + 1
-    characters = code_points("".join(lines.to_pylist()))
+    characters = code_points("".join(lines.to_pylist())).astype(multiplier.dtype, copy=False)
     hashes = characters.copy()
     for offset in range(1, size):
         hashes *= multiplier
         hashes[:-offset] += characters[offset:]
     for _ in range(2):
         hashes ^= hashes >> 15
-        hashes *= _FINISH
+        hashes *= multiplier
 
     is_whole = np.ones(len(hashes), bool)
     is_whole[np.cumsum(counts + size - 1)[:, None] - np.arange(1, size)] = False
-    rings = np.repeat(np.arange(len(lines)) << 32, counts)
-    rings |= hashes[is_whole]
-    rings.sort()
-    return rings, counts
+    return hashes[is_whole], counts
+
+
+def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    ordered = map(np.sort, (one, other, np.concatenate([one, other])))
+    in_one, in_other, in_either = (1 + np.count_nonzero(own[1:] != own[:-1]) for own in ordered)
+    return (in_one + in_other - in_either) / in_either

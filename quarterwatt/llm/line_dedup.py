@@ -1,7 +1,7 @@
-"""Remove lines that repeat or nearly repeat an earlier one, in DataFrame operations alone."""
+"""Remove lines that repeat or nearly repeat an earlier one."""
 
-from collections.abc import Callable
 from functools import partial
+from types import ModuleType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,9 @@ from quarterwatt.storage.workspace import materialize_last
 
 _BLOCK_LINES = 1024
 
-type Banding = Callable[[DataFrame, LineSimilarity], DataFrame]
-
 
 def deduplicate_lines(
-    docs: DataFrame,
-    similarity: LineSimilarity = LineSimilarity(),
-    banding: Banding = minhash.band_buckets,
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), backend: ModuleType = minhash
 ) -> DataFrame:
     """Keep one line of each group that is connected by equal or similar lines.
 
@@ -34,14 +30,14 @@ def deduplicate_lines(
     text stays null and has 0 lines; an empty one has one blank line. A null id comes first. Rows
     equal in id and text are one document, and each gets that document's result.
 
-    Signatures are the dearest step. Where executors may run Python, ``arrow_minhash.band_buckets``
-    is a cheaper ``banding`` with the same recall.
+    By default all work is done by built-in expressions. Where executors may run Python, the module
+    ``arrow_minhash`` is a cheaper ``backend`` with the same recall.
     """
-    steps = partial(_removals, docs, similarity, banding)
+    steps = partial(_removals, docs, similarity, backend)
     return _without_lines(docs, materialize_last(docs.sparkSession, steps, "removals"))
 
 
-def _removals(docs: DataFrame, similarity: LineSimilarity, banding: Banding) -> DataFrame:
+def _removals(docs: DataFrame, similarity: LineSimilarity, backend: ModuleType) -> DataFrame:
     """For each ``document`` that loses lines, their positions as ``removed``."""
     is_visible = (F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S")
     lines = (
@@ -51,12 +47,12 @@ def _removals(docs: DataFrame, similarity: LineSimilarity, banding: Banding) ->
         .select(F.struct("document", "position").alias("place"), "line")
     )
     distinct = lines.groupBy("line").agg(F.count("*").alias("copies"))
-    bands = stored(banding(_keyed(distinct), similarity), "line-bands")
-    members = _bucket_members(bands)
+    bands = stored(backend.band_buckets(_keyed(distinct), similarity), "line-bands")
+    members = _bucket_members(bands, stored(backend.shared_buckets(bands), "shared-buckets"))
 
     involved = _involved(_keyed(lines), bands.where(F.col("copies") > 1), members)
     texts = stored(involved.select("key", "line").dropna().distinct(), "candidate-lines")
-    forest = _similar_lines(members, texts, similarity)
+    forest = _similar_lines(members, texts, similarity, backend)
 
     places = stored(find(involved.drop("line"), "key", forest).drop("key"), "line-places")
     firsts = stored(places.groupBy("root").agg(F.min("place").alias("first")), "first-lines")
@@ -68,15 +64,13 @@ def _removals(docs: DataFrame, similarity: LineSimilarity, banding: Banding) ->
     )
 
 
-def _bucket_members(bands: DataFrame) -> DataFrame:
+def _bucket_members(bands: DataFrame, shared: DataFrame) -> DataFrame:
     """The ``key`` and ``bucket`` of distinct lines that share one, and the bucket's ``pivot``.
 
     The pivot is the line with the most copies, since variants tend to stem from it.
     """
     entries = bands.select("key", "copies", F.explode(F.array("above", "below")).alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    shared = stored(shared, "shared-buckets").hint("shuffle_hash")
-    members = stored(entries.join(shared, "bucket", "left_semi"), "bucket-members")
+    members = stored(entries.join(shared.hint("shuffle_hash"), "bucket", "left_semi"), "members")
     pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "key"))["key"].alias("pivot"))
     return stored(members.drop("copies").join(stored(pivots, "pivots"), "bucket"), "stars")
 
@@ -90,28 +84,31 @@ def _involved(lines: DataFrame, repeated: DataFrame, members: DataFrame) -> Data
     return stored(involved.select("key", "place", line), "involved-lines")
 
 
-def _similar_lines(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _similar_lines(
+    members: DataFrame, texts: DataFrame, similarity: LineSimilarity, backend: ModuleType
+) -> DataFrame:
     """The forest that verifying every pair in every bucket would give, without listing them.
 
     Each line is first compared with one pivot per bucket, which connects most of a large group.
     The second step then needs only pairs that are still apart.
     """
     stars = members.where(F.col("key") != F.col("pivot")).select("key", "pivot")
-    forest = union(_verified(stars, texts, similarity))
+    forest = union(backend.similar_pairs(_with_texts(stars, texts), similarity))
     unsettled = _unsettled(members, forest)
     if unsettled.isEmpty():
         return forest
-    links = _verified(_possible_links(unsettled, texts, similarity), texts, similarity)
+    possible = _possible_links(unsettled, texts, similarity)
+    links = backend.similar_pairs(_with_texts(possible, texts), similarity)
     return union(find(find(links, "a", forest, "a"), "b", forest, "b"), forest)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The distinct pairs ``(a, b)`` whose exact Jaccard similarity reaches the threshold."""
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct pairs of keys as ``a`` and ``b``, with their ``line_a`` and ``line_b``."""
     ends = pairs.columns
     pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
     for end in ("a", "b"):
-        pairs = pairs.join(texts.select("key", "line").toDF(end, f"line_{end}"), end)
-    return minhash.similar_pairs(pairs, similarity)
+        pairs = pairs.join(texts.toDF(end, f"line_{end}"), end)
+    return pairs
 
 
 def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
@@ -151,9 +148,8 @@ def _possible_links(
         "x.bucket = y.bucket AND x.block = y.block AND (y.root = y.largest OR x.root < y.root)"
     )
     condition = are_apart & minhash.may_be_similar("x", "y", similarity)
-    return outsiders.alias("x").join(members.alias("y"), condition).select(
-        F.col("x.key").alias("outsider"), "y.key"
-    )
+    pairs = outsiders.alias("x").join(members.alias("y"), condition)
+    return pairs.select(F.col("x.key").alias("outsider"), "y.key")
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:

@@ -64,6 +64,12 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return rows.select(*kept, bucket(0).alias("above"), bucket(-1).alias("below"))
 
 
+def shared_buckets(bands: DataFrame) -> DataFrame:
+    """Each ``bucket`` that occurs more than once in the result of ``band_buckets``."""
+    buckets = bands.select(F.explode(F.array("above", "below")).alias("bucket"))
+    return buckets.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+
+
 def similar_pairs(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The rows, without ``line_a`` and ``line_b``, in which these two reach the threshold."""
     for line in ("line_a", "line_b"):
@@ -98,7 +104,8 @@ def may_be_similar(x: str, y: str, similarity: LineSimilarity) -> Column:
 
     Common shingles flip the same bits, so each differing bit needs a shingle of just one line.
     """
-    differing = " + ".join(f"bit_count({x}.{word} ^ {y}.{word})" for word in _BITMAP_WORDS)
+    # Doubles are added without the overflow checks, which would cost more than the counting.
+    differing = " + ".join(f"double(bit_count({x}.{word} ^ {y}.{word}))" for word in _BITMAP_WORDS)
     share = (1 - similarity.threshold) / (1 + similarity.threshold)
     return F.expr(differing) < share * (F.col(f"{x}.shingles") + F.col(f"{y}.shingles")) + 1
 

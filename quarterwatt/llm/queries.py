@@ -106,7 +106,7 @@ def largest_inner_products(spark: SparkSession, input_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier line."""
     docs = read_table(spark, input_dir, "documents")
-    shortened = line_dedup.deduplicate_lines(docs, banding=arrow_minhash.band_buckets)
+    shortened = line_dedup.deduplicate_lines(docs, backend=arrow_minhash)
     return shortened.select("doc_id", "text", "n_lines", "removed_lines")
 
 

@@ -19,9 +19,7 @@ from tests.llm.corpus import (
 
 # With one MinHash to a band, every similar pair shares a bucket, and so do many that are not.
 EXHAUSTIVE = LineSimilarity(bands=12, band_size=1)
-either_banding = pytest.mark.parametrize(
-    "banding", [minhash.band_buckets, arrow_minhash.band_buckets], ids=["built-in", "arrow"]
-)
+either_backend = pytest.mark.parametrize("backend", [minhash, arrow_minhash])
 
 
 def shingles(line: str) -> set[str]:
@@ -45,8 +43,8 @@ def plain_dedup(texts: list[str | None]) -> list[str | None]:
     return [text and "\n".join(filter(is_first, text.split("\n"))) for text in texts]
 
 
-@either_banding
-def test_the_first_line_of_every_connected_group_stays(spark, banding):
+@either_backend
+def test_the_first_line_of_every_connected_group_stays(spark, backend):
     prose = Prose()
     crowd, drifting = prose.text(60), [prose.text(60)]
     for _ in range(12):
@@ -57,18 +55,18 @@ def test_the_first_line_of_every_connected_group_stays(spark, banding):
     prose.random.shuffle(lines)
     texts = ["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)] + ODD_TEXTS
 
-    rows = in_order(deduplicate_lines(documents(spark, texts), EXHAUSTIVE, banding))
+    rows = in_order(deduplicate_lines(documents(spark, texts), EXHAUSTIVE, backend))
     assert [row.text for row in rows] == plain_dedup(texts)
     assert jaccard(shingles(drifting[0]), shingles(drifting[-1])) < 0.5
 
 
-@either_banding
-def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below(spark, banding):
+@either_backend
+def test_the_default_bands_find_nearly_all_pairs_at_the_threshold_and_none_below(spark, backend):
     prose = Prose(1)
     originals = [prose.text(size) for size in (8, 16, 30, 90) * 500]
     pairs = [(line, prose.edited(line, 1 + len(line) // 150)) for line in originals]
     docs = documents(spark, list(map("\n".join, pairs)))
-    rows = in_order(deduplicate_lines(docs, banding=banding))
+    rows = in_order(deduplicate_lines(docs, backend=backend))
 
     outcomes = [
         (jaccard(*map(shingles, pair)), row.removed_lines) for pair, row in zip(pairs, rows)
@@ -88,7 +86,8 @@ def plans(monkeypatch, capsys):
     return lambda: capsys.readouterr().out
 
 
-def test_odd_rows_and_clashing_names_without_any_python_in_the_plans(spark, plans):
+@either_backend
+def test_odd_rows_and_clashing_names_and_by_default_no_python_in_the_plans(spark, plans, backend):
     long_line = Prose(2).text(40_000)
     rows = [
         (None, "a\nb"),
@@ -101,7 +100,7 @@ def test_odd_rows_and_clashing_names_without_any_python_in_the_plans(spark, plan
     ]
     names = ("row", "key", "line", "lines", "document", "removed")
     docs = with_clashes(table(spark, "doc_id long, text string", rows), *names, "n_lines")
-    result = line_dedup.deduplicate_lines(docs)
+    result = line_dedup.deduplicate_lines(docs, backend=backend)
 
     assert result.columns == [*docs.columns, "removed_lines"]
     assert [(row.text, row.n_lines, row.removed_lines) for row in in_order(result)] == [
@@ -116,9 +115,10 @@ def test_odd_rows_and_clashing_names_without_any_python_in_the_plans(spark, plan
     result.explain()
     printed = plans()
     assert printed.count("Physical Plan") > 10
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", printed)
+    assert not re.search("Cartesian|NestedLoop", printed)
+    assert bool(re.search("Python|Arrow|Pandas", printed)) == (backend is arrow_minhash)
 
 
-@either_banding
-def test_an_empty_table_stays_empty(spark, banding):
-    assert deduplicate_lines(documents(spark, []), banding=banding).collect() == []
+@either_backend
+def test_an_empty_table_stays_empty(spark, backend):
+    assert deduplicate_lines(documents(spark, []), backend=backend).collect() == []
