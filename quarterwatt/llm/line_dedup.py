@@ -159,8 +159,13 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
         .join(removals.hint("shuffle_hash"), "document", "left")
         .select("row", "removed", _lines("row.text").alias("lines"))
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n")
+
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+    # As a lambda's variable the text is split once, even if a later filter copies this expression.
+    shortened = F.get(F.transform(F.array("lines"), remaining), 0)
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened)
     row = (
         F.col("row")

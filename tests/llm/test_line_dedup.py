@@ -112,10 +112,10 @@ def test_odd_rows_and_clashing_names_and_by_default_no_python_in_the_plans(spark
         ("", 1, []),
         (long_line, 2, [1]),
     ]
-    result.explain()
+    result.where("text != ''").explain()
     printed = plans()
     assert printed.count("Physical Plan") > 10
-    assert not re.search("Cartesian|NestedLoop", printed)
+    assert not re.search(r"Cartesian|NestedLoop|lambdafunction\(split", printed)
     assert bool(re.search("Python|Arrow|Pandas", printed)) == (backend is arrow_minhash)
 
 
