@@ -43,7 +43,8 @@ def parse_messages(
     body = F.get(envelope[_SECRET], 0)
     columns = {field: body["key"][field] for field in key_fields}
     is_mistyped = {field: _only_reads_as_text(text, field) for field, text in columns.items()}
-    columns["mistyped_field"] = first_that_applies(is_mistyped)
+    # A step that holds ``from_json`` is interpreted, so the other columns are kept out of this one.
+    parsed = evaluate_once(parsed, mistyped_field=first_that_applies(is_mistyped))
     columns["is_readable"] = _is_intact(envelope, lambda seal: seal[_SECRET]) & body.isNotNull()
     if arrays:
         columns["array_count"] = F.zeroifnull(F.array_size(body["values"]))
