@@ -126,8 +126,11 @@ def to_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Deal rows out to their shards; without routes, the first column is the key."""
     routes = mix(rows[0]) if routes is None else routes
-    order = np.argsort(routes)
-    targets = shard_of(routes[order], shards)
+    # Within a shard, rows rise by their first two columns, which then compress far better.
+    order = np.argsort(rows[0] + rows[1] / (rows[1].max(initial=0) + 1.0))
+    targets = shard_of(routes, shards)
+    order = order[np.argsort(targets.astype(np.min_scalar_type(shards))[order], kind="stable")]
+    targets = targets[order]
     firsts = run_starts(targets)
     blocks = [_pack(rows.take(own, axis=1)) for own in np.split(order, firsts)[1:]]
     if blocks:
@@ -159,11 +162,19 @@ def _drain(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def _pack(rows: np.ndarray) -> bytes:
-    # Bytes of equal significance are laid side by side, where the many zeros among them vanish.
-    planes = rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1)
-    return zstandard.compress(np.ascontiguousarray(planes).data, 1)
+    """Compress the steps of the first column, and bytes of equal significance on their own."""
+    rows = np.vstack([np.diff(rows[0], prepend=np.uint64(0)), rows[1:]])
+    planes = rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1).copy()
+    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    parts = [
+        stream.compress(plane.data) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for plane in planes.reshape(8 * len(rows), -1)
+    ]
+    return b"".join(parts) + stream.flush()
 
 
 def _unpack(block: bytes, width: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(width, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view(np.uint64).reshape(width, -1)
+    rows = planes.transpose(0, 2, 1).copy().view(np.uint64).reshape(width, -1)
+    rows[0] = np.cumsum(rows[0])
+    return rows

@@ -83,7 +83,7 @@ class NgramModel:
 
     def word_ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id and the count of each token."""
-        numbers, (counts,) = self.tables["words"].find(hashes)
+        numbers, (counts,) = self.tables["words"].find(row_keys(hashes[None]))
         return 2 * numbers + (counts > self.tokens / self.gram_shards / 8), counts
 
     def probabilities(
@@ -105,10 +105,11 @@ class NgramModel:
             # A context is known if it was a known gram one token earlier.
             in_context = np.where(opens_text, size == 2, np.roll(counts > 0, 1))
             possible = in_context & (counts > 0)
-            asked, counts = grams[-size:, possible], np.zeros_like(counts)
+            asked, counts = grams[-size:].compress(possible, axis=1), np.zeros_like(counts)
             table = self.tables[f"grams-{size}"]
             _, (counts[possible],) = table.find(row_keys(asked), _routes(asked))
-            _, contexts = self.tables["contexts"].find(row_keys(grams[-size:-1, in_context]))
+            asked = _contexts(grams[-size:].compress(in_context, axis=1), self.order)
+            _, contexts = self.tables["contexts"].find(row_keys(asked))
             contexts[:2] += contexts[0] == 0
             probability[in_context] = self._interpolate(
                 size, counts[in_context], contexts, probability[in_context]
@@ -198,14 +199,16 @@ def _count_words(texts: DataFrame, model: NgramModel) -> None:
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in hash_arrays.combine_in_turn(counted(batches), 1):
-            yield from to_blocks("words", rows, model.word_shards)
+            yield from _partial_sums(model.tables["words"], rows)
 
-    _store_sums(texts.mapInArrow(blocks, BLOCKS), [model.tables["words"]])
+    _store_sums(texts.mapInArrow(blocks, BLOCKS), {model.tables["words"]: 1})
 
 
 def _count_grams(texts: DataFrame, model: NgramModel) -> None:
     shared = share(texts.sparkSession, model)
     order, shards = model.order, model.gram_shards
+    # Blocks are smallest when they start with the token that they are routed by.
+    latest_first = [*reversed(range(order - 1)), order - 1, order]
 
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for hashes, lengths in _token_slices(batches):
@@ -215,47 +218,62 @@ def _count_grams(texts: DataFrame, model: NgramModel) -> None:
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in hash_arrays.combine_in_turn(occurrences(batches), order):
-            yield from to_blocks("ngrams", rows, shards, _routes(rows[:order]))
+            yield from to_blocks("ngrams", rows[latest_first], shards, _routes(rows[:order]))
 
     def store_orders(_: str, shard: int, batches: Iterable) -> Iterator[pa.RecordBatch]:
-        rows = hash_arrays.from_blocks(batches, order + 1, order)
+        rows = hash_arrays.from_blocks(batches, order + 1, order)[latest_first]
         for size in range(order, 1, -1):
             # With two start marks a row is no gram of this size, and hands its count down.
             padded = rows[1] == _START_ID
             grams, counts = np.split(rows.compress(~padded, axis=1), [size])
             model.tables[f"grams-{size}"].write(shard, row_keys(grams), counts)
-            yield from to_blocks("contexts", _context_sums(grams, counts[0]), shards)
+            sums = _context_sums(_contexts(grams, order), counts[0])
+            yield from _partial_sums(model.tables["contexts"], sums)
             rows[size, ~padded] = 1
             rows = combine(rows[1:], size - 1)
-        yield from to_blocks("grams-1", np.array([row_keys(rows[:1]), rows[1]]), shards)
+        yield from _partial_sums(model.tables["grams-1"], rows)
 
     sums = _by_shard(texts.mapInArrow(blocks, BLOCKS), ["ngrams"], shards, store_orders)
-    _store_sums(sums, [model.tables["contexts"], model.tables["grams-1"]])
+    _store_sums(sums, {model.tables["contexts"]: order - 1, model.tables["grams-1"]: 1})
 
 
-def _context_sums(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
+    """The tokens before each gram's last one, the latest first, padded with 0 to the longest."""
+    return np.pad(grams[-2::-1], [(0, order - len(grams)), (0, 0)])
+
+
+def _context_sums(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One shard's share of the contexts table.
 
     A context that ends in a frequent token is spread over many shards. Any other is whole here,
     and so is known to need no entry if its total is 1.
     """
-    keys, places = np.unique(row_keys(grams[:-1]), return_inverse=True)
+    keys, places = np.unique(row_keys(contexts), return_inverse=True)
+    examples = np.empty(len(keys), np.intp)
+    examples[places] = np.arange(len(places))
     totals = np.bincount(places, counts)
-    needed = totals > 1
-    needed[places[grams[-2] % 2 == 1]] = True
+    needed = (totals > 1) | (contexts[0, examples] % 2 == 1)
     classes = [np.bincount(places, np.minimum(counts, 3) == count)[needed] for count in (1, 2, 3)]
-    return np.vstack([keys[needed], np.array([totals[needed], *classes], np.uint64)])
+    sums = np.array([totals[needed], *classes], np.uint64)
+    return np.vstack([contexts.take(examples[needed], axis=1), sums])
+
+
+def _partial_sums(table: HashArrays, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Blocks of tokens and counts for a table. Tokens travel, as they are smaller than a hash."""
+    return to_blocks(table.name, rows, table.shards, mix(row_keys(rows[: -table.width])))
 
 
-def _store_sums(blocks: DataFrame, tables: list[HashArrays]) -> None:
-    by_name = {table.name: table for table in tables}
+def _store_sums(blocks: DataFrame, tokens_in_key: dict[HashArrays, int]) -> None:
+    by_name = {table.name: table for table in tokens_in_key}
+    (shards,) = {table.shards for table in tokens_in_key}
 
     def store(name: str, shard: int, batches: Iterable) -> Iterable[pa.RecordBatch]:
-        rows = hash_arrays.from_blocks(batches, by_name[name].width + 1, 1)
-        by_name[name].write(shard, rows[0], rows[1:])
+        table, tokens = by_name[name], tokens_in_key[by_name[name]]
+        rows = hash_arrays.from_blocks(batches, tokens + table.width, tokens)
+        table.write(shard, row_keys(rows[:tokens]), rows[tokens:])
         return ()
 
-    written = _by_shard(blocks, list(by_name), tables[0].shards, store)
+    written = _by_shard(blocks, list(by_name), shards, store)
     with releasing_shuffles(blocks.sparkSession):
         written.write.format("noop").mode("overwrite").save()
 
