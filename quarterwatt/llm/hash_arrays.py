@@ -7,6 +7,7 @@ row per column, so that every column is contiguous.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,20 +56,23 @@ class HashArrays:
         """For each key a small positive number that no other has, and its counts; 0 if absent."""
         shards = shard_of(mix(keys) if routes is None else routes, self.shards)
         # Searching in key order touches neighbouring pages one after another.
-        order = np.argsort(shards.astype(np.uint64) << 32 | keys >> 32)
+        order = _search_order(shards, keys, self.shards.bit_length())
         numbers = np.zeros(len(keys), np.uint64)
         result = np.zeros((self.width, len(keys)), np.int64)
-        for asked in np.split(order, run_starts(shards[order]))[1:]:
-            shard = int(shards[asked[0]])
+        keys, shards = keys.take(order), shards.take(order)
+        for start, stop in pairwise([*run_starts(shards), len(keys)]):
+            shard = int(shards[start])
             counts, entries, low = self._open(shard)
             if len(entries):
-                wanted = keys[asked] & ~low
-                places = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
-                rows = entries[places] ^ wanted
-                hit = np.flatnonzero(rows <= low)
-                numbers[asked[hit]] = places[hit] * self.shards + shard + 1
-                result[:, asked[hit]] = counts[:, rows[hit]]
-        return numbers, result
+                wanted = keys[start:stop] & ~low
+                places = np.searchsorted(entries, wanted)
+                rows = entries.take(places, mode="clip") ^ wanted
+                is_hit = rows <= low
+                numbers[start:stop] = (places * self.shards + shard + 1) * is_hit
+                result[:, start:stop] = counts.take((rows * is_hit).view(np.int64), axis=1) * is_hit
+        back = np.empty_like(order)
+        back[order] = np.arange(len(keys))
+        return numbers.take(back), result.take(back, axis=1)
 
     def _open(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.uint64]:
         if shard not in self._mapped:
@@ -155,6 +159,17 @@ def from_blocks(batches: Iterable[pa.RecordBatch], width: int, key_width: int) -
     return combine(_drain(parts), key_width)
 
 
+def _search_order(shards: np.ndarray, keys: np.ndarray, shard_bits: int) -> np.ndarray:
+    """Places by shard and leading key bits. Packed into one number, they sort much faster."""
+    places = np.uint64(2 ** len(keys).bit_length() - 1)
+    packed = shards.view(np.uint64) << 64 - shard_bits
+    packed |= keys >> shard_bits
+    packed &= ~places
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return (packed & places).view(np.int64)
+
+
 def _drain(parts: list[np.ndarray]) -> np.ndarray:
     joined = np.hstack(parts)
     parts.clear()

@@ -108,14 +108,23 @@ class NgramModel:
             asked, counts = grams[-size:].compress(possible, axis=1), np.zeros_like(counts)
             table = self.tables[f"grams-{size}"]
             _, (counts[possible],) = table.find(row_keys(asked), _routes(asked))
-            asked = _contexts(grams[-size:].compress(in_context, axis=1), self.order)
-            _, contexts = self.tables["contexts"].find(row_keys(asked))
-            contexts[:2] += contexts[0] == 0
+            if size == 2:
+                # Contexts of one token are looked up once for each distinct token.
+                singles = np.tile(np.append(ids, np.uint64(_START_ID)), (2, 1))
+                previous = np.where(opens_text, len(ids), np.roll(places, 1))[in_context]
+                contexts = self._context_counts(singles).take(previous, axis=1)
+            else:
+                contexts = self._context_counts(grams[-size:].compress(in_context, axis=1))
             probability[in_context] = self._interpolate(
                 size, counts[in_context], contexts, probability[in_context]
             )
         return probability, word_counts[places]
 
+    def _context_counts(self, grams: np.ndarray) -> np.ndarray:
+        _, counts = self.tables["contexts"].find(row_keys(_contexts(grams, self.order)))
+        counts[:2] += counts[0] == 0
+        return counts
+
     def _interpolate(
         self, size: int, counts: np.ndarray, contexts: np.ndarray, lower: np.ndarray
     ) -> np.ndarray:
@@ -253,7 +262,8 @@ def _context_sums(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     examples[places] = np.arange(len(places))
     totals = np.bincount(places, counts)
     needed = (totals > 1) | (contexts[0, examples] % 2 == 1)
-    classes = [np.bincount(places, np.minimum(counts, 3) == count)[needed] for count in (1, 2, 3)]
+    by_class = np.bincount(3 * places + np.minimum(counts, 3).astype(int) - 1, None, 3 * len(keys))
+    classes = by_class.reshape(-1, 3).compress(needed, axis=0).T
     sums = np.array([totals[needed], *classes], np.uint64)
     return np.vstack([contexts.take(examples[needed], axis=1), sums])
 
