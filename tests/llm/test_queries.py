@@ -95,6 +95,21 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert files_in(tmp_path) == files
 
 
+@pytest.mark.parametrize("lines", [(6, 29, 13), (11, 30, 11)])
+def test_an_item_that_lost_its_inner_line_as_a_repeat_is_still_a_leak(spark, tmp_path, lines):
+    prose = Prose(1)
+    item = "\n".join(prose.text(count) for count in lines)
+    texts = [prose.text(80) for _ in range(20)]
+    texts += [f"{prose.text(50)} {item} {prose.text(50)}" for _ in range(2)]
+    docs = [(number, text, "aa", None, len(text)) for number, text in enumerate(texts)]
+    folder = write_corpus(spark, tmp_path / "in", docs, [(1, item)])
+    result = corpus_pipeline.run(spark, folder, str(tmp_path))
+
+    carriers = in_order(spark.read.parquet(str(tmp_path / "simhash_near_dedup")))[20:]
+    assert [len(row.text.splitlines()) for row in carriers] == [3, 2]
+    assert [row.doc_id for row in in_order(result)] == list(range(20))
+
+
 # The first stage drops the texts without a letter and the one in a script of its own. The third
 # keeps one of the three blank texts and one of the repeated rows.
 @pytest.mark.parametrize(("stage", "gone"), [*enumerate([[0, 1, 2, 4, 6], [], [1, 2, 8], [], []])])
