@@ -10,6 +10,17 @@ import pyarrow.compute as pc
 
 _ASCII_BLANKS = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]
 _SURROGATES = slice(0xD800, 0xE000)
+_UNSPACED_SCRIPTS = [
+    (0x0E00, 0x0F00),  # Thai and Lao
+    (0x1000, 0x10A0),  # Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x1950, 0x1AB0),  # Tai scripts and Buginese
+    (0x3000, 0x3130),  # Kana and Bopomofo
+    (0x31A0, 0xA4D0),  # Han and Yi
+    (0xF900, 0xFB00),  # Han variants
+    (0xFF66, 0xFFA0),  # Half-width kana
+    (0x20000, 0x40000),  # Rare Han
+]
 
 
 @cache
@@ -67,6 +78,18 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def split_unspaced(self) -> "Words":
+        """Make each letter of a script without spaces a word. Codes must be code points."""
+        high = np.flatnonzero(self.codes >= _UNSPACED_SCRIPTS[0][0])
+        alone = high[is_unspaced(self.codes[high])]
+        if not len(alone):
+            return self
+        cuts = np.union1d(alone, alone + 1)
+        cuts = cuts[(self.codes[cuts - 1] != 0) & (self.codes[cuts] != 0)]
+        starts, ends = (np.sort(np.append(edges, cuts)) for edges in (self.starts, self.ends))
+        bounds = np.searchsorted(starts, self.text_starts)
+        return Words(self.codes, starts, ends, self.text_starts, bounds)
+
     def hashes(self, leading: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its ``leading`` characters."""
         if not len(self.starts):
@@ -81,6 +104,11 @@ class Words:
         return mix(np.add.reduceat(terms, self.starts - self.starts[0]))
 
 
+def is_unspaced(points: np.ndarray) -> np.ndarray:
+    """Which code points belong to a script that is written without spaces between words."""
+    return np.searchsorted(np.ravel(_UNSPACED_SCRIPTS), points, "right") % 2 == 1
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the constants of SplitMix64."""
     mixed = values >> 30
