@@ -52,9 +52,8 @@ class Settings:
     Scripts without spaces are compared letter by letter. Two such letters count as one word for
     the length of an excerpt, and for whether an item is long enough to be paraphrased.
 
-    The latent space is fitted on the benchmark and on whole documents with about
-    ``sample_passages`` passages, both sides weighing the same. Term weights and the search cover
-    all documents. A benchmark beyond ``block_bytes`` is searched one such block at a time.
+    The latent space is fitted on the benchmark and on every passage of every document, both sides
+    weighing the same. A benchmark beyond ``block_bytes`` is searched one such block at a time.
     """
 
     passage_words: int = 32
@@ -64,7 +63,6 @@ class Settings:
     min_overlap_with_answer: float = 0.5
     answer_words: int = 4
     min_item_words: int = 8
-    sample_passages: int = 50_000
     block_bytes: int = 512 * 1024
     excerpt_words: int = 13
 
@@ -174,11 +172,9 @@ class LatentIndex:
         own = latent.passages_in(benchmark["text"], settings.passage_words)
         space = latent.TermSpace.around(own, frequencies, passages)
 
-        one_in = max(math.ceil(passages / settings.sample_passages), 1)
-        sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).distinct()
-        sample = sample.withColumn("weight", F.lit(len(own.texts) * one_in / max(passages, 1)))
+        corpus = texts.withColumn("weight", F.lit(len(own.texts) / max(passages, 1)))
         own_rows = texts.sparkSession.createDataFrame(benchmark.select(["text"]))
-        rows = stored(sample.union(own_rows.withColumn("weight", F.lit(1.0))), "latent-sample")
+        rows = corpus.union(own_rows.withColumn("weight", F.lit(1.0)))
         basis = latent.latent_basis(rows, space, settings.rank)
 
         targets = space.vectors(own) @ basis

@@ -1,25 +1,36 @@
 """A latent semantic space for passages: TF-IDF vectors reduced by a distributed randomised SVD.
 
 The SVD is subspace iteration from a random start (Halko, Martinsson and Tropp, "Finding structure
-with randomness", 2011). Tasks multiply their passages with the current basis, and only the summed
-product, whose size does not depend on the corpus, is collected.
+with randomness", 2011). One pass over all passages sums their Gram matrix into a sparse table.
+Tasks multiply its rows with the current basis, and only the summed product, whose size does not
+depend on the corpus, is collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quarterwatt.llm.tasks import share, slices, summed
-from quarterwatt.llm.words import Words, letters_and_digits, prefix_sums, ranks_within
+from quarterwatt.llm.lineage import stored
+from quarterwatt.llm.tasks import list_array, share, slices, summed
+from quarterwatt.llm.words import Words, letters_and_digits, prefix_sums, ranks_within, run_starts
 
 _TERM_BITS = 20
 # The term after the last one fills the gaps in a passage.
 _NO_TERM = 2**_TERM_BITS
 _OVERSAMPLING = 16
 
+# Two columns and the leading bits of their product fill one integer, so a plain sort groups them.
+_PRODUCT_BITS = 64 - 2 * _TERM_BITS
+_DROPPED_BITS = 31 - _PRODUCT_BITS
+_PRODUCTS_AT_ONCE = 2**20
+_CELLS_AT_ONCE = 2**20
+
+_pairs_among = cache(np.triu_indices)
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -148,20 +159,22 @@ def passage_frequencies(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
 def latent_basis(texts: DataFrame, space: TermSpace, rank: int, power_steps: int = 2) -> np.ndarray:
     """The leading right singular vectors, as columns, of the passages of all ``text``.
 
-    A passage counts as often as the ``weight`` of its row says.
+    A passage counts as often as the ``weight`` of its row says, which must not be negative.
     """
+    triangle = stored(_gram_triangle(texts, space), "gram-matrix")
 
     def gram_product(basis: np.ndarray) -> np.ndarray:
-        shared = share(texts.sparkSession, (space, basis.astype(np.float32)))
+        shared = share(texts.sparkSession, basis.astype(np.float32))
 
         def multiply(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            terms, dense = shared.value
-            for part, passages in _sliced_passages(batch, terms.width):
-                vectors, weights = terms.vectors(passages), batch["weight"][part].to_numpy()
-                projected = (vectors @ dense) * weights[passages.texts, None].astype(np.float32)
-                total += vectors.transposed() @ projected
-
-        product = summed(texts, basis.shape, multiply)
+            dense = shared.value
+            for some in (batch[part] for part in slices(batch["columns"])):
+                rows = np.repeat(some["row"].to_numpy(), some["columns"].value_lengths().to_numpy())
+                lower = SparseRows(rows, *_entries(some), (len(dense), len(dense))).transposed()
+                total += lower @ dense
+                total += lower.transposed() @ dense
+
+        product = summed(triangle, basis.shape, multiply)
         shared.unpersist()
         return product
 
@@ -172,6 +185,95 @@ def latent_basis(texts: DataFrame, space: TermSpace, rank: int, power_steps: int
     return (basis @ rotation[:, ::-1][:, :rank]).astype(np.float32)
 
 
+def _gram_triangle(texts: DataFrame, space: TermSpace) -> DataFrame:
+    """The sparse rows of the triangle that, added to its transpose, is the Gram matrix."""
+    schema = "row int, columns array<int>, values array<float>"
+    size, shared = space.size, share(texts.sparkSession, space)
+
+    def as_rows(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        firsts = run_starts(rows)
+        bounds = np.append(firsts, len(rows))
+        lists = list_array(bounds, columns.astype("i4")), list_array(bounds, values.astype("f4"))
+        return pa.record_batch([rows[firsts].astype("i4"), *lists], ["row", "columns", "values"])
+
+    def task_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells, sums in _sums_by_cell(_packed_products(batches, shared.value)):
+            yield as_rows(cells >> _TERM_BITS, cells & _NO_TERM - 1, sums)
+
+    def row_total(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        row, sums = key[0].as_py(), sum(np.bincount(*_entries(batch), size) for batch in batches)
+        sums[row] /= 2
+        columns = np.flatnonzero(sums)
+        yield as_rows(np.full(len(columns), row), columns, sums[columns])
+
+    return texts.mapInArrow(task_total, schema).groupBy("row").applyInArrow(row_total, schema)
+
+
+def _packed_products(batches: Iterable[pa.RecordBatch], space: TermSpace) -> Iterator[np.ndarray]:
+    """For every two terms of a passage, their cell and weighted product; a buffer at a time."""
+    buffered, room = [], _PRODUCTS_AT_ONCE
+    for columns, values in (alike for batch in batches for alike in _stacks(batch, space)):
+        one, other = _pairs_among(len(columns))
+        packed = (columns << _TERM_BITS + _PRODUCT_BITS)[one]
+        packed |= (columns << _PRODUCT_BITS)[other]
+        packed |= (values[one] * values[other]).view(np.uint32) >> _DROPPED_BITS
+        buffered.append(packed.ravel())
+        if (room := room - packed.size) <= 0:
+            packed, buffered, room = np.concatenate(buffered), [], _PRODUCTS_AT_ONCE
+            yield packed
+    if buffered:
+        yield np.concatenate(buffered)
+
+
+def _stacks(batch: pa.RecordBatch, space: TermSpace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Columns and values, by term and passage, for bounded sets of passages with as many terms.
+
+    Values are scaled by the root of their weight, so that a product of two has all of it.
+    """
+    for part, passages in _sliced_passages(batch, space.width):
+        vectors, scales = space.vectors(passages), np.sqrt(batch["weight"][part].to_numpy())
+        columns = vectors.columns.astype(np.uint64)
+        values = vectors.values * scales.astype(np.float32)[passages.texts][vectors.rows]
+        sizes = np.bincount(vectors.rows)
+        starts = prefix_sums(sizes)[:-1]
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            alike, step = starts[sizes == size], max(_PRODUCTS_AT_ONCE // size**2, 1)
+            for first in range(0, len(alike), step):
+                entries = alike[first : first + step] + np.arange(size)[:, None]
+                yield columns.take(entries), values.take(entries)
+
+
+def _sums_by_cell(buffers: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up packed products. The rising cells and their sums are given out when they are many."""
+    cells = sums = None
+    for packed in buffers:
+        packed.sort()
+        products = (packed.astype(np.uint32) & 2**_PRODUCT_BITS - 1) << _DROPPED_BITS
+        packed >>= _PRODUCT_BITS
+        firsts = run_starts(packed)
+        more, amounts = packed[firsts], np.add.reduceat(products.view(np.float32), firsts)
+        if cells is None:
+            cells, sums = more, amounts
+        else:
+            places = np.searchsorted(cells, more)
+            is_known = cells.take(places, mode="clip") == more
+            sums[places[is_known]] += amounts[is_known]
+            new = np.flatnonzero(~is_known)
+            cells = np.insert(cells, places[new], more[new])
+            sums = np.insert(sums, places[new], amounts[new])
+        if len(cells) >= _CELLS_AT_ONCE:
+            yield cells, sums
+            cells = sums = None
+    if cells is not None:
+        yield cells, sums
+
+
+def _entries(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rows["columns"].flatten().to_numpy(), rows["values"].flatten().to_numpy()
+
+
 def _sliced_passages(batch: pa.RecordBatch, width: int) -> Iterator[tuple[slice, Passages]]:
     for part in slices(batch["text"]):
         yield part, passages_in(batch["text"][part], width)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarterwatt.llm import latent
-from quarterwatt.llm.decontamination import Settings, common_subsequence, find_leaks
+from quarterwatt.llm.decontamination import BenchmarkIndex, Settings, common_subsequence, find_leaks
 from tests.llm.corpus import ODD_TEXTS, Prose, documents, in_order, table
 
 ITEMS = "item_id long, text string"
@@ -52,6 +52,41 @@ def test_the_distributed_svd_finds_the_leading_directions(spark):
     assert np.linalg.norm(matrix @ basis, axis=0) == pytest.approx(exact, rel=0.1)
 
 
+def test_the_latent_space_is_that_of_every_passage_of_a_large_corpus(spark):
+    prose, chosen = Prose(9), Settings(passage_words=4, rank=6)
+    item, texts = prose.text(20), [prose.text(1000) for _ in range(150)]
+    rows = documents(spark, texts).select("text")
+    frequencies, count = latent.passage_frequencies(rows, chosen.passage_words)
+    benchmark = pa.table({"item_id": [1], "text": [item], "answer": [""]})
+    index = BenchmarkIndex.fit(benchmark, rows, frequencies, count, chosen).similar
+
+    own, corpus = (
+        index.space.vectors(latent.passages_in(pa.array(side), 4)) @ np.eye(index.space.size)
+        for side in ([item], texts)
+    )
+    gram = own.T @ own + corpus.T @ corpus * len(own) / len(corpus)
+    exact = np.linalg.eigvalsh(gram)[::-1][: chosen.rank]
+    assert count > 70_000
+    assert np.abs(gram @ index.basis - index.basis * exact).max() < 2e-5 * exact[0]
+
+
+def test_products_add_up_to_the_gram_matrix_across_buffers(monkeypatch):
+    monkeypatch.setattr(latent, "_PRODUCTS_AT_ONCE", 500)
+    monkeypatch.setattr(latent, "_CELLS_AT_ONCE", 2000)
+    prose, weights = Prose(10, "a b c d e f"), np.arange(80) / 7
+    batch = pa.record_batch({"text": [prose.text(size) for size in range(80)], "weight": weights})
+    passages = latent.passages_in(batch["text"], 16)
+    space = latent.TermSpace.around(passages, np.zeros(2**20), 1)
+    matrix = space.vectors(passages) @ np.eye(space.size)
+
+    parts = list(latent._sums_by_cell(latent._packed_products([batch], space)))
+    total = np.zeros((space.size, space.size))
+    for cells, sums in parts:
+        total[np.divmod(cells, 2**20)] += sums
+    exact = np.triu(matrix.T * weights[passages.texts] @ matrix)
+    assert len(parts) > 2 and np.allclose(total, exact, rtol=2e-5)
+
+
 @pytest.mark.parametrize("chosen", [Settings(), Settings(rank=48), Settings(block_bytes=8000)])
 def test_copies_and_paraphrases_are_found_and_lookalikes_are_not(spark, chosen):
     prose = Prose(2)
