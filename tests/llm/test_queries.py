@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from quarterwatt.llm import pieces, queries
+from quarterwatt.llm import latent, pieces, queries
 from quarterwatt.llm.tables import SCHEMAS, read_table
 from tests.comparison import assert_rows, files_in
 from tests.llm.corpus import ODD_TEXTS, Prose, in_order, table, with_clashes
@@ -110,6 +110,18 @@ def test_an_item_that_lost_its_inner_line_as_a_repeat_is_still_a_leak(spark, tmp
     assert [row.doc_id for row in in_order(result)] == list(range(20))
 
 
+def test_the_leak_stage_fits_its_latent_space_on_every_document(spark, tmp_path, monkeypatch):
+    prose, fit, fitted = Prose(2), latent.latent_basis, []
+    monkeypatch.setattr(
+        latent, "latent_basis", lambda rows, *rest: fitted.append(rows.count()) or fit(rows, *rest)
+    )
+    body = prose.text(10_000)
+    docs = [(number, f"{number} {body}", "aa", None, None) for number in range(100)]
+    folder = write_corpus(spark, tmp_path, docs, [(1, prose.text(30))])
+    corpus_pipeline.remove_benchmark_leaks(spark, read_table(spark, folder, "documents"), folder)
+    assert fitted == [len(docs) + 1]
+
+
 # The first stage drops the texts without a letter and the one in a script of its own. The third
 # keeps one of the three blank texts and one of the repeated rows.
 @pytest.mark.parametrize(("stage", "gone"), [*enumerate([[0, 1, 2, 4, 6], [], [1, 2, 8], [], []])])
