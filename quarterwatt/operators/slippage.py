@@ -5,7 +5,7 @@ product. Instead, execution time is cut into slices so that the look-back is a w
 them. A look-back window is then the tail of one slice, a fixed number of whole slices, and the head
 of another. Heads and tails are running sums inside a slice, and the whole slices are a moving sum
 over slice totals. The work is linear, a busy product is spread over its slices, and no sum is ever
-subtracted from another, so no precision is lost.
+subtracted from another, so no precision is lost. The number of tasks grows with the input.
 """
 
 from datetime import timedelta
@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quarterwatt.functions.frames import stack
+from quarterwatt.functions.frames import spread, stack, tasks_for
 from quarterwatt.functions.numbers import floor_divide, ratio, sums, total
 from quarterwatt.functions.timegrid import HOUR, MILLISECOND, epoch_micros, micros, micros_between
 from quarterwatt.operators.market import PRODUCT
@@ -24,6 +24,8 @@ LOOK_BACK = timedelta(minutes=30)
 # Divides any whole number of milliseconds into whole microseconds.
 _SLICES_PER_LOOK_BACK = 40
 _SUMS = ("trades", "mw", "turnover")
+_INSTANT = ["at", *PRODUCT]
+_SLICE = ["slice", *PRODUCT]
 
 
 def trade_slippage(
@@ -35,13 +37,15 @@ def trade_slippage(
     """
     if look_back < MILLISECOND or look_back % MILLISECOND:
         raise ValueError("look_back must be a positive whole number of milliseconds")
+    tasks = tasks_for(own, public)
     own = own.withColumn("at", epoch_micros("execution_time"))
     public = public.withColumn("at", epoch_micros("execution_time"))
 
     benchmark, price = ratio("turnover", "mw"), F.col("price")
     advantage = F.when(F.col("is_sale"), price - benchmark).otherwise(benchmark - price)
     hours = micros_between("delivery_start", "delivery_end") / micros(HOUR)
-    return own.join(_window_sums(own, public, micros(look_back)), ["at", *PRODUCT]).select(
+    window_sums = _window_sums(own, public, micros(look_back), tasks)
+    return spread(own, tasks, *_INSTANT).join(window_sums, _INSTANT).select(
         "trade_id",
         F.col("trades").alias("market_trades"),
         benchmark.alias("benchmark_eur_mwh"),
@@ -49,9 +53,9 @@ def trade_slippage(
     )
 
 
-def _window_sums(own: DataFrame, public: DataFrame, span: int) -> DataFrame:
+def _window_sums(own: DataFrame, public: DataFrame, span: int, tasks: int) -> DataFrame:
     """The market's sums over the ``span`` microseconds before each instant of an own trade."""
-    marks = materialize(_heads_and_tails(_stretches(own, public, span)), "slippage-marks")
+    marks = materialize(_heads_and_tails(_stretches(own, public, span, tasks)), "slippage-marks")
     by_slice = Window.partitionBy(*PRODUCT).orderBy("slice")
     slices_between = by_slice.rangeBetween(1 - _SLICES_PER_LOOK_BACK, -1)
     middles = (
@@ -65,16 +69,15 @@ def _window_sums(own: DataFrame, public: DataFrame, span: int) -> DataFrame:
 
     edge = F.col("edge")
     shares = F.array(share("head", edge), share("middle", edge), share("tail", edge + span))
+    edges = spread(marks.where(edge.isNotNull()), tasks, *_SLICE).join(middles, _SLICE)
     return (
-        marks.where(edge.isNotNull())
-        .join(middles, ["slice", *PRODUCT])
-        .select(*PRODUCT, F.inline(shares))
-        .groupBy("at", *PRODUCT)
+        spread(edges.select(*PRODUCT, F.inline(shares)), tasks, *_INSTANT)
+        .groupBy(*_INSTANT)
         .agg(*(total(f"share.{name}").alias(name) for name in _SUMS))
     )
 
 
-def _stretches(own: DataFrame, public: DataFrame, span: int) -> DataFrame:
+def _stretches(own: DataFrame, public: DataFrame, span: int, tasks: int) -> DataFrame:
     """The market's sums from each window ``edge`` up to the next one in the same slice.
 
     The stretch before a slice's first edge has a null ``edge``.
@@ -89,13 +92,14 @@ def _stretches(own: DataFrame, public: DataFrame, span: int) -> DataFrame:
     )
     edges = own.select(*PRODUCT, F.explode(F.array(at - span, at)).alias("at"))
     so_far = _in_slice().orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moments = stack(market, edges.withColumn("edge", at))
+    moments = moments.withColumn("slice", floor_divide(at, span // _SLICES_PER_LOOK_BACK))
     return (
-        stack(market, edges.withColumn("edge", at))
-        .groupBy(at, *PRODUCT)
+        spread(moments, tasks, *_SLICE)
+        .groupBy(*_SLICE, at)
         .agg(*sums(*_SUMS), F.max("edge").alias("edge"))
-        .withColumn("slice", floor_divide(at, span // _SLICES_PER_LOOK_BACK))
         .withColumn("edge", F.max("edge").over(so_far))
-        .groupBy("slice", *PRODUCT, "edge")
+        .groupBy(*_SLICE, "edge")
         .agg(*sums(*_SUMS))
     )
 
@@ -117,7 +121,7 @@ def _heads_and_tails(stretches: DataFrame) -> DataFrame:
 
 
 def _in_slice() -> WindowSpec:
-    return Window.partitionBy("slice", *PRODUCT)
+    return Window.partitionBy(*_SLICE)
 
 
 def _sums_over(window: WindowSpec) -> Column:

@@ -56,7 +56,7 @@ def _binding_values(checked: DataFrame) -> DataFrame:
 
 
 def _valid_trades(checked: DataFrame) -> DataFrame:
-    return checked.where(is_usable()).drop("status").distinct()
+    return trade_feed.by_trade(checked.where(is_usable()).drop("status")).distinct()
 
 
 def _dated_rows(checked: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.columns import holds
+from quarterwatt.functions.frames import spread, tasks_for
 from quarterwatt.functions.numbers import is_finite, nan_to_null
 from quarterwatt.functions.timegrid import (
     HOUR,
@@ -49,9 +50,14 @@ def check_trades(trades: DataFrame) -> DataFrame:
     return with_status(trades, faults)
 
 
+def by_trade(trades: DataFrame) -> DataFrame:
+    """Bring the copies of each trade together, in tasks of bounded size."""
+    return spread(trades, tasks_for(trades), "trade_id")
+
+
 def fold_replays(trades: DataFrame) -> DataFrame:
     """One row per trade, with the number of identical ``copies`` in which it came."""
-    return trades.groupBy(*trades.columns).agg(F.count("*").alias("copies"))
+    return by_trade(trades).groupBy(*trades.columns).agg(F.count("*").alias("copies"))
 
 
 def valid_rows(trades: DataFrame) -> DataFrame:
@@ -66,4 +72,4 @@ def valid_rows(trades: DataFrame) -> DataFrame:
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """The valid trades, each once. Replays are identical, so any copy will do."""
-    return valid_rows(trades).dropDuplicates(["trade_id"])
+    return by_trade(valid_rows(trades)).dropDuplicates(["trade_id"])

@@ -1,16 +1,20 @@
 """Trading figures, against answers worked out by hand or by brute force."""
 
+import re
 from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 
-from quarterwatt.operators import market, trading
+from quarterwatt.functions import frames
+from quarterwatt.operators import market, slippage, trading
 from quarterwatt.operators.slippage import trade_slippage
 from quarterwatt.plans.trading import queries
+from quarterwatt.sources.tables import table_path
 from quarterwatt.sources.trade_feed import valid_trades
+from quarterwatt.storage import paths
 from tests.builders import NAN, NOON, at, forecast_payload, frame, messages, trade, write_tables
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 
 def trades(spark, rows):
@@ -173,6 +177,21 @@ def test_slippage_agrees_with_comparing_all_pairs(spark, look_back):
     assert_rows(trade_slippage(*feeds, look_back), expected)
 
 
+def test_slippage_gets_more_tasks_for_more_input(spark, sample_dir, monkeypatch, capsys):
+    expected = rows_of(queries.trade_slippage(spark, sample_dir))
+    session, materialize = spark.newSession(), slippage.materialize
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    own_bytes = paths.size_in_bytes(spark, table_path(sample_dir, "private_trades"))
+    monkeypatch.setattr(frames, "FILE_BYTES_PER_TASK", own_bytes // 3)
+    monkeypatch.setattr(
+        slippage, "materialize", lambda *step: step[0].explain() or materialize(*step)
+    )
+
+    assert_rows(queries.trade_slippage(session, sample_dir), expected)
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    assert len(tasks) == 3 and min(map(int, tasks)) > 2
+
+
 def test_slippage_needs_a_positive_look_back(spark):
     none = valid_trades(trades(spark, []))
     with pytest.raises(ValueError, match="look_back"):
