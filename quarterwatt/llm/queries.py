@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterwatt.llm import (
-    arrow_minhash,
     decontamination,
     kd_search,
     kneser_ney,
@@ -106,7 +105,7 @@ def largest_inner_products(spark: SparkSession, input_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier line."""
     docs = read_table(spark, input_dir, "documents")
-    shortened = line_dedup.deduplicate_lines(docs, backend=arrow_minhash)
+    shortened = line_dedup.deduplicate_lines(docs)
     return shortened.select("doc_id", "text", "n_lines", "removed_lines")
 
 

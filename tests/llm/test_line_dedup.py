@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from quarterwatt.llm import arrow_minhash, line_dedup, lineage, minhash
+from quarterwatt.llm import arrow_minhash, line_dedup, lineage, minhash, queries
 from quarterwatt.llm.line_dedup import LineSimilarity, deduplicate_lines
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -122,3 +122,12 @@ def test_odd_rows_and_clashing_names_and_by_default_no_python_in_the_plans(spark
 @either_backend
 def test_an_empty_table_stays_empty(spark, backend):
     assert deduplicate_lines(documents(spark, []), backend=backend).collect() == []
+
+
+def test_the_query_over_the_documents_table_runs_no_python(spark, plans, tmp_path):
+    line = Prose(3).text(60)
+    documents(spark, [line, f"new\n{line} more"]).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+    assert [row.text for row in in_order(result)] == [line, "new"]
+    result.explain()
+    assert not re.search("Python|Arrow|Pandas", plans())
