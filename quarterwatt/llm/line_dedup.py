@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarterwatt.functions.columns import only_if
 from quarterwatt.llm import minhash
+from quarterwatt.llm.bloom import possibly_among
 from quarterwatt.llm.lineage import document_identity, stored
 from quarterwatt.llm.minhash import LineSimilarity
 from quarterwatt.llm.union_find import find, union
@@ -70,6 +71,7 @@ def _bucket_members(bands: DataFrame, shared: DataFrame) -> DataFrame:
     The pivot is the line with the most copies, since variants tend to stem from it.
     """
     entries = bands.select("key", "copies", F.explode(F.array("above", "below")).alias("bucket"))
+    entries = possibly_among(entries, "bucket", shared)
     members = stored(entries.join(shared.hint("shuffle_hash"), "bucket", "left_semi"), "members")
     pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "key"))["key"].alias("pivot"))
     return stored(members.drop("copies").join(stored(pivots, "pivots"), "bucket"), "stars")
@@ -79,7 +81,8 @@ def _involved(lines: DataFrame, repeated: DataFrame, members: DataFrame) -> Data
     """The occurrences of lines that repeat or share a bucket; only the latter keep their text."""
     keys = repeated.select("key", F.lit(False)).union(members.select("key", F.lit(True)))
     keys = keys.toDF("key", "shares").groupBy("key").agg(F.max("shares").alias("shares"))
-    involved = lines.join(stored(keys, "involved-keys").hint("shuffle_hash"), "key")
+    keys = stored(keys, "involved-keys")
+    involved = possibly_among(lines, "key", keys).join(keys.hint("shuffle_hash"), "key")
     line = only_if("shares", "line").alias("line")
     return stored(involved.select("key", "place", line), "involved-lines")
 

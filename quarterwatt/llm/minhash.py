@@ -48,7 +48,8 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     kept = [name for name in lines.columns if name != "line"]
     # The two byte orders give two independent hash functions.
     usual, other = (F.encode("line", f"UTF-16{order}") for order in ("BE", "LE"))
-    spellings = F.when(F.length("line") < SHORT_LINE, F.array(usual, other))
+    is_short = F.substring("line", SHORT_LINE, 1) == ""
+    spellings = F.when(is_short, F.array(usual, other))
     rows = lines.select(*kept, F.explode(spellings.otherwise(F.array(usual))).alias("ring"))
     rows = _with_hashes(rows, "ring", 2, similarity).withColumn("ring", F.sort_array("ring"))
 
@@ -75,12 +76,17 @@ def similar_pairs(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     for line in ("line_a", "line_b"):
         pairs = _with_hashes(pairs.withColumn(line, F.encode(line, "UTF-32")), line, 4, similarity)
     pairs = pairs.withColumn("only_a", F.size(F.array_except("line_a", "line_b")))
-    only_a = F.col("only_a")
+
+    def reaches(size_a: Column, size_b: Column) -> Column:
+        return (size_a - F.col("only_a")) / (size_b + F.col("only_a")) >= similarity.threshold
+
+    # The sizes with repeats bound the similarity, so a set is counted only where that matters.
+    all_a, all_b = F.size("line_a"), F.size("line_b")
     in_a, in_b = (F.size(F.array_distinct(line)) for line in ("line_a", "line_b"))
-    may_reach = (F.size("line_a") - only_a) / F.size("line_a") >= similarity.threshold
-    reaches = (in_a - only_a) / (in_b + only_a) >= similarity.threshold
-    judged = evaluate_once(pairs, is_similar=F.when(may_reach, reaches))
-    return judged.where("is_similar").drop("line_a", "line_b", "only_a", "is_similar")
+    pairs = evaluate_once(pairs, in_a=F.when(reaches(all_a, all_a - F.col("only_a")), in_a))
+    is_similar = reaches(F.col("in_a"), all_b) | reaches(F.col("in_a"), in_b)
+    judged = evaluate_once(pairs, is_similar=F.when(F.col("in_a").isNotNull(), is_similar))
+    return judged.where("is_similar").drop("line_a", "line_b", "only_a", "in_a", "is_similar")
 
 
 def bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -106,8 +112,9 @@ def may_be_similar(x: str, y: str, similarity: LineSimilarity) -> Column:
     """
     # Doubles are added without the overflow checks, which would cost more than the counting.
     differing = " + ".join(f"double(bit_count({x}.{word} ^ {y}.{word}))" for word in _BITMAP_WORDS)
-    share = (1 - similarity.threshold) / (1 + similarity.threshold)
-    return F.expr(differing) < share * (F.col(f"{x}.shingles") + F.col(f"{y}.shingles")) + 1
+    in_x, in_y = F.col(f"{x}.shingles"), F.col(f"{y}.shingles")
+    too_many = (1 - similarity.threshold) / (1 + similarity.threshold) * (in_x + in_y) + 1
+    return (F.abs(in_x - in_y) < too_many) & (F.expr(differing) < too_many)
 
 
 def _with_hashes(rows: DataFrame, column: str, width: int, similarity: LineSimilarity) -> DataFrame:
@@ -122,7 +129,8 @@ def _with_hashes(rows: DataFrame, column: str, width: int, similarity: LineSimil
         return F.transform("starts", lambda at: F.xxhash64(F.substring(line, at, F.lit(size))))
 
     # As a lambda's variable the line is read from its row once, and not copied for every shingle.
-    hashed = F.get(F.transform(F.array(column), hashes), 0)
+    # Unlike a transform, an aggregate's last step does not copy its result either.
+    hashed = F.aggregate(F.array(F.lit(0)), column, lambda line, _: line, hashes)
     return evaluate_once(rows, starts=starts).withColumn(column, hashed).drop("starts")
 
 

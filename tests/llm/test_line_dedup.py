@@ -1,7 +1,7 @@
 """Line dedup against the exact Jaccard similarity of all pairs of lines."""
 
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -119,6 +119,40 @@ def test_odd_rows_and_clashing_names_and_by_default_no_python_in_the_plans(spark
     assert bool(re.search("Python|Arrow|Pandas", printed)) == (backend is arrow_minhash)
 
 
+def test_lines_that_resemble_no_other_are_not_shuffled_into_the_joins(spark, monkeypatch, capsys):
+    materialize, shuffled = lineage.materialize, {}
+
+    def measured(rows, purpose):
+        if purpose in ("members", "involved-lines"):
+            rows.collect()
+            rows.explain("formatted")
+            counts = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+            shuffled[purpose] = max(map(float, counts))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(lineage, "materialize", measured)
+    prose = Prose(4)
+    lines = [prose.text(40) for _ in range(2000)]
+    variants = [f"{line} more" for line in lines[:20]]
+    rows = in_order(deduplicate_lines(documents(spark, lines + variants)))
+    assert [row.text for row in rows] == lines + [""] * len(variants)
+    assert shuffled["members"] < 0.1 * len(lines) * LineSimilarity().bands
+    assert shuffled["involved-lines"] < 0.1 * len(lines)
+
+
+@either_backend
+def test_repeated_shingles_count_once_on_either_side_of_a_pair(spark, backend):
+    prose = Prose(5)
+    phrase = prose.text(20)
+    lines = [f"{phrase} " * times + prose.text(extra) for times in (1, 2, 9) for extra in range(8)]
+    pairs = list(product(lines, repeat=2))
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    numbered = table(spark, "number long, line_a string, line_b string", rows)
+    found = {row.number for row in backend.similar_pairs(numbered, LineSimilarity()).collect()}
+    assert found == {n for n, pair in enumerate(pairs) if jaccard(*map(shingles, pair)) >= 0.8}
+    assert len(lines) < len(found) < len(pairs)
+
+
 @either_backend
 def test_an_empty_table_stays_empty(spark, backend):
     assert deduplicate_lines(documents(spark, []), backend=backend).collect() == []
