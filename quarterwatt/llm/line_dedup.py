@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.columns import only_if
 from quarterwatt.llm import minhash
 from quarterwatt.llm.bloom import possibly_among
-from quarterwatt.llm.lineage import document_identity, stored
+from quarterwatt.llm.lineage import document_identity, filling_tasks, stored
 from quarterwatt.llm.minhash import LineSimilarity
 from quarterwatt.llm.union_find import find, union
 from quarterwatt.storage.workspace import materialize_last
@@ -49,19 +49,23 @@ def _removals(docs: DataFrame, similarity: LineSimilarity, backend: ModuleType)
     )
     distinct = lines.groupBy("line").agg(F.count("*").alias("copies"))
     bands = stored(backend.band_buckets(_keyed(distinct), similarity), "line-bands")
-    members = _bucket_members(bands, stored(backend.shared_buckets(bands), "shared-buckets"))
+    shared = stored(backend.shared_buckets(bands), "shared-buckets")
 
-    involved = _involved(_keyed(lines), bands.where(F.col("copies") > 1), members)
-    texts = stored(involved.select("key", "line").dropna().distinct(), "candidate-lines")
-    forest = _similar_lines(members, texts, similarity, backend)
+    with filling_tasks(docs.sparkSession):
+        members = _bucket_members(bands, shared)
+        involved = _involved(_keyed(lines), bands.where(F.col("copies") > 1), members)
+        texts = stored(involved.select("key", "line").dropna().distinct(), "candidate-lines")
+        forest = _similar_lines(members, texts, similarity, backend)
+        places = stored(find(involved.drop("line"), "key", forest).drop("key"), "line-places")
+        firsts = stored(places.groupBy("root").agg(F.min("place").alias("first")), "first-lines")
 
-    places = stored(find(involved.drop("line"), "key", forest).drop("key"), "line-places")
-    firsts = stored(places.groupBy("root").agg(F.min("place").alias("first")), "first-lines")
+    # Plain columns are sorted into groups much faster than a struct.
     return (
         places.join(firsts, "root")
         .where(F.col("place") != F.col("first"))
-        .groupBy(F.col("place.document").alias("document"))
+        .groupBy("place.document.doc_id", "place.document.text_hash")
         .agg(F.sort_array(F.collect_set("place.position")).alias("removed"))
+        .select(F.struct("doc_id", "text_hash").alias("document"), "removed")
     )
 
 
@@ -143,7 +147,9 @@ def _possible_links(
     Lines of the largest group never meet each other, and a large bucket is searched in blocks.
     """
     bitmaps = minhash.bitmaps(texts.join(unsettled, "key", "left_semi"), similarity)
-    members = stored(unsettled.join(bitmaps, "key"), "line-bitmaps")
+    # Stored columns may be null to Spark. Checks for that would make the comparison's generated
+    # code too long for the JVM to compile.
+    members = stored(unsettled.join(bitmaps, "key"), "line-bitmaps").fillna(0)
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     outsiders = members.where(F.col("root") != F.col("largest")).withColumn("block", every_block)
     members = members.withColumn("block", F.pmod("key", "blocks"))

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterwatt.functions.frames import evaluate_once
+from quarterwatt.llm.lineage import stored
 
 # The bands of a line with fewer characters repeat the same few shingles, so it gets a second set.
 SHORT_LINE = 72
-# No array of Spark holds more hashes than this many bits can count.
-_POSITION_BITS = 28
+_BUCKETS_PER_SHARD = 2**16
+_CROWD_SIGHTINGS = 16
+_SECTION_BITS = 10
 _STEPS_PER_METHOD = 7
 _BITMAP_WORDS = [f"bits_{word}" for word in range(32)]
 
@@ -54,9 +56,11 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     rows = _with_hashes(rows, "ring", 2, similarity).withColumn("ring", F.sort_array("ring"))
 
     spacing = 2**64 // (pairs * similarity.band_size)
-    all_marks = F.array(*map(F.lit, range(spacing // 2 - 2**63, 2**63, spacing)))
-    marks = [F.get(all_marks, F.col("pair") + turn * pairs) for turn in range(similarity.band_size)]
-    rows, counts = _count_lower(rows.withColumn("pair", F.explode(F.lit([*range(pairs)]))), marks)
+    marks = F.array(*map(F.lit, range(spacing // 2 - 2**63, 2**63, spacing)))
+    rows = rows.withColumn("sections", _section_starts(marks))
+    rows = rows.withColumn("pair", F.explode(F.lit([*range(pairs)])))
+    numbers = [F.col("pair") + turn * pairs for turn in range(similarity.band_size)]
+    rows, counts = _count_lower(rows, marks, numbers)
 
     def bucket(offset: int) -> Column:
         places = (F.pmod(F.col(lower) + offset, F.size("ring")) for lower in counts)
@@ -66,9 +70,21 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
-    """Each ``bucket`` that occurs more than once in the result of ``band_buckets``."""
-    buckets = bands.select(F.explode(F.array("above", "below")).alias("bucket"))
-    return buckets.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+    """Each ``bucket`` that occurs more than once in the result of ``band_buckets``.
+
+    Nearly all buckets occur once, so counting them would shuffle a row for each. They travel as
+    one list per shard instead, in which a sort puts equal ones side by side.
+    """
+    crowded = stored(_crowded_buckets(bands), "crowded-buckets")
+    shards = (
+        _buckets(bands)
+        .join(F.broadcast(crowded), "bucket", "left_anti")
+        .groupBy(F.pmod("bucket", F.lit(1 + 2 * bands.count() // _BUCKETS_PER_SHARD)))
+        .agg(F.sort_array(F.collect_list("bucket")).alias("shard"))
+    )
+    buckets = shards.select("shard", F.posexplode("shard").alias("at", "bucket"))
+    is_second = F.expr("get(shard, at - 1) = bucket AND NOT get(shard, at - 2) <=> bucket")
+    return buckets.where(is_second).select("bucket").union(crowded)
 
 
 def similar_pairs(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -117,6 +133,19 @@ def may_be_similar(x: str, y: str, similarity: LineSimilarity) -> Column:
     return (F.abs(in_x - in_y) < too_many) & (F.expr(differing) < too_many)
 
 
+def _buckets(bands: DataFrame) -> DataFrame:
+    return bands.select(F.explode(F.array("above", "below")).alias("bucket"))
+
+
+def _crowded_buckets(bands: DataFrame) -> DataFrame:
+    """Buckets that would fill a shard on their own, as far as a random draw shows them.
+
+    All of them are shared. One that the draw misses is found in its shard like any other.
+    """
+    drawn = _buckets(bands.sample(_CROWD_SIGHTINGS / _BUCKETS_PER_SHARD, seed=0))
+    return drawn.groupBy("bucket").count().where(F.col("count") >= _CROWD_SIGHTINGS).drop("count")
+
+
 def _with_hashes(rows: DataFrame, column: str, width: int, similarity: LineSimilarity) -> DataFrame:
     """Replace a line, encoded with ``width`` bytes to a character, by the hashes of its shingles.
 
@@ -134,18 +163,36 @@ def _with_hashes(rows: DataFrame, column: str, width: int, similarity: LineSimil
     return evaluate_once(rows, starts=starts).withColumn(column, hashed).drop("starts")
 
 
-def _count_lower(rows: DataFrame, marks: list[Column]) -> tuple[DataFrame, list[str]]:
-    """Add, and name, a column for each mark with the number of hashes in ``ring`` below it.
+def _section_starts(marks: Column) -> Column:
+    """For each mark, how many hashes of ``ring`` are in whole sections below it.
+
+    The result is null for a ring of less than one section, which most lines have.
+    """
+    size = 2**_SECTION_BITS
+    ends = F.sequence(F.lit(size - 1), F.size("ring") - 1, F.lit(size))
+
+    def start(mark: Column) -> Column:
+        return F.size(F.filter(ends, lambda end: F.get("ring", end) < mark)) * size
+
+    return F.when(F.size("ring") >= size, F.transform(marks, start))
+
+
+def _count_lower(
+    rows: DataFrame, marks: Column, numbers: list[Column]
+) -> tuple[DataFrame, list[str]]:
+    """Add, and name, a column for each numbered mark that counts the hashes of ``ring`` below it.
 
-    This is a binary search that decides one bit of each count per step.
+    This is a binary search within the mark's section, which decides one bit of each count per step.
     """
-    counts = [f"lower_{number}" for number in range(len(marks))]
-    rows = rows.withColumns({f"mark_of_{count}": mark for count, mark in zip(counts, marks)})
-    rows = rows.withColumns(dict.fromkeys(counts, F.lit(0)))
-    for bit in reversed(range(_POSITION_BITS)):
+    counts = [f"lower_{turn}" for turn in range(len(numbers))]
+    for count, number in zip(counts, numbers):
+        start = F.coalesce(F.get("sections", number), F.lit(0))
+        rows = rows.withColumns({count: start, f"mark_of_{count}": F.get(marks, number)})
+    rows = rows.drop("sections")
+    for done, bit in enumerate(reversed(range(_SECTION_BITS)), 1):
         step = f"if(get(ring, {{0}} | {2**bit - 1}) < mark_of_{{0}}, {{0}} | {2**bit}, {{0}})"
         rows = rows.withColumns({count: F.expr(step.format(count)) for count in counts})
-        if bit % _STEPS_PER_METHOD == 0:
+        if done % _STEPS_PER_METHOD == 0:
             # This starts a new method in the generated code; the JVM would not compile a long one.
             rows = rows.select(F.inline(F.array(F.struct("*"))))
     return rows, counts

@@ -1,9 +1,12 @@
 """Line dedup against the exact Jaccard similarity of all pairs of lines."""
 
 import re
+from bisect import bisect_left
 from itertools import combinations, product
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from quarterwatt.llm import arrow_minhash, line_dedup, lineage, minhash, queries
 from quarterwatt.llm.line_dedup import LineSimilarity, deduplicate_lines
@@ -140,6 +143,65 @@ def test_lines_that_resemble_no_other_are_not_shuffled_into_the_joins(spark, mon
     assert shuffled["involved-lines"] < 0.1 * len(lines)
 
 
+def test_buckets_are_shuffled_in_lists_and_a_crowded_one_stays_out_of_them(spark, capsys):
+    bands = spark.range(200_000, numPartitions=4).selectExpr(
+        "if(id < 150000, -7, id) AS above", "if(id < 50, id % 20, -id) AS below"
+    )
+    shared = minhash.shared_buckets(bands)
+    assert sorted(row.bucket for row in shared.collect()) == [-7, *range(20)]
+    shared.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert max(map(float, counts)) < 100
+    assert [row.bucket for row in minhash._crowded_buckets(bands).collect()] == [-7]
+
+
+def test_bands_hold_the_nearest_hashes_whatever_the_length_of_the_line(spark):
+    text = Prose(6).text(3000)
+    lines = [text[: size + 7] for size in (80, 1023, 1024, 1025, 2048, 9000)] + ["abc" * 1500]
+    spacing, nearest = 2**64 // 6, []
+    for key, line in enumerate(lines):
+        digests = (xxhash.xxh64_digest(part.encode("utf-16-be"), 42) for part in shingles(line))
+        ring = sorted(int.from_bytes(digest, signed=True) for digest in digests)
+        for pair, mark in enumerate(range(spacing // 2 - 2**63, 2**63, spacing)):
+            lower = bisect_left(ring, mark)
+            nearest.append((key, pair, ring[lower % len(ring)], ring[lower - 1]))
+    expected = table(spark, "key long, pair int, above long, below long", nearest).selectExpr(
+        "key", "xxhash64(pair, 0, above)", "xxhash64(pair, -1, below)"
+    )
+    keyed = table(spark, "key long, line string", list(enumerate(lines)))
+    assert sorted(minhash.band_buckets(keyed, EXHAUSTIVE).collect()) == sorted(expected.collect())
+
+
+def test_bitmaps_are_compared_in_code_short_enough_for_the_jvm_to_compile(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    prose = Prose(7)
+    line = prose.text(60)
+    lines = [(0, line), (1, f"{line} more"), (2, prose.text(60))]
+    texts = table(session, "key long, line string", lines)
+    unsettled = texts.selectExpr("key", "5L bucket", "key root", "0L largest", "1L blocks")
+    links = line_dedup._possible_links(unsettled, texts, LineSimilarity())
+    assert links.collect() == [(1, 0)]
+    links.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_a_small_step_takes_one_task_and_the_session_keeps_its_settings(spark):
+    session = spark.newSession()
+    rows = lineage.stored(session.range(100, numPartitions=8), "numbers")
+    before = session.conf.getAll
+
+    def tasks() -> int:
+        with lineage.filling_tasks(session):
+            return rows.select(F.spark_partition_id()).distinct().count()
+
+    assert tasks() == 1
+    assert session.conf.getAll == before
+    session.conf.set("spark.sql.files.minPartitionNum", "8")
+    assert tasks() > 1
+    assert session.conf.get("spark.sql.files.minPartitionNum") == "8"
+
+
 @either_backend
 def test_repeated_shingles_count_once_on_either_side_of_a_pair(spark, backend):
     prose = Prose(5)
