@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarterwatt.functions.columns import only_if
 from quarterwatt.llm import minhash
 from quarterwatt.llm.bloom import possibly_among
-from quarterwatt.llm.lineage import document_identity, filling_tasks, stored
+from quarterwatt.llm.lineage import document_identity, filling_tasks, listing_in_memory, stored
 from quarterwatt.llm.minhash import LineSimilarity
 from quarterwatt.llm.union_find import find, union
 from quarterwatt.storage.workspace import materialize_last
@@ -47,14 +47,15 @@ def _removals(docs: DataFrame, similarity: LineSimilarity, backend: ModuleType)
         .where(is_visible)
         .select(F.struct("document", "position").alias("place"), "line")
     )
-    distinct = lines.groupBy("line").agg(F.count("*").alias("copies"))
-    bands = stored(backend.band_buckets(_keyed(distinct), similarity), "line-bands")
-    shared = stored(backend.shared_buckets(bands), "shared-buckets")
+    bands = stored(backend.band_buckets(_distinct(lines), similarity), "line-bands")
+    with listing_in_memory(bands):
+        shared = stored(backend.shared_buckets(bands), "shared-buckets")
 
     with filling_tasks(docs.sparkSession):
         members = _bucket_members(bands, shared)
         involved = _involved(_keyed(lines), bands.where(F.col("copies") > 1), members)
-        texts = stored(involved.select("key", "line").dropna().distinct(), "candidate-lines")
+        texts = _distinct(involved.select("line").dropna()).select("key", "line")
+        texts = stored(texts, "candidate-lines")
         forest = _similar_lines(members, texts, similarity, backend)
         places = stored(find(involved.drop("line"), "key", forest).drop("key"), "line-places")
         firsts = stored(places.groupBy("root").agg(F.min("place").alias("first")), "first-lines")
@@ -185,6 +186,14 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
     return joined.select(row.alias("row")).select("row.*")
 
 
+def _distinct(lines: DataFrame) -> DataFrame:
+    """Each ``line`` once, with its number of ``copies`` and its ``key``."""
+    # Long texts are grouped faster as bytes than as strings.
+    groups = lines.groupBy(F.col("line").cast("binary").alias("line"))
+    counted = groups.agg(F.count("*").alias("copies"))
+    return _keyed(counted.withColumn("line", F.col("line").cast("string")))
+
+
 def _keyed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("key", F.xxhash64("line"))
 

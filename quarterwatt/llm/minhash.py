@@ -15,6 +15,7 @@ from quarterwatt.llm.lineage import stored
 SHORT_LINE = 72
 _BUCKETS_PER_SHARD = 2**16
 _CROWD_SIGHTINGS = 16
+_LISTED_SHINGLES = range(16, 1025, 16)
 _SECTION_BITS = 10
 _STEPS_PER_METHOD = 7
 _BITMAP_WORDS = [f"bits_{word}" for word in range(32)]
@@ -149,18 +150,37 @@ def _crowded_buckets(bands: DataFrame) -> DataFrame:
 def _with_hashes(rows: DataFrame, column: str, width: int, similarity: LineSimilarity) -> DataFrame:
     """Replace a line, encoded with ``width`` bytes to a character, by the hashes of its shingles.
 
-    With a fixed width, a shingle is found without counting through the line.
+    With a fixed width, a shingle is found without counting through the line. The hashes come in no
+    particular order, and a few may come twice.
     """
     size = width * similarity.shingle_size
-    starts = F.sequence(F.lit(1), F.greatest(F.length(column) - size + 1, F.lit(1)), F.lit(width))
 
     def hashes(line: Column) -> Column:
-        return F.transform("starts", lambda at: F.xxhash64(F.substring(line, at, F.lit(size))))
+        starts = _shingle_starts(F.length(line), size, width)
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(line, at, F.lit(size))))
 
     # As a lambda's variable the line is read from its row once, and not copied for every shingle.
     # Unlike a transform, an aggregate's last step does not copy its result either.
     hashed = F.aggregate(F.array(F.lit(0)), column, lambda line, _: line, hashes)
-    return evaluate_once(rows, starts=starts).withColumn(column, hashed).drop("starts")
+    return rows.withColumn(column, hashed)
+
+
+def _shingle_starts(length: Column, size: int, width: int) -> Column:
+    """Where all shingles of ``size`` bytes start in a line of ``length`` bytes.
+
+    A lambda walks a constant list faster than a computed one, so lines of similar length share a
+    list. Half of it counts from either end of the line, and the halves meet or overlap.
+    """
+    step, longest = _LISTED_SHINGLES.step, _LISTED_SHINGLES[-1]
+    reaches = (width * (shingles // 2 - 1) for shingles in _LISTED_SHINGLES)
+    lists = ", ".join(
+        f"concat(sequence(1, {1 + reach}, {width}), sequence({-size - reach}, {-size}, {width}))"
+        for reach in reaches
+    )
+    last = length - size
+    listed = F.get(F.expr(f"array({lists})"), (last / (width * step)).cast("int"))
+    computed = F.sequence(F.lit(1), F.greatest(last + 1, F.lit(1)), F.lit(width))
+    return F.when(last.between(width * step, width * (longest - 1)), listed).otherwise(computed)
 
 
 def _section_starts(marks: Column) -> Column:

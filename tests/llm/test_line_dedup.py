@@ -172,6 +172,47 @@ def test_bands_hold_the_nearest_hashes_whatever_the_length_of_the_line(spark):
     assert sorted(minhash.band_buckets(keyed, EXHAUSTIVE).collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("size", [1, 8, 13])
+@pytest.mark.parametrize("encoding, width", [("utf-16-be", 2), ("utf-32-be", 4)])
+def test_shared_lists_of_starts_give_every_shingle_and_no_other(spark, encoding, width, size):
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 1060)))
+    lines = [(length, text[:length].encode(encoding)) for length in range(len(text))]
+    encoded = table(spark, "length int, line binary", lines)
+    rows = minhash._with_hashes(encoded, "line", width, LineSimilarity(shingle_size=size)).collect()
+
+    assert len(rows) == len(lines)
+    for length, hashes in rows:
+        parts = [text[:length][at : at + size] for at in range(max(length - size + 1, 1))]
+        digests = (xxhash.xxh64_digest(part.encode(encoding), 42) for part in parts)
+        assert set(hashes) == {int.from_bytes(digest, signed=True) for digest in digests}
+        assert len(hashes) < len(parts) + 16
+    assert len({len(row.line) for row in rows}) < len(rows) / 8
+
+
+def test_many_shards_are_listed_without_a_sort_in_tasks_of_bounded_size(spark, monkeypatch):
+    session, materialize, seen = spark.newSession(), lineage.materialize, {}
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    before = session.conf.getAll
+
+    def measured(rows, purpose):
+        if purpose == "shared-buckets":
+            limit = session.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold")
+            tasks = rows.select(F.spark_partition_id()).distinct().count()
+            seen.update(lists=int(limit), tasks=tasks)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(lineage, "materialize", measured)
+    monkeypatch.setattr(lineage, "_LIST_TASK_BYTES", 8192)
+    monkeypatch.setattr(minhash, "_BUCKETS_PER_SHARD", 16)
+    prose = Prose(8)
+    lines = [prose.text(40) for _ in range(300)]
+    docs = documents(session, lines + [f"{line} more" for line in lines])
+    assert [row.text for row in in_order(deduplicate_lines(docs))] == lines + [""] * len(lines)
+    assert seen["lists"] > 2 * len(lines) * LineSimilarity().bands / 16
+    assert seen["tasks"] > 4
+    assert session.conf.getAll == before
+
+
 def test_bitmaps_are_compared_in_code_short_enough_for_the_jvm_to_compile(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
