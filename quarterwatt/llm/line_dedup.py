@@ -57,15 +57,32 @@ def _removals(docs: DataFrame, similarity: LineSimilarity, backend: ModuleType)
         texts = _distinct(involved.select("line").dropna()).select("key", "line")
         texts = stored(texts, "candidate-lines")
         forest = _similar_lines(members, texts, similarity, backend)
-        places = stored(find(involved.drop("line"), "key", forest).drop("key"), "line-places")
-        firsts = stored(places.groupBy("root").agg(F.min("place").alias("first")), "first-lines")
+        return _later_places(involved.drop("line"), forest)
 
-    # Plain columns are sorted into groups much faster than a struct.
+
+def _later_places(lines: DataFrame, forest: DataFrame) -> DataFrame:
+    """For each ``document``, as ``removed``, the positions that are not the first of their group.
+
+    Positions travel as bits, 64 to a row, from which the first of each group is struck out. That
+    spares the lines a join on their group, and leaves few rows to be sorted into lists.
+    """
+    firsts = find(lines, "key", forest).groupBy("root").agg(F.min("place").alias("place"))
+    bit = "shiftleft(1L, place.position & 63)"
+    place = ["place.document.*", "place.position", f"{bit} AS bit"]
+    words = (
+        lines.selectExpr(*place, "0L AS first_bit")
+        .union(firsts.selectExpr(*place, bit))
+        .groupBy("doc_id", "text_hash", F.shiftright("position", 6))
+        .agg(
+            F.expr("bit_or(bit) & ~bit_or(first_bit) AS bits"),
+            F.sequence(F.min("position"), F.max("position")).alias("span"),
+        )
+        .where(F.col("bits") != 0)
+    )
+    positions = F.expr("filter(span, position -> bit_get(bits, position & 63) = 1)")
     return (
-        places.join(firsts, "root")
-        .where(F.col("place") != F.col("first"))
-        .groupBy("place.document.doc_id", "place.document.text_hash")
-        .agg(F.sort_array(F.collect_set("place.position")).alias("removed"))
+        words.groupBy("doc_id", "text_hash")
+        .agg(F.sort_array(F.flatten(F.collect_list(positions))).alias("removed"))
         .select(F.struct("doc_id", "text_hash").alias("document"), "removed")
     )
 

@@ -143,6 +143,24 @@ def test_lines_that_resemble_no_other_are_not_shuffled_into_the_joins(spark, mon
     assert shuffled["involved-lines"] < 0.1 * len(lines)
 
 
+def test_copies_go_from_any_position_and_are_stored_only_once(spark, monkeypatch):
+    materialize, sizes = lineage.materialize, {}
+
+    def measured(rows, purpose):
+        rows = materialize(rows, purpose)
+        sizes[purpose] = rows.count()
+        return rows
+
+    monkeypatch.setattr(lineage, "materialize", measured)
+    firsts = [0, 31, 32, 63, 64, 127, 128, 256, 999]
+    text = "\n".join(str(max(first for first in firsts if first <= at)) for at in range(1000))
+    docs = table(spark, "doc_id long, text string", [(None, text), (None, text), (1, text)])
+    later = [at for at in range(1000) if at not in firsts]
+    rows = in_order(deduplicate_lines(docs))
+    assert [row.removed_lines for row in rows] == [later, later, [*range(1000)]]
+    assert [purpose for purpose, size in sizes.items() if size > 1000] == ["involved-lines"]
+
+
 def test_buckets_are_shuffled_in_lists_and_a_crowded_one_stays_out_of_them(spark, capsys):
     bands = spark.range(200_000, numPartitions=4).selectExpr(
         "if(id < 150000, -7, id) AS above", "if(id < 50, id % 20, -id) AS below"
