@@ -90,11 +90,13 @@ def delivery_day_job(
     return store(summary, "summary")
 
 
-def _forecast_and_infeed(data: Datasets, store: _Store) -> tuple[DataFrame, DataFrame]:
-    latest = forecasts.latest_with_control_total(data.forecast_points)
-    in_scope = forecasts.in_portfolio(latest, data.live_asset_ids, data.known_asset_ids)
+def _forecast_and_infeed(data: IngestedDatasets, store: _Store) -> tuple[DataFrame, DataFrame]:
+    latest = forecasts.latest_with_control_total(data.spread_points)
+    # Without the true size of the ids, the planner may sort all points by asset to join them.
+    known_ids = materialize(data.known_asset_ids, "known-assets")
+    in_scope = forecasts.in_portfolio(latest, data.live_asset_ids, known_ids)
     forecast = store(in_scope, "asset_forecast")
-    made_in_time = forecast.where(F.isnotnull("value_kw"))
+    made_in_time = data.by_quarter(forecast.where(F.isnotnull("value_kw")))
     best = infeed.best_of_infeed(made_in_time, data.measured, by_date=True)
     return run_together(
         data.spark,

@@ -240,6 +240,10 @@ class Datasets:
         """A series of the grid operator, keyed by asset."""
         return estimates.by_asset(series, self.metering_points)
 
+    def by_quarter(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by asset and quarter-hour, just as ``latest_forecast`` and ``measured`` are."""
+        return rows.repartition(*ASSET_QUARTER)
+
     def production_sources(self, *grid_series: DataFrame) -> DataFrame:
         """Forecast and measurement, lined up with series of the grid operator.
 
@@ -248,5 +252,5 @@ class Datasets:
         return side_by_side(
             estimates.expected_power(self.latest_forecast),
             self.measured.drop("asset_type"),
-            self.by_asset(stack(*grid_series)).repartition(*ASSET_QUARTER),
+            self.by_quarter(self.by_asset(stack(*grid_series))),
         )

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterwatt.functions.frames import spread, tasks_for
 from quarterwatt.functions.periods import ALL_DATES, Period
 from quarterwatt.functions.timegrid import delivery_date
+from quarterwatt.operators import forecasts, measurements
+from quarterwatt.operators.series import ASSET_QUARTER
 from quarterwatt.plans import digests
 from quarterwatt.plans.datasets import FEED_CHECKS, Datasets
 from quarterwatt.sources import grid_operator, regulator, trade_feed
@@ -50,6 +53,11 @@ class Series:
     in_arrival_order: bool = False
 
 
+def _grid_tasks(*series: DataFrame) -> int:
+    """Twice the usual tasks: quarter-hour series repeat their times, and so pack more tightly."""
+    return 2 * tasks_for(*series)
+
+
 def _binding_values(checked: DataFrame) -> DataFrame:
     merged = grid_operator.merge_meter_candidates(grid_operator.meter_candidates(checked))
     return grid_operator.meter_table_values(merged)
@@ -146,10 +154,29 @@ class IngestedDatasets(Datasets):
     def readings(self) -> DataFrame:
         return self._undated("live_readings")
 
+    @cached_property
+    def measured(self) -> DataFrame:
+        # Readings are averaged first, since a busy asset can send any number of them.
+        return self.by_quarter(measurements.quarter_hour_means(self.readings))
+
     @cached_property
     def forecast_points(self) -> DataFrame:
         return self._undated("forecast_points")
 
+    @cached_property
+    def spread_points(self) -> DataFrame:
+        """The forecast points, shuffled ``by_quarter`` unless one task can hold them all.
+
+        Finding the latest forecast sorts all the points that a task holds. They take only a few
+        bytes each in Parquet, so a full input split holds too many of them for that.
+        """
+        points = self.forecast_points
+        return self.by_quarter(points) if tasks_for(points) > 1 else points
+
+    @cached_property
+    def latest_forecast(self) -> DataFrame:
+        return forecasts.latest_forecast(self.spread_points)
+
     @cached_property
     def meter_values(self) -> DataFrame:
         return self._undated("final_production_upsert").drop("issued_on", "files")
@@ -186,6 +213,16 @@ class IngestedDatasets(Datasets):
     def forecast_and_measured(self) -> tuple[DataFrame, DataFrame]:
         return self.asset_forecast, self.measured
 
+    def by_quarter(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by asset and quarter-hour, into more tasks the more is stored for the period."""
+        return spread(rows, self._quarter_tasks, *ASSET_QUARTER)
+
+    @cached_property
+    def _quarter_tasks(self) -> int:
+        """One number for all series, so that they line up without a further shuffle."""
+        on_the_grid = _grid_tasks(self.forecast_points, self.meter_values, self.flags)
+        return max(on_the_grid, tasks_for(self.readings))
+
     def _undated(self, dataset: str) -> DataFrame:
         return self.stored(dataset).drop("delivery_date")
 
