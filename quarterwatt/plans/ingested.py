ingest_to_invoice_job: ingest without sorting whole input splits

Symptom: The month-end run spills once input splits are full, because the ingest holds and sorts all decoded rows of a task before it writes them by date.
Evidence: Over 0.13 GB, that sort took 201 MB in a task for forecast points and 101 MB for live readings, and meter records were sorted split by split only to shrink by 2%.
Fix: Each row goes straight to the file of its date, with at most 16 files open in a task, and meter records are spread over tasks that follow their size before they are merged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1501 -> 1438 s, shuffle 5.50 -> 6.29 GB, spill 1.02 -> 0.00 GB, read 3.62 -> 3.63 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 906 -> 225 MB; at 6 GB of input CPU 7413 -> 7377 s, shuffle 33.65 -> 40.82 GB, spill 19.44 -> 10.94 GB, read 22.87 -> 22.41 GB, longest task 64 -> 49 s, peak JVM execution memory of a task 1040 -> 1208 MB; with hot keys, at 1 GB of input CPU 1492 -> 1432 s, shuffle 5.49 -> 6.29 GB, spill 1.02 -> 0.00 GB, read 3.62 -> 3.63 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 906 -> 225 MB.

@@ -59,8 +59,10 @@ def _grid_tasks(*series: DataFrame) -> int:
 
 
 def _binding_values(checked: DataFrame) -> DataFrame:
-    merged = grid_operator.merge_meter_candidates(grid_operator.meter_candidates(checked))
-    return grid_operator.meter_table_values(merged)
+    # Few records are ever corrected, so sorting a whole split of them would hardly shrink it.
+    candidates = grid_operator.meter_candidates(checked)
+    candidates = spread(candidates, _grid_tasks(checked), *grid_operator.METER_QUARTER)
+    return grid_operator.meter_table_values(grid_operator.merge_meter_candidates(candidates))
 
 
 def _valid_trades(checked: DataFrame) -> DataFrame:
@@ -134,7 +136,8 @@ class IngestedDatasets(Datasets):
         by_source: dict[str, list[str]] = {}
         for dataset in datasets:
             by_source.setdefault(SERIES[dataset].source, []).append(dataset)
-        run_together(self.spark, *(partial(self._ingest, *feed) for feed in by_source.items()))
+        with outputs.unsorted_writes(self.spark):
+            run_together(self.spark, *(partial(self._ingest, *feed) for feed in by_source.items()))
 
     def stored(self, dataset: str) -> DataFrame:
         """The period's rows of one of the ``SERIES``, with their ``delivery_date``."""

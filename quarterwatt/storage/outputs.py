@@ -4,7 +4,8 @@ The ``write_*`` functions return what they stored, read lazily from its files, s
 build on the stored rows and do not compute them again.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ _CSV_DIALECT = {
 # An id may hold a line break, so a CSV file cannot be split among tasks and must stay small.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Every open file has buffers of its own, so a task may keep only a few.
+_OPEN_FILES_PER_TASK = 16
+
 
 class MissingOutputError(FileNotFoundError):
     """A job needs the output of an earlier job, and that output is absent or unfinished."""
@@ -92,6 +97,23 @@ def replace_partitions(rows: DataFrame, folder: str, *columns: str, gather: bool
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task hands each row straight to the file of its partition.
+
+    By default it first holds and sorts all its rows, to have only one file open at a time. It still
+    sorts the rest of them once it has met too many partitions. A session's own limit is kept.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def append_partitioned(rows: DataFrame, folder: str, column: str) -> None:
     """Add rows to a divided table without touching its files."""
     _by_partition(rows, column).parquet(folder, mode="append")

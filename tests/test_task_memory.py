@@ -10,9 +10,12 @@ from quarterwatt.plans.daily_run import delivery_day_job
 from quarterwatt.plans.datasets import Datasets
 from quarterwatt.plans.ingested import SERIES, IngestedDatasets
 from quarterwatt.plans.sql_definitions import load_definition
+from quarterwatt.storage import outputs
+from tests.builders import NOON, at, forecast_payload, messages, meter_record, write_tables
 from tests.comparison import assert_matches_sql, assert_rows
 
 BY_QUARTER = r"hashpartitioning\(asset_id#\d+, delivery_start#\d+, (\d+)\), REPARTITION_BY_NUM"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +76,42 @@ def test_the_sources_of_an_estimate_share_tasks_that_grow_with_the_data(
 def test_spread_estimates_equal_those_from_faulty_raw_feeds(session, odd_dir, ingest_dir):
     stored = IngestedDatasets(session, odd_dir, ingest_dir)
     assert_rows(stored.estimates, Datasets(session, odd_dir).estimates)
+
+
+@pytest.mark.parametrize("days", [0, 3, 40])
+def test_forecast_points_are_stored_whole_without_a_sort_in_the_plan(session, tmp_path, days):
+    points = [(at(day * 24 * 60 + minutes), 1.0) for minutes in (0, 15) for day in range(days)]
+    run = forecast_payload("WND-1", NOON, points)
+    tables = write_tables(tmp_path / "in", forecast_messages=messages([run, None, run]))
+    data = IngestedDatasets(session, tables, str(tmp_path))
+    data.ingest(["forecast_points"])
+
+    session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executed = session._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executed.apply(place).physicalPlanDescription() for place in range(executed.size()))
+    (write,) = (plan for plan in plans if f"{data.folder}/forecast_points" in plan)
+    assert "Sort" not in write
+    assert_rows(data.forecast_points.select("delivery_start", "value_kw"), points * 2)
+
+
+def test_meter_records_are_spread_before_they_are_merged(session, tmp_path, capsys):
+    first = meter_record("MP-1", "20250330", NOON, 1.0)
+    corrected = meter_record("MP-1", "20250410", NOON, 2.0)
+    without_value = meter_record("MP-1", "20250420", NOON, None)
+    tables = write_tables(tmp_path, final_production=[first, first, corrected, without_value])
+    values = SERIES["final_production_upsert"].decode(Datasets(session, tables).meter_records)
+
+    values.explain()
+    (first_steps,) = steps_before_shuffle(capsys.readouterr().out, "kw")
+    assert "Aggregate" not in first_steps
+    assert_rows(values.drop("issued_on"), [("MP-1", NOON, 2.0, 2)])
+
+
+@pytest.mark.parametrize("own_limit", [None, "0", "5"])
+def test_unsorted_writes_leave_the_session_as_it_was(session, own_limit):
+    if own_limit is not None:
+        session.conf.set(OPEN_FILES, own_limit)
+    with pytest.raises(InterruptedError), outputs.unsorted_writes(session):
+        assert own_limit in (None, session.conf.get(OPEN_FILES))
+        raise InterruptedError
+    assert session.conf.get(OPEN_FILES, None) == own_limit
