@@ -40,8 +40,8 @@ _BY_COLUMN = {
 class StoredTable:
     """Plain partitioned Parquet in ``<folder>/current``, whose partitions are replaced safely.
 
-    New partitions are first written whole to ``<folder>/pending`` and then copied into place. If
-    that is interrupted, the next writer copies them again. ``pending`` holds the last change only,
+    New partitions are first written whole to ``<folder>/pending`` and then into place. If that is
+    interrupted, the next writer copies them from there. ``pending`` holds the last change only,
     so nothing grows with the table's history. A table takes one writer at a time.
 
     ``partitioning`` applies to a new table; one that exists keeps its own.
@@ -74,19 +74,24 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, progress: dict[str, int] | None = None) -> None:
         """Replace the partitions that ``rows`` has rows for, and record ``progress`` with them."""
-        outputs.write_partitioned(self._divided(rows), self._path("pending"), self._layout.column)
-        for writer, load_id in (progress or {}).items():
-            paths.write_marker(self.spark, self._path("pending", "_progress", writer), str(load_id))
-        paths.write_marker(self.spark, self._path("pending", "_READY"))
-        self.finish()
-
-    def finish(self) -> None:
-        """Copy the pending partitions into place, unless they are unfinished or already there."""
+        column, folder = self._layout.column, self._path("pending")
+        with outputs.gathered(self._divided(rows), column) as pending:
+            outputs.write_partitioned(pending, folder, column, gather=False)
+            for writer, load in (progress or {}).items():
+                paths.write_marker(self.spark, paths.join(folder, "_progress", writer), str(load))
+            paths.write_marker(self.spark, paths.join(folder, "_READY"))
+            self.finish(pending)
+
+    def finish(self, pending: DataFrame | None = None) -> None:
+        """Put the pending partitions into place, unless they are unfinished or already there.
+
+        Their files are read back only if the caller no longer has the ``pending`` rows.
+        """
         markers = paths.children(self.spark, self._path("pending"))
         if "_READY" not in markers or "_COPIED" in markers:
             return
-        pending, column = self._read("pending"), self._layout.column
-        outputs.replace_partitions(pending, self._path("current"), column, gather=False)
+        rows = self._read("pending") if pending is None else pending
+        outputs.replace_partitions(rows, self._path("current"), self._layout.column, gather=False)
         for writer in paths.children(self.spark, self._path("pending", "_progress")):
             load_id = paths.read_marker(self.spark, self._path("pending", "_progress", writer))
             paths.write_marker(self.spark, self._path("progress", writer), load_id)
@@ -133,10 +138,15 @@ class MergedTable(StoredTable):
         last_load = self.last_load(writer)
         if load_id is not None and load_id <= last_load:
             return
-        load = self.combine(rows).persist()
+        load, progress = self.combine(rows), {} if load_id is None else {writer: load_id}
+        present = set(self.partitions())
+        if not present:
+            self.replace(load, progress)
+            return
+        load.persist()
         try:
-            touched = set(self.partitions_for(load)) & set(self.partitions())
+            touched = set(self.partitions_for(load)) & present
             merged = self.combine(load.unionByName(self.read(touched))) if touched else load
-            self.replace(merged, {} if load_id is None else {writer: load_id})
+            self.replace(merged, progress)
         finally:
             load.unpersist()

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterwatt.functions.numbers import sums
 from quarterwatt.plans.loading import in_loads
@@ -100,6 +101,42 @@ def test_a_new_date_reads_no_other_and_leaves_no_history(spark, tmp_path, table)
     assert len(files_in(tmp_path / "current")) == 3 and len(files_in(tmp_path)) == 4
 
 
+def test_a_merge_never_reads_back_what_it_has_just_written(spark, tmp_path, monkeypatch):
+    write_marker = paths.write_marker
+
+    def damage_and_mark(*arguments):
+        for file in files_in(tmp_path / "pending"):
+            # Damaged on purpose, so that reading it back would fail.
+            file.write_bytes(b"no Parquet")
+        write_marker(*arguments)
+
+    monkeypatch.setattr(paths, "write_marker", damage_and_mark)
+    table = merging.MergedTable(spark, str(tmp_path), COUNTS, merging.BY_DELIVERY_DATE, add_up)
+    for load_id in range(2):
+        table.merge(frame(spark, COUNTS, [("a", 1, MONDAY), ("a", 10, TUESDAY)]), load_id)
+    assert_rows(table.read(), [("a", 2, MONDAY), ("a", 20, TUESDAY)])
+
+
+def test_empty_loads_null_keys_and_repeats_are_merged_and_leave_nothing_persisted(spark, tmp_path):
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+    table = merging.MergedTable(spark, str(tmp_path), COUNTS, merging.BY_DELIVERY_DATE, add_up)
+    odd = [(None, 1, MONDAY), (None, 1, MONDAY), ("", None, TUESDAY)]
+    for load_id, rows in enumerate([[], odd, [], odd]):
+        table.merge(frame(spark, COUNTS, rows), load_id)
+        assert table.last_load("stream") == load_id
+    assert_rows(table.read(), [(None, 4, MONDAY), ("", None, TUESDAY)])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
+
+
+def test_a_busy_date_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    table = merging.StoredTable(session, str(tmp_path), COUNTS, merging.BY_DELIVERY_DATE)
+    one = frame(session, COUNTS, [("a", 0, MONDAY)]).drop("amount")
+    table.replace(session.range(0, 50_000, 1, 4).toDF("amount").crossJoin(F.broadcast(one)))
+    assert table.read().count() == 50_000 and len(files_in(tmp_path / "current")) > 1
+
+
 @pytest.mark.parametrize(("loads", "sizes"), [(1, [6]), (2, [4, 2]), (9, [2, 1, 1, 1, 1])])
 def test_loads_are_spans_of_issue_dates_that_hold_every_record(spark, loads, sizes):
     issues = [(date(2025, 3, day),) for day in (30, 1, 2, 9, 1, 4)]
