@@ -89,7 +89,7 @@ def test_forecast_points_are_stored_whole_without_a_sort_in_the_plan(session, tm
     session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     executed = session._jsparkSession.sharedState().statusStore().executionsList()
     plans = (executed.apply(place).physicalPlanDescription() for place in range(executed.size()))
-    (write,) = (plan for plan in plans if f"{data.folder}/forecast_points" in plan)
+    (write,) = (plan for plan in plans if plan and f"{data.folder}/forecast_points" in plan)
     assert "Sort" not in write
     assert_rows(data.forecast_points.select("delivery_start", "value_kw"), points * 2)
 
